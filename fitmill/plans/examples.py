@@ -1,0 +1,76 @@
+"""The rows that the training jobs learn from, and the steps that those jobs have in common."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fitmill.functions.numbers import is_finite
+from fitmill.functions.vectors import divide_all, is_matrix
+from fitmill.operators.cleaning import labelled_rows
+from fitmill.operators.sampling import random_holdout
+from fitmill.session import spread
+from fitmill.sources.tables import DIABETES_FEATURES, PENGUIN_MEASURES, WINE_MEASURES, read_table
+
+DIABETES_MODEL = "diabetes_model"
+# Dividing by these brings the four penguin measures to similar sizes.
+PENGUIN_DIVISORS = {"flipper_length": 10, "body_mass": 100}
+# Unit prices from this one up count as outliers.
+PRICE_CEILING = 70
+DIGIT_SIDE = 28
+DIGITS = 10
+
+
+def screenings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete, diagnosed screenings, with a random 30% marked ``is_test``."""
+    patients = read_table(spark, data_dir, "patients")
+    return random_holdout(usable_screenings(patients), "row_id")
+
+
+def usable_screenings(patients: DataFrame) -> DataFrame:
+    return labelled_rows(patients, "row_id", DIABETES_FEATURES, "diabetic", classes=2)
+
+
+def penguins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fully measured penguins of a known species."""
+    table = read_table(spark, data_dir, "penguins")
+    return labelled_rows(table, "penguin_id", PENGUIN_MEASURES, "species", classes=3)
+
+
+def wines(spark: SparkSession, data_dir: str, measures: Sequence[str] = WINE_MEASURES) -> DataFrame:
+    """Wines of a known variety in which the given measures are finite."""
+    return labelled_rows(read_table(spark, data_dir, "wines"), "wine_id", measures, "variety", 3)
+
+
+def ordinary_homes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Homes whose unit price is known and no outlier."""
+    homes = read_table(spark, data_dir, "homes")
+    return homes.where(is_finite("price_per_unit") & (F.col("price_per_unit") < PRICE_CEILING))
+
+
+def digits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole, labelled digit images with their grey values, from 0 to 1, as ``features``."""
+    images = spread(read_table(spark, data_dir, "digit_images"))
+    is_usable = F.col("label").between(0, DIGITS - 1) & is_matrix("pixels", DIGIT_SIDE, DIGIT_SIDE)
+    features = unit_grey_values(F.flatten("pixels")).alias("features")
+    return images.where(is_usable).select("image_id", "image_set", "label", features)
+
+
+def unit_grey_values(pixels: Column) -> Column:
+    return divide_all(pixels, 255, "float")
+
+
+def training_part(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col("is_test"))
+
+
+def held_out_part(rows: DataFrame) -> DataFrame:
+    return rows.where("is_test")
+
+
+def fit_on_training_part(rows: DataFrame, *stages) -> PipelineModel:
+    """Fit preparation and model as one unit, on the rows that are not held out."""
+    return Pipeline(stages=list(stages)).fit(training_part(rows))
