@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import operator
-import sys
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-LARGEST = sys.float_info.max
 INTEGER = r"[+-]?[0-9]++"
 DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
@@ -28,15 +27,15 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 
 def is_finite(*columns: Column | str) -> Column:
-    """True if no column is null, NaN or infinite, else false. Parquet scans can evaluate it."""
+    """True if no column is null, NaN or infinite, else false."""
     values = map(as_column, columns)
-    return all_of(value.isNotNull() & value.between(-LARGEST, LARGEST) for value in values)
+    return all_of(value.isNotNull() & _is_bounded(value.cast("double")) for value in values)
 
 
 def finite_or_null(column: Column | str) -> Column:
     """The value as a double, with NaN and the infinities turned into null."""
     value = as_column(column).cast("double")
-    return F.when(value.between(-LARGEST, LARGEST), value)
+    return F.when(_is_bounded(value), value)
 
 
 def nan_to_null(column: Column | str) -> Column:
@@ -51,7 +50,7 @@ def parse_integer(text: Column, data_type: str = "bigint") -> Column:
 def parse_decimal(text: Column) -> Column:
     """Read a finite decimal number. Unlike a cast, it refuses forms such as '1d' and 'inf'."""
     value = text.try_cast("double")
-    return F.when(text.rlike(rf"\A\s*+{DECIMAL}\s*+\z") & (F.abs(value) <= LARGEST), value)
+    return F.when(text.rlike(rf"\A\s*+{DECIMAL}\s*+\z") & _is_bounded(value), value)
 
 
 def exact_sum(terms: Iterable[Column]) -> Column:
@@ -61,3 +60,8 @@ def exact_sum(terms: Iterable[Column]) -> Column:
 
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
+
+
+def _is_bounded(value: Column) -> Column:
+    # Spark orders NaN above infinity, so this one comparison rules out both.
+    return F.abs(value) < math.inf

@@ -37,7 +37,7 @@ def capitalize(text: Column) -> Column:
 
 def title_case(text: Column) -> Column:
     """Capitalize every run of cased letters; ``initcap`` only starts anew after a space."""
-    runs = F.regexp_extract_all(text, F.lit(rf"{_CASED}++|[^{_CASED}]++"), 0)
+    runs = F.regexp_extract_all(_lower_sigmas(text), F.lit(rf"{_CASED}++|[^{_CASED}]++"), 0)
     return F.array_join(F.transform(runs, capitalize), "")
 
 
@@ -51,8 +51,7 @@ def swap_case(text: Column) -> Column:
             .otherwise(letter)
         )
 
-    with_final_sigmas = F.regexp_replace(text, _FINAL_SIGMA, "$1ς")
-    by_letter = F.zip_with(F.split(text, ""), F.split(with_final_sigmas, ""), swapped)
+    by_letter = F.zip_with(F.split(text, ""), F.split(_lower_sigmas(text), ""), swapped)
     return F.when(
         F.octet_length(text) == F.length(text),
         F.translate(text, string.ascii_letters, string.ascii_letters.swapcase()),
@@ -91,3 +90,9 @@ def parse_compact_time(text: Column) -> Column:
     """Six digits, HHmmss, as 'HH:mm:ss'. It stays text, so no time zone can shift it."""
     pattern = r"\A([01][0-9]|2[0-3])([0-5][0-9])([0-5][0-9])\z"
     return F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "$1:$2:$3"))
+
+
+def _lower_sigmas(text: Column) -> Column:
+    """Lower the one letter that needs its neighbours for that, before the text is taken apart."""
+    lowered = F.translate(F.regexp_replace(text, _FINAL_SIGMA, "$1ς"), "Σ", "σ")
+    return F.when(text.contains("Σ"), lowered).otherwise(text)

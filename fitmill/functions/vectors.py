@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fitmill.functions.numbers import LARGEST, as_column
+from fitmill.functions.numbers import as_column
 
 
 def all_finite(values: Column | str) -> Column:
     """True for a non-empty array without null, NaN or infinite entries, else false."""
     # array_contains gives null when an entry is null. Having no lambda keeps this in codegen.
     checks = (
-        ~F.array_contains(values, float("nan"))
-        & (F.array_min(values) >= -LARGEST)
-        & (F.array_max(values) <= LARGEST)
+        ~F.array_contains(values, math.nan)
+        & (F.array_min(values) > -math.inf)
+        & (F.array_max(values) < math.inf)
     )
     return F.coalesce(checks, F.lit(False))
 
@@ -28,11 +29,6 @@ def is_matrix(grid: Column | str, lines: int | None, width: int) -> Column:
     return F.coalesce(tall_enough & wide_enough & all_finite(F.flatten(grid)), F.lit(False))
 
 
-def flatten_grid(grid: Column | str, lines: int, width: int) -> Column:
-    """A grid line by line, or null unless it has the given shape and no missing cell."""
-    return F.when(is_matrix(grid, lines, width), F.flatten(grid))
-
-
 def divide_all(values: Column, divisor: float, data_type: str = "double") -> Column:
     return F.transform(values, lambda value: (value / divisor).cast(data_type))
 
@@ -55,29 +51,11 @@ def arg_max(values: Column | str) -> Column:
     return (F.array_position(values, F.array_max(values)) - 1).cast("int")
 
 
-def log_softmax(scores: Column) -> Column:
-    """Log probabilities from scores, finite however far apart the scores are."""
-    shifted = _minus(scores, F.array_max(scores))
-    total = F.aggregate(shifted, F.lit(0.0), lambda so_far, score: so_far + F.exp(score))
-    return _minus(shifted, F.log(total))
-
-
-def softmax(scores: Column) -> Column:
-    return F.transform(log_softmax(scores), lambda value: F.exp(value))
-
-
-def _minus(values: Column, amount: Column) -> Column:
-    # Repeating the amount evaluates it once per row; inside a lambda it would be once per entry.
-    return F.zip_with(values, F.array_repeat(amount, F.array_size(values)), lambda a, b: a - b)
-
-
 def indicators(position: Column, size: int, data_type: str = "double") -> Column:
-    """``size`` zeros with a one at ``position``; all zeros if it is null or out of range."""
-    zero, one = F.lit(0).cast(data_type), F.lit(1).cast(data_type)
-    marked = F.concat(
-        F.array_repeat(zero, position), F.array(one), F.array_repeat(zero, size - 1 - position)
-    )
-    return F.when(position.between(0, size - 1), marked).otherwise(F.array_repeat(zero, size))
+    """``size`` zeros with a one at the 0-based ``position``; all zeros if that is null or -1."""
+    zeros = F.array_repeat(F.lit(0), size)
+    ruler = F.concat(zeros, F.array(F.lit(1)), zeros).cast(f"array<{data_type}>")
+    return F.slice(ruler, size + 1 - F.coalesce(position, F.lit(-1)).cast("int"), size)
 
 
 def class_name(class_id: Column | str, names: Sequence[str]) -> Column:

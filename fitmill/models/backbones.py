@@ -30,7 +30,8 @@ def edge_network(tensors: np.ndarray, directions: int = 16, stride: int = 4) ->
     """
     blocks = (tensors[..., i::stride, j::stride] for i in range(stride) for j in range(stride))
     down, across = np.gradient(sum(blocks), axis=(2, 3))
-    direction = np.rint(np.arctan2(down, across) * directions / (2 * np.pi)).astype(int) % directions
+    turns = np.arctan2(down, across) / (2 * np.pi)
+    direction = np.rint(turns * directions).astype(int) % directions
     pooled = np.array(
         [
             np.bincount(bins.ravel(), strength.ravel(), directions)

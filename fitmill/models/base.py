@@ -9,6 +9,7 @@ from __future__ import annotations
 import io
 import json
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass, fields
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritabl
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitmill.functions.vectors import arg_max
+from fitmill.functions.vectors import arg_max, entries
 from fitmill.session import local_frame
 
 FEATURES = "features"
@@ -109,6 +110,35 @@ def feature_vector(frame: DataFrame) -> Column:
     return F.col(FEATURES) if is_vector else array_to_vector(F.col(FEATURES)).alias(FEATURES)
 
 
+def with_softmax(frame: DataFrame, scores: Column, classes: int) -> DataFrame:
+    """Add ``probabilities``, ``log_probabilities`` and the ``predicted`` class from an array.
+
+    The logarithms stay finite however far apart the scores are. Null scores give nulls.
+    """
+    gaps = [score - F.col("_top") for score in entries("_scores", classes)]
+    logs = [gap - F.col("_log_total") for gap in gaps]
+    is_scored = F.col("_top").isNotNull()
+    outputs = {
+        "probabilities": F.when(is_scored, F.array(*map(F.exp, logs))),
+        "log_probabilities": F.when(is_scored, F.array(*logs)),
+        "predicted": arg_max("_scores"),
+    }
+    return (
+        frame.withColumn("_scores", scores)
+        .withColumn("_top", F.array_max("_scores"))
+        .withColumn("_log_total", F.log(sum(map(F.exp, gaps))))
+        .withColumns(outputs)
+        .drop("_scores", "_top", "_log_total")
+    )
+
+
+def with_scored_classes(frame: DataFrame, scores: Sequence[Column]) -> DataFrame:
+    """Add the columns that a classifier puts out, from one log-scale score per class."""
+    scored = with_softmax(frame, F.array(*scores), len(scores))
+    outputs = with_class_outputs(scored, F.col("probabilities"))
+    return outputs.drop("probabilities", "log_probabilities", "predicted")
+
+
 def with_class_outputs(frame: DataFrame, probabilities: Column) -> DataFrame:
     """Add the columns that a classifier puts out, from an array of probabilities."""
     return frame.withColumn("probability", probabilities).withColumns(

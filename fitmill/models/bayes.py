@@ -14,8 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitmill.functions.vectors import linear_score, softmax
-from fitmill.models.base import Fitted, Learner, with_class_outputs
+from fitmill.functions.vectors import linear_score
+from fitmill.models.base import Fitted, Learner, with_scored_classes
 
 
 @dataclass(eq=False)
@@ -90,8 +90,7 @@ class _BayesModel(Fitted):
         scores = [F.lit(float("-inf"))] * self.classes
         for position, label in enumerate(self.labels):
             scores[label] = linear_score(self.weights[position], self._terms(position))
-        scored = frame.withColumn("probability", F.array(*scores))
-        return with_class_outputs(scored, softmax(F.col("probability")))
+        return with_scored_classes(frame, scores)
 
 
 @dataclass(eq=False)

@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.functions.vectors import linear_score
-from fitmill.models.base import Fitted, Learner
+from fitmill.models.base import FEATURES, Fitted, Learner
+from fitmill.models.shares import Block, reduce_rows
 
 
 @dataclass(eq=False)
 class PrincipalComponents(Learner):
     """The directions of largest variance in finite columns, each optionally scaled to [0, 1].
 
-    One aggregation yields ranges, means and covariances, so scaling needs no pass of its own.
-    Each component is signed so that its loading of greatest magnitude is positive.
+    One pass yields ranges, means and covariances. MLlib's PCA would need separate passes to scale
+    and centre. Each component is signed so that its loading of greatest magnitude is positive.
     """
 
     columns: Sequence[str]
@@ -27,21 +27,17 @@ class PrincipalComponents(Learner):
     min_max: bool = False
 
     def _fit(self, frame: DataFrame) -> Projection:
-        pairs = combinations_with_replacement(self.columns, 2)
-        means, lows, highs, upper = frame.agg(
-            *(F.array(*map(statistic, self.columns)) for statistic in (F.avg, F.min, F.max)),
-            F.array(*(F.covar_pop(a, b) for a, b in pairs)),
-        ).first()
-        if None in means:
+        rows = frame.withColumn(FEATURES, F.array(*self.columns).cast("array<double>"))
+        moments = reduce_rows(rows, _moments, combine=_merge_moments)
+        if moments is None:
             raise ValueError("there are no rows to fit on")
-        ranges = np.subtract(highs, lows, dtype=float)
-        units = np.where(ranges > 0, ranges if self.min_max else 1.0, np.inf)
-        covariance = np.zeros((len(units), len(units)))
-        covariance[np.triu_indices(len(units))] = upper
-        _, vectors = np.linalg.eigh(covariance / np.outer(units, units), UPLO="U")
+        _, means, scatter, lows, highs = moments
+        units = np.where(lows < highs, highs - lows if self.min_max else 1.0, np.inf)
+        _, vectors = np.linalg.eigh(scatter / np.outer(units, units))
         loadings = vectors.T[::-1][: self.count]
         signs = np.sign([line[np.argmax(np.abs(line).round(12))] for line in loadings])
-        return Projection(list(self.columns), means, (loadings * signs[:, None] / units).tolist())
+        weights = loadings * signs[:, None] / units
+        return Projection(list(self.columns), means.tolist(), weights.tolist())
 
 
 @dataclass(eq=False)
@@ -56,3 +52,19 @@ class Projection(Fitted):
         centred = [F.col(name) - mean for name, mean in zip(self.columns, self.means)]
         coordinates = (linear_score([0.0, *line], centred) for line in self.weights)
         return frame.withColumns({f"pc{i}": value for i, value in enumerate(coordinates, 1)})
+
+
+def _moments(block: Block) -> tuple:
+    """Row count, means, centred sums of products, minima and maxima."""
+    points = block[FEATURES]
+    means = points.mean(axis=0)
+    centred = points - means
+    return len(points), means, centred.T @ centred, points.min(axis=0), points.max(axis=0)
+
+
+def _merge_moments(left: tuple, right: tuple) -> tuple:
+    """Combine two parts without subtracting large sums from each other (Chan et al. 1979)."""
+    counts, means, scatters, lows, highs = zip(left, right)
+    gap, share = means[1] - means[0], counts[1] / sum(counts)
+    scatter = sum(scatters) + np.outer(gap, gap) * (counts[0] * share)
+    return sum(counts), means[0] + share * gap, scatter, np.minimum(*lows), np.maximum(*highs)

@@ -102,7 +102,7 @@ class Convolutional:
             error = (error @ head)[:, 1:].reshape(planes.swapaxes(0, 1).shape).swapaxes(0, 1)
             for kernel, patches, unpool, gate in reversed(steps):
                 error = unpool(error * gate) if unpool else error * gate
-                gradients.insert(0, error.reshape(len(kernel), -1) @ patches.T)
+                gradients.insert(0, (patches @ error.reshape(len(kernel), -1).T).T)
                 if kernel is not kernels[0]:
                     mirrored = kernel[:, 1:].reshape(len(kernel), 9, -1)[:, ::-1].transpose(2, 1, 0)
                     spread = mirrored.reshape(len(mirrored), -1) @ _patches(error)[1:]
@@ -145,8 +145,10 @@ def initial_weights(architecture: Architecture, sample: np.ndarray, seed: int) -
 
 def probabilities(architecture: Architecture, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     layers, step = split_layers(architecture, weights), architecture.rows_at_once
-    scores = [architecture.forward(layers, rows[i : i + step])[0] for i in range(0, len(rows), step)]
-    return np.exp(_log_softmax(np.concatenate(scores, dtype=float)))
+    scores = np.empty((len(rows), len(layers[-1])))
+    for i in range(0, len(rows), step):
+        scores[i : i + step], _ = architecture.forward(layers, rows[i : i + step])
+    return np.exp(_log_softmax(scores))
 
 
 def loss_and_gradient(

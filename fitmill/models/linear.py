@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fitmill.functions.numbers import is_finite
 from fitmill.functions.vectors import entries, linear_score
 from fitmill.models.base import FEATURES, Learner, feature_vector
-from fitmill.models.shares import Block, sum_over_rows
+from fitmill.models.shares import Block, reduce_rows
 from fitmill.operators.joins import look_up
 from fitmill.sources.workspace import checkpointed
 
@@ -35,7 +35,7 @@ class Logistic(Learner):
     rate: float = 1.0
     multinomial: bool = False
     max_iterations: int = 1000
-    tolerance: float = 1e-8
+    tolerance: float = 1e-6
 
     def _fit(self, frame: DataFrame) -> LogisticRegressionModel:
         rows, low, high = frame.agg(F.count("*"), F.min(self.label), F.max(self.label)).first()
@@ -73,7 +73,7 @@ def refined_weights(
         curvature = (inputs.T * (chance * (1 - chance))) @ inputs
         return [inputs.T @ (chance - block[label]), curvature, len(inputs)]
 
-    gradient, hessian, rows = sum_over_rows(frame, derivatives, label)
+    gradient, hessian, rows = reduce_rows(frame, derivatives, label)
     penalty = np.diag([0.0] + [rate] * (len(weights) - 1))
     step = np.linalg.lstsq(hessian + penalty, gradient + penalty @ weights)[0]
     return (weights - step).tolist(), rows

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fitmill.models import layers
 from fitmill.models.base import FEATURES, Fitted, Learner, with_class_outputs
 from fitmill.models.layers import Architecture, Convolutional, Dense
-from fitmill.models.shares import DRAW, Block, Shares, map_features, sum_over_rows
+from fitmill.models.shares import DRAW, Block, Shares, map_features, reduce_rows
 from fitmill.operators.metrics import SMALLEST_PROBABILITY
 from fitmill.operators.registry import weight_rows
 from fitmill.session import local_frame
@@ -57,9 +58,8 @@ class NetworkModel(Fitted):
         return _ARCHITECTURES[self.kind](**self.layout)
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        architecture, weights = self.architecture, self.weights_by_epoch[-1]
-        chances = map_features(frame, lambda rows: layers.probabilities(architecture, weights, rows))
-        return with_class_outputs(frame, chances)
+        predict = partial(layers.probabilities, self.architecture, self.weights_by_epoch[-1])
+        return with_class_outputs(frame, map_features(frame, predict))
 
     def learning_curve(self, held_out: DataFrame, label: str) -> DataFrame:
         """Training loss, held-out loss and held-out accuracy per epoch, in one pass for all."""
@@ -74,7 +74,7 @@ class NetworkModel(Fitted):
                 totals.append((loss, (chances.argmax(axis=1) == labels).sum(), len(labels)))
             return np.array(totals)
 
-        totals = sum_over_rows(held_out, judge, label)
+        totals = reduce_rows(held_out, judge, label)
         epochs = range(1, len(weights_by_epoch) + 1)
         means = [(None, None)] * len(epochs) if totals is None else totals[:, :2] / totals[:, 2:]
         rows = [(e, loss, *mean) for e, loss, mean in zip(epochs, self.training_losses, means)]
@@ -131,15 +131,16 @@ class Training:
                 trails[i].extend(weights / shares.rows)
                 moments[i] = new_moments / shares.rows
                 losses[i] += (loss / shares.rows).tolist()
+        shapes = (recipe.architecture for recipe in recipes)
         return [
-            NetworkModel(type(r.architecture).__name__, asdict(r.architecture), np.array(t[1:]), loss)
-            for r, t, loss in zip(recipes, trails, losses)
+            NetworkModel(type(shape).__name__, asdict(shape), np.array(trail[1:]), loss)
+            for shape, trail, loss in zip(shapes, trails, losses)
         ]
 
     def _walk(
         self, block: Block, recipe: Recipe, weights: np.ndarray, moments: np.ndarray, epochs: range
     ) -> list[np.ndarray]:
-        """Train on one share. Returns weights and loss per epoch and the moments, times its rows."""
+        """Train on one share; return its weights, moments and losses, each times its rows."""
         architecture, size = recipe.architecture, recipe.batch_size
         weights, moments = weights.copy(), moments.copy()
         matrices = layers.split_layers(architecture, weights)

@@ -109,7 +109,10 @@ def _expected_gain(tried: np.ndarray, scores: Sequence[float], points: np.ndarra
         return np.exp(-((left[:, None] - tried) ** 2).sum(axis=2) / (2 * _LENGTH_SCALE**2))
 
     standard = (scores - np.mean(scores)) / (np.std(scores) or 1.0)
-    influence = kernel(points) @ np.linalg.inv(kernel(tried) + _NOISE * np.eye(len(tried)))
+    inverse = np.linalg.inv(kernel(tried) + _NOISE * np.eye(len(tried)))
+    influence = kernel(points) @ inverse
     deviation = np.sqrt(np.maximum(1 - (influence * kernel(points)).sum(axis=1), 1e-12))
-    leads, normal = (influence @ standard - standard.max()) / deviation, NormalDist()
+    # Scores are noisy, so the mark to beat is the best estimate rather than the best score.
+    best = (kernel(tried) @ inverse @ standard).max()
+    leads, normal = (influence @ standard - best) / deviation, NormalDist()
     return deviation * [lead * normal.cdf(lead) + normal.pdf(lead) for lead in leads]

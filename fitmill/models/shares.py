@@ -21,12 +21,13 @@ from pyspark.sql import functions as F
 
 from fitmill.models.base import FEATURES, feature_array
 from fitmill.operators.sampling import random_draw
-from fitmill.session import cached
+from fitmill.session import cached, partition_count
 
 DRAW = "_draw"
 MAX_SHARE_BYTES = 64 << 20
 MAX_SHARE_ROWS = 500_000
 MERGE_FAN_IN = 32
+_PICKLED = "pickled binary"
 
 Block = dict[str, np.ndarray]
 
@@ -62,21 +63,24 @@ class Shares:
         total, total_bytes = rows.agg(F.count("*"), F.sum(size)).first()
         if not total:
             raise ValueError("there are no rows to fit on")
-        cores = frame.sparkSession.sparkContext.defaultParallelism
         needed = math.ceil(max(total / MAX_SHARE_ROWS, total_bytes / MAX_SHARE_BYTES))
-        count = max(needed, min(cores, total // min_rows), 2)
+        count = partition_count(frame.sparkSession, needed, worthwhile=total // min_rows)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if filled := list(filter(len, batches)):
                 yield _pickled(to_block(pa.concat_batches(filled)))
 
         dealt = rows.repartition(count, DRAW).sortWithinPartitions(DRAW)
-        with cached(dealt.mapInArrow(pack, "pickled binary")) as packed:
+        with cached(dealt.mapInArrow(pack, _PICKLED)) as packed:
             yield cls(packed, count, total)
 
     def reduce(self, measure: Callable[[Block], Any], combine: Callable = add) -> Any:
         """Apply ``measure`` to every share in one Spark job and combine the results."""
-        return _reduce(self.packed, self.count, lambda batches: map(measure, _unpickled(batches)), combine)
+
+        def measure_shares(batches: Iterator[pa.RecordBatch]) -> Iterator:
+            return map(measure, _unpickled(batches))
+
+        return _reduce(self.packed, self.count, measure_shares, combine)
 
     def sample(self, count: int) -> Block:
         """``count`` random rows, or all if there are fewer, to start a fit from."""
@@ -88,26 +92,27 @@ class Shares:
         return self.reduce(lambda block: {k: v[:count] for k, v in block.items()}, lowest_draws)
 
 
-def sum_over_rows(frame: DataFrame, measure: Callable[[Block], Any], *columns: str) -> Any:
-    """Add up ``measure`` over batches of the features and ``columns``; None without rows."""
+def reduce_rows(
+    frame: DataFrame, measure: Callable[[Block], Any], *columns: str, combine: Callable = add
+) -> Any:
+    """A single pass over the features and ``columns``, with no shuffle; None without rows."""
     rows = frame.select(feature_array(frame), *columns)
 
     def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator:
         return (measure(to_block(batch)) for batch in filter(len, batches))
 
-    return _reduce(rows, rows.rdd.getNumPartitions(), measure_batches, add)
+    return _reduce(rows, rows.rdd.getNumPartitions(), measure_batches, combine)
 
 
 def map_features(frame: DataFrame, compute: Callable[..., np.ndarray], *columns: str) -> Column:
     """A column of double arrays: ``compute(features, *columns)``, a matrix per batch of rows."""
 
-    def apply(*arrays: pa.Array) -> pa.Array:
-        result = np.ascontiguousarray(compute(*map(_to_numpy, arrays)), np.float64)
+    def apply(rows: pa.Array) -> pa.Array:
+        result = np.ascontiguousarray(compute(*map(_to_numpy, rows.flatten())), np.float64)
         offsets = np.arange(0, result.size + 1, result.shape[1], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, result.ravel())
 
-    scalar = F.ArrowUDFType.SCALAR
-    return F.arrow_udf(apply, "array<double>", scalar)(feature_array(frame), *columns)
+    return F.arrow_udf(apply, "array<double>")(F.struct(feature_array(frame), *columns))
 
 
 def to_block(batch: pa.RecordBatch) -> Block:
@@ -142,9 +147,9 @@ def _reduce(frame: DataFrame, partitions: int, produce: Callable, combine: Calla
 
         return task
 
-    partials = frame.mapInArrow(combining(produce), "pickled binary")
+    partials = frame.mapInArrow(combining(produce), _PICKLED)
     while partitions > MERGE_FAN_IN:
         partitions = math.ceil(partitions / MERGE_FAN_IN)
-        partials = partials.repartition(partitions).mapInArrow(combining(_unpickled), "pickled binary")
+        partials = partials.repartition(partitions).mapInArrow(combining(_unpickled), _PICKLED)
     results = [pickle.loads(row.pickled) for row in partials.collect()]
     return reduce(combine, results) if results else None

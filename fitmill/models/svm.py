@@ -19,8 +19,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitmill.functions.vectors import arg_max, entries, linear_score, softmax
-from fitmill.models.base import FEATURES, Fitted, Learner, with_class_outputs
+from fitmill.functions.vectors import arg_max, entries, linear_score
+from fitmill.models.base import FEATURES, Fitted, Learner, with_scored_classes
 from fitmill.models.linear import Logistic, logistic_weights
 from fitmill.models.preparation import assembler
 from fitmill.models.shares import Block, Shares, add, map_features
@@ -51,8 +51,8 @@ class SvmModel(Fitted):
         if self.calibration is None:
             return scored.withColumn("prediction", arg_max("margins").cast("double"))
         inputs = entries("margins", weights.shape[1])
-        scores = F.array(*(linear_score(line, inputs) for line in self.calibration))
-        return with_class_outputs(scored, softmax(scores))
+        scores = [linear_score(line, inputs) for line in self.calibration]
+        return with_scored_classes(scored, scores)
 
 
 @dataclass(eq=False)
@@ -91,10 +91,13 @@ class CalibratedSvm(Learner):
     def _fit(self, frame: DataFrame) -> SvmModel:
         machine = self.machine
         folded = frame.withColumn("_fold", F.pmod(F.hash(machine.key), F.lit(self.folds)))
-        *by_fold, model = fit_svms_by_fold([machine], folded, "_fold", [*range(self.folds), NO_FOLD])[0]
+        held_out = [*range(self.folds), NO_FOLD]
+        *by_fold, model = fit_svms_by_fold([machine], folded, "_fold", held_out)[0]
         margins = out_of_fold_margins(by_fold, folded, "_fold").alias("margins")
         names = [f"margin_{i}" for i in range(machine.classes)]
         unseen = expand_array(checkpointed(folded.select(machine.label, margins)), "margins", names)
+        # An absent class has a constant margin, and rounding noise in it would stall the solver.
+        unseen = unseen.withColumns({name: F.rint(F.col(name) * 100) / 100 for name in names})
         calibration = Logistic(machine.label, multinomial=True, tolerance=1e-4)
         model.calibration = logistic_weights(calibration.fit(assembler(names).transform(unseen)))
         return model
@@ -273,7 +276,8 @@ class _Descent:
         direction = self.inverse @ direction
         if self.history:
             move, change = self.history[-1]
-            direction *= np.maximum(_ratio(_dots(move, change), _dots(change, self.inverse @ change)), 1)
+            scale = _ratio(_dots(move, change), _dots(change, self.inverse @ change))
+            direction *= np.maximum(scale, 1)
         for move, change in self.history:
             share = shares.pop() - _ratio(_dots(change, direction), _dots(move, change))
             direction = direction + share * move

@@ -12,6 +12,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from fitmill.models.base import Learner, feature_vector
+from fitmill.session import partition_count
 
 MAX_TASK_ROWS = 500_000
 MIN_TASK_WORK = 100_000
@@ -32,9 +33,9 @@ class _TreeLearner(Learner):
     def _estimator(self, **settings) -> Estimator: ...
 
     def _fit(self, frame: DataFrame) -> Model:
-        rows, cores = frame.count(), frame.sparkSession.sparkContext.defaultParallelism
-        worthwhile = min(cores, rows * self.trees // MIN_TASK_WORK)
-        tasks = max(math.ceil(rows / MAX_TASK_ROWS), worthwhile, 2)
+        rows = frame.count()
+        needed, worthwhile = math.ceil(rows / MAX_TASK_ROWS), rows * self.trees // MIN_TASK_WORK
+        tasks = partition_count(frame.sparkSession, needed, worthwhile)
         # MLlib draws its samples by position, so fixing each row's place makes the fit repeatable.
         placed = frame.repartition(tasks, self.key).sortWithinPartitions(self.key)
         estimator = self._estimator(

@@ -50,14 +50,18 @@ def side_by_side(
     return checkpointed(frame.select(*keep, F.array(*names).alias("outputs")))
 
 
+def by_candidate(scored: DataFrame, name: str) -> DataFrame:
+    """Turn ``outputs`` into one row per model, numbered from 0 as ``candidate``."""
+    return scored.select("*", F.posexplode("outputs").alias("candidate", name)).drop("outputs")
+
+
 def compare_on_holdout(
     models: Sequence[Transformer], held_out: DataFrame, key: str, label: str
 ) -> tuple[DataFrame, list[float | None]]:
     """A row per ``candidate`` and held-out row with its ``predicted`` class, and the accuracies."""
     scored = side_by_side(models, held_out, F.col("prediction").cast("int"), [key, label])
     accuracies = scored.agg(*(accuracy(label, each) for each in entries("outputs", len(models))))
-    rows = scored.select(key, label, F.posexplode("outputs").alias("candidate", "predicted"))
-    return rows, list(accuracies.first())
+    return by_candidate(scored, "predicted"), list(accuracies.first())
 
 
 def per_candidate(values: Sequence, data_type: str) -> Column:

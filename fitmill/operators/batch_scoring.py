@@ -83,7 +83,8 @@ def score_uploads(
         F.ceil(F.count("*") / LINES_PER_RESULT_FILE).alias("result_files"),
     )
     judged = look_up(inputs, checkpointed(uploads), "upload", "name")
-    workspace.write("bad_files", inputs.where(is_bad).select("upload", F.col("name").alias("file_name")))
+    bad_files = inputs.where(is_bad).select("upload", F.col("name").alias("file_name"))
+    workspace.write("bad_files", bad_files)
 
     is_scored = F.col("upload_ok") & ~is_bad
     # A small upload gets a single result file; a huge one is written by many tasks.

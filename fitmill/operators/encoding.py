@@ -23,15 +23,12 @@ def vocabulary(frame: DataFrame, column: str, limit: int = MAX_CATEGORIES) -> li
 
 def category_code(column: str, categories: Sequence) -> Column:
     """The value's 0-based position among ``categories``; null if it is not one of them."""
-    if not categories:
-        return F.lit(None).cast("int")
-    position = F.array_position(F.lit(list(categories)), F.col(column))
-    return (F.nullifzero(position) - 1).cast("int")
+    return (F.nullifzero(_position(column, categories)) - 1).cast("int")
 
 
 def one_hot(column: str, categories: Sequence, data_type: str = "double") -> Column:
     """An array with one indicator per category; any other value gives all zeros."""
-    return indicators(category_code(column, categories), len(categories), data_type)
+    return indicators(_position(column, categories) - 1, len(categories), data_type)
 
 
 def without_baseline(categories: Sequence, baseline: object = None) -> list:
@@ -56,5 +53,9 @@ def dummy_columns(column: str, categories: Sequence, baseline: object = None) ->
     ]
 
 
+def _position(column: str, categories: Sequence) -> Column:
+    return F.array_position(F.lit(list(categories)), F.col(column)) if categories else F.lit(0)
+
+
 def _plain_name(text: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", text.lower()).rstrip("_")

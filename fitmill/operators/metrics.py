@@ -49,22 +49,20 @@ def confusion_counts(
 
 def confusion_matrix(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """Complete ``confusion_counts`` with zeros for all pairs of the classes seen in the group."""
-    pair = F.struct("actual", "predicted")
+
+    def cell(actual: Column, predicted: Column, count: Column) -> Column:
+        return F.struct(actual.alias("actual"), predicted.alias("predicted"), count.alias("rows"))
+
+    def zeros(actual: Column) -> Column:
+        return F.transform("classes", lambda other: cell(actual, other, F.lit(0).cast("bigint")))
+
     matrices = counts.groupBy(*groups).agg(
         F.array_union(F.collect_set("actual"), F.collect_set("predicted")).alias("classes"),
-        F.collect_list(pair).alias("seen"),
-        F.collect_list("example_count").alias("example_count"),
+        F.collect_list(cell(*map(F.col, ("actual", "predicted", "example_count")))).alias("seen"),
     )
-
-    def line(actual: Column) -> Column:
-        return F.transform(
-            "classes", lambda other: F.struct(actual.alias("actual"), other.alias("predicted"))
-        )
-
-    # The union keeps the pairs seen in front, beside their counts; the others get no count.
-    pairs = F.array_union("seen", F.flatten(F.transform("classes", line))).alias("pair")
-    cells = matrices.select(*groups, F.inline(F.arrays_zip(pairs, "example_count")))
-    return cells.select(*groups, "pair.*", F.zeroifnull("example_count").alias("example_count"))
+    cells = F.inline(F.concat("seen", F.flatten(F.transform("classes", zeros))))
+    by_cell = matrices.select(*groups, cells).groupBy(*groups, "actual", "predicted")
+    return by_cell.agg(F.sum("rows").alias("example_count"))
 
 
 def class_scores(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:

@@ -19,9 +19,17 @@ from fitmill.session import task_count
 
 SLICE = "_slice"
 IS_CUT = "_is_cut"
-MAX_SLICE_BITS = 14
+MAX_SLICES = 1 << 14
+MIN_SLICE_ROWS = 4096
+SLICES_PER_TASK = 4
 SAMPLES_PER_SLICE = 8
 
+# Boundaries travel as JSON, which by default would cut timestamps to milliseconds.
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 @dataclass(frozen=True)
 class Ordering:
@@ -49,7 +57,7 @@ class Ordering:
         step = (len(boundaries) + 1) // 2
         while step:
             level = ",".join(row.key for row in boundaries[step - 1 :: 2 * step])
-            boundary = F.get(F.from_json(F.lit(f"[{level}]"), key_list), SLICE)
+            boundary = F.get(F.from_json(F.lit(f"[{level}]"), key_list, _EXACT_TIMES), SLICE)
             is_above = F.when(F.col("_key") >= boundary, 1).otherwise(0)
             sliced = sliced.withColumn(SLICE, F.shiftleft(SLICE, 1) + is_above)
             step //= 2
@@ -78,7 +86,7 @@ class Ordering:
         # Only groups with a boundary are carried, so there are at most two rows per boundary.
         joined = sliced.join(F.broadcast(carried), same_slice, "left")
 
-        ordered = Window.partitionBy(*self.groups, SLICE).orderBy(*self.by)
+        ordered = Window.partitionBy(*self.slice_columns).orderBy(*self.by)
         so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         added = {}
@@ -138,15 +146,21 @@ def _sample_boundaries(keys: DataFrame) -> list:
     Keys are hashed to a fixed number of slots and each slot keeps the key with the lowest hash.
     That is a uniform sample of bounded size in one pass, without counting the rows first.
     """
-    slices = 2 ** min((2 * task_count(keys.sparkSession) - 1).bit_length(), MAX_SLICE_BITS)
-    slots = slices * SAMPLES_PER_SLICE
+    most = _power_of_two(SLICES_PER_TASK * task_count(keys.sparkSession))
+    slots = most * SAMPLES_PER_SLICE
     sample = (
         keys.withColumn("draw", F.xxhash64(*keys.columns))
         .groupBy(F.pmod("draw", F.lit(slots)))
-        .agg(*(F.min_by(name, "draw").alias(name) for name in keys.columns))
+        .agg(F.count("*").alias("rows"), *(F.min_by(c, "draw").alias(c) for c in keys.columns))
         .orderBy(*keys.columns)
         .limit(slots)
-        .select("group_hash", F.to_json(F.struct(*keys.columns)).alias("key"))
+        .withColumn("key", F.to_json(F.struct(*keys.columns), _EXACT_TIMES))
+        .select("rows", "group_hash", "key")
         .collect()
     )
+    slices = min(most, _power_of_two(sum(row.rows for row in sample) // MIN_SLICE_ROWS))
     return [sample[i * len(sample) // slices] for i in range(1, slices)] if sample else []
+
+
+def _power_of_two(at_least: int) -> int:
+    return min(2 ** max(at_least - 1, 1).bit_length(), MAX_SLICES)

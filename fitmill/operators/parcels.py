@@ -63,8 +63,8 @@ def latest_activity(answers: DataFrame) -> DataFrame:
 
 def with_parcel_status(asked: DataFrame, answers: DataFrame) -> DataFrame:
     """Add the ``latest_activity`` to each inquiry, however many of them name the same parcel."""
-    wanted = answers.join(asked.select("tracking_number").distinct(), "tracking_number", "left_semi")
-    activities = checkpointed(latest_activity(wanted))
+    wanted = asked.select("tracking_number").distinct()
+    activities = checkpointed(latest_activity(answers.join(wanted, "tracking_number", "left_semi")))
     return look_up(asked, activities, "tracking_number", "message_id").fillna({"is_found": False})
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fitmill.operators.joins import with_group_summary
 from fitmill.operators.ordering import SLICE, Ordering
+from fitmill.sources.workspace import checkpointed
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_TOLERANCE = 1e-9
@@ -20,13 +21,9 @@ FENCE_TOLERANCE = 1e-9
 
 def cumulative_counts(frame: DataFrame, groups: Sequence[str], value: str = "value") -> DataFrame:
     """Per group and distinct value: its ``frequency``, and the ``rank`` of its last occurrence."""
+    counts = checkpointed(frame.groupBy(*groups, value).agg(F.count("*").alias("frequency")))
     ordering = Ordering(groups, [value])
-    counts = (
-        ordering.cut(frame)
-        .groupBy(*ordering.slice_columns, value)
-        .agg(F.count("*").alias("frequency"))
-    )
-    return ordering.scan(counts, sums={"rank": "frequency"})
+    return ordering.scan(ordering.cut(counts), sums={"rank": "frequency"})
 
 
 def quantile(probability: float, value: str = "value") -> Column:

@@ -16,10 +16,10 @@ def write_binary_report(out: Workspace, held_out: DataFrame, label: str) -> dict
 
     Returns accuracy and AUC under the names by which runs log them.
     """
-    examples = roc.binary_examples(held_out, label, "probability")
+    levels = checkpointed(roc.score_levels(roc.binary_examples(held_out, label, "probability")))
     tables = out.write_all(
-        roc_curve=lambda: roc.roc_curve(examples),
-        auc=lambda: roc.roc_auc(examples),
+        roc_curve=lambda: roc.roc_curve(levels),
+        auc=lambda: roc.roc_auc(levels),
         **_class_tables(held_out, label, is_binary=True),
     )
     return {ACCURACY: tables["summary"].first().accuracy, AUC: tables["auc"].first().auc}
@@ -28,9 +28,10 @@ def write_binary_report(out: Workspace, held_out: DataFrame, label: str) -> dict
 def write_multiclass_report(out: Workspace, held_out: DataFrame, label: str) -> None:
     """The same from ``probabilities``, with a curve and an AUC for each class against the rest."""
     examples = roc.one_vs_rest_examples(held_out, label, "probabilities")
+    levels = checkpointed(roc.score_levels(examples, ["class_id"]))
     out.write_all(
-        roc_curve=lambda: roc.roc_curve(examples, ["class_id"]),
-        auc=lambda: roc.mean_class_auc(examples),
+        roc_curve=lambda: roc.roc_curve(levels, ["class_id"]),
+        auc=lambda: roc.mean_class_auc(levels),
         **_class_tables(held_out, label, is_binary=False),
     )
 
@@ -38,7 +39,7 @@ def write_multiclass_report(out: Workspace, held_out: DataFrame, label: str) ->
 def headline_metrics(held_out: DataFrame, label: str) -> dict[str, float | None]:
     """Only the accuracy and AUC of a two-class model, under the names by which runs log them."""
     examples = roc.binary_examples(held_out, label, "probability")
-    result = roc.roc_auc(examples, threshold=0.5).first()
+    result = roc.roc_auc(roc.score_levels(examples), threshold=0.5).first()
     return {ACCURACY: result.accuracy, AUC: result.auc}
 
 

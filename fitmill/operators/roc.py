@@ -1,7 +1,7 @@
 """Exact ROC curves and their areas, for any number of groups of any size.
 
-All functions take *examples*: rows with a finite ``score`` and a boolean ``is_positive``, as made
-by ``binary_examples`` or ``one_vs_rest_examples``. Equal scores are merged before the shuffle, and
+Labelled scores become *examples*, ``score_levels`` condenses those to running counts per distinct
+score, and curves and areas are read off the levels. Equal scores are merged before the shuffle and
 the running counts come from ``Ordering``, so no curve has to fit into one task.
 """
 
@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 from fitmill.functions.numbers import as_column
 from fitmill.operators.ordering import Ordering
 
-_RUNNING_COUNTS = {"tp": "positives", "fp": "negatives"}
-
 
 def binary_examples(
     frame: DataFrame, label: str, score: Column | str, groups: Sequence[str] = ()
@@ -36,15 +34,28 @@ def one_vs_rest_examples(
     return exploded.select(*groups, F.col("_class").alias("class_id"), "score", is_positive)
 
 
+def score_levels(examples: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """The ``positives`` and ``negatives`` at each score, and ``tp`` and ``fp`` at or above it."""
+    ordering = _by_falling_score(groups)
+    counts = (
+        ordering.cut(examples)
+        .groupBy(*ordering.slice_columns, "score")
+        .agg(
+            F.count_if("is_positive").alias("positives"),
+            F.count_if(~F.col("is_positive")).alias("negatives"),
+        )
+    )
+    running = {"tp": "positives", "fp": "negatives"}
+    return ordering.scan(counts, sums=running, following={"next_step": _step()})
+
+
 def roc_auc(
-    examples: DataFrame, groups: Sequence[str] = (), threshold: float | None = None
+    levels: DataFrame, groups: Sequence[str] = (), threshold: float | None = None
 ) -> DataFrame:
     """The share of positive-negative pairs that are ordered rightly, ties counting half.
 
     With a ``threshold``, it also gives the ``accuracy`` of calling the scores above it positive.
     """
-    ordering = _by_falling_score(groups)
-    levels = ordering.scan(_score_levels(examples, ordering), sums={"tp": "positives"})
     positives, negatives = F.sum("positives"), F.sum("negatives")
     wins = F.sum(F.col("negatives") * (F.col("tp") - F.col("positives") / 2))
     results = [
@@ -58,11 +69,11 @@ def roc_auc(
     return levels.groupBy(*groups).agg(*results)
 
 
-def mean_class_auc(examples: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """From one-vs-rest examples, each class's AUC and their mean, null if any of them is."""
+def mean_class_auc(levels: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """From levels per group and class, each class's AUC and their mean, null if any AUC is."""
     classes = Window.partitionBy(*groups or [F.col("class_id") >= 0])
     is_complete = F.bool_and(F.col("auc").isNotNull()).over(classes)
-    return roc_auc(examples, [*groups, "class_id"]).select(
+    return roc_auc(levels, [*groups, "class_id"]).select(
         *groups,
         "class_id",
         F.col("auc").alias("class_auc"),
@@ -70,20 +81,16 @@ def mean_class_auc(examples: DataFrame, groups: Sequence[str] = ()) -> DataFrame
     )
 
 
-def roc_curve(examples: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def roc_curve(levels: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The curve's points from the origin, without thresholds that repeat the step after them."""
-    ordering = _by_falling_score(groups)
-    step = F.struct("positives", "negatives")
-    levels = ordering.scan(
-        _score_levels(examples, ordering), sums=_RUNNING_COUNTS, following={"next_step": step}
-    )
     is_first = F.col("tp") + F.col("fp") == F.col("positives") + F.col("negatives")
-    corners = levels.where(is_first | ~step.eqNullSafe(F.col("next_step")))
+    corners = levels.where(is_first | ~_step().eqNullSafe(F.col("next_step")))
+    corners = _by_falling_score(groups).number(corners, "corner")
 
     # The first corner is doubled, and its copy becomes point 0.
     index = F.col("corner")
     indexes = F.when(index == 1, F.array(index - 1, index)).otherwise(F.array(index))
-    points = ordering.number(corners, "corner").withColumn("point_index", F.explode(indexes))
+    points = corners.withColumn("point_index", F.explode(indexes))
     is_origin = F.col("point_index") == 0
 
     def rate(count: str) -> Column:
@@ -99,7 +106,7 @@ def roc_curve(examples: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 
 
 def compact_roc_curve(
-    examples: DataFrame, groups: Sequence[str] = (), max_points: int = 256
+    levels: DataFrame, groups: Sequence[str] = (), max_points: int = 256
 ) -> DataFrame:
     """At most ``max_points`` exact points of each curve that has both labels, with their area.
 
@@ -108,8 +115,6 @@ def compact_roc_curve(
     1 / (2 * cells) in all: 0.004 for 256 points.
     """
     cells = (max_points - 1) // 2
-    ordering = _by_falling_score(groups)
-    levels = ordering.scan(_score_levels(examples, ordering), sums=_RUNNING_COUNTS)
     rates = levels.where((F.col("tp_total") > 0) & (F.col("fp_total") > 0)).withColumns(
         {"fpr": F.try_divide("fp", "fp_total"), "tpr": F.try_divide("tp", "tp_total")}
     )
@@ -141,13 +146,5 @@ def _by_falling_score(groups: Sequence[str]) -> Ordering:
     return Ordering(groups, [-F.col("score")])
 
 
-def _score_levels(examples: DataFrame, ordering: Ordering) -> DataFrame:
-    """The numbers of positives and negatives at each distinct score."""
-    return (
-        ordering.cut(examples)
-        .groupBy(*ordering.slice_columns, "score")
-        .agg(
-            F.count_if("is_positive").alias("positives"),
-            F.count_if(~F.col("is_positive")).alias("negatives"),
-        )
-    )
+def _step() -> Column:
+    return F.struct("positives", "negatives")

@@ -18,9 +18,9 @@ from fitmill.models.svm import CalibratedSvm, Svm
 from fitmill.operators.metrics import accuracy
 from fitmill.operators.reports import write_multiclass_report
 from fitmill.operators.sampling import exact_holdout, random_holdout
-from fitmill.plans.examples import fit_on_training_part, held_out_part, penguins, wines
 from fitmill.sources.tables import PENGUIN_MEASURES, PENGUIN_SPECIES, WINE_MEASURES, WINE_VARIETIES
 from fitmill.sources.workspace import Workspace
+from fitmill.training_sets import fit_on_training_part, held_out_part, penguins, wines
 
 
 def identify_penguins(model: Transformer, rows: DataFrame) -> DataFrame:

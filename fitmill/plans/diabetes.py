@@ -14,19 +14,19 @@ from fitmill.models.base import binary_outputs
 from fitmill.models.linear import Logistic, logistic_weights
 from fitmill.models.preparation import Preparation, assembler
 from fitmill.models.trees import Forest
-from fitmill.models.validation import first_best, per_candidate, side_by_side
+from fitmill.models.validation import by_candidate, first_best, per_candidate, side_by_side
 from fitmill.operators.registry import Registry
 from fitmill.operators.reports import headline_metrics, write_binary_report
-from fitmill.operators.roc import binary_examples, roc_auc
+from fitmill.operators.roc import binary_examples, roc_auc, score_levels
 from fitmill.operators.runs import ACCURACY, AUC, REGULARIZATION_RATE, RunLog
 from fitmill.operators.sampling import random_holdout
 from fitmill.plans.datasets import SCREENING_NAMES
-from fitmill.plans.examples import DIABETES_MODEL, fit_on_training_part, held_out_part, screenings
 from fitmill.session import cached, concurrently, local_frame, spread
 from fitmill.sources.csv_files import parse_csv_files
 from fitmill.sources.files import find_files
 from fitmill.sources.tables import DIABETES_FEATURES, read_table
 from fitmill.sources.workspace import Workspace, checkpointed
+from fitmill.training_sets import DIABETES_MODEL, fit_on_training_part, held_out_part, screenings
 
 SWEEP_RATES = (0.001, 0.005, 0.01, 0.05, 0.1, 1.0)
 
@@ -65,7 +65,9 @@ def diabetes_prepared_logistic(
     """Fit scaling, age indicators and a logistic model as one unit, and evaluate it."""
     out = Workspace.open(spark, output_dir)
     rows = screenings(spark, data_dir)
-    model = fit_on_training_part(rows, screening_preparation(), Logistic("diabetic", rate))
+    # The indicators of rare ages would take hundreds of passes to settle, to no visible effect.
+    logistic = Logistic("diabetic", rate, tolerance=1e-4)
+    model = fit_on_training_part(rows, screening_preparation(), logistic)
     scored = out.write("predictions", diagnose(model, rows))
     write_binary_report(out, held_out_part(scored), "diabetic")
     return scored
@@ -141,10 +143,11 @@ def regularization_sweep(
         probability, _ = binary_outputs()
         outputs = side_by_side(models, held_out_part(rows), probability, ["row_id", "diabetic"])
 
-    scored = outputs.select("*", F.posexplode("outputs").alias("candidate", "probability"))
-    examples = binary_examples(scored, "diabetic", "probability", ["candidate"])
+    scored = by_candidate(outputs, "probability")
+    by_trial = ["candidate"]
+    levels = score_levels(binary_examples(scored, "diabetic", "probability", by_trial), by_trial)
     quality = [{ACCURACY: None, AUC: None} for _ in rates]
-    for result in roc_auc(examples, ["candidate"], threshold=0.5).collect():
+    for result in roc_auc(levels, by_trial, threshold=0.5).collect():
         quality[result.candidate] = {ACCURACY: result.accuracy, AUC: result.auc}
     accuracies, aucs = ([trial[metric] for trial in quality] for metric in (ACCURACY, AUC))
 

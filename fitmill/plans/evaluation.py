@@ -14,6 +14,7 @@ from fitmill.operators import metrics, roc
 from fitmill.sources.tables import read_table
 
 PASS = ("run_id", "epoch", "split")
+CLASS_IN_PASS = (*PASS, "class_id")
 
 
 def classifier_summary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,27 +39,27 @@ def epoch_loss_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact ROC curve of each two-class pass."""
-    return roc.roc_curve(_binary_examples(spark, data_dir), PASS)
+    return roc.roc_curve(_binary_levels(spark, data_dir), PASS)
 
 
 def roc_auc_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact area under the ROC curve of each two-class pass."""
-    return roc.roc_auc(_binary_examples(spark, data_dir), PASS)
+    return roc.roc_auc(_binary_levels(spark, data_dir), PASS)
 
 
 def compact_roc_curves(spark: SparkSession, data_dir: str, *, max_points: int = 256) -> DataFrame:
     """Give each two-class pass a ROC curve that is small enough to draw, with its area."""
-    return roc.compact_roc_curve(_binary_examples(spark, data_dir), PASS, max_points)
+    return roc.compact_roc_curve(_binary_levels(spark, data_dir), PASS, max_points)
 
 
 def one_vs_rest_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the ROC curve of each class against the rest, in passes with three or more classes."""
-    return roc.roc_curve(_multiclass_examples(spark, data_dir), [*PASS, "class_id"])
+    return roc.roc_curve(_multiclass_levels(spark, data_dir), CLASS_IN_PASS)
 
 
 def one_vs_rest_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the areas under those curves, and their mean per pass."""
-    return roc.mean_class_auc(_multiclass_examples(spark, data_dir), PASS)
+    return roc.mean_class_auc(_multiclass_levels(spark, data_dir), PASS)
 
 
 def _scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,11 +74,11 @@ def _confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_counts(rows, "label", groups=PASS, is_binary=is_binary)
 
 
-def _binary_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def _binary_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _scored_rows(spark, data_dir).where(F.array_size("scores") == 2)
-    return roc.binary_examples(rows, "label", F.get("scores", 1), PASS)
+    return roc.score_levels(roc.binary_examples(rows, "label", F.get("scores", 1), PASS), PASS)
 
 
-def _multiclass_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+def _multiclass_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _scored_rows(spark, data_dir).where(F.array_size("scores") > 2)
-    return roc.one_vs_rest_examples(rows, "label", "scores", PASS)
+    return roc.score_levels(roc.one_vs_rest_examples(rows, "label", "scores", PASS), CLASS_IN_PASS)

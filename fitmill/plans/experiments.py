@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from fitmill.operators import early_stopping, registry, runs
 from fitmill.operators.early_stopping import Checks
-from fitmill.plans.examples import DIABETES_MODEL
 from fitmill.sources.tables import read_table
 from fitmill.sources.workspace import Workspace
+from fitmill.training_sets import DIABETES_MODEL
 
 HEADLINE_METRICS = {
     "accuracy": runs.ACCURACY,
@@ -60,7 +60,11 @@ def truncation_early_stops(
 
 
 def best_run_registration(
-    spark: SparkSession, data_dir: str, *, model: str = DIABETES_MODEL, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model: str = DIABETES_MODEL,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Register each experiment's best run by AUC, unless it has a version; return the new ones."""
     metrics = _headline("auc", "accuracy")

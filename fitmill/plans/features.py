@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitmill.functions.numbers import is_finite
-from fitmill.functions.vectors import flatten_grid
 from fitmill.models.preparation import Preparation
 from fitmill.operators import encoding
 from fitmill.plans.diabetes import screening_preparation
-from fitmill.plans.examples import DIGIT_SIDE, unit_grey_values
 from fitmill.session import spread
 from fitmill.sources.tables import DIABETES_FEATURES, HOME_FEATURES, WINE_MEASURES, read_table
 from fitmill.sources.workspace import Workspace
+from fitmill.training_sets import grey_values, is_whole_digit
 
 
 def standard_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,11 @@ def fitted_feature_vectors(
 
 
 def town_encodings(
-    spark: SparkSession, data_dir: str, *, baseline: str | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    baseline: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Encode each home's town as a sorted code and as dummies without the ``baseline`` town.
 
@@ -63,6 +66,6 @@ def town_encodings(
 
 def digit_flatten_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten each digit's grid into grey values from 0 to 1; a damaged grid gives null."""
-    features = unit_grey_values(flatten_grid("pixels", DIGIT_SIDE, DIGIT_SIDE))
+    features = F.when(is_whole_digit(), grey_values())
     images = spread(read_table(spark, data_dir, "digit_images"))
     return images.select("image_id", "label", features.alias("features"))

@@ -15,13 +15,17 @@ from fitmill.models.layers import Convolutional, Dense
 from fitmill.models.linear import Logistic
 from fitmill.models.networks import Network, Recipe, Training
 from fitmill.models.preparation import rescaler
-from fitmill.models.validation import per_candidate, side_by_side
+from fitmill.models.validation import by_candidate, per_candidate, side_by_side
 from fitmill.operators.encoding import category_code, vocabulary
 from fitmill.operators.images import embed_images
 from fitmill.operators.metrics import accuracy, confusion_counts, confusion_matrix, cross_entropy
 from fitmill.operators.sampling import exact_holdout, random_holdout
 from fitmill.plans.classification import identify_penguins
-from fitmill.plans.examples import (
+from fitmill.session import cached
+from fitmill.sources.images import image_files, map_images
+from fitmill.sources.tables import PENGUIN_MEASURES, PENGUIN_SPECIES, read_table
+from fitmill.sources.workspace import Workspace, checkpointed
+from fitmill.training_sets import (
     DIGIT_SIDE,
     DIGITS,
     PENGUIN_DIVISORS,
@@ -31,10 +35,6 @@ from fitmill.plans.examples import (
     penguins,
     training_part,
 )
-from fitmill.session import cached
-from fitmill.sources.images import image_files, map_images
-from fitmill.sources.tables import PENGUIN_MEASURES, PENGUIN_SPECIES, read_table
-from fitmill.sources.workspace import Workspace, checkpointed
 
 DIGIT_NETWORKS = {
     "plain": Dense((DIGIT_SIDE**2, DIGITS)),
@@ -76,7 +76,7 @@ def digit_dense_networks(
     models = Training("label", "image_id", epochs).fit(recipes, train)
     probabilities, _ = class_outputs(DIGITS)
     outputs = side_by_side(models, test, probabilities, ["image_id", "label"])
-    scored = outputs.select("*", F.posexplode("outputs").alias("candidate", "probabilities")).select(
+    scored = by_candidate(outputs, "probabilities").select(
         per_candidate(DIGIT_NETWORKS, "string").alias("network"),
         "image_id",
         "label",

@@ -19,7 +19,6 @@ from fitmill.operators.profiling import (
 from fitmill.operators.quantiles import box_stats
 from fitmill.operators.runs import OBSERVATIONS, RunLog
 from fitmill.operators.sampling import leading_rows, sample_rows
-from fitmill.plans.examples import PRICE_CEILING, ordinary_homes
 from fitmill.sources.csv_files import write_csv
 from fitmill.sources.tables import (
     DIABETES_FEATURES,
@@ -29,6 +28,7 @@ from fitmill.sources.tables import (
     read_table,
 )
 from fitmill.sources.workspace import Workspace, checkpointed
+from fitmill.training_sets import PRICE_CEILING, ordinary_homes
 
 TRAINING_TABLES = ("patients", "penguins", "wines", "homes")
 PROFILED_MEASUREMENTS = (
@@ -104,7 +104,8 @@ def incomplete_row_removal(
 ) -> DataFrame:
     """Write the complete penguins to ``clean``, check that table, and return the rows left out."""
     complete, incomplete = split_incomplete(read_table(spark, data_dir, "penguins"))
-    _, still_incomplete = split_incomplete(Workspace.open(spark, output_dir).write("clean", complete))
+    clean = Workspace.open(spark, output_dir).write("clean", complete)
+    _, still_incomplete = split_incomplete(clean)
     if not still_incomplete.isEmpty():
         raise RuntimeError("the clean table still has missing values")
     return incomplete

@@ -11,11 +11,11 @@ from fitmill.models.preparation import Preparation
 from fitmill.models.trees import RegressionForest
 from fitmill.operators.metrics import regression_metrics
 from fitmill.operators.sampling import random_holdout
-from fitmill.plans.examples import fit_on_training_part, held_out_part, ordinary_homes
 from fitmill.plans.scoring import predicted_unit_price
 from fitmill.session import spread
 from fitmill.sources.tables import HOME_FEATURES, read_table
 from fitmill.sources.workspace import Workspace
+from fitmill.training_sets import fit_on_training_part, held_out_part, ordinary_homes
 
 FOREST_FEATURES = ("house_age", "transit_distance", "latitude", "longitude")
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from fitmill.functions.numbers import is_finite
 from fitmill.operators.cleaning import rescale
 from fitmill.operators.sampling import assign_batches, assign_folds, exact_holdout, sample_rows
-from fitmill.plans.examples import PENGUIN_DIVISORS
 from fitmill.sources.tables import PENGUIN_MEASURES, read_table
+from fitmill.training_sets import PENGUIN_DIVISORS
 
 
 def random_row_sample(

@@ -9,12 +9,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitmill.functions.vectors import arg_max, class_name, log_softmax
+from fitmill.functions.vectors import class_name
+from fitmill.models.base import with_softmax
 from fitmill.models.linear import linear_class, linear_scores
 from fitmill.operators.batch_scoring import ERROR_THRESHOLD, LoadModel, ScoreBatch, score_uploads
 from fitmill.operators.registry import linear_weights
 from fitmill.operators.requests import answer_in_place, feature_rows, parse_requests
-from fitmill.plans.examples import DIABETES_MODEL
 from fitmill.sources.files import find_files
 from fitmill.sources.tables import (
     DIABETES_FEATURES,
@@ -25,6 +25,7 @@ from fitmill.sources.tables import (
     read_table,
 )
 from fitmill.sources.workspace import Workspace
+from fitmill.training_sets import DIABETES_MODEL
 
 
 def diabetes_weights(registrations: DataFrame, version: int | None = None) -> list[float]:
@@ -80,17 +81,13 @@ def penguin_species_scoring(
 ) -> DataFrame:
     """Give every fully measured penguin its species probabilities and the likeliest species."""
     registrations = read_table(spark, data_dir, "registrations")
-    shape = len(PENGUIN_SPECIES), len(PENGUIN_MEASURES)
-    weights = linear_weights(registrations, "penguin_model", *shape, version)
-    scored = (
-        read_table(spark, data_dir, "penguins")
-        .withColumn("scores", linear_scores(weights, PENGUIN_MEASURES))
-        .withColumns({"logs": log_softmax(F.col("scores")), "predicted": arg_max("scores")})
-    )
-    return scored.select(
+    classes, inputs = len(PENGUIN_SPECIES), len(PENGUIN_MEASURES)
+    weights = linear_weights(registrations, "penguin_model", classes, inputs, version)
+    scores = linear_scores(weights, PENGUIN_MEASURES)
+    return with_softmax(read_table(spark, data_dir, "penguins"), scores, classes).select(
         "penguin_id",
-        F.transform("logs", lambda value: F.exp(value)).alias("probabilities"),
-        F.col("logs").alias("log_probabilities"),
+        "probabilities",
+        "log_probabilities",
         "predicted",
         class_name("predicted", PENGUIN_SPECIES).alias("species_name"),
     )

@@ -23,7 +23,9 @@ from fitmill.models.validation import (
 )
 from fitmill.operators.cleaning import rescale
 from fitmill.operators.sampling import assign_folds, random_holdout
-from fitmill.plans.examples import (
+from fitmill.session import concurrently, local_frame
+from fitmill.sources.tables import PENGUIN_MEASURES, PENGUIN_SPECIES
+from fitmill.training_sets import (
     DIGITS,
     PENGUIN_DIVISORS,
     digits,
@@ -31,8 +33,6 @@ from fitmill.plans.examples import (
     penguins,
     training_part,
 )
-from fitmill.session import concurrently, local_frame
-from fitmill.sources.tables import PENGUIN_MEASURES, PENGUIN_SPECIES
 
 SVM_SETTINGS = {
     "linear": {"kernel": "linear"},
@@ -132,4 +132,5 @@ def _cross_validate(
     candidates: Sequence[Estimator], birds: DataFrame, folds: int
 ) -> list[FoldScores]:
     folded = assign_folds(rescale(birds, PENGUIN_DIVISORS), "penguin_id", folds, stratify="species")
-    return cross_validate(candidates, assembler(PENGUIN_MEASURES).transform(folded), "species", folds)
+    rows = assembler(PENGUIN_MEASURES).transform(folded)
+    return cross_validate(candidates, rows, "species", folds)

@@ -28,10 +28,10 @@ from fitmill.models.validation import compare_on_holdout, first_best, per_candid
 from fitmill.operators.cleaning import stack_tables
 from fitmill.operators.runs import ACCURACY, RunLog
 from fitmill.operators.sampling import random_holdout
-from fitmill.plans.examples import held_out_part, penguins, training_part
 from fitmill.session import local_frame
 from fitmill.sources.tables import PENGUIN_MEASURES, PENGUIN_SPECIES
 from fitmill.sources.workspace import Workspace
+from fitmill.training_sets import held_out_part, penguins, training_part
 
 BATCH_SIZES = (16, 32, 64)
 RANDOM_SPACE = {"batch_size": Choice(BATCH_SIZES), "learning_rate": Normal(10, 3, above=0)}
@@ -101,13 +101,14 @@ def _tune(
     rows = Preparation(standardize=PENGUIN_MEASURES).fit(training_part(birds)).transform(birds)
     classifier = Dense((len(PENGUIN_MEASURES), len(PENGUIN_SPECIES)))
     training = Training("species", "penguin_id", epochs, min_steps=4)
+    held_out = held_out_part(rows)
     trials, accuracies, waves = [], [], []
     with training.deal(training_part(rows), max(BATCH_SIZES)) as shares:
 
         def evaluate(wave: list[Trial]) -> list[float | None]:
             recipes = [Recipe(classifier, optimizer="sgd", **trial) for trial in wave]
             models = training.fit_shares(recipes, shares)
-            scored, scores = compare_on_holdout(models, held_out_part(rows), "penguin_id", "species")
+            scored, scores = compare_on_holdout(models, held_out, "penguin_id", "species")
             waves.append(scored.withColumn("candidate", F.col("candidate") + len(trials)))
             trials.extend(recipes)
             accuracies.extend(scores)

@@ -17,18 +17,18 @@ from fitmill.operators.requests import answer_with_model, parse_requests
 from fitmill.operators.runs import RunLog
 from fitmill.operators.sampling import random_holdout
 from fitmill.plans.diabetes import diagnose
-from fitmill.plans.examples import (
+from fitmill.session import local_frame
+from fitmill.sources.csv_files import read_csv, write_csv
+from fitmill.sources.scoring_files import write_feature_files
+from fitmill.sources.tables import DIABETES_FEATURES, DIAGNOSES, read_table
+from fitmill.sources.workspace import Workspace, checkpointed
+from fitmill.training_sets import (
     DIABETES_MODEL,
     fit_on_training_part,
     held_out_part,
     screenings,
     usable_screenings,
 )
-from fitmill.session import local_frame
-from fitmill.sources.csv_files import read_csv, write_csv
-from fitmill.sources.scoring_files import write_feature_files
-from fitmill.sources.tables import DIABETES_FEATURES, DIAGNOSES, read_table
-from fitmill.sources.workspace import Workspace, checkpointed
 
 COEFFICIENTS_SCHEMA = "term string, coefficient double, training_rows bigint"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -39,6 +40,14 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def partition_count(spark: SparkSession, needed: int, worthwhile: int) -> int:
+    """Partitions for repeated passes: enough to fit, more if they pay, and no idle last wave."""
+    cores = spark.sparkContext.defaultParallelism
+    if needed > cores:
+        return math.ceil(needed / cores) * cores
+    return max(needed, min(cores, worthwhile), 2)
+
+
 def concurrently(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], limit: int = 8
 ) -> list[Result]:

@@ -29,6 +29,7 @@ def parcel_inquiry_stream(
             found = with_parcel_status(asked, answers).select(*asked.columns, "is_found", "status")
             out.write(f"results/arrival={number}", found)
 
-    asked = inquiries(stream_table(spark, data_dir, "mails")).select("message_id", "tracking_number")
+    mails = stream_table(spark, data_dir, "mails")
+    asked = inquiries(mails).select("message_id", "tracking_number")
     for_each_arrival(asked, out, "results", look_up_arrival)
     return out.read("results", RESULT_SCHEMA).drop("arrival")

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitmill.models.linear import MissingClass
-from fitmill.plans.examples import usable_screenings
 from fitmill.plans.workflows import COEFFICIENTS_SCHEMA, fit_coefficients
 from fitmill.sources.tables import stream_table
 from fitmill.sources.workspace import Workspace
 from fitmill.streaming.running import for_each_arrival
+from fitmill.training_sets import usable_screenings
 
 logger = logging.getLogger(__name__)
 
@@ -21,7 +21,8 @@ def diabetes_retraining(
     spark: SparkSession, data_dir: str, *, rate: float = 0.01, output_dir: str | None = None
 ) -> DataFrame:
     """Refit if files were added to the patients table since the last run; list the last terms."""
-    return retrain(stream_table(spark, data_dir, "patients"), Workspace.open(spark, output_dir), rate)
+    patients = stream_table(spark, data_dir, "patients")
+    return retrain(patients, Workspace.open(spark, output_dir), rate)
 
 
 def retrain(patients: DataFrame, out: Workspace, rate: float = 0.01) -> DataFrame:

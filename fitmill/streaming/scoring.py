@@ -56,7 +56,7 @@ def score_requests(
 def score_new_files(
     files: DataFrame, folder: str, weights: Sequence[float], out: Workspace
 ) -> DataFrame:
-    """Append each streamed file below ``folder`` to ``results``; a bad file's prediction is null."""
+    """Append each streamed file below ``folder`` to ``results``, with null for a bad file."""
     features = parse_feature_line(decode_utf8(F.col("content")), len(weights) - 1)
     inputs = files.where(F.col("path").startswith(f"{folder}/")).withColumn("features", features)
     prediction = linear_class(weights, F.col("features")).alias("prediction")

@@ -54,13 +54,17 @@ def ordinary_homes(spark: SparkSession, data_dir: str) -> DataFrame:
 def digits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole, labelled digit images with their grey values, from 0 to 1, as ``features``."""
     images = spread(read_table(spark, data_dir, "digit_images"))
-    is_usable = F.col("label").between(0, DIGITS - 1) & is_matrix("pixels", DIGIT_SIDE, DIGIT_SIDE)
-    features = unit_grey_values(F.flatten("pixels")).alias("features")
-    return images.where(is_usable).select("image_id", "image_set", "label", features)
+    usable = images.where(F.col("label").between(0, DIGITS - 1) & is_whole_digit())
+    return usable.select("image_id", "image_set", "label", grey_values().alias("features"))
 
 
-def unit_grey_values(pixels: Column) -> Column:
-    return divide_all(pixels, 255, "float")
+def is_whole_digit() -> Column:
+    return is_matrix("pixels", DIGIT_SIDE, DIGIT_SIDE)
+
+
+def grey_values() -> Column:
+    """A digit's pixels, line by line, scaled from bytes to the range from 0 to 1."""
+    return divide_all(F.flatten("pixels"), 255, "float")
 
 
 def training_part(rows: DataFrame) -> DataFrame:

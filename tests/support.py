@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -26,6 +27,23 @@ def read_pandas(data_dir: str | Path, table: str) -> pd.DataFrame:
     return pd.read_parquet(Path(data_dir) / f"{table}.parquet")
 
 
+def with_inputs(
+    result: DataFrame, data_dir: str, table: str, columns: Sequence[str]
+) -> pd.DataFrame:
+    """A job's result beside some columns of the input rows that it is about."""
+    source = read_pandas(data_dir, table)
+    key = source.columns[0]
+    return result.toArrow().to_pandas().merge(source[[key, *columns]], on=key)
+
+
+def chances_of(rows: pd.DataFrame) -> np.ndarray:
+    """The ``probabilities`` as a matrix, checked to sum to 1 and to give ``predicted``."""
+    chances = np.stack(rows.probabilities)
+    assert chances.min() >= 0 and np.allclose(chances.sum(axis=1), 1, rtol=1e-12)
+    assert (chances.argmax(axis=1) == rows.predicted).all()
+    return chances
+
+
 def add_rows(data_dir: Path, table: str, rows: Iterable[Mapping]) -> str:
     """Add one file to an input table; columns that a row does not name are null."""
     folder = data_dir / f"{table}.parquet"
