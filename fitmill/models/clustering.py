@@ -60,7 +60,7 @@ class Clusterer:
         cls, frame: DataFrame, key: str, cells: int = CELLS, seed: int = 0
     ) -> Iterator[Clusterer]:
         """Half the cells form around random rows, the rest around rows that lie far from those."""
-        with Shares.deal(frame, key, seed=seed) as shares:
+        with Shares.of(frame, key, seed=seed) as shares:
             typical = np.unique(shares.sample(cells // 2)[FEATURES], axis=0)
             seeds = np.vstack([typical, _remote_rows(shares, typical, cells - len(typical))])
             sizes, sums, _ = shares.reduce(lambda block: _tally(block[FEATURES], seeds))
@@ -204,7 +204,7 @@ def _remote_rows(shares: Shares, seeds: np.ndarray, count: int) -> np.ndarray:
 
     def race(block: Block) -> tuple[np.ndarray, np.ndarray]:
         gaps = _nearest(block[FEATURES], seeds)[1]
-        waits = np.random.default_rng(block[DRAW][0]).exponential(size=len(gaps))
+        waits = -np.log((block[DRAW] % 2**32 + 1) / 2**32)
         return earliest((waits[gaps > 0] / gaps[gaps > 0], block[FEATURES][gaps > 0]))
 
     return shares.reduce(race, earliest)[1]

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -21,7 +22,7 @@ from fitmill.models.layers import Architecture, Convolutional, Dense
 from fitmill.models.shares import DRAW, Block, Shares, map_features, reduce_rows
 from fitmill.operators.metrics import SMALLEST_PROBABILITY
 from fitmill.operators.registry import weight_rows
-from fitmill.session import local_frame
+from fitmill.session import core_count, local_frame, split_count
 
 INITIALISATION_ROWS = 32
 
@@ -110,10 +111,12 @@ class Training:
         with self.deal(frame, max(recipe.batch_size for recipe in recipes)) as shares:
             return self.fit_shares(recipes, shares)
 
-    def deal(self, frame: DataFrame, batch_size: int):
-        """Cache the rows as shares, for one or several calls of ``fit_shares``."""
-        min_rows = math.ceil(self.min_steps * batch_size / self.repeats)
-        return Shares.deal(frame, self.key, self.label, min_rows=min_rows, seed=self.seed)
+    def deal(self, frame: DataFrame, batch_size: int) -> AbstractContextManager[Shares]:
+        """Mix the rows, which may be stored by class, and cache them for ``fit_shares``."""
+        cores = core_count(frame.sparkSession)
+        worthwhile = frame.count() * self.repeats // (self.min_steps * batch_size)
+        parts = max(min(worthwhile, cores * math.ceil(split_count(frame) / cores)), 2)
+        return Shares.of(frame, self.key, self.label, seed=self.seed, mix_into=parts)
 
     def fit_shares(self, recipes: Sequence[Recipe], shares: Shares) -> list[NetworkModel]:
         sample = shares.sample(INITIALISATION_ROWS)[FEATURES]
@@ -125,12 +128,13 @@ class Training:
             starts = [(r, trail[-1], m) for r, trail, m in zip(recipes, trails, moments)]
 
             def walk(block: Block, starts=starts, epochs=epochs) -> list:
-                return [self._walk(block, *start, epochs) for start in starts]
+                return [len(block[DRAW]), [self._walk(block, *start, epochs) for start in starts]]
 
-            for i, (weights, new_moments, loss) in enumerate(shares.reduce(walk)):
-                trails[i].extend(weights / shares.rows)
-                moments[i] = new_moments / shares.rows
-                losses[i] += (loss / shares.rows).tolist()
+            rows, walks = shares.reduce(walk)
+            for i, (weights, new_moments, loss) in enumerate(walks):
+                trails[i].extend(weights / rows)
+                moments[i] = new_moments / rows
+                losses[i] += (loss / rows).tolist()
         shapes = (recipe.architecture for recipe in recipes)
         return [
             NetworkModel(type(shape).__name__, asdict(shape), np.array(trail[1:]), loss)

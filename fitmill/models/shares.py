@@ -1,7 +1,7 @@
 """Passes over a DataFrame as NumPy matrices, for the fits that MLlib does not offer.
 
-Spark deals the rows out, caches them and merges the tasks' results in a tree. A task sees one
-share of bounded size, and only parameters and summaries of fixed size leave the executors.
+Spark partitions the rows, caches them and merges the tasks' results in a tree. A task holds one
+share of bounded size at a time, and only results of a fixed size leave the executors.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitmill.models.base import FEATURES, feature_array
+from fitmill.models.base import feature_array
 from fitmill.operators.sampling import random_draw
-from fitmill.session import cached, partition_count
+from fitmill.session import cached, core_count, split_count
 
 DRAW = "_draw"
 MAX_SHARE_BYTES = 64 << 20
@@ -41,38 +41,28 @@ def add(left: Any, right: Any) -> Any:
 
 @dataclass(frozen=True)
 class Shares:
-    """Rows dealt at random into shares, each cached as one block of matrices."""
+    """A table's features and some other columns, cached as blocks of matrices."""
 
     packed: DataFrame
-    count: int
-    rows: int
+    partitions: int
 
     @classmethod
     @contextmanager
-    def deal(
-        cls, frame: DataFrame, key: str, *columns: str, min_rows: int = 2000, seed: int = 0
+    def of(
+        cls, frame: DataFrame, key: str, *columns: str, seed: int = 0, mix_into: int | None = None
     ) -> Iterator[Shares]:
-        """Deal out the features and ``columns``; every core gets a share if ``min_rows`` allows.
+        """Pack the rows where they lie or, for ``mix_into``, mixed at random into that many parts.
 
-        Rows are placed and ordered by a hash of their key, so a lost share is rebuilt the same.
+        Each row carries a random draw made from its key, so a lost share is rebuilt the same.
         """
         draw = random_draw(key, ~seed).alias(DRAW)
         rows = frame.select(feature_array(frame), *columns, draw)
-        is_bytes = dict(rows.dtypes)[FEATURES] == "binary"
-        size = F.octet_length(FEATURES) if is_bytes else 8 * F.array_size(FEATURES)
-        total, total_bytes = rows.agg(F.count("*"), F.sum(size)).first()
-        if not total:
-            raise ValueError("there are no rows to fit on")
-        needed = math.ceil(max(total / MAX_SHARE_ROWS, total_bytes / MAX_SHARE_BYTES))
-        count = partition_count(frame.sparkSession, needed, worthwhile=total // min_rows)
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if filled := list(filter(len, batches)):
-                yield _pickled(to_block(pa.concat_batches(filled)))
-
-        dealt = rows.repartition(count, DRAW).sortWithinPartitions(DRAW)
-        with cached(dealt.mapInArrow(pack, _PICKLED)) as packed:
-            yield cls(packed, count, total)
+        partitions, cores = mix_into or split_count(rows), core_count(frame.sparkSession)
+        if mix_into or partitions < cores:
+            partitions = mix_into or cores
+            rows = rows.repartition(partitions, DRAW).sortWithinPartitions(DRAW)
+        with cached(rows.mapInArrow(_pack, _PICKLED)) as packed:
+            yield cls(packed, partitions)
 
     def reduce(self, measure: Callable[[Block], Any], combine: Callable = add) -> Any:
         """Apply ``measure`` to every share in one Spark job and combine the results."""
@@ -80,7 +70,10 @@ class Shares:
         def measure_shares(batches: Iterator[pa.RecordBatch]) -> Iterator:
             return map(measure, _unpickled(batches))
 
-        return _reduce(self.packed, self.count, measure_shares, combine)
+        result = _reduce(self.packed, self.partitions, measure_shares, combine)
+        if result is None:
+            raise ValueError("there are no rows to fit on")
+        return result
 
     def sample(self, count: int) -> Block:
         """``count`` random rows, or all if there are fewer, to start a fit from."""
@@ -89,7 +82,7 @@ class Shares:
             first = np.argsort(np.concatenate([block[DRAW] for block in blocks]))[:count]
             return {name: np.concatenate([b[name] for b in blocks])[first] for name in blocks[0]}
 
-        return self.reduce(lambda block: {k: v[:count] for k, v in block.items()}, lowest_draws)
+        return self.reduce(lowest_draws, combine=lowest_draws)
 
 
 def reduce_rows(
@@ -101,7 +94,7 @@ def reduce_rows(
     def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator:
         return (measure(to_block(batch)) for batch in filter(len, batches))
 
-    return _reduce(rows, rows.rdd.getNumPartitions(), measure_batches, combine)
+    return _reduce(rows, split_count(rows), measure_batches, combine)
 
 
 def map_features(frame: DataFrame, compute: Callable[..., np.ndarray], *columns: str) -> Column:
@@ -128,6 +121,19 @@ def _to_numpy(array: pa.Array) -> np.ndarray:
     return array.to_numpy(zero_copy_only=False)
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Gather batches into shares, closing each once it has reached a limit."""
+    share = []
+    for batch in filter(len, batches):
+        share.append(batch)
+        rows, size = sum(map(len, share)), sum(part.nbytes for part in share)
+        if rows >= MAX_SHARE_ROWS or size >= MAX_SHARE_BYTES:
+            yield _pickled(to_block(pa.concat_batches(share)))
+            share = []
+    if share:
+        yield _pickled(to_block(pa.concat_batches(share)))
+
+
 def _pickled(value: Any) -> pa.RecordBatch:
     return pa.record_batch({"pickled": [pickle.dumps(value, pickle.HIGHEST_PROTOCOL)]})
 

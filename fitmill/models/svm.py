@@ -117,7 +117,7 @@ def fit_svms_by_fold(
     label, classes = lead.label, lead.classes
     if any(machine.kernel not in ("linear", "rbf") for machine in machines):
         raise ValueError("the kernel must be 'linear' or 'rbf'")
-    with Shares.deal(frame, lead.key, label, fold, min_rows=500, seed=lead.seed) as shares:
+    with Shares.of(frame, lead.key, label, fold, seed=lead.seed) as shares:
         bases = _choose_bases(machines, shares, fold, held_out)
         distinct = list(dict.fromkeys(bases))
 

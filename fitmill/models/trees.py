@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from abc import abstractmethod
 from dataclasses import dataclass
 
@@ -12,9 +11,8 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from fitmill.models.base import Learner, feature_vector
-from fitmill.session import partition_count
+from fitmill.session import core_count, split_count
 
-MAX_TASK_ROWS = 500_000
 MIN_TASK_WORK = 100_000
 
 
@@ -33,15 +31,19 @@ class _TreeLearner(Learner):
     def _estimator(self, **settings) -> Estimator: ...
 
     def _fit(self, frame: DataFrame) -> Model:
-        rows = frame.count()
-        needed, worthwhile = math.ceil(rows / MAX_TASK_ROWS), rows * self.trees // MIN_TASK_WORK
-        tasks = partition_count(frame.sparkSession, needed, worthwhile)
-        # MLlib draws its samples by position, so fixing each row's place makes the fit repeatable.
-        placed = frame.repartition(tasks, self.key).sortWithinPartitions(self.key)
+        cores = core_count(frame.sparkSession)
+        if split_count(frame) <= cores:
+            # Every task exchanges statistics for every node, so a small table gets only as many
+            # tasks as pay. MLlib samples by position, hence rows are placed by their key.
+            rows = frame.count()
+            if not rows:
+                raise ValueError("there are no rows to fit on")
+            tasks = max(min(cores, rows * self.trees // MIN_TASK_WORK), 2)
+            frame = frame.repartition(tasks, self.key).sortWithinPartitions(self.key)
         estimator = self._estimator(
             labelCol=self.label, maxDepth=self.max_depth, maxBins=self.bins, seed=self.seed
         )
-        return estimator.fit(placed.select(feature_vector(frame), self.label))
+        return estimator.fit(frame.select(feature_vector(frame), self.label))
 
 
 @dataclass(eq=False)

@@ -67,8 +67,8 @@ def score_uploads(
 ) -> DataFrame:
     """Score one-row files, treating each folder as an upload that succeeds or fails on its own.
 
-    Writes ``results/upload=NAME`` for every upload with at most ``error_threshold`` bad files, and
-    the table ``bad_files``. Returns every file with its prediction as read back from the results.
+    ``results`` gets a folder for every upload with at most ``error_threshold`` bad files, and
+    ``bad_files`` lists those. Returns every file with its prediction as read back from the results.
     """
     inputs = checkpointed(
         files.select(
@@ -91,9 +91,10 @@ def score_uploads(
     result_file = F.pmod(F.xxhash64("name"), "result_files")
     scored = score_in_batches(judged.where(is_scored), load_model, score_batch)
     results = scored.repartition(task_count(workspace.spark), "upload", result_file)
-    write_result_lines(results, workspace.path("results"), ["upload"], mode="overwrite")
+    with workspace.new_version("results") as results_folder:
+        write_result_lines(results, results_folder, ["upload"])
 
-    read_back = read_result_lines(workspace.spark, workspace.path("results"), ["upload"])
+    read_back = read_result_lines(workspace.spark, results_folder, ["upload"])
     unscored = judged.where(~is_scored).select("upload", "name", "upload_ok")
     return (
         read_back.withColumn("upload_ok", F.lit(True))
@@ -120,5 +121,6 @@ def score_folder(
         raise TooManyBadInputs(f"{bad_inputs} bad inputs in {folder}, {error_threshold} allowed")
     rows = expand_array(inputs.where(F.col("features").isNotNull()), "features", features)
     results = model.transform(rows).select("name", F.col("prediction").cast("int"))
-    write_result_lines(results, workspace.path("results"), mode="overwrite")
-    return read_result_lines(workspace.spark, workspace.path("results"))
+    with workspace.new_version("results") as results_folder:
+        write_result_lines(results, results_folder)
+    return read_result_lines(workspace.spark, results_folder)

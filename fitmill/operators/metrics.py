@@ -44,7 +44,7 @@ def confusion_counts(
         F.count("*").alias("example_count"), F.bool_and(F.lit(is_binary)).alias("is_binary")
     )
     # One exchange of the small counts serves all the aggregations that follow.
-    return counts.repartition(*groups) if groups else counts.coalesce(1)
+    return counts.repartition(*groups) if groups else counts
 
 
 def confusion_matrix(counts: DataFrame, groups: Sequence[str] = ()) -> DataFrame:

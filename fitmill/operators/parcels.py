@@ -40,11 +40,13 @@ def inquiries(mails: DataFrame) -> DataFrame:
     return named.where(F.col("tracking_number") != "")
 
 
-def latest_activity(answers: DataFrame) -> DataFrame:
-    """One flat row per parcel from its latest answer, which is the only one that gets parsed."""
+def latest_activity(answers: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """One flat row per parcel, or per ``wanted`` parcel. Only its latest answer gets parsed."""
     latest = answers.groupBy("tracking_number").agg(
         F.max(F.struct("fetched_at", "response"))["response"].alias("response")
     )
+    if wanted is not None:
+        latest = latest.join(wanted.select("tracking_number").distinct(), "tracking_number", "semi")
     activity = parse_json_object(F.col("response"), ANSWER_SCHEMA)["trackResponse"]
     for level in ("shipment", "package", "activity"):
         activity = F.get(activity[level], 0)
@@ -63,8 +65,7 @@ def latest_activity(answers: DataFrame) -> DataFrame:
 
 def with_parcel_status(asked: DataFrame, answers: DataFrame) -> DataFrame:
     """Add the ``latest_activity`` to each inquiry, however many of them name the same parcel."""
-    wanted = asked.select("tracking_number").distinct()
-    activities = checkpointed(latest_activity(answers.join(wanted, "tracking_number", "left_semi")))
+    activities = checkpointed(latest_activity(answers, wanted=asked))
     return look_up(asked, activities, "tracking_number", "message_id").fillna({"is_found": False})
 
 

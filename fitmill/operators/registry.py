@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import Model, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -100,11 +100,9 @@ class Registry:
 
     def __init__(self, workspace: Workspace, existing: DataFrame):
         """Open the table; the first time, it starts as a copy of ``existing``."""
-        self.workspace = workspace
+        workspace.write_once("registrations", existing)
         self.spark = workspace.spark
-        self.path = workspace.path("registrations")
-        if not workspace.is_finished("registrations"):
-            existing.write.mode("append").parquet(self.path)
+        self.path = workspace.latest("registrations")
 
     def records(self) -> DataFrame:
         return self.spark.read.schema(SCHEMAS["registrations"]).parquet(self.path)
@@ -133,14 +131,6 @@ class Registry:
         self._append(local_frame(self.spark, [record], SCHEMAS["registrations"]))
         return state.versions + 1
 
-    def register_model(self, name: str, model: Model, run_id: int, **details) -> int:
-        """Keep a copy of a run's model that no later run replaces, and ``register`` that copy."""
-        folder = f"registered_models/{name}/run-{run_id}"
-        path = self.workspace.path(folder)
-        if self.records().where(F.col("path") == path).isEmpty():
-            self.workspace.save_model(model, folder)
-        return self.register("model", name, path, run_id=run_id, **details)
-
     def load_model(self, name: str, version: int | None = None) -> PipelineModel:
         """The fitted pipeline of a pinned version or, by default, of the latest one."""
         return PipelineModel.load(find_version(self.records(), "model", name, version).path)

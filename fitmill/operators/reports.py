@@ -45,6 +45,8 @@ def headline_metrics(held_out: DataFrame, label: str) -> dict[str, float | None]
 
 def _class_tables(held_out: DataFrame, label: str, is_binary: bool) -> dict[str, Callable]:
     counts = checkpointed(metrics.confusion_counts(held_out, label, is_binary=is_binary))
+    # A row per pair of classes is little enough for the tables to be made without a shuffle.
+    counts = counts.coalesce(1)
     return {
         "summary": lambda: metrics.summary_metrics(counts),
         "class_report": lambda: metrics.classification_report(counts),

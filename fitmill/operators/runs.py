@@ -57,7 +57,10 @@ class RunLog:
         experiment, now = F.lit(self.experiment), F.localtimestamp()
         rows = values.withColumns({"experiment": experiment, "logged_at": now})
         rows = rows.select("run_id", "experiment", "metric", "step", "value", "logged_at")
-        rows.write.mode("append").parquet(self.workspace.path("run_metrics"))
+        if log := self.workspace.latest("run_metrics"):
+            rows.write.mode("append").parquet(log)
+        else:
+            self.workspace.write("run_metrics", rows)
 
 
 def step_values(log: DataFrame) -> DataFrame:

@@ -73,7 +73,8 @@ def diabetes_dataset_ingest(
         table = out.write("screenings", typed)
         out.write("quarantine", records.where(~is_good).select("path", *provenance))
     registry = Registry(out, read_table(spark, data_dir, "registrations"))
-    registry.register("dataset", "diabetes dataset", out.path("screenings"), tags={"format": "CSV"})
+    folder = out.latest("screenings")
+    registry.register("dataset", "diabetes dataset", folder, tags={"format": "CSV"})
     return table
 
 
@@ -89,11 +90,9 @@ def batch_input_export(
     Returns the lines of ``batch-data`` as read back.
     """
     out = Workspace.open(spark, output_dir)
-    folder = out.path("batch-data")
     complete = read_table(spark, data_dir, "patients").where(is_finite(*DIABETES_FEATURES))
-    write_feature_files(
-        complete, DIABETES_FEATURES, folder, one_row_per_file=one_row_per_file, mode="overwrite"
-    )
+    with out.new_version("batch-data") as folder:
+        write_feature_files(complete, DIABETES_FEATURES, folder, one_row_per_file=one_row_per_file)
     registry = Registry(out, read_table(spark, data_dir, "registrations"))
     registry.register("dataset", "batch-data", folder)
     return read_feature_files(spark, folder, len(DIABETES_FEATURES))

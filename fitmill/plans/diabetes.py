@@ -29,6 +29,7 @@ from fitmill.sources.workspace import Workspace, checkpointed
 from fitmill.training_sets import DIABETES_MODEL, fit_on_training_part, held_out_part, screenings
 
 SWEEP_RATES = (0.001, 0.005, 0.01, 0.05, 0.1, 1.0)
+_TRIAL_MODEL = "trial_models/trial-{}"
 
 
 def screening_preparation(**options) -> Preparation:
@@ -55,7 +56,7 @@ def diabetes_logistic_training(
     scored = out.write("predictions", diagnose(model, rows))
     quality = write_binary_report(out, held_out_part(scored), "diabetic")
     run_id = RunLog(out, "diabetes-logistic").log({REGULARIZATION_RATE: rate, **quality})
-    _register_logistic(out, data_dir, model, run_id, quality)
+    _register_logistic(out, data_dir, model, "model", run_id, quality)
     return scored
 
 
@@ -136,7 +137,7 @@ def regularization_sweep(
 
         def run_trial(trial: int, rate: float) -> PipelineModel:
             model = _fit_logistic(rows, rate)
-            out.save_model(model, f"trial_models/trial-{trial}")
+            out.save_model(model, _TRIAL_MODEL.format(trial))
             return model
 
         models = concurrently(spark, (partial(run_trial, *each) for each in enumerate(rates, 1)))
@@ -162,7 +163,8 @@ def regularization_sweep(
     )
     out.write("ranked_trials", ranking.coalesce(1))
     best = first_best(aucs)
-    _register_logistic(out, data_dir, models[best], run_ids[best], quality[best])
+    saved_as = _TRIAL_MODEL.format(best + 1)
+    _register_logistic(out, data_dir, models[best], saved_as, run_ids[best], quality[best])
     return scored.select(
         (F.col("candidate") + 1).alias("trial"),
         per_candidate(rates, "double").alias("rate"),
@@ -180,12 +182,13 @@ def _fit_logistic(rows: DataFrame, rate: float) -> PipelineModel:
 
 
 def _register_logistic(
-    out: Workspace, data_dir: str, model: PipelineModel, run_id: int, quality: dict
+    out: Workspace, data_dir: str, model: PipelineModel, saved_as: str, run_id: int, quality: dict
 ) -> None:
-    Registry(out, read_table(out.spark, data_dir, "registrations")).register_model(
+    Registry(out, read_table(out.spark, data_dir, "registrations")).register(
+        "model",
         DIABETES_MODEL,
-        model,
-        run_id,
+        out.latest(saved_as),
+        run_id=run_id,
         tags={"family": "logistic"},
         properties=quality,
         weights=logistic_weights(model.stages[-1]),

@@ -70,12 +70,12 @@ def digit_dense_networks(
     spark: SparkSession, data_dir: str, *, epochs: int = 5, output_dir: str | None = None
 ) -> DataFrame:
     """Train networks with and without a hidden layer on the digits and score the test set."""
-    images = digits(spark, data_dir)
-    train, test = (images.where(F.col("image_set") == name) for name in ("train", "test"))
     recipes = [Recipe(architecture) for architecture in DIGIT_NETWORKS.values()]
-    models = Training("label", "image_id", epochs).fit(recipes, train)
     probabilities, _ = class_outputs(DIGITS)
-    outputs = side_by_side(models, test, probabilities, ["image_id", "label"])
+    with cached(digits(spark, data_dir)) as images:
+        train, test = (images.where(F.col("image_set") == name) for name in ("train", "test"))
+        models = Training("label", "image_id", epochs).fit(recipes, train)
+        outputs = side_by_side(models, test, probabilities, ["image_id", "label"])
     scored = by_candidate(outputs, "probabilities").select(
         per_candidate(DIGIT_NETWORKS, "string").alias("network"),
         "image_id",

@@ -85,7 +85,8 @@ def diabetes_profile_experiment(
     entries = profile.withColumns({"metric": metric, "step": F.coalesce(position, F.lit(1))})
     RunLog(out, "diabetes-profile").log_table(entries)
     sample = sample_rows(patients.drop("calories"), sample_size, "row_id")
-    write_csv(sample, out.path("sample"), mode="overwrite")
+    with out.new_version("sample") as folder:
+        write_csv(sample, folder)
     return profile
 
 

@@ -4,6 +4,10 @@ WITH measurements AS (
     FROM patients UNPIVOT INCLUDE NULLS (reading FOR metric IN (
         plasma_glucose, diastolic_blood_pressure, triceps_thickness, serum_insulin, bmi
     ))
+    UNION ALL
+    SELECT unnest([
+        'plasma_glucose', 'diastolic_blood_pressure', 'triceps_thickness', 'serum_insulin', 'bmi'
+    ]), NULL
 )
 SELECT 'observations' AS metric, 'count' AS stat, CAST(count(*) AS DOUBLE) AS value
 FROM patients

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,14 @@ from fitmill.training_sets import (
 COEFFICIENTS_SCHEMA = "term string, coefficient double, training_rows bigint"
 
 
+class TrainingRun(NamedTuple):
+    """What a training step hands to the registration step."""
+
+    run_id: int
+    model_path: str
+    quality: dict[str, float | None]
+
+
 def diabetes_prepare_then_train(
     spark: SparkSession, data_dir: str, *, rate: float = 0.1, output_dir: str | None = None
 ) -> DataFrame:
@@ -50,9 +60,10 @@ def prepare_then_train(
     """
     out = Workspace.open(patients.sparkSession, folder)
     kept = patients.select("row_id", *DIABETES_FEATURES, "diabetic")
-    if force or not out.is_finished("prepared"):
-        write_csv(kept, out.path("prepared"), mode="overwrite")
-    prepared = read_csv(out.spark, out.path("prepared"), kept.schema)
+    if force or not out.latest("prepared"):
+        with out.new_version("prepared") as hand_over:
+            write_csv(kept, hand_over)
+    prepared = read_csv(out.spark, out.latest("prepared"), kept.schema)
     model, terms = fit_coefficients(checkpointed(usable_screenings(prepared)), rate)
     out.save_model(model)
     return terms
@@ -76,15 +87,13 @@ def diabetes_tree_train_register(
     """
     out = Workspace.open(spark, output_dir)
     rows = screenings(spark, data_dir)
-    registry = Registry(out, read_table(spark, data_dir, "registrations"))
-    if force or not out.is_finished("training_run"):
-        model, run_id, quality = _train_tree(out, rows)
-        out.save_model(model)
-        summary = local_frame(spark, [(run_id, quality)], "run_id long, quality map<string,double>")
-        out.write("training_run", summary)
-
-    run, model = out.read("training_run").first(), PipelineModel.load(out.path("model"))
-    version = _register_tree(registry, model, run.run_id, run.quality)
+    if force or not out.latest("training_run"):
+        schema = "run_id bigint, model_path string, quality map<string, double>"
+        out.write("training_run", local_frame(spark, [_train_tree(out, rows)], schema))
+
+    run = TrainingRun(*out.read("training_run").first())
+    model = PipelineModel.load(run.model_path)
+    version = _register_tree(Registry(out, read_table(spark, data_dir, "registrations")), run)
     return diagnose(model, rows).withColumn("model_version", F.lit(version).cast("bigint"))
 
 
@@ -97,8 +106,8 @@ def train_register_batch_score(
     complete = read_table(spark, data_dir, "patients").where(is_finite(*DIABETES_FEATURES))
     is_diagnosed = F.col("diabetic").isin(0, 1).eqNullSafe(True)
     unseen = random_holdout(complete, "row_id").where(F.col("is_test") | ~is_diagnosed)
-    inputs = out.path("batch-data")
-    write_feature_files(unseen, DIABETES_FEATURES, inputs, name="row_id", mode="overwrite")
+    with out.new_version("batch-data") as inputs:
+        write_feature_files(unseen, DIABETES_FEATURES, inputs, name="row_id")
 
     results = score_folder(inputs, registry.load_model(DIABETES_MODEL), DIABETES_FEATURES, out)
     predictions = results.select(F.col("name").cast("bigint").alias("row_id"), "prediction")
@@ -116,17 +125,17 @@ def train_register_serve(
 
 def _publish_tree(out: Workspace, data_dir: str) -> Registry:
     registry = Registry(out, read_table(out.spark, data_dir, "registrations"))
-    _register_tree(registry, *_train_tree(out, screenings(out.spark, data_dir)))
+    _register_tree(registry, _train_tree(out, screenings(out.spark, data_dir)))
     return registry
 
 
-def _train_tree(out: Workspace, rows: DataFrame) -> tuple[PipelineModel, int, dict]:
-    """Fit a tree and log its held-out quality; returns the model, the run id and that quality."""
+def _train_tree(out: Workspace, rows: DataFrame) -> TrainingRun:
+    """Fit and save a tree, and log its held-out quality as a new run."""
     model = fit_on_training_part(rows, assembler(DIABETES_FEATURES), Tree("diabetic", "row_id"))
     quality = headline_metrics(checkpointed(diagnose(model, held_out_part(rows))), "diabetic")
-    return model, RunLog(out, "diabetes-tree").log(quality), quality
+    return TrainingRun(RunLog(out, "diabetes-tree").log(quality), out.save_model(model), quality)
 
 
-def _register_tree(registry: Registry, model: PipelineModel, run_id: int, quality: dict) -> int:
-    tags = {"family": "tree"}
-    return registry.register_model(DIABETES_MODEL, model, run_id, tags=tags, properties=quality)
+def _register_tree(registry: Registry, run: TrainingRun) -> int:
+    details = {"run_id": run.run_id, "tags": {"family": "tree"}, "properties": run.quality}
+    return registry.register("model", DIABETES_MODEL, run.model_path, **details)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -37,15 +36,7 @@ def build_session(
 def task_count(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
-def partition_count(spark: SparkSession, needed: int, worthwhile: int) -> int:
-    """Partitions for repeated passes: enough to fit, more if they pay, and no idle last wave."""
-    cores = spark.sparkContext.defaultParallelism
-    if needed > cores:
-        return math.ceil(needed / cores) * cores
-    return max(needed, min(cores, worthwhile), 2)
+    return max(shuffle_partitions, core_count(spark))
 
 
 def concurrently(
@@ -68,12 +59,18 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def core_count(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def split_count(frame: DataFrame) -> int:
+    return frame.rdd.getNumPartitions()
+
+
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a part of a scan that has few splits but costly rows."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or len(frame.inputFiles()) >= cores:
-        return frame
-    return frame if frame.rdd.getNumPartitions() > cores else frame.repartition(cores)
+    """Give every core a part of a small scan with costly rows. A large scan is left as it is."""
+    cores = core_count(frame.sparkSession)
+    return frame if split_count(frame) > cores else frame.repartition(cores)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -33,9 +33,9 @@ def read_csv(
     return reader.csv(paths if isinstance(paths, str) else list(paths), nullValue="NA")
 
 
-def write_csv(frame: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_csv(frame: DataFrame, path: str) -> None:
     """Write CSV with a header. Numbers keep all their digits and text keeps its spaces."""
-    frame.write.mode(mode).csv(
+    frame.write.csv(
         path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     )
 

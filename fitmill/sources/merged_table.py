@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitmill.sources.workspace import Workspace, child_names
+from fitmill.sources.workspace import Workspace, matching_paths
 
 
 @dataclass(frozen=True)
@@ -19,8 +19,8 @@ class MergedTable:
     new content of those buckets; other buckets are neither read nor written. Seeing a row twice
     must not change its result, so that a load can safely be merged again.
 
-    Each merge writes a folder ``merge=N`` of its own, and a bucket is read from the newest finished
-    merge that has it. A merge that dies halfway is therefore never seen.
+    Each merge writes the touched buckets as a new version, and a bucket is read from the newest
+    version that has it. A merge that dies halfway is therefore never seen.
     """
 
     workspace: Workspace
@@ -31,40 +31,26 @@ class MergedTable:
     buckets: int = 16
 
     def read(self) -> DataFrame:
-        return self._read(self._finished_merges(), range(self.buckets))
+        return self._read(range(self.buckets))
 
     def merge(self, rows: DataFrame) -> None:
         bucket = F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets))
-        merges = self._finished_merges()
-        if merges:
+        if self.workspace.latest(self.name):
             touched = [row[0] for row in rows.select(bucket).distinct().collect()]
             if not touched:
                 return
-            rows = self._read(merges, touched).unionByName(rows, allowMissingColumns=True)
+            rows = self._read(touched).unionByName(rows, allowMissingColumns=True)
         # Rebalancing gives each bucket few files, and splits an oversized one among tasks.
         merged = self.combine(rows).withColumn("bucket", bucket).hint("rebalance", "bucket")
-        self.workspace.write(self._folder(max(merges, default=0) + 1), merged, ["bucket"])
-
-    def _folder(self, merge: int) -> str:
-        return f"{self.name}/merge={merge}"
-
-    def _numbered_children(self, folder: str, prefix: str) -> set[int]:
-        names = child_names(self.workspace.spark, self.workspace.path(folder))
-        return {int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
-
-    def _finished_merges(self) -> list[int]:
-        """Newest first. Only the newest can be unfinished, as the next merge takes its number."""
-        merges = sorted(self._numbered_children(self.name, "merge="), reverse=True)
-        if merges and not self.workspace.is_finished(self._folder(merges[0])):
-            return merges[1:]
-        return merges
-
-    def _read(self, merges: Sequence[int], buckets: Iterable[int]) -> DataFrame:
-        wanted, paths = set(buckets), []
-        for folder in map(self._folder, merges):
-            found = wanted & self._numbered_children(folder, "bucket=")
-            paths += [self.workspace.path(f"{folder}/bucket={bucket}") for bucket in found]
+        self.workspace.write(self.name, merged, ["bucket"])
+
+    def _read(self, buckets: Iterable[int]) -> DataFrame:
+        spark, wanted, paths = self.workspace.spark, set(map(str, buckets)), []
+        for version in self.workspace.versions(self.name):
+            folders = matching_paths(spark, f"{version}/bucket=*")
+            found = wanted & {folder.rpartition("=")[2] for folder in folders}
+            paths += [f"{version}/bucket={bucket}" for bucket in found]
             wanted -= found
             if not wanted:
                 break
-        return self.workspace.spark.read.schema(self.schema).parquet(*paths)
+        return spark.read.schema(self.schema).parquet(*paths)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from fitmill.functions.numbers import DECIMAL
 from fitmill.functions.vectors import all_finite
+from fitmill.session import local_frame
+from fitmill.sources.workspace import matching_paths
 
 FEATURE_SEPARATOR = ", "
 RESULT_SEPARATOR = ": "
@@ -31,10 +33,9 @@ def write_feature_files(
     *,
     name: str | None = None,
     one_row_per_file: bool = False,
-    mode: str = "errorifexists",
 ) -> None:
     """Write one line per row to .csv files. With ``name``, that column leads each line."""
-    writer = frame.select(*([name] if name else []), *features).write.mode(mode)
+    writer = frame.select(*([name] if name else []), *features).write
     if one_row_per_file:
         writer = writer.option("maxRecordsPerFile", 1)
     writer.csv(path, sep=FEATURE_SEPARATOR)
@@ -51,15 +52,13 @@ def read_feature_files(
     return lines.withColumn("features", parse_feature_line(F.col("value"), width)).drop("value")
 
 
-def write_result_lines(
-    results: DataFrame, path: str, folders: Sequence[str] = (), mode: str = "errorifexists"
-) -> None:
+def write_result_lines(results: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     """Write columns ``name`` and ``prediction``, in one subfolder per value of ``folders``."""
     name = F.col("name")
     for character, escape in _ESCAPES.items():
         name = F.replace(name, F.lit(character), F.lit(escape))
     line = F.concat_ws(RESULT_SEPARATOR, name, F.col("prediction").cast("string"))
-    results.select(*folders, line.alias("value")).write.mode(mode).partitionBy(*folders).text(path)
+    results.select(*folders, line.alias("value")).write.partitionBy(*folders).text(path)
 
 
 def read_result_lines(
@@ -71,8 +70,7 @@ def read_result_lines(
     name = F.left("value", F.length("value") - F.length(prediction) - len(RESULT_SEPARATOR))
     for character, escape in reversed(_ESCAPES.items()):
         name = F.replace(name, F.lit(escape), F.lit(character))
-    return (
-        spark.read.schema(schema)
-        .text(path)
-        .select(*folders, name.alias("name"), prediction.try_cast(data_type).alias("prediction"))
-    )
+    has_files = not folders or matching_paths(spark, f"{path}/{folders[0]}=*")
+    lines = spark.read.schema(schema).text(path) if has_files else local_frame(spark, [], schema)
+    prediction = prediction.try_cast(data_type).alias("prediction")
+    return lines.select(*folders, name.alias("name"), prediction)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import TypeVar
@@ -17,6 +19,8 @@ from fitmill.session import concurrently
 
 SavedModel = TypeVar("SavedModel", bound=Model)
 
+_FINISHED = "_SUCCESS"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
@@ -46,17 +50,10 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
-
-
-def child_names(spark: SparkSession, path: str) -> list[str]:
-    """The names of the entries directly inside a folder; none if it does not exist."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
 def _locate(spark: SparkSession, path: str):
@@ -66,7 +63,12 @@ def _locate(spark: SparkSession, path: str):
 
 @dataclass(frozen=True)
 class Workspace:
-    """A job's output folder. Each output has its own subfolder, which a rerun writes anew."""
+    """A job's output folder, in which nothing is ever deleted or overwritten.
+
+    Writing an output creates its next version, ``NAME/v1``, ``NAME/v2`` and so on, and reading it
+    takes the newest one that was finished. A rerun thus replaces an output in one step, a write
+    that dies halfway is never seen, and a path that was registered or handed out stays valid.
+    """
 
     spark: SparkSession
     root: str
@@ -79,21 +81,43 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
-    def is_finished(self, name: str) -> bool:
-        """Whether a write to this output ran to its end."""
-        return exists(self.spark, self.path(f"{name}/_SUCCESS"))
+    def versions(self, name: str) -> list[str]:
+        """The finished versions of an output, newest first. ``name`` may hold wildcards."""
+        markers = matching_paths(self.spark, self.path(f"{name}/v[0-9]*/{_FINISHED}"))
+        folders = (marker.removesuffix(f"/{_FINISHED}") for marker in markers)
+        return sorted(filter(_version_number, folders), key=_version_number, reverse=True)
+
+    def latest(self, name: str) -> str | None:
+        return next(iter(self.versions(name)), None)
+
+    @contextmanager
+    def new_version(self, name: str) -> Iterator[str]:
+        """An unused folder to write to, which counts as finished if the block succeeds."""
+        begun = matching_paths(self.spark, self.path(f"{name}/v[0-9]*"))
+        number = max(map(_version_number, begun), default=0) + 1
+        folder = qualified(self.spark, self.path(f"{name}/v{number}"))
+        yield folder
+        file_system, marker = _locate(self.spark, f"{folder}/{_FINISHED}")
+        file_system.createNewFile(marker)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a table. Given its schema, one that was never written reads as empty."""
-        if schema is None:
-            return self.spark.read.parquet(self.path(name))
-        written = [self.path(name)] if exists(self.spark, self.path(name)) else []
-        return self.spark.read.schema(schema).parquet(*written)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*self.versions(name)[:1])
+
+    def read_parts(self, name: str, schema: StructType | str) -> DataFrame:
+        """Read as one table all the outputs ``NAME/PART`` that ``write_once`` has written."""
+        return self.spark.read.schema(schema).parquet(*self.versions(f"{name}/*"))
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as read back, free of the lineage of ``frame``."""
-        frame.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
-        return self.spark.read.schema(frame.schema).parquet(self.path(name))
+        with self.new_version(name) as folder:
+            frame.write.partitionBy(*partition_by).parquet(folder)
+        return self.spark.read.schema(frame.schema).parquet(folder)
+
+    def write_once(self, name: str, frame: DataFrame) -> DataFrame:
+        """Like ``write``, but keep the table of an earlier attempt if that one finished."""
+        return self.read(name, frame.schema) if self.latest(name) else self.write(name, frame)
 
     def write_all(self, **tables: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Build and write several independent tables at the same time."""
@@ -105,9 +129,15 @@ class Workspace:
 
     def save_model(self, model: Model, name: str = "model") -> str:
         """Save a model or a whole fitted pipeline and return its path."""
-        model.write().overwrite().save(self.path(name))
-        return self.path(name)
+        with self.new_version(name) as folder:
+            model.save(folder)
+        return folder
 
     def save_and_reload(self, model: SavedModel, name: str = "model") -> SavedModel:
         """Save a model and return the saved copy, so that a job scores with what it ships."""
         return type(model).load(self.save_model(model, name))
+
+
+def _version_number(folder: str) -> int:
+    found = re.search(r"/v([0-9]+)$", folder)
+    return int(found[1]) if found else 0

@@ -18,8 +18,7 @@ def parcel_inquiry_stream(
 ) -> DataFrame:
     """Add the parcel's current status to ``results`` for each new inquiry; returns that table.
 
-    Every arrival has its own partition, which a repeated attempt replaces, so each message is
-    handled once.
+    Every arrival is written once, as its own part, so a restart handles no message twice.
     """
     out = Workspace.open(spark, output_dir)
 
@@ -27,9 +26,9 @@ def parcel_inquiry_stream(
         answers = read_table(arrived.sparkSession, data_dir, "parcel_status")
         with cached(arrived) as asked:
             found = with_parcel_status(asked, answers).select(*asked.columns, "is_found", "status")
-            out.write(f"results/arrival={number}", found)
+            out.write_once(f"results/arrival-{number}", found)
 
     mails = stream_table(spark, data_dir, "mails")
     asked = inquiries(mails).select("message_id", "tracking_number")
     for_each_arrival(asked, out, "results", look_up_arrival)
-    return out.read("results", RESULT_SCHEMA).drop("arrival")
+    return out.read_parts("results", RESULT_SCHEMA)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fitmill.models.linear import MissingClass
 from fitmill.plans.workflows import COEFFICIENTS_SCHEMA, fit_coefficients
@@ -28,22 +27,22 @@ def diabetes_retraining(
 def retrain(patients: DataFrame, out: Workspace, rate: float = 0.01) -> DataFrame:
     """Refit on everything received after each arrival of a stream, and return the last terms.
 
-    Rows, model and terms are stored under the arrival's number, in ``received``, ``models`` and
-    ``coefficients``. A repeated attempt replaces them, so nothing is counted or saved twice.
+    Rows and models are stored once under their arrival's number, in ``received`` and ``models``,
+    so a restart counts and saves nothing twice. ``coefficients`` holds the newest model's terms.
     """
     screenings = usable_screenings(patients)
 
     def refit(arrived: DataFrame, number: int) -> None:
-        if out.write(f"received/arrival={number}", arrived).isEmpty():
+        saved_as = f"models/arrival-{number}"
+        if out.latest(saved_as) or out.write_once(f"received/arrival-{number}", arrived).isEmpty():
             return
         try:
-            model, terms = fit_coefficients(out.read("received", screenings.schema), rate)
+            model, terms = fit_coefficients(out.read_parts("received", screenings.schema), rate)
         except MissingClass:
             logger.info("no model for arrival %d: a class is still absent", number)
             return
-        out.save_model(model, f"models/arrival-{number}")
-        out.write(f"coefficients/arrival={number}", terms.coalesce(1))
+        out.write("coefficients", terms.coalesce(1))
+        out.save_model(model, saved_as)
 
     for_each_arrival(screenings, out, "received", refit)
-    history = out.read("coefficients", f"{COEFFICIENTS_SCHEMA}, arrival bigint")
-    return history.where(F.col("arrival") == history.agg(F.max("arrival")).scalar()).drop("arrival")
+    return out.read("coefficients", COEFFICIENTS_SCHEMA)

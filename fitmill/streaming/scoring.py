@@ -15,7 +15,9 @@ from fitmill.plans.scoring import diabetes_weights
 from fitmill.sources.scoring_files import parse_feature_line
 from fitmill.sources.tables import DIAGNOSES, read_table, stream_table
 from fitmill.sources.workspace import Workspace
-from fitmill.streaming.running import append_to_table
+from fitmill.streaming.running import append_to_table, for_each_arrival
+
+RESULT_SCHEMA = "request_id bigint, row_index int, class_name string"
 
 
 def request_scoring_stream(
@@ -44,13 +46,24 @@ def new_file_scoring(
 def score_requests(
     requests: DataFrame, weights: Sequence[float], class_names: Sequence[str], out: Workspace
 ) -> DataFrame:
-    """Append one row per data row to ``results``. Invalid and repeated requests add nothing."""
-    rows = parse_requests(requests, len(weights) - 1).select(
-        "request_id", F.posexplode_outer("rows").alias("row_index", "row")
-    )
-    name = class_name(linear_class(weights, F.col("row")), class_names).alias("class_name")
-    results = rows.where(F.col("row_index").isNotNull()).select("request_id", "row_index", name)
-    return append_to_table(results, out, "results")
+    """Add one row per data row to ``results``. Invalid and repeated requests add nothing.
+
+    A repeat may come at any time, so no watermark could ever expire a streaming state of seen ids.
+    Each arrival is instead checked against the results themselves, within its own range of ids.
+    """
+
+    def score_arrival(arrived: DataFrame, number: int) -> None:
+        low, high = arrived.agg(F.min("request_id"), F.max("request_id")).first()
+        could_repeat = F.col("request_id").between(low, high) & (F.col("row_index") == 0)
+        answered = out.read_parts("results", RESULT_SCHEMA).where(could_repeat)
+        new = parse_requests(arrived, len(weights) - 1).join(answered, "request_id", "left_anti")
+        rows = new.select("request_id", F.posexplode_outer("rows").alias("row_index", "row"))
+        name = class_name(linear_class(weights, F.col("row")), class_names).alias("class_name")
+        results = rows.where(F.col("row_index").isNotNull()).select("request_id", "row_index", name)
+        out.write_once(f"results/arrival-{number}", results)
+
+    for_each_arrival(requests, out, "results", score_arrival)
+    return out.read_parts("results", RESULT_SCHEMA)
 
 
 def score_new_files(

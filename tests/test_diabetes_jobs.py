@@ -160,7 +160,7 @@ def test_batch_scoring_covers_held_out_and_undiagnosed_screenings(spark, tables,
     diagnosed = rows.dropna()
     assert len(diagnosed) / complete.diabetic.count() == approx(0.3, abs=0.03)
     assert (diagnosed.prediction == diagnosed.diabetic).mean() >= 0.87
-    lines = {row.value for row in spark.read.text(out.path("results")).collect()}
+    lines = {row.value for row in spark.read.text(out.latest("results")).collect()}
     assert lines == {f"{row.row_id}: {row.prediction}" for row in rows.itertuples()}
 
 
@@ -186,6 +186,6 @@ def test_export_keeps_every_value_and_replaces_its_files(spark, small_tables, ou
     complete = read_pandas(small_tables, "patients")[FEATURES].dropna()
     assert sorted(line.features for line in lines) == sorted(complete.to_numpy().tolist())
     assert all(line.file_name.endswith(".csv") for line in lines)
-    assert spark.read.text(out.path("batch-data")).first().value.count(", ") == 7
+    assert spark.read.text(out.latest("batch-data")).first().value.count(", ") == 7
     record = find_version(out.read("registrations"), "dataset", "batch-data", version=2)
-    assert record.path == out.path("batch-data")
+    assert record.path == out.latest("batch-data")

@@ -24,7 +24,7 @@ def write_files(root: Path, files: dict[str, str]) -> str:
 
 
 def result_lines(folder: str) -> dict[str, list[str]]:
-    files = Path(folder).rglob("*.txt")
+    files = Path(folder.removeprefix("file:")).rglob("*.txt")
     return {file.parent.name: sorted(file.read_text().splitlines()) for file in files}
 
 
@@ -62,7 +62,7 @@ def test_ingest_of_real_files_sets_bad_records_aside(spark, small_tables, tmp_pa
     problems = [("1", "wrong number of fields"), ("old,1", "unreadable value")]
     assert_rows(out.read("quarantine").select("record", "problem"), problems)
     record = find_version(out.read("registrations"), "dataset", "diabetes dataset")
-    assert (record.path, record.tags) == (out.path("screenings"), {"format": "CSV"})
+    assert (record.path, record.tags) == (out.latest("screenings"), {"format": "CSV"})
 
 
 def test_listing_a_real_folder_includes_empty_files(spark, tmp_path):
@@ -96,11 +96,11 @@ def test_an_upload_fails_at_eleven_bad_files_and_reruns_repeat_no_line(spark, tm
     assert result.count() == 23 and out.read("bad_files").count() == 21
     expected = [("10", "good.csv", 24, True), ("11", "good.csv", None, False)]
     assert_rows(result.where("file_name = 'good.csv'"), expected)
-    assert result_lines(out.path("results")) == {"upload=10": ["good.csv: 24"]}
+    assert result_lines(out.latest("results")) == {"upload=10": ["good.csv: 24"]}
 
     strict = scoring.batch_file_scoring(spark, "", error_threshold=0, **options)
-    assert strict.where("not upload_ok and prediction is null").count() == 23
-    assert result_lines(out.path("results")) == {}
+    assert [(row.prediction, row.upload_ok) for row in strict.collect()] == [(None, False)] * 23
+    assert result_lines(out.latest("results")) == {}
 
 
 def test_a_single_run_fails_above_its_threshold(spark, tmp_path, out):

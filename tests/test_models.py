@@ -140,11 +140,12 @@ def test_a_forest_does_not_depend_on_the_partitioning(rings):
     assert_same_rows(*(scored.select("id", *class_outputs(3)) for scored in (first, second)))
 
 
-def test_many_shares_merge_in_levels_and_can_be_rebuilt(spark, monkeypatch):
-    monkeypatch.setattr(shares, "MAX_SHARE_ROWS", 50)
+@pytest.mark.parametrize("mix_into", [None, 12])
+def test_many_shares_merge_in_levels_and_can_be_rebuilt(spark, monkeypatch, mix_into):
+    monkeypatch.setattr(shares, "MAX_SHARE_ROWS", 10_000)
     monkeypatch.setattr(shares, "MERGE_FAN_IN", 3)
-    rows = spark.range(1000).withColumn("features", F.array(F.col("id") / 1))
-    with shares.Shares.deal(rows, "id") as dealt:
+    rows = spark.range(300_000, numPartitions=20).withColumn("features", F.array(F.col("id") / 1))
+    with shares.Shares.of(rows, "id", mix_into=mix_into) as dealt:
 
         def contents() -> list:
             blocks = dealt.reduce(lambda block: [block["features"][:, 0].tolist()], list.__add__)
@@ -153,7 +154,7 @@ def test_many_shares_merge_in_levels_and_can_be_rebuilt(spark, monkeypatch):
         before = contents()
         dealt.packed.unpersist(blocking=True)
         assert contents() == before
-    assert max(map(len, before)) < 100 and sorted(sum(before, [])) == list(range(1000))
+    assert max(map(len, before)) <= 10_000 and sorted(sum(before, [])) == list(range(300_000))
 
 
 def test_random_trials_follow_their_distributions():

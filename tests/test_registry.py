@@ -24,7 +24,7 @@ def test_loads_in_any_order_give_the_same_versions(spark, tables, out):
 def test_a_merge_that_died_halfway_is_not_seen(frame, out):
     table = MergedTable(out, "ids", "id int", ["id"], lambda rows: rows.distinct(), buckets=1)
     table.merge(frame("id int", [[1]]))
-    frame("id int", [[99]]).write.parquet(out.path("ids/merge=2/bucket=0"))
+    frame("id int", [[99]]).write.parquet(out.path("ids/v2/bucket=0"))
     assert_rows(table.read(), [(1,)])
     table.merge(frame("id int", [[2]]))
     assert_rows(table.read(), [(1,), (2,)])

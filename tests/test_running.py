@@ -10,7 +10,7 @@ from fitmill.sources.workspace import Workspace, shared_folder
 
 def test_command_line_runs_a_job_with_options(spark, small_tables, out):
     main(["random_row_sample", small_tables, "count=7", "--save", out.path("sample")])
-    assert out.read("sample").count() == 7
+    assert spark.read.parquet(out.path("sample")).count() == 7
 
 
 def test_help_describes_every_job(capsys):
@@ -32,6 +32,16 @@ def test_outputs_go_to_the_shared_folder_by_default(spark):
     assert first.root.startswith(spark.conf.get("spark.checkpoint.dir")) and first != second
 
 
+def test_a_rerun_replaces_an_output_only_once_it_has_finished(spark, out):
+    first = out.write("ids", spark.range(1))
+    with pytest.raises(OSError), out.new_version("ids") as folder:
+        spark.range(2).write.parquet(f"{folder}/part")
+        raise OSError("a failure made up for the test")
+    assert out.read("ids").count() == out.write_once("ids", spark.range(3)).count() == 1
+    out.write("ids", spark.range(4))
+    assert (out.read("ids").count(), first.count()) == (4, 1)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -105,5 +105,5 @@ def test_each_profile_appends_one_run_and_saves_a_sample(spark, small_tables, ou
         rows = diabetes_profile_experiment(spark, small_tables, output_dir=out.root).count()
     entries = out.read("run_metrics").dropDuplicates(["run_id", "metric", "step"])
     assert [run["count"] for run in entries.groupBy("run_id").count().collect()] == [rows, rows]
-    sample = read_csv(spark, out.path("sample"))
+    sample = read_csv(spark, out.latest("sample"))
     assert sample.count() == 100 and "age" in sample.columns and "calories" not in sample.columns
