@@ -8,14 +8,14 @@ Restarting MLlib's k-means instead would read the whole table some twenty times
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from fitmill.functions.vectors import entries
 from fitmill.models.base import FEATURES, Fitted, Learner
 from fitmill.models.shares import DRAW, Block, Shares, map_features
 
@@ -25,24 +25,27 @@ _CHUNK_ENTRIES = 1 << 18
 
 @dataclass(eq=False)
 class ClusterModel(Fitted):
-    """Adds the nearest centre as ``cluster_id``, ties to the lowest, and the ``squared_distance``.
+    """Adds ``cluster_id``, the nearest centre, and the ``squared_distance`` to its cluster's mean.
 
-    ``wcss`` is the sum of those distances over the training rows.
+    ``means`` are those of the training rows nearest to each centre; they equal the centres once a
+    fit has fully converged. ``wcss`` sums those rows' squared distances to their centres.
     """
 
     centres: np.ndarray
+    means: np.ndarray
     wcss: float
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        centres = self.centres
+        centres, means = self.centres, self.means
 
-        def distances(points: np.ndarray) -> np.ndarray:
-            return np.column_stack([_squared_norms(points - centre) for centre in centres])
+        def assign(points: np.ndarray) -> np.ndarray:
+            cluster = np.argmin([_squared_norms(points - centre) for centre in centres], axis=0)
+            return np.column_stack([cluster, _squared_norms(points - means[cluster])])
 
-        measured = frame.withColumn("squared_distance", map_features(frame, distances))
-        nearest = F.array_min("squared_distance")
-        cluster = (F.array_position("squared_distance", nearest) - 1).cast("int")
-        return measured.withColumns({"cluster_id": cluster, "squared_distance": nearest})
+        cluster, distance = entries("cluster_id", 2)
+        return frame.withColumn("cluster_id", map_features(frame, assign)).withColumns(
+            {"cluster_id": cluster.cast("int"), "squared_distance": distance}
+        )
 
 
 @dataclass(frozen=True)
@@ -72,14 +75,14 @@ class Clusterer:
         counts: Sequence[int],
         starts: int = 10,
         max_iterations: int = 300,
-        tolerance: float = 0.0,
+        tolerance: float = 1e-5,
         finalists: int = 3,
     ) -> list[ClusterModel]:
         """The best k-means clustering found for each number of clusters in ``counts``.
 
         The best few starts go on to the rows. There they stop once moving the centres would lower
-        the WCSS by no more than the share ``tolerance``; with 0, each centre is its cluster's mean.
-        One extra start grows out of the next smaller count, so that more clusters never do worse.
+        the WCSS by no more than the share ``tolerance``. One extra start grows out of the next
+        smaller count, so that more clusters do not do worse.
         """
         random = np.random.default_rng(self.seed)
         chosen, fewer = {}, None
@@ -102,8 +105,8 @@ class Clusterer:
 
     def ward(self, count: int) -> ClusterModel:
         """Merge the cells by Ward's rule (1963) into ``count`` groups; rows join the nearest."""
-        centres = _in_order(ward_centres(self.means, self.sizes, count))
-        return ClusterModel(centres, float(self._tally_rows([centres])[0][2]))
+        centres = ward_centres(self.means, self.sizes, count)
+        return _converge(self._tally_rows, [centres], max_iterations=1, tolerance=0.0)[0]
 
     def _seed(self, count: int, random: np.random.Generator, start=None) -> np.ndarray:
         """K-means++ on the cells, continuing from the centres ``start`` if there are any."""
@@ -176,21 +179,20 @@ def ward_centres(means: np.ndarray, sizes: np.ndarray, count: int) -> np.ndarray
 
 
 def _converge(
-    tally, candidates: Sequence[np.ndarray], max_iterations: int, tolerance: float
+    tally: Callable, candidates: Sequence[np.ndarray], max_iterations: int, tolerance: float
 ) -> list[ClusterModel]:
     """Lloyd's iteration for all candidates side by side, with one call of ``tally`` per step."""
-    best = [(centres, np.inf) for centres in candidates]
-    moving = dict(enumerate(map(_in_order, candidates)))
+    latest, moving = {}, dict(enumerate(map(_in_order, candidates)))
     for _ in range(max_iterations):
         if not moving:
             break
         tallies, current, moving = tally(list(moving.values())), moving, {}
         for (i, centres), (sizes, sums, wcss) in zip(current.items(), tallies):
             moved = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres)
-            best[i] = (centres, float(wcss))
+            latest[i] = (centres, moved, float(wcss))
             if sizes @ _squared_norms(moved - centres) > tolerance * wcss:
                 moving[i] = _in_order(moved)
-    return [ClusterModel(centres, wcss) for centres, wcss in best]
+    return [ClusterModel(*state) for state in latest.values()]
 
 
 def _remote_rows(shares: Shares, seeds: np.ndarray, count: int) -> np.ndarray:

@@ -126,11 +126,8 @@ class Training:
         for first in range(0, self.epochs, self.epochs_per_merge):
             epochs = range(first, min(first + self.epochs_per_merge, self.epochs))
             starts = [(r, trail[-1], m) for r, trail, m in zip(recipes, trails, moments)]
-
-            def walk(block: Block, starts=starts, epochs=epochs) -> list:
-                return [len(block[DRAW]), [self._walk(block, *start, epochs) for start in starts]]
-
-            rows, walks = shares.reduce(walk)
+            train = partial(_train_share, starts, epochs, self.label, self.repeats)
+            rows, walks = shares.reduce(train)
             for i, (weights, new_moments, loss) in enumerate(walks):
                 trails[i].extend(weights / rows)
                 moments[i] = new_moments / rows
@@ -141,32 +138,6 @@ class Training:
             for shape, trail, loss in zip(shapes, trails, losses)
         ]
 
-    def _walk(
-        self, block: Block, recipe: Recipe, weights: np.ndarray, moments: np.ndarray, epochs: range
-    ) -> list[np.ndarray]:
-        """Train on one share; return its weights, moments and losses, each times its rows."""
-        architecture, size = recipe.architecture, recipe.batch_size
-        weights, moments = weights.copy(), moments.copy()
-        matrices = layers.split_layers(architecture, weights)
-        rows = block[FEATURES]
-        targets = np.eye(len(matrices[-1]), dtype=weights.dtype)[block[self.label]]
-        batch_starts = range(0, len(rows) * self.repeats, size)
-        trail, losses = [], np.zeros(len(epochs))
-        for i, epoch in enumerate(epochs):
-            random = np.random.default_rng([block[DRAW][0], epoch])
-            order = random.permutation(len(rows) * self.repeats) % len(rows)
-            for step, start in enumerate(batch_starts, epoch * len(batch_starts) + 1):
-                batch = order[start : start + size]
-                loss, gradient = layers.loss_and_gradient(
-                    architecture, matrices, rows[batch], targets[batch], random
-                )
-                losses[i] += loss
-                gradient /= len(batch)
-                move = _adam(gradient, moments, step) if recipe.optimizer == "adam" else gradient
-                weights -= recipe.learning_rate * move
-            trail.append(weights * len(rows))
-        return [np.array(trail), moments * len(rows), losses / self.repeats]
-
 
 @dataclass(eq=False)
 class Network(Learner):
@@ -179,6 +150,47 @@ class Network(Learner):
         return self.training.fit([self.recipe], frame)[0]
 
 
+def _train_share(starts: list, epochs: range, label: str, repeats: int, block: Block) -> list:
+    """The share's row count, and each network's results weighted by it, ready to be added up."""
+    rows, labels, seed = block[FEATURES], block[label], block[DRAW][0]
+    walks = (_walk(*start, rows, labels, epochs, repeats, seed) for start in starts)
+    return [len(rows), [[result * len(rows) for result in walk] for walk in walks]]
+
+
+def _walk(
+    recipe: Recipe,
+    weights: np.ndarray,
+    moments: np.ndarray,
+    rows: np.ndarray,
+    labels: np.ndarray,
+    epochs: range,
+    repeats: int,
+    seed: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Take mini-batch steps; return the weights after each epoch, the moments and the losses."""
+    architecture, size = recipe.architecture, recipe.batch_size
+    weights, moments = weights.copy(), moments.copy()
+    matrices = layers.split_layers(architecture, weights)
+    targets = np.eye(len(matrices[-1]), dtype=weights.dtype)[labels]
+    visits = len(rows) * repeats
+    batch_starts = range(0, visits, size)
+    trail, losses = [], np.zeros(len(epochs))
+    for i, epoch in enumerate(epochs):
+        random = np.random.default_rng([seed, epoch])
+        order = random.permutation(visits) % len(rows)
+        for step, start in enumerate(batch_starts, epoch * len(batch_starts) + 1):
+            batch = order[start : start + size]
+            loss, gradient = layers.loss_and_gradient(
+                architecture, matrices, rows[batch], targets[batch], random
+            )
+            losses[i] += loss
+            gradient /= len(batch)
+            move = _adam(gradient, moments, step) if recipe.optimizer == "adam" else gradient
+            weights -= recipe.learning_rate * move
+        trail.append(weights.copy())
+    return np.array(trail), moments, losses / visits
+
+
 def _adam(gradient: np.ndarray, moments: np.ndarray, step: int) -> np.ndarray:
     """Update the running moments in place and return the direction to step against."""
     mean, square = moments

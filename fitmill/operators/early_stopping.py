@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitmill.operators.joins import salt, with_group_summary
-from fitmill.operators.ordering import IS_CUT, SLICE, Ordering
+from fitmill.operators.joins import attach_columns, salt, with_group_summary
+from fitmill.operators.ordering import SLICE, Ordering
 from fitmill.operators.quantiles import quantile
 from fitmill.operators.runs import ACCURACY, RUN, step_values
 from fitmill.sources.workspace import checkpointed
@@ -31,46 +31,68 @@ class Checks:
     interval: int = 1
 
     def values(self, log: DataFrame) -> DataFrame:
+        """Each run's ``value`` at every judged step."""
+        return checkpointed(self._all_values(log).where(self._is_due()))
+
+    def progress(self, log: DataFrame) -> DataFrame:
+        """The same, with the run's ``best`` and ``average`` value up to that step."""
+        by_step = Ordering(RUN, ["step"])
+        running = by_step.scan(
+            by_step.cut(checkpointed(self._all_values(log))),
+            sums={"sum": "value", "steps": F.lit(1)},
+            maxima={"best": "value"},
+        )
+        average = (F.col("sum") / F.col("steps")).alias("average")
+        judged = running.where(self._is_due())
+        return checkpointed(judged.select(*RUN, "step", "value", "best", average))
+
+    def _all_values(self, log: DataFrame) -> DataFrame:
         return step_values(log.where(F.col("metric") == self.metric)).drop("metric")
 
-    def is_due(self) -> Column:
+    def _is_due(self) -> Column:
         return (F.col("step") >= self.delay) & (F.col("step") % self.interval == 0)
 
 
-def bandit_stops(log: DataFrame, slack: float = 0.2, checks: Checks = Checks()) -> DataFrame:
+def bandit_stops(progress: DataFrame, slack: float = 0.2) -> DataFrame:
     """Flag a run whose best value so far trails the leader's by more than ``slack``."""
-    progress = _progress(log, checks)
     salted = progress.withColumn("part", salt(progress, "run_id"))
     compared = with_group_summary(salted, _PEERS, "part", F.max("best").alias("leader"))
     return _first_flagged(compared, F.col("leader") - F.col("best") > slack + TOLERANCE)
 
 
-def median_stops(log: DataFrame, checks: Checks = Checks()) -> DataFrame:
+def median_stops(progress: DataFrame) -> DataFrame:
     """Flag a run whose best value so far is below the median of the runs' running averages."""
     ordering = Ordering(_PEERS, ["average", "run_id"])
-    ranked = ordering.scan(ordering.cut(_progress(log, checks)), sums={"rank": F.lit(1)})
+    ranked = ordering.scan(ordering.cut(progress), sums={"rank": F.lit(1)})
     compared = with_group_summary(ranked, _PEERS, SLICE, quantile(0.5, "average").alias("median"))
     return _first_flagged(compared, F.col("median") - F.col("best") > TOLERANCE)
 
 
-def truncation_stops(log: DataFrame, percent: int = 10, checks: Checks = Checks()) -> DataFrame:
+def truncation_stops(values: DataFrame, percent: int = 10) -> DataFrame:
     """Flag the worst ``percent`` of the runs at each step, rounded down; newer runs lose ties."""
-    values = checkpointed(checks.values(log).where(checks.is_due()))
     worst_first = Ordering(_PEERS, ["value", F.bitwise_not("run_id")])
     ranked = worst_first.number(values, "rank", size="runs")
     return _first_flagged(ranked, F.col("rank") * 100 <= F.col("runs") * percent)
 
 
-def _progress(log: DataFrame, checks: Checks) -> DataFrame:
-    """Each run's ``best`` and ``average`` value up to every judged step."""
-    by_step = Ordering(RUN, ["step"])
-    running = by_step.scan(
-        by_step.cut(checkpointed(checks.values(log))),
-        sums={"sum": "value", "steps": F.lit(1)},
-        maxima={"best": "value"},
-    ).drop(IS_CUT, SLICE)
-    average = (F.col("sum") / F.col("steps")).alias("average")
-    return checkpointed(running.where(checks.is_due()).select(*RUN, "step", "best", average))
+def policy_effect(values: DataFrame, stops: DataFrame) -> DataFrame:
+    """Per experiment, the steps that a policy's ``stops`` save and the best final value they keep.
+
+    Only runs that reach a judged step count.
+    """
+    ends = values.groupBy(*RUN).agg(
+        F.max("step").alias("last_step"), F.max_by("value", "step").alias("final")
+    )
+    is_cut_short = F.coalesce(F.col("stop_step") < F.col("last_step"), F.lit(False))
+    by_experiment = attach_columns(ends, stops, RUN).groupBy("experiment")
+    return by_experiment.agg(
+        F.count("*").alias("runs"),
+        F.count_if(is_cut_short).alias("stopped_runs"),
+        F.sum("last_step").alias("steps"),
+        F.zeroifnull(F.sum(F.col("last_step") - F.col("stop_step"))).alias("saved_steps"),
+        F.max("final").alias("best_final"),
+        F.max(F.when(~is_cut_short, F.col("final"))).alias("best_surviving_final"),
+    )
 
 
 def _first_flagged(steps: DataFrame, is_flagged: Column) -> DataFrame:

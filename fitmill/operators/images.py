@@ -47,6 +47,16 @@ def crop_images(files: DataFrame, short_side: int = 256, size: int = 224) -> Dat
     return _readable(map_images(files, describe, f"{_SIZE}, {_PROFILES}, pixels binary"))
 
 
+def square_images(files: DataFrame, side: int) -> DataFrame:
+    """The readable images of ``side`` by ``side`` pixels, with their RGB bytes as ``features``."""
+
+    def describe(image: np.ndarray) -> dict | None:
+        is_wanted = image.shape[:2] == (side, side)
+        return {**_size(image), "features": image.tobytes()} if is_wanted else None
+
+    return _readable(map_images(files, describe, f"{_SIZE}, features binary"))
+
+
 def embed_images(
     files: DataFrame,
     network: Callable[[np.ndarray], np.ndarray],

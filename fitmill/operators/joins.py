@@ -59,6 +59,6 @@ def with_group_summary(
     return frame.join(summary, same_part).drop(*(f"_summary_{name}" for name in keys))
 
 
-def attach_columns(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def attach_columns(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """Place two tables side by side on a unique key, keeping the rows that only one has."""
-    return left.join(right, key, "full")
+    return left.join(right, list(key), "full")

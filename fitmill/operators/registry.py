@@ -32,7 +32,7 @@ def version_table(workspace: Workspace, name: str = "versions") -> MergedTable:
         return number_versions(checkpointed(unique))
 
     schema = f"{SCHEMAS['registrations']}, version bigint, is_latest boolean"
-    return MergedTable(workspace, name, schema, bucket_by=("kind", "name"), combine=renumber)
+    return MergedTable(workspace, name, schema, F.xxhash64("kind", "name"), renumber)
 
 
 def versions_of(records: DataFrame, kind: str, name: str) -> DataFrame:

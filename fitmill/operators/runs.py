@@ -133,6 +133,25 @@ def run_history(
     return runs.select(*RUN, *last_values, "history")
 
 
+def experiment_activity(log: DataFrame, final_metric: str) -> DataFrame:
+    """One row per experiment. A run lasts from its first entry to its last, whatever they hold.
+
+    It counts as finished once it has logged a finite ``final_metric``.
+    """
+    spans = log.groupBy(*RUN).agg(
+        F.min("logged_at").alias("start"),
+        F.max("logged_at").alias("end"),
+        F.bool_or((F.col("metric") == final_metric) & is_finite("value")).alias("is_finished"),
+    )
+    return spans.groupBy("experiment").agg(
+        F.count("*").alias("runs"),
+        F.count_if("is_finished").alias("finished_runs"),
+        F.min("start").alias("first_logged_at"),
+        F.max("end").alias("last_logged_at"),
+        F.sum((F.col("end") - F.col("start")).cast("bigint")).alias("run_seconds"),
+    )
+
+
 def _recency() -> Column:
     return F.struct("step", "logged_at", "value")
 

@@ -66,7 +66,7 @@ def four_cluster_comparison(
     """
     wines = _points(read_table(spark, data_dir, "wines"), WINE_MEASURES)
     with Clusterer.over(wines, "wine_id") as clusterer:
-        (k_means,) = clusterer.k_means([4], starts=100, max_iterations=1000, tolerance=1e-5)
+        (k_means,) = clusterer.k_means([4], starts=100, max_iterations=1000)
         ward = clusterer.ward(4)
     rows = PrincipalComponents(WINE_MEASURES, min_max=True).fit(wines).transform(wines)
     rows = k_means.transform(rows).withColumnRenamed("cluster_id", "kmeans_cluster")

@@ -31,6 +31,7 @@ SCREENING_COLUMNS = {
 }
 SCREENING_NAMES = {header: name for header, (name, _) in SCREENING_COLUMNS.items()}
 SCREENING_SCHEMA = ", ".join(f"{header} {kind}" for header, (_, kind) in SCREENING_COLUMNS.items())
+SCREENING_DATASET = "diabetes dataset"
 SCREENING_FILES = ("diabetes-data/*.csv", "diabetes-data/archive/*.csv")
 
 FILE_DATASETS = {
@@ -74,7 +75,7 @@ def diabetes_dataset_ingest(
         out.write("quarantine", records.where(~is_good).select("path", *provenance))
     registry = Registry(out, read_table(spark, data_dir, "registrations"))
     folder = out.latest("screenings")
-    registry.register("dataset", "diabetes dataset", folder, tags={"format": "CSV"})
+    registry.register("dataset", SCREENING_DATASET, folder, tags={"format": "CSV"})
     return table
 
 

@@ -15,12 +15,13 @@ from fitmill.models.linear import Logistic, logistic_weights
 from fitmill.models.preparation import Preparation, assembler
 from fitmill.models.trees import Forest
 from fitmill.models.validation import by_candidate, first_best, per_candidate, side_by_side
-from fitmill.operators.registry import Registry
+from fitmill.operators.cleaning import labelled_rows
+from fitmill.operators.registry import Registry, find_version
 from fitmill.operators.reports import headline_metrics, write_binary_report
 from fitmill.operators.roc import binary_examples, roc_auc, score_levels
 from fitmill.operators.runs import ACCURACY, AUC, REGULARIZATION_RATE, RunLog
 from fitmill.operators.sampling import random_holdout
-from fitmill.plans.datasets import SCREENING_NAMES
+from fitmill.plans.datasets import SCREENING_DATASET, SCREENING_NAMES, diabetes_dataset_ingest
 from fitmill.session import cached, concurrently, local_frame, spread
 from fitmill.sources.csv_files import parse_csv_files
 from fitmill.sources.files import find_files
@@ -121,6 +122,41 @@ def diabetes_training_from_files(
     return scored
 
 
+def diabetes_training_from_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    dataset_version: int | None = None,
+    rate: float = 0.1,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Train the logistic model on a registered dataset, and register it with that lineage.
+
+    The screening files are loaded as a new version, unless ``dataset_version`` pins one that an
+    earlier run registered in ``output_dir``. Returns one row that describes the new model version.
+    """
+    out = Workspace.open(spark, output_dir)
+    if dataset_version is None:
+        diabetes_dataset_ingest(spark, data_dir, output_dir=out.root)
+    records = Registry(out, read_table(spark, data_dir, "registrations")).records()
+    dataset = find_version(records, "dataset", SCREENING_DATASET, dataset_version)
+    table = spark.read.parquet(dataset.path)
+    usable = labelled_rows(table, "path", DIABETES_FEATURES, "diabetic", classes=2)
+    # Splitting by content keeps the copies of a record on one side.
+    rows = random_holdout(usable, DIABETES_FEATURES)
+
+    model = out.save_and_reload(_fit_logistic(rows, rate))
+    held_out = model.transform(held_out_part(rows)).select("diabetic", *binary_outputs())
+    quality = headline_metrics(held_out, "diabetic")
+    run_id = RunLog(out, "diabetes-from-dataset").log({REGULARIZATION_RATE: rate, **quality})
+    version = _register_logistic(out, data_dir, model, "model", run_id, quality, data=dataset.path)
+    return local_frame(
+        spark,
+        [(version, dataset.record_id, rate, quality[ACCURACY], quality[AUC])],
+        "model_version bigint, dataset_record_id bigint, rate double, accuracy double, auc double",
+    )
+
+
 def regularization_sweep(
     spark: SparkSession,
     data_dir: str,
@@ -182,14 +218,20 @@ def _fit_logistic(rows: DataFrame, rate: float) -> PipelineModel:
 
 
 def _register_logistic(
-    out: Workspace, data_dir: str, model: PipelineModel, saved_as: str, run_id: int, quality: dict
-) -> None:
-    Registry(out, read_table(out.spark, data_dir, "registrations")).register(
+    out: Workspace,
+    data_dir: str,
+    model: PipelineModel,
+    saved_as: str,
+    run_id: int,
+    quality: dict,
+    **tags: str,
+) -> int:
+    return Registry(out, read_table(out.spark, data_dir, "registrations")).register(
         "model",
         DIABETES_MODEL,
         out.latest(saved_as),
         run_id=run_id,
-        tags={"family": "logistic"},
+        tags={"family": "logistic", **tags},
         properties=quality,
         weights=logistic_weights(model.stages[-1]),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitmill.operators import early_stopping, registry, runs
+from fitmill.operators.cleaning import stack_tables
 from fitmill.operators.early_stopping import Checks
 from fitmill.sources.tables import read_table
 from fitmill.sources.workspace import Workspace
@@ -28,6 +29,11 @@ def run_history_report(
     return runs.run_history(log, HEADLINE_METRICS, experiment)
 
 
+def experiment_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the experiments with their numbers of runs, their time span and the time runs took."""
+    return runs.experiment_activity(read_table(spark, data_dir, "run_metrics"), runs.AUC)
+
+
 def runs_ranked_by_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each experiment's runs by their final AUC, with their accuracy and rate."""
     shown = ("auc", "accuracy", "regularization_rate")
@@ -40,7 +46,7 @@ def bandit_early_stops(
 ) -> DataFrame:
     """Find the step at which each run first trails its experiment's leader by over ``slack``."""
     log = read_table(spark, data_dir, "run_metrics")
-    return early_stopping.bandit_stops(log, slack, Checks(delay=delay, interval=interval))
+    return early_stopping.bandit_stops(Checks(delay=delay, interval=interval).progress(log), slack)
 
 
 def median_early_stops(
@@ -48,7 +54,7 @@ def median_early_stops(
 ) -> DataFrame:
     """Find the step at which each run first does worse than its experiment's typical run."""
     log = read_table(spark, data_dir, "run_metrics")
-    return early_stopping.median_stops(log, Checks(delay=delay, interval=interval))
+    return early_stopping.median_stops(Checks(delay=delay, interval=interval).progress(log))
 
 
 def truncation_early_stops(
@@ -56,7 +62,24 @@ def truncation_early_stops(
 ) -> DataFrame:
     """Find the step at which each run first falls into its experiment's worst ``percent``."""
     log = read_table(spark, data_dir, "run_metrics")
-    return early_stopping.truncation_stops(log, percent, Checks(delay=delay, interval=interval))
+    values = Checks(delay=delay, interval=interval).values(log)
+    return early_stopping.truncation_stops(values, percent)
+
+
+def early_stopping_comparison(
+    spark: SparkSession, data_dir: str, *, slack: float = 0.2, percent: int = 10, delay: int = 5
+) -> DataFrame:
+    """Show per experiment what each stopping policy saves in steps and costs in final accuracy."""
+    progress = Checks(delay=delay).progress(read_table(spark, data_dir, "run_metrics"))
+    policies = {
+        "bandit": early_stopping.bandit_stops(progress, slack),
+        "median": early_stopping.median_stops(progress),
+        "truncation": early_stopping.truncation_stops(progress, percent),
+    }
+    return stack_tables(
+        early_stopping.policy_effect(progress, stops).select(F.lit(policy).alias("policy"), "*")
+        for policy, stops in policies.items()
+    )
 
 
 def best_run_registration(

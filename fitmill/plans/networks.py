@@ -17,12 +17,12 @@ from fitmill.models.networks import Network, Recipe, Training
 from fitmill.models.preparation import rescaler
 from fitmill.models.validation import by_candidate, per_candidate, side_by_side
 from fitmill.operators.encoding import category_code, vocabulary
-from fitmill.operators.images import embed_images
+from fitmill.operators.images import embed_images, square_images
 from fitmill.operators.metrics import accuracy, confusion_counts, confusion_matrix, cross_entropy
 from fitmill.operators.sampling import exact_holdout, random_holdout
 from fitmill.plans.classification import identify_penguins
 from fitmill.session import cached
-from fitmill.sources.images import image_files, map_images
+from fitmill.sources.images import image_files
 from fitmill.sources.tables import PENGUIN_MEASURES, PENGUIN_SPECIES, read_table
 from fitmill.sources.workspace import Workspace, checkpointed
 from fitmill.training_sets import (
@@ -105,13 +105,8 @@ def shape_conv_network(
     All of them are then classified with the saved weights. Writes the ``learning_curve`` and the
     held-out ``confusion_matrix``.
     """
-
-    def pixels(image: np.ndarray) -> dict | None:
-        return {"features": image.tobytes()} if image.shape[:2] == (side, side) else None
-
     out = Workspace.open(spark, output_dir)
-    decoded = map_images(image_files(spark, data_dir, folder), pixels, "features binary")
-    with cached(decoded.where(F.col("features").isNotNull())) as images:
+    with cached(square_images(image_files(spark, data_dir, folder), side)) as images:
         classes = vocabulary(images, "class_name")
         labelled = images.withColumn("class_id", category_code("class_name", classes))
         rows = exact_holdout(labelled, "path")

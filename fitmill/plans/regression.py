@@ -51,6 +51,15 @@ def town_price_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(rows, "sale_id").select("sale_id", "predicted", r2)
 
 
+def missing_price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate from area and town the price of each home without one; null for an unknown town."""
+    homes = read_table(spark, data_dir, "homes")
+    rows = homes.where(F.col("town").isNotNull() & is_finite("area"))
+    model = GroupedLeastSquares.fit(rows.where(is_finite("price")), ["area"], "town", "price")
+    estimates = model.predict(rows.where(~is_finite("price")), "sale_id")
+    return estimates.select("sale_id", "town", "area", "predicted")
+
+
 def regression_fit_metrics(
     spark: SparkSession, data_dir: str, *, version: int | None = None
 ) -> DataFrame:

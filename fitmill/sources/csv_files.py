@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StructType
 
 from fitmill.functions.lists import sublist
-from fitmill.functions.numbers import any_of, parse_decimal, parse_integer
+from fitmill.functions.numbers import parse_decimal, parse_integer
 from fitmill.functions.text import decode_utf8
 
 # The spellings of a missing value.
@@ -50,36 +50,28 @@ def parse_csv_files(files: DataFrame, schema: StructType | str) -> DataFrame:
     """
     columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     positions = F.array(*(F.array_position("header", name) - 1 for name in columns.names))
+    # Picking the fields in a lambda keeps the generated code short enough for the JVM to compile.
+    texts = F.transform("positions", lambda position: _unquoted(F.get("fields", position)))
     records = (
         files.select("path", _records(decode_utf8(F.col("content"))).alias("records"))
         .withColumn("header", F.transform(_fields(F.get("records", 0)), _unquoted))
         .withColumns({"width": F.array_size("header"), "positions": positions.cast("array<int>")})
         .select("*", F.posexplode(sublist(F.col("records"), 1)).alias("record_index", "record"))
         .withColumn("fields", _fields(F.col("record")))
+        .withColumn("texts", texts)
     )
-    texts = {
-        f"_text_{i}": _unquoted(F.get("fields", F.get("positions", i))) for i in range(len(columns))
-    }
     values = {
-        f"_value_{i}": _typed(F.col(text), column.dataType)
-        for i, (text, column) in enumerate(zip(texts, columns))
+        f"value_{i}": _typed(F.get("texts", i), column.dataType) for i, column in enumerate(columns)
     }
-    is_unreadable = any_of(
-        F.col(value).isNull() & ~F.col(text).isin(*NULL_WORDS) for text, value in zip(texts, values)
-    )
-    problem = F.when(F.array_size("fields") != F.col("width"), "wrong number of fields").when(
-        is_unreadable, "unreadable value"
-    )
-    return (
-        records.withColumns(texts)
-        .withColumns(values)
-        .select(
-            "path",
-            "record_index",
-            "record",
-            problem.alias("problem"),
-            *(F.col(value).alias(name) for value, name in zip(values, columns.names)),
-        )
+    given = F.array_size(F.filter("texts", lambda text: ~text.isin(*NULL_WORDS)))
+    readable = sum(F.col(value).isNotNull().cast("int") for value in values)
+    problem = F.when(F.array_size("fields") != F.col("width"), "wrong number of fields")
+    return records.withColumns(values).select(
+        "path",
+        "record_index",
+        "record",
+        problem.when(readable < given, "unreadable value").alias("problem"),
+        *(F.col(value).alias(name) for value, name in zip(values, columns.names)),
     )
 
 

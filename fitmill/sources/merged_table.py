@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.sources.workspace import Workspace, matching_paths
@@ -13,7 +13,7 @@ from fitmill.sources.workspace import Workspace, matching_paths
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table, partitioned by a hash of ``bucket_by``, into which loads of rows are merged.
+    """A table, partitioned by ``locator`` modulo ``buckets``, into which loads of rows are merged.
 
     ``combine`` turns the stored rows of the touched buckets, stacked with the new rows, into the
     new content of those buckets; other buckets are neither read nor written. Seeing a row twice
@@ -26,7 +26,7 @@ class MergedTable:
     workspace: Workspace
     name: str
     schema: str
-    bucket_by: Sequence[str]
+    locator: Column
     combine: Callable[[DataFrame], DataFrame]
     buckets: int = 16
 
@@ -34,7 +34,7 @@ class MergedTable:
         return self._read(range(self.buckets))
 
     def merge(self, rows: DataFrame) -> None:
-        bucket = F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets))
+        bucket = F.pmod(self.locator, F.lit(self.buckets))
         if self.workspace.latest(self.name):
             touched = [row[0] for row in rows.select(bucket).distinct().collect()]
             if not touched:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fitmill.operators.runs import RUN, newest_values
+from fitmill.operators.runs import newest_values
 from fitmill.sources.merged_table import MergedTable
 from fitmill.sources.tables import stream_table
 from fitmill.sources.workspace import Workspace
 from fitmill.streaming.running import for_each_arrival
 
+RUNS_PER_RANGE = 4096
 MONITOR_SCHEMA = """experiment string, run_id bigint, metric string, step int, value double,
     logged_at timestamp_ntz"""
 
@@ -22,7 +24,9 @@ def run_monitor_stream(
     The table itself is the state, so no row is ever too late and executors keep nothing.
     """
     out = Workspace.open(spark, output_dir)
-    monitor = MergedTable(out, "monitor", MONITOR_SCHEMA, bucket_by=RUN, combine=newest_values)
+    # Runs that are live together have neighbouring ids, so an arrival rewrites few buckets.
+    id_range = F.floor(F.col("run_id") / RUNS_PER_RANGE)
+    monitor = MergedTable(out, "monitor", MONITOR_SCHEMA, id_range, newest_values, buckets=256)
     log = stream_table(spark, data_dir, "run_metrics")
     for_each_arrival(log, out, "monitor", lambda rows, _: monitor.merge(rows))
     return monitor.read()

@@ -11,6 +11,7 @@ from pytest import approx
 
 from fitmill.models.linear import MissingClass
 from fitmill.operators.registry import find_version, versions_of
+from fitmill.operators.sampling import random_holdout
 from fitmill.plans import datasets, diabetes, scoring, workflows
 from fitmill.sources.tables import DIABETES_FEATURES, read_table
 from tests import brute_force
@@ -98,6 +99,22 @@ def test_training_from_files_uses_the_complete_records_of_one_folder(spark, tabl
     assert logged(out) == approx({"Regularization Rate": 0.1, **held_out_quality(rows)})
 
 
+def test_training_from_a_dataset_records_its_lineage_and_can_be_repeated(spark, tables, out):
+    def train(**options):
+        job = diabetes.diabetes_training_from_dataset
+        return job(spark, tables, output_dir=out.root, **options).first()
+
+    first, again = train(), train(dataset_version=1)
+    assert again == approx((first.model_version + 1, *first[1:]))
+    assert [latest_model(out).tags["data"]] == out.versions("screenings")
+
+    usable = out.read("screenings").dropna(subset=[*FEATURES, "diabetic"])
+    rows = random_holdout(usable, FEATURES).toPandas()
+    optimum = brute_force.logistic_chances(rows[FEATURES], rows.diabetic, ~rows.is_test, 0.1)
+    quality = held_out_quality(rows.assign(probability=optimum))
+    assert {"Accuracy": first.accuracy, "AUC": first.auc} == approx(quality, abs=1e-4)
+
+
 def test_sweep_registers_the_trial_with_the_best_auc(spark, small_tables, out):
     rates = (1000.0, 0.001, 0.001)
     result = diabetes.regularization_sweep(spark, small_tables, rates=rates, output_dir=out.root)

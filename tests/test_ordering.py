@@ -85,4 +85,4 @@ def test_group_summary_equals_a_plain_window(skewed):
 
 def test_attached_columns_keep_unmatched_rows(frame):
     left, right = frame("id int, a int", [(1, 1), (2, 2)]), frame("id int, b int", [(2, 5), (3, 6)])
-    assert_rows(joins.attach_columns(left, right, "id"), [(1, 1, None), (2, 2, 5), (3, None, 6)])
+    assert_rows(joins.attach_columns(left, right, ["id"]), [(1, 1, None), (2, 2, 5), (3, None, 6)])

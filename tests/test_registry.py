@@ -3,6 +3,7 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from fitmill.operators import registry, runs
 from fitmill.plans import experiments
@@ -22,7 +23,7 @@ def test_loads_in_any_order_give_the_same_versions(spark, tables, out):
 
 
 def test_a_merge_that_died_halfway_is_not_seen(frame, out):
-    table = MergedTable(out, "ids", "id int", ["id"], lambda rows: rows.distinct(), buckets=1)
+    table = MergedTable(out, "ids", "id int", F.col("id"), lambda rows: rows.distinct(), buckets=1)
     table.merge(frame("id int", [[1]]))
     frame("id int", [[99]]).write.parquet(out.path("ids/v2/bucket=0"))
     assert_rows(table.read(), [(1,)])
