@@ -43,7 +43,7 @@ def first_best(scores: Sequence[float | None]) -> int:
 def side_by_side(
     models: Sequence[Transformer], frame: DataFrame, output: Column, keep: Sequence[str]
 ) -> DataFrame:
-    """Score with all models in one scan; ``outputs`` holds each model's ``output`` in order."""
+    """Score once with all models in one scan; ``outputs`` lists each model's ``output``."""
     names = [f"_output_{i}" for i in range(len(models))]
     for model, name in zip(models, names):
         frame = model.transform(frame).select(*frame.columns, output.alias(name))

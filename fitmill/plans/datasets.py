@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from fitmill.functions.numbers import is_finite
 from fitmill.operators.registry import Registry
-from fitmill.session import cached, spread
-from fitmill.sources.csv_files import parse_csv_files
+from fitmill.session import cached
+from fitmill.sources.csv_files import parse_csv_files, scan_csv_files
 from fitmill.sources.files import find_files, list_datasets, read_folder, stored_files
 from fitmill.sources.scoring_files import read_feature_files, write_feature_files
 from fitmill.sources.tables import DIABETES_FEATURES, read_table
@@ -59,20 +59,25 @@ def diabetes_dataset_ingest(
     *,
     paths: Sequence[str] = SCREENING_FILES,
     schema: str = SCREENING_SCHEMA,
+    large_files: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load screening CSV files with differing headers into one typed, registered table.
 
     ``schema`` names the wanted headers and their types. Good records go to ``screenings``; the
     others go to ``quarantine`` with their path and problem, so one bad line never fails a load.
+    Set ``large_files`` if ``paths`` name real files that should be split among tasks.
     """
     out = Workspace.open(spark, output_dir)
-    provenance = ("record_index", "record", "problem")
+    if large_files:
+        parsed = scan_csv_files(spark, paths, schema)
+    else:
+        parsed = parse_csv_files(find_files(spark, data_dir, paths), schema).drop("record_index")
     is_good = F.col("problem").isNull()
-    with cached(parse_csv_files(spread(find_files(spark, data_dir, paths)), schema)) as records:
-        typed = records.where(is_good).drop(*provenance).withColumnsRenamed(SCREENING_NAMES)
+    with cached(parsed) as records:
+        typed = records.where(is_good).drop("record", "problem").withColumnsRenamed(SCREENING_NAMES)
         table = out.write("screenings", typed)
-        out.write("quarantine", records.where(~is_good).select("path", *provenance))
+        out.write("quarantine", records.where(~is_good).select("path", "record", "problem"))
     registry = Registry(out, read_table(spark, data_dir, "registrations"))
     folder = out.latest("screenings")
     registry.register("dataset", SCREENING_DATASET, folder, tags={"format": "CSV"})

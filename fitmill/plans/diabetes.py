@@ -104,7 +104,7 @@ def diabetes_training_from_files(
     """Train, log and save the logistic model straight from the CSV files in ``folder``."""
     out = Workspace.open(spark, output_dir)
     needed = [header for header, name in SCREENING_NAMES.items() if name != "patient_id"]
-    files = spread(find_files(spark, data_dir, [f"{folder}/*.csv"]))
+    files = find_files(spark, data_dir, [f"{folder}/*.csv"])
     parsed = parse_csv_files(files, ", ".join(f"{header} double" for header in needed))
     records = checkpointed(parsed.drop("record").withColumnsRenamed(SCREENING_NAMES))
     usable = records.where(

@@ -11,6 +11,9 @@ from pyspark.sql.types import DataType, DoubleType, IntegralType, StructType
 from fitmill.functions.lists import sublist
 from fitmill.functions.numbers import parse_decimal, parse_integer
 from fitmill.functions.text import decode_utf8
+from fitmill.operators.joins import look_up
+from fitmill.session import spread
+from fitmill.sources.workspace import checkpointed
 
 # The spellings of a missing value.
 NULL_WORDS = ("", "NA", "NaN", "null")
@@ -26,7 +29,7 @@ def read_csv(
 ) -> DataFrame:
     """Read files of any size that share one header. Without a schema, types are inferred.
 
-    A file whose header differs makes the read fail; ``parse_csv_files`` handles those.
+    A file whose header differs makes the read fail; ``scan_csv_files`` handles those.
     """
     reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
     reader = reader.option("inferSchema", True) if schema is None else reader.schema(schema)
@@ -40,7 +43,7 @@ def write_csv(frame: DataFrame, path: str) -> None:
     )
 
 
-def parse_csv_files(files: DataFrame, schema: StructType | str) -> DataFrame:
+def parse_csv_files(files: DataFrame, schema: str) -> DataFrame:
     """Parse rows of (path, content), matching each file's columns to ``schema`` by header name.
 
     Spark's own reader matches by position and so mixes up reordered columns. Absent columns are
@@ -48,30 +51,66 @@ def parse_csv_files(files: DataFrame, schema: StructType | str) -> DataFrame:
     ``record``; ``problem`` says what is wrong with it, if anything. Cache or write the result
     before filtering it, or Spark parses each record again for every condition.
     """
-    columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    positions = F.array(*(F.array_position("header", name) - 1 for name in columns.names))
-    # Picking the fields in a lambda keeps the generated code short enough for the JVM to compile.
-    texts = F.transform("positions", lambda position: _unquoted(F.get("fields", position)))
     records = (
         files.select("path", _records(decode_utf8(F.col("content"))).alias("records"))
-        .withColumn("header", F.transform(_fields(F.get("records", 0)), _unquoted))
-        .withColumns({"width": F.array_size("header"), "positions": positions.cast("array<int>")})
+        .withColumn("header", F.get("records", 0))
+        .transform(_locate_columns, schema)
         .select("*", F.posexplode(sublist(F.col("records"), 1)).alias("record_index", "record"))
-        .withColumn("fields", _fields(F.col("record")))
-        .withColumn("texts", texts)
     )
+    return _parse_records(spread(records.drop("records")), schema)
+
+
+def scan_csv_files(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """Like ``parse_csv_files`` for real files too large to be one value; many tasks share each.
+
+    Records must then be single lines. They have no ``record_index``, and a line that repeats the
+    header is skipped.
+    """
+    lines = spark.read.text(list(paths)).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.make_valid_utf8("value").alias("record"),
+    )
+    lines = lines.where(_is_filled(F.col("record")))
+    # The lines of a block are read in order, so the lowest id in a first block marks the header.
+    leading = lines.where(F.col("block") == 0).withColumn("id", F.monotonically_increasing_id())
+    headers = leading.groupBy("path").agg(F.min_by("record", "id").alias("header"))
+    layouts = _locate_columns(headers.withColumn("first_line", F.col("header")), schema)
+    located = look_up(lines, checkpointed(layouts), "path", "block")
+    records = located.where(F.col("record") != F.col("first_line"))
+    return _parse_records(records.drop("block", "first_line"), schema)
+
+
+def _locate_columns(files: DataFrame, schema: str) -> DataFrame:
+    """Replace the ``header`` line by its ``width`` and the ``positions`` of the wanted columns."""
+    positions = (F.array_position("header", name) - 1 for name in StructType.fromDDL(schema).names)
+    return (
+        files.withColumn("header", F.transform(_fields(F.col("header")), _unquoted))
+        .withColumn("width", F.array_size("header"))
+        .withColumn("positions", F.array(*positions).cast("array<int>"))
+        .drop("header")
+    )
+
+
+def _parse_records(records: DataFrame, schema: str) -> DataFrame:
+    columns = StructType.fromDDL(schema)
+    # Picking the fields in a lambda keeps the generated code short enough for the JVM to compile.
+    texts = F.transform("positions", lambda position: _unquoted(F.get("fields", position)))
     values = {
         f"value_{i}": _typed(F.get("texts", i), column.dataType) for i, column in enumerate(columns)
     }
     given = F.array_size(F.filter("texts", lambda text: ~text.isin(*NULL_WORDS)))
     readable = sum(F.col(value).isNotNull().cast("int") for value in values)
     problem = F.when(F.array_size("fields") != F.col("width"), "wrong number of fields")
-    return records.withColumns(values).select(
-        "path",
-        "record_index",
-        "record",
-        problem.when(readable < given, "unreadable value").alias("problem"),
-        *(F.col(value).alias(name) for value, name in zip(values, columns.names)),
+    return (
+        records.withColumn("fields", _fields(F.col("record")))
+        .withColumn("texts", texts)
+        .withColumns(values)
+        .select(
+            *records.drop("width", "positions").columns,
+            problem.when(readable < given, "unreadable value").alias("problem"),
+            *(F.col(value).alias(name) for value, name in zip(values, columns.names)),
+        )
     )
 
 
@@ -80,7 +119,11 @@ def _records(text: Column) -> Column:
     records = F.when(text.contains('"'), F.regexp_extract_all(text, F.lit(_RECORD), 0)).otherwise(
         F.split(text, "\n")
     )
-    return F.filter(records, lambda record: F.btrim(record, F.lit(_BLANKS)) != "")
+    return F.filter(records, _is_filled)
+
+
+def _is_filled(record: Column) -> Column:
+    return F.btrim(record, F.lit(_BLANKS)) != ""
 
 
 def _fields(record: Column) -> Column:

@@ -65,6 +65,22 @@ def test_ingest_of_real_files_sets_bad_records_aside(spark, small_tables, tmp_pa
     assert (record.path, record.tags) == (out.latest("screenings"), {"format": "CSV"})
 
 
+def test_large_files_are_split_among_tasks_and_parsed_alike(spark, small_tables, tmp_path):
+    files = {
+        "a.csv": "\ufeffAge,BMI\r\n" + "".join(f"{i},{i}.5\r\n" for i in range(2000)) + "bad",
+        "b.csv": '\nBMI,Note,Age\n1,"x, y",2\n\n',
+    }
+    paths = [f"{write_files(tmp_path, files)}/*.csv"]
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 4096)
+    split, whole = (
+        datasets.diabetes_dataset_ingest(session, small_tables, paths=paths, large_files=is_large)
+        for is_large in (True, False)
+    )
+    assert split.count() == 2001 and len(split.inputFiles()) > 4
+    assert_same_rows(split.drop("path"), whole.drop("path"))
+
+
 def test_listing_a_real_folder_includes_empty_files(spark, tmp_path):
     root = write_files(tmp_path / "a #1", {"x/é 1%20.csv": "", "x/2.csv": "12", "y/3.txt": "1"})
     wanted = {"tables": ["x/*.csv", "x/2.*"], "texts": ["**.txt"]}
