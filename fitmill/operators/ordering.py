@@ -1,18 +1,21 @@
 """Row numbers and running aggregates that stay parallel however large one group is.
 
-A plain window sorts each group in one task. Here the rows are first cut into *slices*: ranges of
-the sort order that hold similar numbers of rows, with boundaries taken from a sample. Windows run
-inside the slices, and a small table carries each slice's starting values over from its neighbours.
-The sample only balances the work; the results are exact for any boundaries.
+A plain window sorts each group in one task. Here a sample first finds the groups that are too large
+for that, and cuts them into *slices*: ranges of the sort order with similar numbers of rows.
+Windows run inside the slices, and a small table carries each slice's starting values over from its
+neighbours. The sample only balances the work; the results are exact for any boundaries. If no group
+is large, Catalyst prunes the carrying and a plain window remains.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fitmill.functions.numbers import all_of, as_column
 from fitmill.session import task_count
@@ -44,26 +47,29 @@ class Ordering:
         return [*self.groups, IS_CUT, SLICE]
 
     def cut(self, frame: DataFrame) -> DataFrame:
-        """Assign every row to a slice. Rows that tie in the order share one."""
+        """Assign every row to a slice of its group. Rows that tie in the order share one."""
         key = F.struct(
             self._group_hash().alias("group_hash"),
             *(as_column(column).alias(f"by_{i}") for i, column in enumerate(self.by)),
         )
-        sliced = frame.withColumns({"_key": key, SLICE: F.lit(0)})
-        key_list = f"array<{sliced.schema['_key'].dataType.simpleString()}>"
-        boundaries = _sample_boundaries(sliced.select("_key.*"))
+        keys = frame.select(key.alias("key")).select("key.*")
+        boundaries = _sample_boundaries(keys, always_cut=not self.groups)
+        if not boundaries:
+            return frame.withColumns({IS_CUT: F.lit(False), SLICE: F.lit(0)})
+        is_cut = self._group_hash().isin(sorted({row.group_hash for row in boundaries}))
+        sliced = frame.withColumn(IS_CUT, is_cut).withColumns(
+            {"_key": F.when(F.col(IS_CUT), key), SLICE: F.lit(0)}
+        )
 
         # A binary search, unrolled: each step looks up one boundary and adds a bit to the slice.
         step = (len(boundaries) + 1) // 2
         while step:
             level = ",".join(row.key for row in boundaries[step - 1 :: 2 * step])
-            boundary = F.get(F.from_json(F.lit(f"[{level}]"), key_list, _EXACT_TIMES), SLICE)
-            is_above = F.when(F.col("_key") >= boundary, 1).otherwise(0)
+            choices = F.from_json(F.lit(f"[{level}]"), ArrayType(keys.schema), _EXACT_TIMES)
+            is_above = F.when(F.col("_key") >= F.get(choices, SLICE), 1).otherwise(0)
             sliced = sliced.withColumn(SLICE, F.shiftleft(SLICE, 1) + is_above)
             step //= 2
-
-        is_cut = self._group_hash().isin(sorted({row.group_hash for row in boundaries}))
-        return sliced.withColumn(IS_CUT, is_cut).drop("_key")
+        return sliced.drop("_key")
 
     def scan(
         self,
@@ -86,7 +92,7 @@ class Ordering:
         # Only groups with a boundary are carried, so there are at most two rows per boundary.
         joined = sliced.join(F.broadcast(carried), same_slice, "left")
 
-        ordered = Window.partitionBy(*self.slice_columns).orderBy(*self.by)
+        ordered = self.inside_slice()
         so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         added = {}
@@ -106,6 +112,15 @@ class Ordering:
         total = f"{name}_total"
         return numbered.withColumnRenamed(total, size) if size else numbered.drop(total)
 
+    def inside_slice(self) -> WindowSpec:
+        """The window over the rows that a group has in one slice."""
+        return Window.partitionBy(*self.slice_columns).orderBy(*self.by)
+
+    def across_slices(self) -> WindowSpec:
+        """The window over a group's slices, for rows that are aggregated to one per slice."""
+        # Without groups all slices share one small window; the key only spares Spark's warning.
+        return Window.partitionBy(*self.groups or [F.col(SLICE) >= 0]).orderBy(SLICE)
+
     def _group_hash(self) -> Column:
         return F.xxhash64(*self.groups) if self.groups else F.lit(0)
 
@@ -115,7 +130,7 @@ class Ordering:
         """What each slice of a cut group needs to know about that group's other slices."""
         per_slice = (
             sliced.where(IS_CUT)
-            .groupBy(*self.groups, SLICE)
+            .groupBy(*self.slice_columns)
             .agg(
                 *(F.sum(amount).alias(name) for name, amount in sums.items()),
                 *(F.max(value).alias(name) for name, value in maxima.items()),
@@ -125,8 +140,7 @@ class Ordering:
                 ),
             )
         )
-        # One row per slice, so this window is small even when the table is a single group.
-        slices = Window.partitionBy(*self.groups or [F.col(SLICE) >= 0]).orderBy(SLICE)
+        slices = self.across_slices()
         earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
         whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         carried = F.struct(
@@ -140,8 +154,8 @@ class Ordering:
         return per_slice.select(carried.alias("_carried"))
 
 
-def _sample_boundaries(keys: DataFrame) -> list:
-    """Pick 2**n - 1 ascending keys, as JSON, that cut the distinct keys into even ranges.
+def _sample_boundaries(keys: DataFrame, always_cut: bool) -> list[Row]:
+    """Pick 2**n - 1 ascending keys, as JSON, that cut the large groups into even ranges.
 
     Keys are hashed to a fixed number of slots and each slot keeps the key with the lowest hash.
     That is a uniform sample of bounded size in one pass, without counting the rows first.
@@ -158,8 +172,16 @@ def _sample_boundaries(keys: DataFrame) -> list:
         .select("rows", "group_hash", "key")
         .collect()
     )
-    slices = min(most, _power_of_two(sum(row.rows for row in sample) // MIN_SLICE_ROWS))
-    return [sample[i * len(sample) // slices] for i in range(1, slices)] if sample else []
+    # A group is large if it has the keys of two slices or more.
+    sampled = Counter(row.group_hash for row in sample)
+    large = [row for row in sample if sampled[row.group_hash] * most >= 2 * len(sample)]
+    if not large:
+        return []
+    wanted = sum(row.rows for row in sample) * len(large) // (len(sample) * MIN_SLICE_ROWS)
+    if not (wanted or always_cut):
+        return []
+    slices = _power_of_two(min(wanted, most * len(large) // len(sample)))
+    return [large[i * len(large) // slices] for i in range(1, slices)]
 
 
 def _power_of_two(at_least: int) -> int:

@@ -1,6 +1,6 @@
 """Exact ROC curves and their areas, for any number of groups of any size.
 
-Labelled scores become *examples*, ``score_levels`` condenses those to running counts per distinct
+Labelled scores become *examples*, ``score_levels`` condenses those to counts per distinct
 score, and curves and areas are read off the levels. Equal scores are merged before the shuffle and
 the running counts come from ``Ordering``, so no curve has to fit into one task.
 """
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fitmill.functions.numbers import as_column
@@ -35,18 +35,13 @@ def one_vs_rest_examples(
 
 
 def score_levels(examples: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """The ``positives`` and ``negatives`` at each score, and ``tp`` and ``fp`` at or above it."""
+    """The numbers of ``positives`` and ``negatives`` at each distinct score, cut into slices."""
     ordering = _by_falling_score(groups)
-    counts = (
-        ordering.cut(examples)
-        .groupBy(*ordering.slice_columns, "score")
-        .agg(
-            F.count_if("is_positive").alias("positives"),
-            F.count_if(~F.col("is_positive")).alias("negatives"),
-        )
+    by_score = ordering.cut(examples).groupBy(*ordering.slice_columns, "score")
+    return by_score.agg(
+        F.count_if("is_positive").alias("positives"),
+        F.count_if(~F.col("is_positive")).alias("negatives"),
     )
-    running = {"tp": "positives", "fp": "negatives"}
-    return ordering.scan(counts, sums=running, following={"next_step": _step()})
 
 
 def roc_auc(
@@ -54,19 +49,26 @@ def roc_auc(
 ) -> DataFrame:
     """The share of positive-negative pairs that are ordered rightly, ties counting half.
 
-    With a ``threshold``, it also gives the ``accuracy`` of calling the scores above it positive.
+    Pairs are counted inside each slice and then between the slices' totals. With a ``threshold``,
+    it also gives the ``accuracy`` of calling the scores above it positive.
     """
-    positives, negatives = F.sum("positives"), F.sum("negatives")
-    wins = F.sum(F.col("negatives") * (F.col("tp") - F.col("positives") / 2))
-    results = [
-        positives.alias("positives"),
-        negatives.alias("negatives"),
-        F.try_divide(wins, positives.cast("double") * negatives).alias("auc"),
-    ]
+    ordering = _by_falling_score(groups)
+    positives, negatives = F.col("positives"), F.col("negatives")
+
+    def merge(parts: DataFrame, window: WindowSpec, keys: Sequence[str]) -> DataFrame:
+        above = F.sum(positives).over(window.rowsBetween(Window.unboundedPreceding, -1))
+        wins = F.col("wins") + F.coalesce(above, F.lit(0.0)) * negatives
+        totals = (F.sum(name).alias(name) for name in ("positives", "negatives", "wins", "right"))
+        return parts.withColumn("wins", wins).groupBy(*keys).agg(*totals)
+
+    right = F.when(F.col("score") > F.lit(threshold), positives).otherwise(negatives)
+    levels = levels.withColumns({"wins": positives / 2 * negatives, "right": right})
+    slices = merge(levels, ordering.inside_slice(), ordering.slice_columns)
+    results = [F.try_divide("wins", positives.cast("double") * negatives).alias("auc")]
     if threshold is not None:
-        right = F.when(F.col("score") > threshold, F.col("positives")).otherwise(F.col("negatives"))
-        results.append(F.try_divide(F.sum(right), positives + negatives).alias("accuracy"))
-    return levels.groupBy(*groups).agg(*results)
+        results.append(F.try_divide("right", positives + negatives).alias("accuracy"))
+    whole = merge(slices, ordering.across_slices(), groups)
+    return whole.select(*groups, positives, negatives, *results)
 
 
 def mean_class_auc(levels: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
@@ -84,7 +86,8 @@ def mean_class_auc(levels: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
 def roc_curve(levels: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     """The curve's points from the origin, without thresholds that repeat the step after them."""
     is_first = F.col("tp") + F.col("fp") == F.col("positives") + F.col("negatives")
-    corners = levels.where(is_first | ~_step().eqNullSafe(F.col("next_step")))
+    is_corner = is_first | ~_step().eqNullSafe(F.col("next_step"))
+    corners = _with_running_counts(levels, groups).where(is_corner)
     corners = _by_falling_score(groups).number(corners, "corner")
 
     # The first corner is doubled, and its copy becomes point 0.
@@ -115,7 +118,8 @@ def compact_roc_curve(
     1 / (2 * cells) in all: 0.004 for 256 points.
     """
     cells = (max_points - 1) // 2
-    rates = levels.where((F.col("tp_total") > 0) & (F.col("fp_total") > 0)).withColumns(
+    counts = _with_running_counts(levels, groups)
+    rates = counts.where((F.col("tp_total") > 0) & (F.col("fp_total") > 0)).withColumns(
         {"fpr": F.try_divide("fp", "fp_total"), "tpr": F.try_divide("tp", "tp_total")}
     )
 
@@ -146,5 +150,11 @@ def _by_falling_score(groups: Sequence[str]) -> Ordering:
     return Ordering(groups, [-F.col("score")])
 
 
+def _with_running_counts(levels: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add ``tp`` and ``fp``, the examples at or above each score, and the next score's counts."""
+    running = {"tp": "positives", "fp": "negatives"}
+    return _by_falling_score(groups).scan(levels, sums=running, following={"next_step": _step()})
+
+
 def _step() -> Column:
     return F.struct("positives", "negatives")

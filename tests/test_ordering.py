@@ -53,6 +53,11 @@ def test_no_slice_holds_much_of_the_table(skewed, groups):
     assert sizes.agg(F.max("count")).first()[0] < 3000 / 12
 
 
+def test_nothing_is_carried_when_all_groups_are_small(skewed, capsys):
+    Ordering(["name"], ["id"]).number(skewed.where("name != 'hot'"), "row").explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_numbering_by_text_with_nulls(skewed):
     numbered = Ordering([], ["name", "id"]).number(skewed, "row", size="rows")
     in_order = skewed.orderBy("name", "id").collect()
