@@ -24,6 +24,7 @@ class Dense:
 
     dtype = np.float64
     rows_at_once = 4096
+    weights_at_once = 8192
 
     def shapes(self) -> list[tuple[int, int]]:
         return [(outputs, 1 + inputs) for inputs, outputs in pairwise(self.sizes)]
@@ -31,25 +32,28 @@ class Dense:
     def forward(
         self, layers: Layers, rows: np.ndarray, random=None, adjust: Callable | None = None
     ) -> tuple[np.ndarray, Backward]:
-        """The class scores, and a function from their gradient to that of each layer."""
-        inputs, values = [], rows.T
+        """The class scores, and a function from their gradient to that of each layer.
+
+        Layers and rows may share a leading axis, to run several copies of the network at once.
+        """
+        inputs, values = [], rows.mT
         for depth, layer in enumerate(layers):
-            padded = np.ones((layer.shape[1], len(rows)))
-            padded[1:] = np.maximum(values, 0) if depth else values
+            padded = np.ones((*values.shape[:-2], layer.shape[-1], values.shape[-1]))
+            padded[..., 1:, :] = np.maximum(values, 0) if depth else values
             inputs.append(padded)
             if adjust and depth < len(layers) - 1:
                 adjust(layer, padded)
             values = layer @ padded
 
         def backward(error: np.ndarray) -> list[np.ndarray]:
-            error = error.T
-            gradients = [error @ inputs[-1].T]
+            error = error.mT
+            gradients = [error @ inputs[-1].mT]
             for depth in range(len(layers) - 1, 0, -1):
-                error = ((layers[depth].T @ error) * (inputs[depth] > 0))[1:]
-                gradients.insert(0, error @ inputs[depth - 1].T)
+                error = ((layers[depth].mT @ error) * (inputs[depth] > 0))[..., 1:, :]
+                gradients.insert(0, error @ inputs[depth - 1].mT)
             return gradients
 
-        return values.T, backward
+        return values.mT, backward
 
 
 @dataclass(frozen=True)
@@ -67,6 +71,7 @@ class Convolutional:
 
     dtype = np.float32
     rows_at_once = 1
+    weights_at_once = 0
 
     def shapes(self) -> list[tuple[int, int]]:
         last_side = self.side >> (len(self.channels) - 1)
@@ -119,7 +124,8 @@ def split_layers(architecture: Architecture, weights: np.ndarray) -> list[np.nda
     """The layers as views of the flat weights."""
     shapes = architecture.shapes()
     ends = np.cumsum([outputs * inputs for outputs, inputs in shapes])
-    return [part.reshape(shape) for part, shape in zip(np.split(weights, ends[:-1]), shapes)]
+    parts = np.split(weights, ends[:-1], axis=-1)
+    return [part.reshape(*weights.shape[:-1], *shape) for part, shape in zip(parts, shapes)]
 
 
 def initial_weights(architecture: Architecture, sample: np.ndarray, seed: int) -> np.ndarray:
@@ -156,16 +162,18 @@ def loss_and_gradient(
 ) -> tuple[float, np.ndarray]:
     """The summed cross-entropy against one-hot ``targets``, and its flat gradient."""
     loss, gradient, step = 0.0, 0.0, architecture.rows_at_once
-    for i in range(0, len(rows), step):
-        scores, backward = architecture.forward(layers, rows[i : i + step], random)
-        logs, wanted = _log_softmax(scores), targets[i : i + step]
+    *copies, count, _ = rows.shape
+    for i in range(0, count, step):
+        scores, backward = architecture.forward(layers, rows[..., i : i + step, :], random)
+        logs, wanted = _log_softmax(scores), targets[..., i : i + step, :]
         loss -= np.vdot(logs, wanted)
-        gradient += np.concatenate(backward(np.exp(logs) - wanted), axis=None)
+        by_layer = backward(np.exp(logs) - wanted)
+        gradient += np.concatenate([part.reshape(*copies, -1) for part in by_layer], axis=-1)
     return float(loss), gradient
 
 
 def _log_softmax(scores: np.ndarray) -> np.ndarray:
-    return scores - np.logaddexp.reduce(scores, axis=1, keepdims=True)
+    return scores - np.logaddexp.reduce(scores, axis=-1, keepdims=True)
 
 
 def _patches(planes: np.ndarray) -> np.ndarray:

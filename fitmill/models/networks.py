@@ -25,6 +25,7 @@ from fitmill.operators.registry import weight_rows
 from fitmill.session import core_count, local_frame, split_count
 
 INITIALISATION_ROWS = 32
+MIN_STEPS_PER_COPY = 100
 
 # Adam's decay rates and the guard of its division (Kingma and Ba 2015).
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
@@ -167,28 +168,35 @@ def _walk(
     repeats: int,
     seed: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Take mini-batch steps; return the weights after each epoch, the moments and the losses."""
-    architecture, size = recipe.architecture, recipe.batch_size
-    weights, moments = weights.copy(), moments.copy()
+    """Take mini-batch steps; return the weights after each epoch, the moments and the losses.
+
+    A step of a tiny network is mostly call overhead. A large share is therefore divided further
+    among copies of the network, which step as one array and are averaged like the shares.
+    """
+    architecture, size, visits = recipe.architecture, recipe.batch_size, len(rows) * repeats
+    count = min(architecture.weights_at_once // weights.size, visits // (size * MIN_STEPS_PER_COPY))
+    copies, across_copies = ((count,), (-2,)) if count > 1 else ((), ())
+    weights = np.tile(weights, (*copies, 1))
+    moments = np.array([np.tile(moment, (*copies, 1)) for moment in moments])
     matrices = layers.split_layers(architecture, weights)
-    targets = np.eye(len(matrices[-1]), dtype=weights.dtype)[labels]
-    visits = len(rows) * repeats
-    batch_starts = range(0, visits, size)
+    targets = np.eye(matrices[-1].shape[-2], dtype=weights.dtype)[labels]
+    length = math.ceil(visits / math.prod(copies))
+    batch_starts = range(0, length, size)
     trail, losses = [], np.zeros(len(epochs))
     for i, epoch in enumerate(epochs):
         random = np.random.default_rng([seed, epoch])
-        order = random.permutation(visits) % len(rows)
+        order = np.resize(random.permutation(visits) % len(rows), (*copies, length))
         for step, start in enumerate(batch_starts, epoch * len(batch_starts) + 1):
-            batch = order[start : start + size]
+            batch = order[..., start : start + size]
             loss, gradient = layers.loss_and_gradient(
                 architecture, matrices, rows[batch], targets[batch], random
             )
-            losses[i] += loss
-            gradient /= len(batch)
+            losses[i] += loss / order.size
+            gradient /= batch.shape[-1]
             move = _adam(gradient, moments, step) if recipe.optimizer == "adam" else gradient
             weights -= recipe.learning_rate * move
-        trail.append(weights.copy())
-    return np.array(trail), moments, losses / visits
+        trail.append(weights.mean(axis=across_copies))
+    return np.array(trail), moments.mean(axis=across_copies), losses
 
 
 def _adam(gradient: np.ndarray, moments: np.ndarray, step: int) -> np.ndarray:

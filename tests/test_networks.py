@@ -50,6 +50,26 @@ def test_averaged_shares_learn_xor_whatever_the_partitioning(frame):
     assert np.array_equal(again.weights_by_epoch, deep.weights_by_epoch)
 
 
+def test_stacked_copies_get_the_gradients_they_would_get_alone():
+    random, shape = np.random.default_rng(0), Dense((2, 4, 3))
+    weights, rows = random.normal(size=(5, 27)), random.normal(size=(5, 7, 2))
+    targets = np.eye(3)[random.integers(0, 3, (5, 7))]
+
+    def evaluate(point, batch, wanted):
+        return layers.loss_and_gradient(shape, layers.split_layers(shape, point), batch, wanted)
+
+    loss, gradients = evaluate(weights, rows, targets)
+    losses, expected = zip(*map(evaluate, weights, rows, targets))
+    assert loss == approx(sum(losses)) and gradients == approx(np.array(expected))
+
+
+def test_large_shares_learn_xor_through_stacked_copies(frame):
+    rows = frame(XOR_SCHEMA, xor_rows(30_000))
+    training = Training("label", "id", epochs=4, min_steps=1000)
+    (model,) = training.fit([Recipe(Dense((2, 16, 2)), 16, 0.01)], rows)
+    assert model.transform(rows).where("prediction = label").count() > 29_000
+
+
 def test_one_whole_batch_per_share_is_a_plain_gradient_step(frame):
     data = xor_rows(50)
     recipe = Recipe(Dense((2, 2)), batch_size=50, learning_rate=0.5, optimizer="sgd")
