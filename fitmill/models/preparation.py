@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.functions.numbers import finite_or_null
+from fitmill.functions.vectors import indicators
 from fitmill.models.base import FEATURES, Fitted, Learner
-from fitmill.operators.encoding import category_code, one_hot, vocabulary
+from fitmill.operators.encoding import category_position, vocabulary
 
 
 @dataclass(eq=False)
@@ -73,28 +74,38 @@ class PreparationModel(Fitted):
         return (finite_or_null(name) - F.lit(offset)) / (unit or 1.0)
 
     def values(self) -> Column:
-        """All prepared features as one array of doubles."""
-        parts = [self._encoded(name) for name in self.categories]
+        """All prepared features as one array of doubles, which unlike a vector can hold nulls."""
+        parts = [indicators(self._code(name), len(seen)) for name, seen in self.categories.items()]
         if self.scalings:
             parts.insert(0, F.array(*map(self.scaled, self.scalings)))
         if self.unchanged:
             parts.append(F.array(*(F.col(name).cast("double") for name in self.unchanged)))
         return F.concat(*parts) if len(parts) > 1 else parts[0]
 
-    def _encoded(self, name: str) -> Column:
-        encoded = one_hot(name, self.categories[name])
+    def _code(self, name: str) -> Column:
+        """The category's position, or -1 for an unseen one that is tolerated."""
+        code = category_position(name, self.categories[name])
         if self.unseen == "zeros":
-            return encoded
+            return code
         failure = F.raise_error(F.format_string("unseen category of %s: %s", F.lit(name), name))
-        is_unseen = category_code(name, self.categories[name]).isNull()
-        return F.when(is_unseen, failure).otherwise(encoded)
+        return F.when(code < 0, failure).otherwise(code)
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        # Stating the width spares MLlib a job to find it out.
-        width = len(self.scalings) + sum(map(len, self.categories.values())) + len(self.unchanged)
-        metadata = {"ml_attr": {"num_attrs": width}}
-        vector = array_to_vector(self.values()).alias(FEATURES, metadata=metadata)
-        return frame.drop(FEATURES).select("*", vector)
+        frame = frame.drop(FEATURES)
+        scaled = {f"_scaled_{i}": self.scaled(name) for i, name in enumerate(self.scalings)}
+        rows, inputs = frame.withColumns(scaled), list(scaled)
+        for i, (name, known) in enumerate(self.categories.items()):
+            # Unseen values take the last level, which is dropped. Declaring the levels spares the
+            # encoder a scan, and its sparse vectors make a fit several times faster.
+            levels = {"ml_attr": {"type": "nominal", "num_vals": len(known) + 1}}
+            level = F.pmod(self._code(name), len(known) + 1).alias(f"_level_{i}", metadata=levels)
+            rows = rows.select("*", level)
+            encoder = OneHotEncoder(inputCol=f"_level_{i}", outputCol=f"_indicators_{i}")
+            rows = encoder.fit(rows).transform(rows)
+            inputs.append(encoder.getOutputCol())
+        vectors = VectorAssembler(inputCols=[*inputs, *self.unchanged], outputCol=FEATURES)
+        added = rows.columns[len(frame.columns) :]
+        return vectors.transform(rows).drop(*added)
 
 
 def rescaler(divisors: Mapping[str, float]) -> PreparationModel:

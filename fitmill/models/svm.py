@@ -11,9 +11,10 @@ separate series of passes for each of them.
 
 from __future__ import annotations
 
-from collections import deque
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from fitmill.functions.vectors import arg_max, entries, linear_score
 from fitmill.models.base import FEATURES, Fitted, Learner, with_scored_classes
+from fitmill.models.descent import Descent
 from fitmill.models.linear import Logistic, logistic_weights
 from fitmill.models.preparation import assembler
 from fitmill.models.shares import Block, Shares, add, map_features
@@ -29,7 +31,9 @@ from fitmill.sources.workspace import checkpointed
 
 NO_FOLD = -1
 HINGE_SMOOTHING = 0.5
+_CURVATURE = 1 / (2 * HINGE_SMOOTHING)
 _CHUNK_ROWS = 2048
+_LABEL, _FOLD = "_label", "_fold"
 
 
 @dataclass(eq=False)
@@ -90,10 +94,10 @@ class CalibratedSvm(Learner):
 
     def _fit(self, frame: DataFrame) -> SvmModel:
         machine = self.machine
-        folded = frame.withColumn("_fold", F.pmod(F.hash(machine.key), F.lit(self.folds)))
+        folded = frame.withColumn(_FOLD, F.pmod(F.hash(machine.key), F.lit(self.folds)))
         held_out = [*range(self.folds), NO_FOLD]
-        *by_fold, model = fit_svms_by_fold([machine], folded, "_fold", held_out)[0]
-        margins = out_of_fold_margins(by_fold, folded, "_fold").alias("margins")
+        *by_fold, model = fit_svms_by_fold([machine], folded, _FOLD, held_out)[0]
+        margins = out_of_fold_margins(by_fold, folded, _FOLD).alias("margins")
         names = [f"margin_{i}" for i in range(machine.classes)]
         unseen = expand_array(checkpointed(folded.select(machine.label, margins)), "margins", names)
         # An absent class has a constant margin, and rounding noise in it would stall the solver.
@@ -105,8 +109,8 @@ class CalibratedSvm(Learner):
 
 def fit_svms(machines: Sequence[Svm], frame: DataFrame) -> list[SvmModel]:
     """Fit machines that differ only in kernel, cost and gamma, all in the same passes."""
-    unfolded = frame.withColumn("_fold", F.lit(0))
-    return [model for (model,) in fit_svms_by_fold(machines, unfolded, "_fold", [NO_FOLD])]
+    unfolded = frame.withColumn(_FOLD, F.lit(0))
+    return [model for (model,) in fit_svms_by_fold(machines, unfolded, _FOLD, [NO_FOLD])]
 
 
 def fit_svms_by_fold(
@@ -114,41 +118,24 @@ def fit_svms_by_fold(
 ) -> list[list[SvmModel]]:
     """For each machine, one model per fold in ``held_out``, fitted without that fold's rows."""
     lead = machines[0]
-    label, classes = lead.label, lead.classes
     if any(machine.kernel not in ("linear", "rbf") for machine in machines):
         raise ValueError("the kernel must be 'linear' or 'rbf'")
-    with Shares.of(frame, lead.key, label, fold, seed=lead.seed) as shares:
-        bases = _choose_bases(machines, shares, fold, held_out)
+    rows = frame.withColumns({_LABEL: F.col(lead.label), _FOLD: F.col(fold)})
+    with Shares.of(rows, lead.key, _LABEL, _FOLD, seed=lead.seed) as shares:
+        bases = _choose_bases(machines, shares, held_out)
         distinct = list(dict.fromkeys(bases))
-
-        def expansions(block: Block, basis: _Basis) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            rows = np.flatnonzero(block[fold] != basis.held_out)
-            for chunk in np.array_split(rows, len(rows) // _CHUNK_ROWS + 1):
-                signs = np.where(block[label][chunk, None] == np.arange(classes), 1.0, -1.0)
-                yield _expand(block[FEATURES][chunk], basis.gamma, basis.landmarks), signs
-
-        def gram_matrices(block: Block) -> list[np.ndarray]:
-            return [sum(x.T @ x for x, _ in expansions(block, basis)) for basis in distinct]
-
-        grams = dict(zip(distinct, shares.reduce(gram_matrices)))
+        grams = dict(zip(distinct, shares.reduce(lambda block: [b.gram(block) for b in distinct])))
         costs = [machine.cost for machine in machines for _ in held_out]
-        descents = [_Descent(b, cost, grams[b], classes) for b, cost in zip(bases, costs)]
+        fits = [
+            (basis, Descent(basis.penalty(), grams[basis] * _CURVATURE, cost, lead.classes))
+            for basis, cost in zip(bases, costs)
+        ]
         for _ in range(lead.max_passes):
-            groups = {}
-            for descent in descents:
-                if not descent.has_converged(lead.tolerance):
-                    groups.setdefault(descent.basis, []).append(descent)
-            if not groups:
+            unfinished = [fit for fit in fits if not fit[1].has_converged(lead.tolerance)]
+            if not unfinished:
                 break
-            trials = [(basis, [d.trial for d in group]) for basis, group in groups.items()]
-
-            def losses(block: Block, trials=trials) -> list:
-                return [_hinge_losses(expansions(block, basis), each) for basis, each in trials]
-
-            for group, results in zip(groups.values(), shares.reduce(losses)):
-                for descent, (loss, gradient) in zip(group, results):
-                    descent.advance(loss, gradient)
-    models = iter(SvmModel(d.basis.gamma, d.basis.landmarks, d.weights) for d in descents)
+            _advance(shares, unfinished)
+    models = (SvmModel(basis.gamma, basis.landmarks, descent.weights) for basis, descent in fits)
     return [[next(models) for _ in held_out] for _ in machines]
 
 
@@ -172,15 +159,51 @@ class _Basis:
     held_out: int
     gamma: float | None
     landmarks: np.ndarray | None
-
-
-def _choose_bases(
-    machines: Sequence[Svm], shares: Shares, fold: str, held_out: Sequence[int]
-) -> list[_Basis]:
+    width: int
+
+    def penalty(self) -> np.ndarray:
+        """The matrix that gives a decision function's squared norm, intercept aside."""
+        if self.gamma is None:
+            return np.pad(np.eye(self.width), (1, 0))
+        return np.pad(_expand(self.landmarks, self.gamma, self.landmarks)[:, 1:], (1, 0))
+
+    def gram(self, block: Block) -> np.ndarray:
+        return sum(inputs.T @ inputs for inputs, _ in self._training_rows(block))
+
+    def losses(self, block: Block, candidates: Sequence[np.ndarray]) -> list:
+        """The summed loss per class and its gradient, for each candidate matrix of weights."""
+        totals = [[0.0, 0.0]] * len(candidates)
+        for inputs, labels in self._training_rows(block):
+            signs = np.where(labels[:, None] == np.arange(candidates[0].shape[1]), 1.0, -1.0)
+            for i, weights in enumerate(candidates):
+                shortfall = 1 + HINGE_SMOOTHING - signs * (inputs @ weights)
+                slope = np.clip(shortfall * _CURVATURE, 0, 1)
+                loss = (slope * (shortfall - slope * HINGE_SMOOTHING)).sum(axis=0)
+                totals[i] = add(totals[i], [loss, -(inputs.T @ (signs * slope))])
+        return totals
+
+    def _training_rows(self, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        rows = np.flatnonzero(block[_FOLD] != self.held_out)
+        for chunk in np.array_split(rows, len(rows) // _CHUNK_ROWS + 1):
+            yield _expand(block[FEATURES][chunk], self.gamma, self.landmarks), block[_LABEL][chunk]
+
+
+def _advance(shares: Shares, fits: Sequence[tuple[_Basis, Descent]]) -> None:
+    """Give every descent one step, in a single pass that computes each basis only once."""
+    by_basis = defaultdict(list)
+    for basis, descent in fits:
+        by_basis[basis].append(descent)
+    trials = [(basis, [descent.trial for descent in group]) for basis, group in by_basis.items()]
+    results = shares.reduce(lambda block: [basis.losses(block, each) for basis, each in trials])
+    for descent, (loss, gradient) in zip(chain(*by_basis.values()), chain(*results)):
+        descent.advance(loss, gradient)
+
+
+def _choose_bases(machines: Sequence[Svm], shares: Shares, held_out: Sequence[int]) -> list[_Basis]:
     """A basis per machine and fold, from training rows only. Equal bases are one object."""
 
     def moments(block: Block) -> np.ndarray:
-        parts = (block[FEATURES][block[fold] != index].astype(float) for index in held_out)
+        parts = (block[FEATURES][block[_FOLD] != index].astype(float) for index in held_out)
         return np.array([(part.size, part.sum(), np.vdot(part, part)) for part in parts])
 
     size, total, squares = shares.reduce(moments).T
@@ -197,96 +220,20 @@ def _choose_bases(
             gamma = landmarks = None
             if machine.kernel == "rbf":
                 gamma = machine.gamma or float(1 / (width * variance) if variance > 0 else 1)
-                landmarks = np.unique(sample[FEATURES][sample[fold] != index][:count], axis=0)
-            bases.append(known.setdefault((index, gamma), _Basis(index, gamma, landmarks)))
+                landmarks = np.unique(sample[FEATURES][sample[_FOLD] != index][:count], axis=0)
+            bases.append(known.setdefault((index, gamma), _Basis(index, gamma, landmarks, width)))
     return bases
 
 
 def _expand(points: np.ndarray, gamma: float | None, landmarks: np.ndarray | None) -> np.ndarray:
     """A leading 1, then the features themselves or their kernel values with the landmarks."""
-    values = points.astype(float)
+    values = points
     if gamma is not None:
         origin = landmarks.mean(axis=0, dtype=float)
-        points, landmarks = values - origin, landmarks - origin
+        points, landmarks = points - origin, landmarks - origin
         values = points @ (2 * gamma * landmarks.T)
         values -= gamma * np.einsum("ij,ij->i", points, points)[:, None]
         values -= gamma * np.einsum("ij,ij->i", landmarks, landmarks)
         # The floor keeps vanishing kernel values out of the slow subnormal range.
         np.exp(np.maximum(values, -100.0, out=values), out=values)
     return np.column_stack([np.ones(len(values)), values])
-
-
-def _hinge_losses(chunks: Iterator, candidates: Sequence[np.ndarray]) -> list:
-    """The summed loss per class and its gradient, for each candidate matrix of weights."""
-    totals = [[0.0, 0.0]] * len(candidates)
-    for inputs, signs in chunks:
-        for i, weights in enumerate(candidates):
-            shortfall = 1 + HINGE_SMOOTHING - signs * (inputs @ weights)
-            slope = np.clip(shortfall / (2 * HINGE_SMOOTHING), 0, 1)
-            loss = (slope * (shortfall - slope * HINGE_SMOOTHING)).sum(axis=0)
-            totals[i] = add(totals[i], [loss, -(inputs.T @ (signs * slope))])
-    return totals
-
-
-class _Descent:
-    """L-BFGS for every column of a weight matrix, needing one evaluation per step.
-
-    A trial that fails to improve a column still refines its curvature, so there is no line search.
-    The inputs' Gram matrix preconditions the steps, which makes feature scales irrelevant.
-    """
-
-    def __init__(self, basis: _Basis, cost: float, gram: np.ndarray, classes: int):
-        self.basis, self.cost = basis, cost
-        self.penalty = np.diag([0.0] + [1.0] * (len(gram) - 1))
-        if basis.gamma is not None:
-            self.penalty[1:, 1:] = _expand(basis.landmarks, basis.gamma, basis.landmarks)[:, 1:]
-        curvature = self.penalty + cost * gram / (2 * HINGE_SMOOTHING)
-        self.inverse = np.linalg.inv(curvature + 1e-12 * np.diag(np.diag(curvature)))
-        self.weights = self.trial = self.gradient = np.zeros((len(gram), classes))
-        self.values = [np.full(classes, np.inf)]
-        self.stride = np.ones(classes)
-        self.history = deque(maxlen=20)
-
-    def has_converged(self, tolerance: float, passes: int = 3) -> bool:
-        """Whether the last few passes each gained less than that share, on average."""
-        if len(self.values) <= passes:
-            return False
-        before, now = self.values[-passes - 1].sum(), self.values[-1].sum()
-        return before - now <= passes * tolerance * now
-
-    def advance(self, loss: np.ndarray, loss_gradient: np.ndarray) -> None:
-        """Take in the evaluation of ``trial`` and propose the next one."""
-        pull = self.penalty @ self.trial
-        value = self.cost * loss + _dots(self.trial, pull) / 2
-        gradient = self.cost * loss_gradient + pull
-        if len(self.values) > 1:
-            self.history.append((self.trial - self.weights, gradient - self.gradient))
-        is_better = value < self.values[-1]
-        self.values.append(np.minimum(value, self.values[-1]))
-        self.weights = np.where(is_better, self.trial, self.weights)
-        self.gradient = np.where(is_better, gradient, self.gradient)
-        self.stride = np.where(is_better, 1.0, self.stride / 2)
-        self.trial = self.weights - self.stride * self._direction()
-
-    def _direction(self) -> np.ndarray:
-        direction, shares = self.gradient, []
-        for move, change in reversed(self.history):
-            shares.append(_ratio(_dots(move, direction), _dots(move, change)))
-            direction = direction - shares[-1] * change
-        direction = self.inverse @ direction
-        if self.history:
-            move, change = self.history[-1]
-            scale = _ratio(_dots(move, change), _dots(change, self.inverse @ change))
-            direction *= np.maximum(scale, 1)
-        for move, change in self.history:
-            share = shares.pop() - _ratio(_dots(change, direction), _dots(move, change))
-            direction = direction + share * move
-        return direction
-
-
-def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->j", left, right)
-
-
-def _ratio(numerator: np.ndarray, denominator: np.ndarray) -> np.ndarray:
-    return numerator / np.where(denominator > 0, denominator, np.inf)

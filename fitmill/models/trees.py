@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from fitmill.models.base import Learner, feature_vector
 from fitmill.session import core_count, split_count
 
+CHECKPOINT_INTERVAL = 20
+# Rows times trees.
 MIN_TASK_WORK = 100_000
 
 
@@ -41,7 +43,13 @@ class _TreeLearner(Learner):
             tasks = max(min(cores, rows * self.trees // MIN_TASK_WORK), 2)
             frame = frame.repartition(tasks, self.key).sortWithinPartitions(self.key)
         estimator = self._estimator(
-            labelCol=self.label, maxDepth=self.max_depth, maxBins=self.bins, seed=self.seed
+            labelCol=self.label,
+            maxDepth=self.max_depth,
+            maxBins=self.bins,
+            seed=self.seed,
+            # Remembering each row's nodes beats walking down every tree again at each level.
+            cacheNodeIds=self.trees > 1,
+            checkpointInterval=CHECKPOINT_INTERVAL,
         )
         return estimator.fit(frame.select(feature_vector(frame), self.label))
 

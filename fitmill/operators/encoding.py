@@ -21,14 +21,21 @@ def vocabulary(frame: DataFrame, column: str, limit: int = MAX_CATEGORIES) -> li
     return sorted(row[0] for row in collect_bounded(values, limit, f"distinct values of {column}"))
 
 
+def category_position(column: str, categories: Sequence) -> Column:
+    """The value's 0-based position among ``categories``; -1 if it is not one of them."""
+    if not categories:
+        return F.lit(-1)
+    return F.zeroifnull(F.array_position(F.lit(list(categories)), F.col(column))).cast("int") - 1
+
+
 def category_code(column: str, categories: Sequence) -> Column:
-    """The value's 0-based position among ``categories``; null if it is not one of them."""
-    return (F.nullifzero(_position(column, categories)) - 1).cast("int")
+    """The same position, but null for a value that is not a category."""
+    return F.nullif(category_position(column, categories), F.lit(-1))
 
 
 def one_hot(column: str, categories: Sequence, data_type: str = "double") -> Column:
     """An array with one indicator per category; any other value gives all zeros."""
-    return indicators(_position(column, categories) - 1, len(categories), data_type)
+    return indicators(category_position(column, categories), len(categories), data_type)
 
 
 def without_baseline(categories: Sequence, baseline: object = None) -> list:
@@ -53,9 +60,5 @@ def dummy_columns(column: str, categories: Sequence, baseline: object = None) ->
     ]
 
 
-def _position(column: str, categories: Sequence) -> Column:
-    return F.array_position(F.lit(list(categories)), F.col(column)) if categories else F.lit(0)
-
-
 def _plain_name(text: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", text.lower()).rstrip("_")
