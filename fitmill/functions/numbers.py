@@ -59,6 +59,7 @@ def exact_sum(terms: Iterable[Column]) -> Column:
 
 
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
+    """A quotient that is 0 where it would be undefined."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 

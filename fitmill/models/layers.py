@@ -150,6 +150,7 @@ def initial_weights(architecture: Architecture, sample: np.ndarray, seed: int) -
 
 
 def probabilities(architecture: Architecture, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The class probabilities of each row, without dropout."""
     layers, step = split_layers(architecture, weights), architecture.rows_at_once
     scores = np.empty((len(rows), len(layers[-1])))
     for i in range(0, len(rows), step):

@@ -109,6 +109,7 @@ class Training:
     seed: int = 0
 
     def fit(self, recipes: Sequence[Recipe], frame: DataFrame) -> list[NetworkModel]:
+        """Train one network per recipe on the features and 0-based labels of ``frame``."""
         with self.deal(frame, max(recipe.batch_size for recipe in recipes)) as shares:
             return self.fit_shares(recipes, shares)
 
@@ -120,6 +121,7 @@ class Training:
         return Shares.of(frame, self.key, self.label, seed=self.seed, mix_into=parts)
 
     def fit_shares(self, recipes: Sequence[Recipe], shares: Shares) -> list[NetworkModel]:
+        """The same on rows that ``deal`` has cached."""
         sample = shares.sample(INITIALISATION_ROWS)[FEATURES]
         trails = [[layers.initial_weights(r.architecture, sample, self.seed)] for r in recipes]
         moments = [np.zeros((2, trail[0].size), trail[0].dtype) for trail in trails]

@@ -63,6 +63,8 @@ class Preparation(Learner):
 
 @dataclass(eq=False)
 class PreparationModel(Fitted):
+    """Adds the ``features`` vector, from each column's offset and divisor or its categories."""
+
     scalings: dict[str, list]
     categories: dict[str, list]
     unchanged: list[str]

@@ -19,6 +19,8 @@ _NOISE = 0.05
 
 @dataclass(frozen=True)
 class Choice:
+    """Equally likely values. ``at`` maps a number in [0, 1) to one, and ``position`` maps back."""
+
     values: Sequence
 
     def at(self, quantile: float) -> object:
@@ -30,6 +32,8 @@ class Choice:
 
 @dataclass(frozen=True)
 class Uniform:
+    """Any value from ``low`` up to ``high``, all equally likely."""
+
     low: float
     high: float
 

@@ -109,6 +109,7 @@ def map_features(frame: DataFrame, compute: Callable[..., np.ndarray], *columns:
 
 
 def to_block(batch: pa.RecordBatch) -> Block:
+    """The columns of a batch as NumPy arrays."""
     return {name: _to_numpy(batch[name]) for name in batch.schema.names}
 
 

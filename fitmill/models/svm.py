@@ -97,7 +97,7 @@ class CalibratedSvm(Learner):
         folded = frame.withColumn(_FOLD, F.pmod(F.hash(machine.key), F.lit(self.folds)))
         held_out = [*range(self.folds), NO_FOLD]
         *by_fold, model = fit_svms_by_fold([machine], folded, _FOLD, held_out)[0]
-        margins = out_of_fold_margins(by_fold, folded, _FOLD).alias("margins")
+        margins = _out_of_fold_margins(by_fold, folded, _FOLD).alias("margins")
         names = [f"margin_{i}" for i in range(machine.classes)]
         unseen = expand_array(checkpointed(folded.select(machine.label, margins)), "margins", names)
         # An absent class has a constant margin, and rounding noise in it would stall the solver.
@@ -139,7 +139,7 @@ def fit_svms_by_fold(
     return [[next(models) for _ in held_out] for _ in machines]
 
 
-def out_of_fold_margins(by_fold: Sequence[SvmModel], frame: DataFrame, fold: str) -> Column:
+def _out_of_fold_margins(by_fold: Sequence[SvmModel], frame: DataFrame, fold: str) -> Column:
     """Each row's margins under the model that was fitted without its fold."""
     states = [(model.gamma, model.landmarks, model.weights) for model in by_fold]
 

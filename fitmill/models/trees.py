@@ -20,10 +20,13 @@ MIN_TASK_WORK = 100_000
 
 @dataclass(eq=False)
 class _TreeLearner(Learner):
-    """Each level of depth costs a pass over the rows and doubles the statistics to exchange."""
+    """Each level of depth costs a pass over the rows and doubles the statistics to exchange.
+
+    With a ``key``, a small table is first spread over the cores, the same way on every run.
+    """
 
     label: str
-    key: str
+    key: str | None = None
     trees: int = 1
     max_depth: int = 10
     bins: int = 32
@@ -34,7 +37,7 @@ class _TreeLearner(Learner):
 
     def _fit(self, frame: DataFrame) -> Model:
         cores = core_count(frame.sparkSession)
-        if split_count(frame) <= cores:
+        if self.key and split_count(frame) <= cores:
             # Every task exchanges statistics for every node, so a small table gets only as many
             # tasks as pay. MLlib samples by position, hence rows are placed by their key.
             rows = frame.count()

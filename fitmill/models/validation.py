@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain, product
 from statistics import fmean
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from fitmill.functions.vectors import arg_max, entries
-from fitmill.models.svm import Svm, fit_svms_by_fold, out_of_fold_margins
+from fitmill.functions.vectors import entries
+from fitmill.models.svm import Svm, fit_svms_by_fold
 from fitmill.operators.metrics import accuracy
 from fitmill.session import concurrently
 from fitmill.sources.workspace import checkpointed
@@ -44,10 +46,8 @@ def side_by_side(
     models: Sequence[Transformer], frame: DataFrame, output: Column, keep: Sequence[str]
 ) -> DataFrame:
     """Score once with all models in one scan; ``outputs`` lists each model's ``output``."""
-    names = [f"_output_{i}" for i in range(len(models))]
-    for model, name in zip(models, names):
-        frame = model.transform(frame).select(*frame.columns, output.alias(name))
-    return checkpointed(frame.select(*keep, F.array(*names).alias("outputs")))
+    scored, names = _apply_all(models, frame, output)
+    return checkpointed(scored.select(*keep, F.array(*names).alias("outputs")))
 
 
 def by_candidate(scored: DataFrame, name: str) -> DataFrame:
@@ -80,34 +80,39 @@ def cross_validate(
     """Score every candidate on each fold after fitting it on the others.
 
     ``fold`` holds numbers from 0 to ``folds`` - 1. Fits run ``parallelism`` at a time, except that
-    all support vector machines are fitted for all folds at once.
+    all support vector machines are fitted for all folds at once. Each fold is then read once.
     """
-    rows = checkpointed(frame)
-    sizes = rows.agg(*(F.count_if(F.col(fold) == index) for index in range(folds))).first()
+    spark, rows = frame.sparkSession, checkpointed(frame)
     machines = {i: each for i, each in enumerate(candidates) if isinstance(each, Svm)}
 
-    def fit_one(candidate: int, index: int) -> dict[tuple[int, int], int]:
-        model = candidates[candidate].fit(rows.where(F.col(fold) != index))
-        scored = model.transform(rows.where(F.col(fold) == index))
-        right = scored.agg(F.count_if(F.col("prediction") == F.col(label))).first()[0]
-        return {(candidate, index): right}
-
-    def fit_machines() -> dict[tuple[int, int], int]:
-        models = fit_svms_by_fold(list(machines.values()), rows, fold, range(folds))
-        margins = {f"_{i}": out_of_fold_margins(each, rows, fold) for i, each in enumerate(models)}
-        hits = [F.count_if(arg_max(name) == F.col(label)) for name in margins]
-        counts = rows.withColumns(margins).groupBy(fold).agg(F.array(*hits)).collect()
-        return {(i, index): right for index, each in counts for i, right in zip(machines, each)}
-
-    fits = [
-        partial(fit_one, candidate, index)
-        for candidate in range(len(candidates))
-        for index in range(folds)
-        if candidate not in machines and sizes[index]
-    ]
-    results = concurrently(frame.sparkSession, [fit_machines] * bool(machines) + fits, parallelism)
-    correct = {fit: right for result in results for fit, right in result.items()}
-    return [
-        FoldScores(list(sizes), [correct.get((candidate, index), 0) for index in range(folds)])
-        for candidate in range(len(candidates))
-    ]
+    def fit_one(candidate: int, index: int) -> dict[tuple[int, int], Transformer]:
+        return {(candidate, index): candidates[candidate].fit(rows.where(F.col(fold) != index))}
+
+    def fit_machines() -> dict[tuple[int, int], Transformer]:
+        fitted = fit_svms_by_fold(list(machines.values()), rows, fold, range(folds))
+        return dict(zip(product(machines, range(folds)), chain(*fitted)))
+
+    others = [i for i in range(len(candidates)) if i not in machines]
+    fits = [partial(fit_one, *each) for each in product(others, range(folds))]
+    if machines:
+        fits.insert(0, fit_machines)
+    models = ChainMap(*concurrently(spark, fits, parallelism))
+
+    def score_fold(index: int) -> Row:
+        of_fold = [models[candidate, index] for candidate in range(len(candidates))]
+        is_right = F.col("prediction") == F.col(label)
+        scored, names = _apply_all(of_fold, rows.where(F.col(fold) == index), is_right)
+        return scored.agg(F.count("*"), *map(F.count_if, names)).first()
+
+    sizes, *correct = zip(*concurrently(spark, (partial(score_fold, i) for i in range(folds))))
+    return [FoldScores(list(sizes), list(counts)) for counts in correct]
+
+
+def _apply_all(
+    models: Sequence[Transformer], frame: DataFrame, output: Column
+) -> tuple[DataFrame, list[str]]:
+    """Add one column per model, holding its ``output``, and return their names as well."""
+    names = [f"_output_{i}" for i in range(len(models))]
+    for model, name in zip(models, names):
+        frame = model.transform(frame).select(*frame.columns, output.alias(name))
+    return frame, names

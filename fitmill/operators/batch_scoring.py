@@ -27,7 +27,7 @@ from fitmill.sources.scoring_files import (
 from fitmill.sources.workspace import Workspace, checkpointed
 
 ERROR_THRESHOLD = 10
-LINES_PER_RESULT_FILE = 1_000_000
+LINES_PER_RESULT_FILE = 100_000
 
 LoadModel = Callable[[], Any]
 ScoreBatch = Callable[[Any, np.ndarray], Sequence]

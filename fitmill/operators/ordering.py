@@ -106,7 +106,10 @@ class Ordering:
         return joined.withColumns(added).drop("_carried")
 
     def number(self, frame: DataFrame, name: str, size: str | None = None) -> DataFrame:
-        """Number each group's rows from 1, and give the group's row count if ``size`` names it."""
+        """Number each group's rows from 1, and give the group's row count if ``size`` names it.
+
+        Rows that ``cut`` has already sliced keep their slices.
+        """
         sliced = frame if SLICE in frame.columns else self.cut(frame)
         numbered = self.scan(sliced, sums={name: F.lit(1)}).drop(IS_CUT, SLICE)
         total = f"{name}_total"

@@ -35,6 +35,7 @@ def quantile(probability: float, value: str = "value") -> Column:
 
 
 def quartiles(value: str = "value") -> list[Column]:
+    """The aggregates ``q1``, ``median`` and ``q3``."""
     return [quantile(probability, value).alias(name) for name, probability in QUARTILES.items()]
 
 

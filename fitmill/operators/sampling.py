@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fitmill.operators.ordering import Ordering
 from fitmill.session import collect_bounded
+from fitmill.sources.workspace import checkpointed
 
 MAX_STRATA = 1000
 _DRAW_BITS = 63
@@ -155,8 +156,11 @@ def _cutoffs(draws: DataFrame, share: Fraction) -> dict[Hashable, int]:
         if not straddling:
             break
         inside = F.shiftright("draw", shift) == _by_stratum(F.col("stratum"), straddling)
-        shift -= _BITS_PER_PASS
-        histograms = _histograms(draws.where(inside), shift)
+        draws, shift = draws.where(inside), shift - _BITS_PER_PASS
+        if max(missing[stratum] for stratum in straddling) >> _BITS_PER_PASS:
+            # More passes will follow, and need not read the whole table again.
+            draws = checkpointed(draws)
+        histograms = _histograms(draws, shift)
     return cutoffs
 
 

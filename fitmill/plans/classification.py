@@ -24,6 +24,7 @@ from fitmill.training_sets import fit_on_training_part, held_out_part, penguins,
 
 
 def identify_penguins(model: Transformer, rows: DataFrame) -> DataFrame:
+    """Each penguin with a model's probabilities and the species that it predicts."""
     outputs = class_outputs(len(PENGUIN_SPECIES))
     scored = model.transform(rows).select("penguin_id", "species", "is_test", *outputs)
     return scored.withColumn("species_name", class_name("predicted", PENGUIN_SPECIES))

@@ -40,6 +40,7 @@ def screening_preparation(**options) -> Preparation:
 
 
 def diagnose(model: Transformer, rows: DataFrame) -> DataFrame:
+    """Each screening with a model's probability of diabetes and its prediction."""
     return model.transform(rows).select("row_id", "diabetic", "is_test", *binary_outputs())
 
 

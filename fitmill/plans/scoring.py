@@ -29,15 +29,18 @@ from fitmill.training_sets import DIABETES_MODEL
 
 
 def diabetes_weights(registrations: DataFrame, version: int | None = None) -> list[float]:
+    """The registered diabetes model: an intercept and one weight per feature, in log-odds."""
     return linear_weights(registrations, DIABETES_MODEL, 1, len(DIABETES_FEATURES), version)[0]
 
 
 def predicted_unit_price(registrations: DataFrame, version: int | None = None) -> Column:
+    """The registered price model as an expression of a home's features."""
     weights = linear_weights(registrations, "real_estate_model", 1, len(HOME_FEATURES), version)
     return F.get(linear_scores(weights, HOME_FEATURES), 0)
 
 
 def classify_by_log_odds(weights: list[float], rows: np.ndarray) -> np.ndarray:
+    """1 for each row whose log-odds exceed 0, else 0."""
     return (weights[0] + rows @ weights[1:] > 0).astype(np.int32)
 
 

@@ -44,8 +44,8 @@ SVM_SETTINGS = {
 
 _CLASSES = len(PENGUIN_SPECIES)
 _svm = partial(Svm, "species", "penguin_id", _CLASSES)
-_forest = partial(Forest, "species", "penguin_id", max_depth=8)
-_tree = partial(Tree, "species", "penguin_id", max_depth=8)
+_forest = partial(Forest, "species", max_depth=8)
+_tree = partial(Tree, "species", max_depth=8)
 _logistic = partial(Logistic, "species", multinomial=True, tolerance=1e-5)
 
 
@@ -73,8 +73,8 @@ def forest_size_comparison(
     """Compare random forests of several sizes on one 20% hold-out of the penguins."""
     birds = assembler(PENGUIN_MEASURES).transform(penguins(spark, data_dir))
     rows = random_holdout(birds, "penguin_id", test_share=0.2)
-    fits = [partial(_forest(trees=size).fit, training_part(rows)) for size in sizes]
-    models = concurrently(spark, fits)
+    forests = [_forest(key="penguin_id", trees=size) for size in sizes]
+    models = concurrently(spark, [partial(forest.fit, training_part(rows)) for forest in forests])
     scored, accuracies = compare_on_holdout(models, held_out_part(rows), "penguin_id", "species")
     return scored.select(
         per_candidate(sizes, "int").alias("tree_count"),

@@ -64,6 +64,7 @@ def core_count(spark: SparkSession) -> int:
 
 
 def split_count(frame: DataFrame) -> int:
+    """The number of tasks that read a scan or a checkpoint."""
     return frame.rdd.getNumPartitions()
 
 

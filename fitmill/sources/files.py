@@ -21,6 +21,7 @@ from fitmill.sources.workspace import qualified
 
 
 def stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All files of the file store."""
     size = F.octet_length("content").cast("bigint").alias("size_bytes")
     return read_table(spark, data_dir, "stored_files").select("path", size, "content")
 
@@ -41,12 +42,14 @@ def read_folder(spark: SparkSession, root: str) -> DataFrame:
     return filled.union(empty.select("path", F.lit(0).cast("bigint"), F.lit(b"")))
 
 
-def find_files(spark: SparkSession, data_dir: str, patterns: Sequence[str]) -> DataFrame:
-    """The files that match any pattern, each once.
+def is_real_path(path: str) -> bool:
+    """Absolute paths and URLs name real files; relative ones name rows of ``stored_files``."""
+    return path.startswith("/") or ":/" in path
+
 
-    Absolute patterns and URLs name real files; relative ones name rows of ``stored_files``.
-    """
-    real = [pattern for pattern in patterns if pattern.startswith("/") or ":/" in pattern]
+def find_files(spark: SparkSession, data_dir: str, patterns: Sequence[str]) -> DataFrame:
+    """The files that match any pattern, each once, whether real or in ``stored_files``."""
+    real = list(filter(is_real_path, patterns))
     roots = {fixed_prefix(pattern).rpartition("/")[0] + "/" for pattern in real}
     collections = [
         read_folder(spark, root).withColumn("path", F.concat(F.lit(root), "path"))

@@ -11,26 +11,44 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fitmill.functions.paths import folder_name
+from fitmill.functions.paths import folder_name, matches_pattern
 from fitmill.session import spread
-from fitmill.sources.files import find_files
+from fitmill.sources.files import find_files, is_real_path
 from fitmill.sources.png import decode_png
+from fitmill.sources.workspace import qualified
 
 # Decoding inflates a file a hundredfold, so decoded images leave a task in small batches.
 IMAGES_PER_BATCH = 32
+# Marks content that Spark has already decoded: this, the height and width, a line end, the bytes.
+_DECODED = b"decoded BGR "
 
 
-def image_files(spark: SparkSession, data_dir: str, folder: str, suffix: str = ".png") -> DataFrame:
-    """The files FOLDER/CLASS/NAME that end in ``suffix``, in any case, with their class name."""
-    files = find_files(spark, data_dir, [f"{folder}/*/*"]).where(F.lower("path").endswith(suffix))
+def image_files(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The images FOLDER/CLASS/NAME with their class name: PNG and, in a real folder, JPEG too."""
+    pattern = f"{folder}/*/*"
+    files = find_files(spark, data_dir, [pattern]).where(F.lower("path").endswith(".png"))
+    files = files.select("path", "content")
+    if is_real_path(pattern):
+        photos = _jpeg_files(spark, str(folder))
+        files = files.union(photos.where(matches_pattern(F.col("path"), pattern)))
     return files.select("path", folder_name("path").alias("class_name"), "content")
 
 
+def decode_image(content: bytes) -> np.ndarray | None:
+    """The RGB bytes, of shape (height, width, 3), of a row of ``image_files``; None if broken."""
+    if not content.startswith(_DECODED):
+        return decode_png(content)
+    header, _, data = content.partition(b"\n")
+    height, width = map(int, header.removeprefix(_DECODED).split())
+    colours = np.frombuffer(data, np.uint8).reshape(height, width, -1)[..., 2::-1]
+    return np.broadcast_to(colours, (height, width, 3))
+
+
 def map_images(
     files: DataFrame,
     describe: Callable[[np.ndarray], dict | None],
     schema: str,
-    decode: Callable[[bytes], np.ndarray | None] = decode_png,
+    decode: Callable[[bytes], np.ndarray | None] = decode_image,
 ) -> DataFrame:
     """Replace ``content`` by the columns of ``schema``, as ``describe`` gives them for each image.
 
@@ -57,3 +75,15 @@ def map_images(
                 yield part
 
     return spread(files).mapInArrow(convert, StructType(kept.fields + added.fields))
+
+
+def _jpeg_files(spark: SparkSession, folder: str) -> DataFrame:
+    """JPEG files as Spark's image source decodes them; a broken one has empty content."""
+    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.{jpg,jpeg,JPG,JPEG}"}
+    images = spark.read.format("image").options(**options).load(folder).select("image.*")
+    location = F.url_decode(F.replace("origin", F.lit("+"), F.lit("%2B")))
+    below_root = F.regexp_replace(location, "^([a-z]+):///", "$1:/")
+    path = F.concat(F.lit(folder), F.substr(below_root, F.lit(len(qualified(spark, folder)) + 1)))
+    size = F.format_string("%d %d\n", "height", "width").cast("binary")
+    content = F.when(F.col("height") > 0, F.concat(F.lit(_DECODED), size, "data")).otherwise(b"")
+    return images.select(path.alias("path"), content.alias("content"))

@@ -31,18 +31,18 @@ class MergedTable:
     buckets: int = 16
 
     def read(self) -> DataFrame:
+        """The whole table as of its last finished merge."""
         return self._read(range(self.buckets))
 
     def merge(self, rows: DataFrame) -> None:
+        """Merge one load. Only one job may write to a table at a time."""
         bucket = F.pmod(self.locator, F.lit(self.buckets))
         if self.workspace.latest(self.name):
             touched = [row[0] for row in rows.select(bucket).distinct().collect()]
             if not touched:
                 return
             rows = self._read(touched).unionByName(rows, allowMissingColumns=True)
-        # Rebalancing gives each bucket few files, and splits an oversized one among tasks.
-        merged = self.combine(rows).withColumn("bucket", bucket).hint("rebalance", "bucket")
-        self.workspace.write(self.name, merged, ["bucket"])
+        self.workspace.write(self.name, self.combine(rows).withColumn("bucket", bucket), ["bucket"])
 
     def _read(self, buckets: Iterable[int]) -> DataFrame:
         spark, wanted, paths = self.workspace.spark, set(map(str, buckets)), []

@@ -88,6 +88,7 @@ class Workspace:
         return sorted(filter(_version_number, folders), key=_version_number, reverse=True)
 
     def latest(self, name: str) -> str | None:
+        """The folder of an output's newest finished version, if it has one."""
         return next(iter(self.versions(name)), None)
 
     @contextmanager

@@ -26,7 +26,12 @@ def run_monitor_stream(
     out = Workspace.open(spark, output_dir)
     # Runs that are live together have neighbouring ids, so an arrival rewrites few buckets.
     id_range = F.floor(F.col("run_id") / RUNS_PER_RANGE)
-    monitor = MergedTable(out, "monitor", MONITOR_SCHEMA, id_range, newest_values, buckets=256)
+
+    def upsert(rows: DataFrame) -> DataFrame:
+        # Rebalancing gives each range few files, and splits an oversized one among tasks.
+        return newest_values(rows).withColumn("ids", id_range).hint("rebalance", "ids").drop("ids")
+
+    monitor = MergedTable(out, "monitor", MONITOR_SCHEMA, id_range, upsert, buckets=256)
     log = stream_table(spark, data_dir, "run_metrics")
     for_each_arrival(log, out, "monitor", lambda rows, _: monitor.merge(rows))
     return monitor.read()

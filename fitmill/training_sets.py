@@ -31,6 +31,7 @@ def screenings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def usable_screenings(patients: DataFrame) -> DataFrame:
+    """The screenings with all features and a diagnosis, from a table or a stream."""
     return labelled_rows(patients, "row_id", DIABETES_FEATURES, "diabetic", classes=2)
 
 

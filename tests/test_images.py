@@ -74,6 +74,22 @@ def test_catalog_keeps_broken_images_and_sorts_classes_by_code_point(spark, fold
     assert out.read("images").where("class_id = 1").first().pixels == TALL.tobytes()
 
 
+def test_jpeg_files_are_read_as_rgb(spark, tmp_path):
+    photo = tmp_path / "a b+c" / "orange" / "photo.jpg"
+    photo.parent.mkdir(parents=True)
+    photo.with_name("broken.JPG").write_bytes(b"made up")
+    java = spark._jvm
+    orange = java.java.io.ByteArrayInputStream(encode_png(np.full((8, 16, 3), (250, 120, 10))))
+    images_io = java.javax.imageio.ImageIO
+    images_io.write(images_io.read(orange), "jpg", java.java.io.File(str(photo)))
+
+    catalog = images.image_folder_catalog(spark, "", folder=str(photo.parents[1]))
+    broken, whole = catalog.orderBy("path").collect()
+    assert (broken.class_name, broken.width) == ("orange", None)
+    assert (whole.path, whole.width, whole.height) == (str(photo), 16, 8)
+    assert whole.channel_means == approx([250, 120, 10], abs=3)
+
+
 def test_catalog_of_the_file_store(spark, tables):
     catalog = images.image_folder_catalog(spark, tables).toPandas()
     classes = set(zip(catalog.class_id, catalog.class_name))
