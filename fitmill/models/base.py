@@ -6,25 +6,20 @@ classifier adds ``prediction`` and a ``probability`` vector.
 
 from __future__ import annotations
 
-import io
-import json
-import time
 from collections.abc import Sequence
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.functions.vectors import arg_max, entries
-from fitmill.session import local_frame
+from fitmill.sources.saved_models import FieldReader, FieldWriter
 
 FEATURES = "features"
-_ARRAYS_SCHEMA = "name string, npy binary"
 
 
 @dataclass(eq=False)
@@ -46,56 +41,11 @@ class Fitted(Model, MLWritable, MLReadable):
         super().__init__()
 
     def write(self) -> MLWriter:
-        return _Writer(self)
+        return FieldWriter(self)
 
     @classmethod
     def read(cls) -> MLReader:
-        return _Reader(cls)
-
-
-class _Writer(MLWriter):
-    def __init__(self, model: Fitted):
-        super().__init__()
-        self.model = model
-
-    def saveImpl(self, path: str) -> None:
-        spark, model = self.sparkSession, self.model
-        state = {field.name: getattr(model, field.name) for field in fields(model)}
-        arrays = {name: value for name, value in state.items() if isinstance(value, np.ndarray)}
-        metadata = {
-            "class": f"{type(model).__module__}.{type(model).__name__}",
-            "timestamp": round(time.time() * 1000),
-            "sparkVersion": spark.version,
-            "uid": model.uid,
-            "paramMap": {},
-            "defaultParamMap": {},
-            "state": {name: value for name, value in state.items() if name not in arrays},
-            "arrays": list(arrays),
-        }
-        local_frame(spark, [[json.dumps(metadata)]], "value string").write.text(f"{path}/metadata")
-        if arrays:
-            rows = [(name, _to_npy(array)) for name, array in arrays.items()]
-            local_frame(spark, rows, _ARRAYS_SCHEMA).coalesce(1).write.parquet(f"{path}/data")
-
-
-class _Reader(MLReader):
-    def __init__(self, model_class: type[Fitted]):
-        super().__init__()
-        self.model_class = model_class
-
-    def load(self, path: str) -> Fitted:
-        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
-        state = metadata["state"]
-        if metadata["arrays"]:
-            rows = self.sparkSession.read.schema(_ARRAYS_SCHEMA).parquet(f"{path}/data").collect()
-            state.update({name: np.load(io.BytesIO(npy)) for name, npy in rows})
-        return self.model_class(**state)
-
-
-def _to_npy(array: np.ndarray) -> bytes:
-    buffer = io.BytesIO()
-    np.save(buffer, array)
-    return buffer.getvalue()
+        return FieldReader(cls)
 
 
 def feature_array(frame: DataFrame) -> Column:

@@ -198,8 +198,8 @@ def _converge(
 def _remote_rows(shares: Shares, seeds: np.ndarray, count: int) -> np.ndarray:
     """Up to ``count`` distinct rows, drawn in proportion to their squared distance from seeds."""
 
-    def earliest(*entries: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        times, points = map(np.concatenate, zip(*entries))
+    def earliest(*entrants: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        times, points = map(np.concatenate, zip(*entrants))
         order = np.argsort(times)
         first = order[np.sort(np.unique(points[order], axis=0, return_index=True)[1])[:count]]
         return times[first], points[first]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fitmill.models.base import feature_array
 from fitmill.operators.sampling import random_draw
-from fitmill.session import cached, core_count, split_count
+from fitmill.session import cached, split_count, spread_count
 
 DRAW = "_draw"
 MAX_SHARE_BYTES = 64 << 20
@@ -51,18 +51,17 @@ class Shares:
     def of(
         cls, frame: DataFrame, key: str, *columns: str, seed: int = 0, mix_into: int | None = None
     ) -> Iterator[Shares]:
-        """Pack the rows where they lie or, for ``mix_into``, mixed at random into that many parts.
+        """Pack the rows of a large table where they lie, unless ``mix_into`` asks for random parts.
 
         Each row carries a random draw made from its key, so a lost share is rebuilt the same.
         """
         draw = random_draw(key, ~seed).alias(DRAW)
         rows = frame.select(feature_array(frame), *columns, draw)
-        partitions, cores = mix_into or split_count(rows), core_count(frame.sparkSession)
-        if mix_into or partitions < cores:
-            partitions = mix_into or cores
+        partitions = mix_into or spread_count(rows)
+        if partitions:
             rows = rows.repartition(partitions, DRAW).sortWithinPartitions(DRAW)
         with cached(rows.mapInArrow(_pack, _PICKLED)) as packed:
-            yield cls(packed, partitions)
+            yield cls(packed, partitions or split_count(rows))
 
     def reduce(self, measure: Callable[[Block], Any], combine: Callable = add) -> Any:
         """Apply ``measure`` to every share in one Spark job and combine the results."""

@@ -11,7 +11,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from fitmill.models.base import Learner, feature_vector
-from fitmill.session import core_count, split_count
+from fitmill.session import spread_count
 
 CHECKPOINT_INTERVAL = 20
 # Rows times trees.
@@ -36,8 +36,7 @@ class _TreeLearner(Learner):
     def _estimator(self, **settings) -> Estimator: ...
 
     def _fit(self, frame: DataFrame) -> Model:
-        cores = core_count(frame.sparkSession)
-        if self.key and split_count(frame) <= cores:
+        if self.key and (cores := spread_count(frame)):
             # Every task exchanges statistics for every node, so a small table gets only as many
             # tasks as pay. MLlib samples by position, hence rows are placed by their key.
             rows = frame.count()

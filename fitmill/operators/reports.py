@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from fitmill.operators import metrics, roc
 from fitmill.operators.runs import ACCURACY, AUC
+from fitmill.session import concurrently
 from fitmill.sources.workspace import Workspace, checkpointed
 
 
@@ -16,23 +17,26 @@ def write_binary_report(out: Workspace, held_out: DataFrame, label: str) -> dict
 
     Returns accuracy and AUC under the names by which runs log them.
     """
-    levels = checkpointed(roc.score_levels(roc.binary_examples(held_out, label, "probability")))
-    tables = out.write_all(
-        roc_curve=lambda: roc.roc_curve(levels),
-        auc=lambda: roc.roc_auc(levels),
-        **_class_tables(held_out, label, is_binary=True),
+    examples = roc.binary_examples(held_out, label, "probability")
+    summary, auc = concurrently(
+        out.spark,
+        [
+            lambda: _write_class_tables(out, held_out, label, is_binary=True).first(),
+            lambda: _write_roc_tables(out, examples, [], roc.roc_auc).first(),
+        ],
     )
-    return {ACCURACY: tables["summary"].first().accuracy, AUC: tables["auc"].first().auc}
+    return {ACCURACY: summary.accuracy, AUC: auc.auc}
 
 
 def write_multiclass_report(out: Workspace, held_out: DataFrame, label: str) -> None:
     """The same from ``probabilities``, with a curve and an AUC for each class against the rest."""
     examples = roc.one_vs_rest_examples(held_out, label, "probabilities")
-    levels = checkpointed(roc.score_levels(examples, ["class_id"]))
-    out.write_all(
-        roc_curve=lambda: roc.roc_curve(levels, ["class_id"]),
-        auc=lambda: roc.mean_class_auc(levels),
-        **_class_tables(held_out, label, is_binary=False),
+    concurrently(
+        out.spark,
+        [
+            lambda: _write_class_tables(out, held_out, label, is_binary=False),
+            lambda: _write_roc_tables(out, examples, ["class_id"], roc.mean_class_auc),
+        ],
     )
 
 
@@ -43,12 +47,24 @@ def headline_metrics(held_out: DataFrame, label: str) -> dict[str, float | None]
     return {ACCURACY: result.accuracy, AUC: result.auc}
 
 
-def _class_tables(held_out: DataFrame, label: str, is_binary: bool) -> dict[str, Callable]:
+def _write_class_tables(
+    out: Workspace, held_out: DataFrame, label: str, is_binary: bool
+) -> DataFrame:
+    """Write ``summary``, ``class_report`` and ``confusion_matrix``; return the summary."""
     counts = checkpointed(metrics.confusion_counts(held_out, label, is_binary=is_binary))
     # A row per pair of classes is little enough for the tables to be made without a shuffle.
     counts = counts.coalesce(1)
-    return {
-        "summary": lambda: metrics.summary_metrics(counts),
-        "class_report": lambda: metrics.classification_report(counts),
-        "confusion_matrix": lambda: metrics.confusion_matrix(counts),
-    }
+    return out.write_all(
+        summary=lambda: metrics.summary_metrics(counts),
+        class_report=lambda: metrics.classification_report(counts),
+        confusion_matrix=lambda: metrics.confusion_matrix(counts),
+    )["summary"]
+
+
+def _write_roc_tables(
+    out: Workspace, examples: DataFrame, groups: list[str], area: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Write ``roc_curve`` and ``auc``; return the latter."""
+    levels = checkpointed(roc.score_levels(examples, groups))
+    tables = {"roc_curve": lambda: roc.roc_curve(levels, groups), "auc": lambda: area(levels)}
+    return out.write_all(**tables)["auc"]

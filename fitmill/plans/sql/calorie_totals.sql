@@ -7,6 +7,7 @@ WITH diaries AS (
     FROM patients
     WHERE calories IS NOT NULL
 )
-SELECT row_id, CASE WHEN list_count(meals) = 4 THEN TRY_CAST(list_sum(meals) AS BIGINT) END AS total,
+SELECT row_id,
+    CASE WHEN list_count(meals) = 4 THEN TRY_CAST(list_sum(meals) AS BIGINT) END AS total,
     meals[1] / nullif(total, 0) AS breakfast_share
 FROM diaries

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+MAX_TASKS_PER_SPLIT = 32
+
 # Results never depend on these; they only make the jobs quicker and tidier.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -69,9 +71,15 @@ def split_count(frame: DataFrame) -> int:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a part of a small scan with costly rows. A large scan is left as it is."""
-    cores = core_count(frame.sparkSession)
-    return frame if split_count(frame) > cores else frame.repartition(cores)
+    """Give more cores a part of a small scan with costly rows. A large scan is left as it is."""
+    tasks = spread_count(frame)
+    return frame.repartition(tasks) if tasks else frame
+
+
+def spread_count(frame: DataFrame) -> int | None:
+    """The number of tasks that a small scan is worth, or None if it keeps all cores busy."""
+    splits, cores = split_count(frame), core_count(frame.sparkSession)
+    return None if splits > cores else min(cores, MAX_TASKS_PER_SPLIT * max(splits, 1))
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from fitmill.session import concurrently
+from fitmill.sources.saved_models import save_model
 
 SavedModel = TypeVar("SavedModel", bound=Model)
 
@@ -131,7 +132,7 @@ class Workspace:
     def save_model(self, model: Model, name: str = "model") -> str:
         """Save a model or a whole fitted pipeline and return its path."""
         with self.new_version(name) as folder:
-            model.save(folder)
+            save_model(self.spark, model, folder)
         return folder
 
     def save_and_reload(self, model: SavedModel, name: str = "model") -> SavedModel:
