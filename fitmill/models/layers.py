@@ -6,6 +6,7 @@ weights are all its layers in one flat vector, which is what tasks exchange and
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise, product
@@ -58,7 +59,7 @@ class Dense:
 
 @dataclass(frozen=True)
 class Convolutional:
-    """Padded 3-by-3 ReLU convolutions over square RGB bytes, then a linear head.
+    """Padded 3-by-3 ReLU convolutions over deflated, square RGB images, then a linear head.
 
     All convolutions but the last are followed by 2-by-2 max-pooling. In training, whole channels
     and then single values of the last one are dropped at the two ``dropout`` rates.
@@ -83,7 +84,8 @@ class Convolutional:
     ) -> tuple[np.ndarray, Backward]:
         """As ``Dense.forward``. Dropout applies if a ``random`` generator is given."""
         *kernels, head = layers
-        images = rows.reshape(len(rows), self.side, self.side, 3).transpose(3, 0, 1, 2)
+        pixels = np.frombuffer(b"".join(map(zlib.decompress, rows[:, 0])), np.uint8)
+        images = pixels.reshape(len(rows), self.side, self.side, 3).transpose(3, 0, 1, 2)
         planes = np.ascontiguousarray(images, head.dtype) / 127.5 - 1
         steps = []
         for kernel in kernels:

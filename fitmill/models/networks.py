@@ -26,6 +26,8 @@ from fitmill.session import core_count, local_frame, split_count
 
 INITIALISATION_ROWS = 32
 MIN_STEPS_PER_COPY = 100
+# A scan that occupies all cores more often than this has plenty of rows, and is not counted.
+MAX_WAVES_TO_COUNT = 4
 
 # Adam's decay rates and the guard of its division (Kingma and Ba 2015).
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
@@ -116,9 +118,11 @@ class Training:
     def deal(self, frame: DataFrame, batch_size: int) -> AbstractContextManager[Shares]:
         """Mix the rows, which may be stored by class, and cache them for ``fit_shares``."""
         cores = core_count(frame.sparkSession)
-        worthwhile = frame.count() * self.repeats // (self.min_steps * batch_size)
-        parts = max(min(worthwhile, cores * math.ceil(split_count(frame) / cores)), 2)
-        return Shares.of(frame, self.key, self.label, seed=self.seed, mix_into=parts)
+        waves = math.ceil(split_count(frame) / cores)
+        parts = waves * cores
+        if waves <= MAX_WAVES_TO_COUNT:
+            parts = min(parts, frame.count() * self.repeats // (self.min_steps * batch_size))
+        return Shares.of(frame, self.key, self.label, seed=self.seed, mix_into=max(parts, 2))
 
     def fit_shares(self, recipes: Sequence[Recipe], shares: Shares) -> list[NetworkModel]:
         """The same on rows that ``deal`` has cached."""

@@ -113,11 +113,11 @@ def to_block(batch: pa.RecordBatch) -> Block:
 
 
 def _to_numpy(array: pa.Array) -> np.ndarray:
-    """Numbers as a vector; arrays and byte strings of equal length as the rows of a matrix."""
+    """Numbers as a vector; arrays of equal length, or byte strings, as the rows of a matrix."""
     if pa.types.is_list(array.type):
         return array.flatten().to_numpy().reshape(len(array), -1)
     if pa.types.is_binary(array.type) or pa.types.is_large_binary(array.type):
-        return np.frombuffer(b"".join(array.to_pylist()), np.uint8).reshape(len(array), -1)
+        return array.to_numpy(zero_copy_only=False)[:, None]
     return array.to_numpy(zero_copy_only=False)
 
 
@@ -135,11 +135,19 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pickled(value: Any) -> pa.RecordBatch:
-    return pa.record_batch({"pickled": [pickle.dumps(value, pickle.HIGHEST_PROTOCOL)]})
+    """A value as one compressed cell; mostly blank matrices, like digits, shrink tenfold."""
+    sink = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, "lz4") as stream:
+        stream.write(pickle.dumps(value, pickle.HIGHEST_PROTOCOL))
+    return pa.record_batch({"pickled": [sink.getvalue().to_pybytes()]})
+
+
+def _unpickle(cell: bytes) -> Any:
+    return pickle.loads(pa.CompressedInputStream(pa.BufferReader(cell), "lz4").read())
 
 
 def _unpickled(batches: Iterable[pa.RecordBatch]) -> Iterator:
-    return (pickle.loads(item.as_buffer()) for batch in batches for item in batch["pickled"])
+    return (_unpickle(cell.as_py()) for batch in batches for cell in batch["pickled"])
 
 
 def _reduce(frame: DataFrame, partitions: int, produce: Callable, combine: Callable) -> Any:
@@ -157,5 +165,5 @@ def _reduce(frame: DataFrame, partitions: int, produce: Callable, combine: Calla
     while partitions > MERGE_FAN_IN:
         partitions = math.ceil(partitions / MERGE_FAN_IN)
         partials = partials.repartition(partitions).mapInArrow(combining(_unpickled), _PICKLED)
-    results = [pickle.loads(row.pickled) for row in partials.collect()]
+    results = [_unpickle(row.pickled) for row in partials.collect()]
     return reduce(combine, results) if results else None

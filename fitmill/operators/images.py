@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -48,11 +49,15 @@ def crop_images(files: DataFrame, short_side: int = 256, size: int = 224) -> Dat
 
 
 def square_images(files: DataFrame, side: int) -> DataFrame:
-    """The readable images of ``side`` by ``side`` pixels, with their RGB bytes as ``features``."""
+    """The readable images of ``side`` by ``side`` pixels, as input for a convolutional network.
+
+    ``features`` holds the RGB bytes deflated, so caches and shuffles stay near the files' size.
+    """
 
     def describe(image: np.ndarray) -> dict | None:
-        is_wanted = image.shape[:2] == (side, side)
-        return {**_size(image), "features": image.tobytes()} if is_wanted else None
+        if image.shape[:2] != (side, side):
+            return None
+        return {**_size(image), "features": zlib.compress(image.tobytes(), 1)}
 
     return _readable(map_images(files, describe, f"{_SIZE}, features binary"))
 

@@ -74,7 +74,7 @@ def diabetes_dataset_ingest(
     else:
         parsed = parse_csv_files(find_files(spark, data_dir, paths), schema).drop("record_index")
     is_good = F.col("problem").isNull()
-    with cached(parsed) as records:
+    with cached(parsed.withColumn("record", F.when(~is_good, F.col("record")))) as records:
         typed = records.where(is_good).drop("record", "problem").withColumnsRenamed(SCREENING_NAMES)
         table = out.write("screenings", typed)
         out.write("quarantine", records.where(~is_good).select("path", "record", "problem"))

@@ -39,6 +39,7 @@ def test_quoted_fields_survive_parsing(frame):
 
 
 def test_malformed_bytes_and_a_stray_quote_spoil_only_their_record(frame):
+    # This file is damaged on purpose.
     files = frame("path string, content binary", [("f", b'n,note\n1,5" nail\n\xff,x\n3,"open\n4,')])
     records = parse_csv_files(files, "n int").select("n", "problem")
     assert_rows(records, [(1, None), (None, "unreadable value"), (3, None), (4, None)])

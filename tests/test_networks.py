@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pytest
 from pytest import approx
@@ -27,6 +29,8 @@ def xor_rows(count: int) -> list[tuple]:
 def test_gradients_match_finite_differences(architecture):
     random = np.random.default_rng(0)
     rows, targets = random.integers(0, 256, (4, 192), np.uint8), np.eye(3)[[0, 1, 2, 1]]
+    if isinstance(architecture, Convolutional):
+        rows = np.array([[zlib.compress(row)] for row in rows], object)
     weights = layers.initial_weights(architecture, rows, seed=0).astype(float)
     weights += random.normal(size=weights.size) / 300
 
