@@ -11,6 +11,11 @@ _WILDCARD = re.compile(r"(\*\*|\*|\?)")
 _MEANING = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
 
 
+def below(folder: str, pattern: str = "") -> str:
+    """A pattern inside a folder, whether or not the folder was written with a closing slash."""
+    return f"{str(folder).rstrip('/')}/{pattern}"
+
+
 def fixed_prefix(pattern: str) -> str:
     """The part of a pattern before its first wildcard."""
     return _WILDCARD.split(pattern)[0]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -18,6 +19,8 @@ from fitmill.models.shares import Block, reduce_rows
 from fitmill.operators.joins import look_up
 from fitmill.sources.workspace import checkpointed
 
+logger = logging.getLogger(__name__)
+
 
 class MissingClass(ValueError):
     """The training rows do not hold enough classes to tell apart."""
@@ -41,7 +44,7 @@ class Logistic(Learner):
         rows, low, high = frame.agg(F.count("*"), F.min(self.label), F.max(self.label)).first()
         if not rows or (low == high and not self.multinomial):
             raise MissingClass(f"a class of {self.label} is absent from the training rows")
-        return LogisticRegression(
+        model = LogisticRegression(
             labelCol=self.label,
             family="multinomial" if self.multinomial else "binomial",
             regParam=self.rate / rows,
@@ -49,6 +52,9 @@ class Logistic(Learner):
             maxIter=self.max_iterations,
             tol=self.tolerance,
         ).fit(frame.select(feature_vector(frame), self.label))
+        if model.summary.totalIterations >= self.max_iterations:
+            logger.warning("the fit of %s had not converged when it was stopped", self.label)
+        return model
 
 
 def logistic_weights(model: LogisticRegressionModel) -> list[list[float]]:

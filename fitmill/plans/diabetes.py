@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitmill.functions.numbers import is_finite
+from fitmill.functions.paths import below
 from fitmill.models.base import binary_outputs
 from fitmill.models.linear import Logistic, logistic_weights
 from fitmill.models.preparation import Preparation, assembler
@@ -105,7 +106,7 @@ def diabetes_training_from_files(
     """Train, log and save the logistic model straight from the CSV files in ``folder``."""
     out = Workspace.open(spark, output_dir)
     needed = [header for header, name in SCREENING_NAMES.items() if name != "patient_id"]
-    files = find_files(spark, data_dir, [f"{folder}/*.csv"])
+    files = find_files(spark, data_dir, [below(folder, "*.csv")])
     parsed = parse_csv_files(files, ", ".join(f"{header} double" for header in needed))
     records = checkpointed(parsed.drop("record").withColumnsRenamed(SCREENING_NAMES))
     usable = records.where(

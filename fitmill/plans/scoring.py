@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitmill.functions.paths import below
 from fitmill.functions.vectors import class_name
 from fitmill.models.base import with_softmax
 from fitmill.models.linear import linear_class, linear_scores
@@ -61,7 +62,7 @@ def batch_file_scoring(
     """
     if load_model is None:
         load_model = diabetes_weights(read_table(spark, data_dir, "registrations"), version).copy
-    files = find_files(spark, data_dir, [f"{folder}/?*/?*"])
+    files = find_files(spark, data_dir, [below(folder, "?*/?*")])
     out, width = Workspace.open(spark, output_dir), len(DIABETES_FEATURES)
     return score_uploads(files, width, load_model, score_batch, out, error_threshold)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fitmill.functions.paths import folder_name, matches_pattern
+from fitmill.functions.paths import below, folder_name, matches_pattern
 from fitmill.session import spread
 from fitmill.sources.files import find_files, is_real_path
 from fitmill.sources.png import decode_png
@@ -25,11 +25,11 @@ _DECODED = b"decoded BGR "
 
 def image_files(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
     """The images FOLDER/CLASS/NAME with their class name: PNG and, in a real folder, JPEG too."""
-    pattern = f"{folder}/*/*"
+    pattern = below(folder, "*/*")
     files = find_files(spark, data_dir, [pattern]).where(F.lower("path").endswith(".png"))
     files = files.select("path", "content")
     if is_real_path(pattern):
-        photos = _jpeg_files(spark, str(folder))
+        photos = _jpeg_files(spark, str(folder).rstrip("/"))
         files = files.union(photos.where(matches_pattern(F.col("path"), pattern)))
     return files.select("path", folder_name("path").alias("class_name"), "content")
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitmill.functions.paths import below
 from fitmill.functions.text import decode_utf8
 from fitmill.functions.vectors import class_name
 from fitmill.models.linear import linear_class
@@ -71,6 +72,6 @@ def score_new_files(
 ) -> DataFrame:
     """Append each streamed file below ``folder`` to ``results``, with null for a bad file."""
     features = parse_feature_line(decode_utf8(F.col("content")), len(weights) - 1)
-    inputs = files.where(F.col("path").startswith(f"{folder}/")).withColumn("features", features)
+    inputs = files.where(F.col("path").startswith(below(folder))).withColumn("features", features)
     prediction = linear_class(weights, F.col("features")).alias("prediction")
     return append_to_table(inputs.select("path", prediction), out, "results")

@@ -83,7 +83,7 @@ def test_jpeg_files_are_read_as_rgb(spark, tmp_path):
     images_io = java.javax.imageio.ImageIO
     images_io.write(images_io.read(orange), "jpg", java.java.io.File(str(photo)))
 
-    catalog = images.image_folder_catalog(spark, "", folder=str(photo.parents[1]))
+    catalog = images.image_folder_catalog(spark, "", folder=f"{photo.parents[1]}/")
     broken, whole = catalog.orderBy("path").collect()
     assert (broken.class_name, broken.width) == ("orange", None)
     assert (whole.path, whole.width, whole.height) == (str(photo), 16, 8)

@@ -101,6 +101,13 @@ def test_classes_without_rows_keep_their_place_after_saving(frame, out, estimato
         assert row.probabilities == approx(np.eye(4)[row.z], abs=0.05)
 
 
+def test_a_logistic_fit_that_is_cut_short_says_so(rings, caplog):
+    Logistic("z", multinomial=True).fit(rings)
+    assert "not converged" not in caplog.text
+    Logistic("z", multinomial=True, max_iterations=1).fit(rings)
+    assert "not converged" in caplog.text
+
+
 def test_only_the_kernel_machine_separates_rings(rings):
     kernel, linear = fit_svms([Svm("z", "id", 3, cost=10), Svm("z", "id", 3, "linear")], rings)
     assert kernel.transform(rings).where("prediction = z").count() > 880

@@ -151,6 +151,12 @@ def test_head_on_an_onnx_network(spark, tmp_path):
     assert len(rows) == 20 and (rows.predicted == rows.class_name).all()
 
 
+def test_linear_head_with_a_single_class(spark, tmp_path):
+    rows = [{"vec_id": i, "embedding": [i / 9] * 64, "label": 5} for i in range(10)]
+    result = networks.embedding_linear_head(spark, add_rows(tmp_path, "embeddings", rows))
+    assert [(row.probabilities, row.predicted) for row in result.collect()] == [([1.0], 5)] * 10
+
+
 def test_linear_head_uses_the_sorted_training_labels(spark, tmp_path, out):
     random = np.random.default_rng(0)
     labels = random.choice([40, -3, 7], 95)
