@@ -8,27 +8,38 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from fitmill import plans, streaming
 from fitmill.session import build_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of the job packages that take ``(spark, data_dir)``, by name."""
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The modules' own public functions that take ``(spark, data_dir)``, by name."""
     jobs = {}
-    for package in (plans, streaming):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(found.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                leading = list(inspect.signature(function).parameters)[:2]
-                is_own = function.__module__ == found.name and not name.startswith("_")
-                if is_own and leading == ["spark", "data_dir"]:
-                    jobs[name] = function
+    for module in modules:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            leading = list(inspect.signature(function).parameters)[:2]
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_own and leading == ["spark", "data_dir"]:
+                jobs[name] = function
     return jobs
 
 
+def find_jobs() -> Jobs:
+    """The batch and streaming jobs of the machine-learning workflows."""
+    names = (
+        found.name
+        for package in (plans, streaming)
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    )
+    return jobs_in(*map(importlib.import_module, names))
+
+
 def parse_option(text: str) -> tuple[str, object]:
     """NAME=VALUE, where the value is a Python literal or else plain text."""
     name, equals, value = text.partition("=")
@@ -40,8 +51,8 @@ def parse_option(text: str) -> tuple[str, object]:
         return name, value
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    jobs = find_jobs()
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
+    jobs = jobs or find_jobs()
     summaries = (f"  {name}\n      {jobs[name].__doc__.splitlines()[0]}" for name in sorted(jobs))
     parser = argparse.ArgumentParser(
         prog="fitmill",

@@ -47,17 +47,18 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, as file sources report it."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for a path in any store that Spark can read."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
@@ -99,7 +100,7 @@ class Workspace:
         number = max(map(_version_number, begun), default=0) + 1
         folder = qualified(self.spark, self.path(f"{name}/v{number}"))
         yield folder
-        file_system, marker = _locate(self.spark, f"{folder}/{_FINISHED}")
+        file_system, marker = locate(self.spark, f"{folder}/{_FINISHED}")
         file_system.createNewFile(marker)
 
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
