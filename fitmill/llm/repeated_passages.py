@@ -15,15 +15,14 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.llm import parcels
-from fitmill.llm.arrays import as_lists, find, offsets_of, pair_hashes, run_starts
+from fitmill.llm.arrays import find, offsets_of, pair_hashes, run_starts
 from fitmill.llm.parcels import Batches, Parcel, Route
 from fitmill.llm.staging import staging
-from fitmill.llm.words import Words, id_and_text
+from fitmill.llm.words import HashedWords, id_and_text
 from fitmill.sources.workspace import checkpointed
 
 # ``check`` widens the fingerprint to 96 bits. It and ``first_id`` are zero before the last level.
@@ -32,7 +31,7 @@ SIGHTING = np.dtype(
 )
 REPEAT = np.dtype([("key", "u8"), ("first_id", "i8"), ("sender", "i8")])
 _CLEANED = "id long, n_words long, n_removed long, kept_text string"
-_SPACED_WORD = re.compile(r"\S+\s*", re.ASCII)
+_SPACED_WORD = re.compile(rb"\S+\s*")
 _FILTER_BITS = 22
 
 
@@ -84,15 +83,14 @@ class _Block:
     """A block's texts, and its windows that the last level found in several documents."""
 
     rows: pa.RecordBatch
-    words: Words
-    hashes: np.ndarray
+    words: HashedWords
     repeats: np.ndarray
 
     @classmethod
     def open(cls, delivery: Iterator[Parcel]) -> _Block:
         rows = parcels.block_rows(next(delivery))
-        words, repeats = Words.of(rows["text"]), parcels.unpack_all(REPEAT, delivery)
-        return cls(rows, words, words.hashes(), repeats.take(np.argsort(repeats["key"])))
+        words, repeats = HashedWords.of(rows["text"]), parcels.unpack_all(REPEAT, delivery)
+        return cls(rows, words, repeats.take(np.argsort(repeats["key"])))
 
     def ids(self) -> np.ndarray:
         """For each word, the id of its document."""
@@ -101,7 +99,7 @@ class _Block:
 
     def repeated(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Where the repeated windows start, and the first document to hold each."""
-        keys, shift = _window_keys(self.hashes, length), np.uint64(64 - _FILTER_BITS)
+        keys, shift = _window_keys(self.words, length), np.uint64(64 - _FILTER_BITS)
         wanted = np.ascontiguousarray(self.repeats["key"])
         is_likely = np.zeros(1 << _FILTER_BITS, bool)
         is_likely[wanted >> shift] = True
@@ -115,14 +113,14 @@ class _Block:
         starts = np.flatnonzero(self.words.remaining() >= length)
         if not known:
             return starts
-        before = offsets_of(np.bincount(self.repeated(known)[0], minlength=len(self.hashes)))
+        before = offsets_of(np.bincount(self.repeated(known)[0], minlength=self.words.offsets[-1]))
         parts = length - known + 1
         return starts[before[starts + parts] - before[starts] == parts]
 
 
-def _window_keys(hashes: np.ndarray, length: int) -> np.ndarray:
+def _window_keys(words: HashedWords, length: int) -> np.ndarray:
     """A fingerprint of the ``length`` words from each position, made of those of its two halves."""
-    keys, covered = hashes, 1
+    keys, covered = words.hashes, 1
     while covered < length:
         step = min(covered, length - covered)
         keys, covered = pair_hashes(keys[:-step], keys[step:]), covered + step
@@ -144,9 +142,10 @@ def _sightings(known: int, length: int, is_last: bool, batches: Batches) -> Iter
     for address, delivery in parcels.deliveries(batches):
         block = _Block.open(delivery)
         starts = block.candidates(known, length)
-        keys, checks = _window_keys(block.hashes, length)[starts], np.zeros(len(starts), np.uint32)
+        keys, checks = _window_keys(block.words, length)[starts], np.zeros(len(starts), np.uint32)
         if is_last:
-            checks = _window_keys(block.words.hashes(seed=1), length)[starts].astype(np.uint32)
+            rehashed = HashedWords.of(block.rows["text"], seed=1)
+            checks = _window_keys(rehashed, length)[starts].astype(np.uint32)
         order, firsts = _grouped(keys, checks)
         ids = block.ids()[starts[order]]
         first_ids = np.minimum.reduceat(ids, firsts)
@@ -185,7 +184,7 @@ def _cleaned(informed: DataFrame, window: int, keep_spacing: bool, key: str) ->
             block = _Block.open(delivery)
             starts, first_ids = block.repeated(window)
             starts = starts[first_ids < block.ids()[starts]]
-            reach = np.zeros(len(block.hashes), np.int64)
+            reach = np.zeros(block.words.offsets[-1], np.int64)
             reach[starts] = starts + window
             is_kept = np.maximum.accumulate(reach) <= np.arange(len(reach))
             yield _kept_rows(block, is_kept, keep_spacing)
@@ -194,22 +193,20 @@ def _cleaned(informed: DataFrame, window: int, keep_spacing: bool, key: str) ->
 
 
 def _kept_rows(block: _Block, is_kept: np.ndarray, keep_spacing: bool) -> pa.RecordBatch:
-    words = block.words
-    kept_offsets = offsets_of(is_kept)[words.offsets]
-    if keep_spacing:
-        verdicts = zip(block.rows["text"].to_pylist(), np.split(is_kept, words.offsets[1:-1]))
-        kept_texts = [
-            text if kept.all() else "".join(compress(_SPACED_WORD.findall(text), kept))
-            for text, kept in verdicts
-        ]
-    else:
-        kept_words = as_lists(words.vocabulary.take(words.codes[is_kept]), kept_offsets)
-        kept_texts = pc.binary_join(kept_words, pa.scalar(" ", words.vocabulary.type))
+    offsets, texts = block.words.offsets, block.rows["text"].cast(pa.binary()).to_pylist()
+    removed = np.diff(offsets_of(~is_kept)[offsets])
+    for row, text in enumerate(texts):
+        if removed[row]:
+            words = _SPACED_WORD.findall(text) if keep_spacing else text.split()
+            kept = compress(words, is_kept[offsets[row] : offsets[row + 1]].tolist())
+            texts[row] = (b"" if keep_spacing else b" ").join(kept)
+        elif not keep_spacing:
+            texts[row] = b" ".join(text.split())
     return pa.record_batch(
         {
             "id": block.rows["id"],
-            "n_words": words.counts,
-            "n_removed": words.counts - np.diff(kept_offsets),
-            "kept_text": kept_texts,
+            "n_words": block.words.counts,
+            "n_removed": removed,
+            "kept_text": pa.array(texts, pa.string()),
         }
     )

@@ -178,9 +178,7 @@ def _tokenise(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     lengths, per_text = pc.utf8_length(pieces.values).to_numpy(), pieces.offsets.to_numpy()
     running, is_word = offsets_of(lengths + 1), lengths > 0
     starts = (running[:-1] - np.repeat(running[per_text[:-1]], np.diff(per_text)))[is_word]
-    coded = pieces.values.filter(is_word).dictionary_encode()
-    words = Words(coded.dictionary, coded.indices.to_numpy(), offsets_of(is_word)[per_text])
-    return words, starts, starts + lengths[is_word]
+    return Words.of_pieces(pieces), starts, starts + lengths[is_word]
 
 
 def _feature_names(words: pa.Array) -> pa.Array:

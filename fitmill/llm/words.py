@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +12,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitmill.llm.arrays import bounded_runs, offsets_of
+from fitmill.llm.arrays import bounded_runs, offsets_of, pair_hashes
 
 SLICE_BYTES = 1 << 20
 _ROW_BYTES = 32
+_LONG_WORD_BYTES = 32
+_BYTE_MASKS = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
 def readable(text: str | Column) -> Column:
@@ -51,22 +52,11 @@ def _row_runs(texts: pa.Array, limit: int) -> list[slice]:
 
 
 @dataclass(frozen=True)
-class Words:
-    """The words of some texts, laid end to end as ``codes`` into their ``vocabulary``."""
+class _WordSequence:
+    """The words of some texts, laid end to end; ``offsets`` says where each text begins."""
 
-    vocabulary: pa.Array
-    codes: np.ndarray
     offsets: np.ndarray
 
-    @classmethod
-    def of(cls, texts: pa.Array) -> Words:
-        """Split at ASCII white space."""
-        pieces = pc.ascii_split_whitespace(texts)
-        is_word = pc.binary_length(pieces.values).to_numpy() > 0
-        coded = pieces.values.filter(is_word).dictionary_encode()
-        offsets = offsets_of(is_word)[pieces.offsets.to_numpy()]
-        return cls(coded.dictionary, coded.indices.to_numpy(), offsets)
-
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
@@ -78,10 +68,59 @@ class Words:
 
     def remaining(self) -> np.ndarray:
         """For each word, the number of words from it to the end of its text."""
-        return np.repeat(self.offsets[1:], self.counts) - np.arange(len(self.codes))
+        return np.repeat(self.offsets[1:], self.counts) - np.arange(self.offsets[-1])
+
+
+@dataclass(frozen=True)
+class Words(_WordSequence):
+    """Words as ``codes`` into the ``vocabulary`` of their own batch."""
+
+    vocabulary: pa.Array
+    codes: np.ndarray
 
-    def hashes(self, seed: int = 0) -> np.ndarray:
+    @classmethod
+    def of(cls, texts: pa.Array) -> Words:
+        """Split at ASCII white space."""
+        return cls.of_pieces(pc.ascii_split_whitespace(texts))
+
+    @classmethod
+    def of_pieces(cls, pieces: pa.ListArray) -> Words:
+        """Take each text's pieces that are not empty."""
+        is_word = pc.binary_length(pieces.values).to_numpy() > 0
+        coded = pieces.values.filter(is_word).dictionary_encode()
+        offsets = offsets_of(is_word)[pieces.offsets.to_numpy()]
+        return cls(offsets, coded.dictionary, coded.indices.to_numpy())
+
+    def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every task."""
         spellings = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashed = map(xxhash.xxh3_64_intdigest, spellings, repeat(seed))
+        hashed = map(xxhash.xxh3_64_intdigest, spellings)
         return np.fromiter(hashed, np.uint64, len(spellings))[self.codes]
+
+
+@dataclass(frozen=True)
+class HashedWords(_WordSequence):
+    """Words as 64-bit ``hashes``, which are the same in every task."""
+
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array, seed: int = 0) -> HashedWords:
+        """Split at ASCII white space, and hash all words at once, eight bytes at a time."""
+        content = b" ".join([*texts.cast(pa.binary()).to_pylist(), b" " * 8])
+        octets = np.frombuffer(content, np.uint8)
+        is_space = (octets == ord(" ")) | ((octets >= ord("\t")) & (octets <= ord("\r")))
+        edges = np.flatnonzero(np.diff(is_space, prepend=True))
+        starts, lengths = edges[::2].copy(), edges[1::2] - edges[::2]
+        eight_bytes = np.ndarray(len(content) - 7, "<u8", content, strides=(1,))
+
+        hashes, longer = (lengths + (seed << 32)).view(np.uint64), slice(None)
+        for done in range(0, _LONG_WORD_BYTES, 8):
+            masks = _BYTE_MASKS.take(lengths[longer] - done, mode="clip")
+            hashes[longer] = pair_hashes(hashes[longer], eight_bytes[starts[longer] + done] & masks)
+            longer = np.flatnonzero(lengths > done + 8)
+        for word in longer:
+            spelling = content[starts[word] : starts[word] + lengths[word]]
+            hashes[word] = xxhash.xxh3_64_intdigest(spelling, seed)
+        text_starts = offsets_of(pc.binary_length(texts).to_numpy() + 1)
+        return cls(np.searchsorted(starts, text_starts), hashes)
