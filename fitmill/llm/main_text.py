@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,7 @@ FURNITURE_NAMES = frozenset(
 PARAGRAPHS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 # A part away from the core needs this share of the core's density sum.
 MIN_PART_SHARE = 0.3
+LONGEST_SIGNATURE = 60
 
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -90,14 +92,25 @@ def _content(body: Node, link_share: float) -> set[Node]:
         density_sum[node] = total if _is_container(node, children) else -1.0
         best[node] = max([node, *map(best.get, children)], key=density_sum.get)
 
-    core = best[body]
+    core = best[_declared_story(nodes)]
     threshold = min(map(density.get, core.path_to_body()))
     reached = [body]
     for node in reached:
         reached.extend(child for child in node.children() if density[child] >= threshold)
     least_sum = MIN_PART_SHARE * density_sum[core]
-    parts = {best[node] for node in reached if density_sum[best[node]] > least_sum}
-    return parts and parts | {_whole_article(core)}
+    parts = {_whole_article(best[node]) for node in reached if density_sum[best[node]] > least_sum}
+    if _whole_article(core).tag == "article":
+        return {part for part in parts if part.tag == "article"}
+    return parts
+
+
+def _declared_story(nodes: list[Node]) -> Node:
+    """Where to look for the core: in the article that holds a title, or else in the whole body."""
+    for title in (node for node in nodes if node.tag == "h1"):
+        for node in islice(title.path_to_body(), 4):
+            if node.tag == "article" and node.chars > title.chars:
+                return node
+    return nodes[0]
 
 
 def _is_container(node: Node, children: list[Node]) -> bool:
@@ -120,7 +133,7 @@ def _whole_article(core: Node) -> Node:
 
 
 def _remove_furniture(nodes: list[Node]) -> None:
-    """Empty the declared menus, notices and comments, unless one wraps the page's own story."""
+    """Empty the menus, notices and comments, unless one wraps the page's own story."""
     holds_title, in_story = set(), set()
     for node in reversed(nodes):
         if node.tag in ("h1", "main") or node in holds_title:
@@ -128,9 +141,30 @@ def _remove_furniture(nodes: list[Node]) -> None:
     for node in nodes:
         if node.tag in ("article", "main") or node.parent in in_story:
             in_story.add(node)
-        wraps_story = node in holds_title and (node in in_story or 2 * node.chars > nodes[0].chars)
-        if not wraps_story and _is_furniture(node):
+        if node in in_story:
+            is_story = node in holds_title or node.tag == "header"
+        else:
+            is_story = node in holds_title and 2 * node.chars > nodes[0].chars
+        if not is_story and _is_furniture(node):
             node.content.clear()
+    titled = (node for node in holds_title if node and node.tag not in HEADINGS)
+    if any(child.tag == "p" for node in titled for child in node.children()):
+        for node in nodes:
+            if node not in holds_title and _is_thread(node):
+                node.content.clear()
+
+
+def _is_thread(node: Node) -> bool:
+    """Whether a node holds nothing but like entries, each a short signature and a paragraph."""
+    if node.tags < 6 or node.tag not in ("div", "ol", "section", "ul"):
+        return False
+    entries = [child.children() for child in node.children() if child.tag not in HEADINGS]
+    shapes = {tuple(part.tag for part in entry) for entry in entries}
+    if len(entries) < 2 or len(shapes) > 1 or "p" not in next(iter(shapes))[1:]:
+        return False
+    signatures = [entry[0] for entry in entries]
+    is_short = all(signature.chars <= LONGEST_SIGNATURE for signature in signatures)
+    return is_short and signatures[0].tag not in ("h2", "h3", "img")
 
 
 def _is_furniture(node: Node) -> bool:

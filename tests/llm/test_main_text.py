@@ -20,22 +20,28 @@ FIRST_HALF, SECOND_HALF = ("".join(f"<p>{p}</p>" for p in half) for half in (LIN
 STORY = FIRST_HALF + SECOND_HALF
 LINKS = "<ul>" + "".join(f"<li><a href=/{i}>{prose(i, 2)}</a>" for i in range(8)) + "</ul>"
 REMARKS = "".join(f"<div><a href=/u>reader</a><p>{prose(i, 150)}</p></div>" for i in range(9))
+MENU = f"<div>{LINKS}</div>"
 NOTE = f"<div>{prose(9, 20)}</div>"
+FRAGMENTS = "<p> </p> <h1> <a> <td> <li> </div> <div> <![ <! <? <svg/> &# < > x".split()
 
 LAYOUTS = {
     "declared": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><div class="cookie-bar">{NOTE}
         </div><main><article><header>{HEADING}<p class=byline>By a writer</p></header>{FIRST_HALF}
         <div class="adSlot">{NOTE}</div><script>var p = "<p>x</p>"</script><!-- remark -->
         <p style="display: none">hidden</p>{SECOND_HALF}<form>{NOTE}</form></article>
-        <section id=comments>{REMARKS}</section></main><aside>{NOTE}</aside><footer>{NOTE}</footer>""",
-    "undeclared": f"<div>{LINKS}</div>{NOTE}<div><div>{HEADING}{STORY}</div><div>{LINKS}</div></div>{NOTE}",
+        <section id=comments>{REMARKS}</section></main><aside>{NOTE}</aside><footer>{NOTE}""",
+    "undeclared": f"{MENU}{NOTE}<div><div>{HEADING}{STORY}</div>{MENU}</div>{NOTE}",
+    "undeclared remarks": f"{MENU}<div>{HEADING}{STORY}</div><div><h2>Said</h2>{REMARKS}</div>",
+    "remarks inside": f"{MENU}<div>{HEADING}{STORY}<div><h2>Said</h2>{REMARKS}</div></div>",
+    "long notice": f"<div><p>{prose(8, 300)}</p></div><article>{HEADING}{STORY}</article>",
     "table": f"<table><tr><td>{LINKS}<td>{HEADING}{STORY}<td>{NOTE}{LINKS}<tr><td>{NOTE}</table>",
-    "line breaks": f"<div>{LINKS}</div><div>{HEADING}{'<br><br>'.join(LINES)}</div>{NOTE}",
-    "unclosed": f"<title>Tab</title><div>{LINKS}</div><div>{HEADING}<p><b>" + "<br><p>".join(LINES),
-    "title apart": f"<div>{LINKS}</div><div>{HEADING}<div>{STORY}</div></div>{NOTE}",
-    "two parts": f"<div>{HEADING}{FIRST_HALF}</div><div>{LINKS}</div><div>{SECOND_HALF}</div>{NOTE}",
-    "sections": f"{NOTE}<div>{HEADING}<section>{FIRST_HALF}</section><section>{SECOND_HALF}</section></div>",
-    "wrapped": f"<form><div class=has-sidebar><div>{HEADING}{STORY}{LINKS}</div>{NOTE}</div></form>",
+    "line breaks": f"{MENU}<div>{HEADING}{'<br><br>'.join(LINES)}</div>{NOTE}",
+    "unclosed": f"<title>Tab</title>{MENU}<div>{HEADING}<p><b>" + "<br><p>".join(LINES),
+    "title apart": f"{MENU}<div>{HEADING}<div>{STORY}</div></div>{NOTE}",
+    "title in header": f"{MENU}<article><header><h2>{TITLE}</h2></header>{STORY}</article>",
+    "two parts": f"<div>{HEADING}{FIRST_HALF}</div>{MENU}<div>{SECOND_HALF}</div>{NOTE}",
+    "sections": f"{NOTE}<div>{HEADING}<section>{FIRST_HALF}</section><section>{SECOND_HALF}",
+    "wrapped": f"<form><div class=has-sidebar><div>{HEADING}{STORY}{LINKS}</div>{NOTE}</form>",
     "deep": "<div>" * 5000 + HEADING + STORY,
 }
 
@@ -57,7 +63,7 @@ def test_density_follows_the_published_formula():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from("<p> </p> <a> <td> <li> </div> <div> <![ <! <? <svg/> &# < > x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_fails(parts):
     assert "\n\n" not in extract_article("".join(parts))
 
