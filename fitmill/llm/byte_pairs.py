@@ -8,7 +8,8 @@ gives exactly the pre-tokens of the whole text, which are then merged by rank on
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterable, Iterator, Sequence
+from array import array
+from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
 from pathlib import Path
 
@@ -28,6 +29,8 @@ from fitmill.session import spread
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Cutting a text off can change this many of its last pre-tokens, as in "'r" for "'re".
 UNSETTLED_PIECES = 2
+REMEMBERED_PIECES = 300_000
+_LONGEST_REMEMBERED = 32
 _ENCODED = "id long, token_ids array<int>"
 
 Batches = Iterator[pa.RecordBatch]
@@ -115,33 +118,30 @@ class BytePairs:
 
         return F.arrow_udf(lengths, "array<int>")(text)
 
-    def _merger(self) -> tiktoken.Encoding:
-        """An encoder that takes whatever it is given as a single pre-token."""
-        ranks = self.ranks.value
-        return tiktoken.Encoding("pieces", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
-
     def _encode_whole(self, batches: Batches) -> Batches:
-        merger, split = self._merger(), regex.compile(self.pattern).findall
+        merger, split = _Merger(self.ranks.value), regex.compile(self.pattern).findall
         for rows in text_slices(batches):
-            token_ids = _encode_pieces(merger, list(map(split, rows["text"].to_pylist())))
+            token_ids = merger.encode(map(split, rows["text"].to_pylist()))
             yield pa.record_batch({"id": rows["id"], "token_ids": token_ids})
 
     def _encode_chunked(self, batches: Batches) -> Batches:
-        merger, pattern = None, regex.compile(self.pattern)
+        merger, pattern = _Merger(self.ranks.value), regex.compile(self.pattern)
         rows = chain.from_iterable(batch.to_struct_array() for batch in batches)
         documents = groupby(rows, lambda row: (row["id"].as_py(), row["text_hash"].as_py()))
         for (doc_id, _), chunks in documents:
-            merger, chunks = merger or self._merger(), list(chunks)
+            chunks = list(chunks)
             parts = [chunk["text"].as_py() for chunk in chunks]
             starts = offsets_of([len(part) for part in parts])
             lengths = (chunk["lengths"].values.to_numpy() for chunk in chunks)
             pieces = stitch("".join(parts), zip(starts, lengths), pattern)
             ids = pa.array([doc_id], pa.int64())
-            encoded = pa.record_batch({"id": ids, "token_ids": _encode_pieces(merger, [pieces])})
+            encoded = pa.record_batch({"id": ids, "token_ids": merger.encode([pieces])})
             yield from [encoded] * chunks[0]["copies"].as_py()
 
 
-def stitch(text: str, chunks: Iterable[tuple[int, np.ndarray]], pattern: regex.Pattern) -> list[str]:
+def stitch(
+    text: str, chunks: Iterable[tuple[int, np.ndarray]], pattern: regex.Pattern
+) -> list[str]:
     """The pre-tokens of a text, from each chunk's start and the lengths of its own pre-tokens.
 
     Where a pre-token is longer than the overlap, chunks have no boundary in common, and the text
@@ -158,13 +158,29 @@ def stitch(text: str, chunks: Iterable[tuple[int, np.ndarray]], pattern: regex.P
     return [*(text[a:b] for a, b in zip(ends, ends[1:])), *pattern.findall(text, ends[-1])]
 
 
-def _encode_pieces(merger: tiktoken.Encoding, texts: Sequence[list[str]]) -> pa.ListArray:
-    """The token ids of texts given as pre-tokens; each distinct pre-token is merged once."""
-    pieces = pa.array(texts, pa.list_(pa.string()))
-    coded = pieces.values.dictionary_encode()
-    merged = list(map(merger.encode_ordinary, coded.dictionary.to_numpy(zero_copy_only=False)))
-    per_piece = pa.array(merged, pa.list_(pa.int32())).take(coded.indices)
-    return as_lists(per_piece.values, per_piece.offsets.to_numpy()[pieces.offsets.to_numpy()])
+class _Merger(dict):
+    """The packed token ids of each pre-token, merged when it is first asked for."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks, self.merge = ranks, None
+
+    def __missing__(self, piece: str) -> bytes:
+        if self.merge is None:
+            as_one_piece = {"pat_str": "(?s).+", "special_tokens": {}}
+            encoding = tiktoken.Encoding("pieces", mergeable_ranks=self.ranks, **as_one_piece)
+            self.merge = encoding.encode_ordinary
+        if len(self) >= REMEMBERED_PIECES:
+            self.clear()
+        packed = array("i", self.merge(piece)).tobytes()
+        if len(piece) <= _LONGEST_REMEMBERED:
+            self[piece] = packed
+        return packed
+
+    def encode(self, texts: Iterable[list[str]]) -> pa.ListArray:
+        """The token ids of texts that are given as pre-tokens."""
+        packed = [b"".join(map(self.__getitem__, pieces)) for pieces in texts]
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        return as_lists(ids, offsets_of([len(text) for text in packed]) // ids.itemsize)
 
 
 def _sizes(lists: pa.ListArray) -> np.ndarray:
