@@ -26,7 +26,9 @@ class Posterior:
     log_partition: float
 
 
-def forward_backward(scores: np.ndarray, is_first: np.ndarray, transitions: np.ndarray) -> Posterior:
+def forward_backward(
+    scores: np.ndarray, is_first: np.ndarray, transitions: np.ndarray
+) -> Posterior:
     """Exact marginals, from each token's score for tag 1 over tag 0."""
     opening, continuing, closing = np.exp(transitions.clip(-_LARGEST_SCORE, _LARGEST_SCORE))
     odds = np.exp(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE))
@@ -53,8 +55,10 @@ def _messages(steps: np.ndarray) -> np.ndarray:
         first, second = steps[..., : length - 1 : 2], steps[..., 1::2]
         pairs = first[:, :1] * second[0] + first[:, 1:] * second[1]
         pairs /= pairs.sum(axis=(0, 1))
-        entering[:, ::2] = _messages(np.concatenate([pairs, steps[..., length // 2 * 2 :]], axis=-1))
-        between = entering[0, : length - 1 : 2] * first[0] + entering[1, : length - 1 : 2] * first[1]
+        unpaired = steps[..., length // 2 * 2 :]
+        entering[:, ::2] = _messages(np.concatenate([pairs, unpaired], axis=-1))
+        into_pairs = entering[:, : length - 1 : 2]
+        between = into_pairs[0] * first[0] + into_pairs[1] * first[1]
         entering[:, 1::2] = between / between.sum(axis=0)
     return entering
 

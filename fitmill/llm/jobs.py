@@ -51,7 +51,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def listed(spans: str) -> Column:
         by_kind = F.concat(*(_of_kind(spans, kind) for kind in SEED_SHAPES))
-        written = F.transform(by_kind, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        written = F.transform(by_kind, lambda at: F.concat_ws(":", at.kind, at.start, at.end))
         return F.array_join(written, ",")
 
     return found.withColumn("base", F.filter("spans", lambda span: span.is_base)).select(

@@ -73,7 +73,8 @@ def fit_tagger(
     arrays are left out. Without any toxic token, the tagger finds none.
     """
     is_whole = F.forall("tokens", F.isnotnull) & F.forall("tags", F.isnotnull)
-    usable = sequences.select("tokens", "tags").where(is_whole & (F.size("tokens") == F.size("tags")))
+    is_aligned = F.size("tokens") == F.size("tags")
+    usable = sequences.select("tokens", "tags").where(is_whole & is_aligned)
     sample = usable.orderBy(F.xxhash64("tokens", "tags")).limit(max_sequences).toArrow()
     tokens = sample["tokens"].combine_chunks()
     tags = sample["tags"].combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float)
@@ -84,8 +85,8 @@ def fit_tagger(
     numbers = features.indices.to_numpy().reshape(-1, len(coded.dictionary)).T
     is_first = _is_first(offsets_of(pc.list_value_length(tokens).to_numpy()))
     tagged = TaggedTokens(numbers[coded.indices.to_numpy()], tags, is_first)
-    size = len(features.dictionary) + TRANSITIONS
-    return ToxicityTagger(features.dictionary, minimise(partial(tagged.loss, penalty=penalty), size))
+    weights = minimise(partial(tagged.loss, penalty=penalty), numbers.max() + 1 + TRANSITIONS)
+    return ToxicityTagger(features.dictionary, weights)
 
 
 def label_tokens(
@@ -101,7 +102,9 @@ def label_tokens(
     ``snippets_per_class`` snippets around the cues of toxic documents and as many of clean ones.
     """
     labelled = examples.where(F.col(label).isin(0, 1)).select(
-        F.xxhash64(key).alias("id"), readable(text).alias("text"), (F.col(label) == 1).alias("toxic")
+        F.xxhash64(key).alias("id"),
+        readable(text).alias("text"),
+        (F.col(label) == 1).alias("toxic"),
     )
     with staging(examples.sparkSession) as stage:
         rows = stage(labelled)
@@ -127,7 +130,8 @@ def _cues(rows: DataFrame, stage: Stage) -> pa.Table:
             held = distinct(words.rows() << 32 | words.codes)
             codes, is_toxic = held & 0xFFFFFFFF, np.asarray(part["toxic"])[held >> 32]
             toxic = np.bincount(codes[is_toxic], minlength=len(words.vocabulary))
-            yield pa.record_batch({"word": words.vocabulary, "toxic": toxic, "n": np.bincount(codes)})
+            counts = {"word": words.vocabulary, "toxic": toxic, "n": np.bincount(codes)}
+            yield pa.record_batch(counts)
 
     sums = F.sum("toxic").alias("toxic"), F.sum("n").alias("n")
     partial_counts = rows.mapInArrow(count_documents, "word string, toxic long, n long")

@@ -6,10 +6,13 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from itertools import combinations
 
 import numpy as np
+import tiktoken
 
+from fitmill.llm.byte_pairs import SPLIT_PATTERN
 from fitmill.llm.language_model import LARGEST_DISCOUNTED, good_turing_discounts
 
 PLAIN_SHAPES = {
@@ -81,6 +84,11 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
     ]
 
 
+def whole_text_encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    options = {"pat_str": SPLIT_PATTERN, "mergeable_ranks": ranks, "special_tokens": {}}
+    return tiktoken.Encoding("whole", **options).encode_ordinary
+
+
 def fewest_edits(passage: str, text: str) -> int:
     """The edit distance from a passage to the closest stretch of a text, without any band."""
     costs = [0] * (len(text) + 1)
@@ -102,7 +110,8 @@ class Katz:
                     self.followers[context[cut:]][token] += 1
         self.discounts, beyond = [], LARGEST_DISCOUNTED + 2
         for size in range(order):
-            counts = [n for c, seen in self.followers.items() if len(c) == size for n in seen.values()]
+            contexts = (context for context in self.followers if len(context) == size)
+            counts = [n for context in contexts for n in self.followers[context].values()]
             frequencies = np.bincount(np.minimum(counts, beyond), minlength=beyond + 1)
             self.discounts.append(dict(enumerate(good_turing_discounts(frequencies))))
 

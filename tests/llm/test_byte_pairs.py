@@ -3,12 +3,12 @@ from __future__ import annotations
 import numpy as np
 import pytest
 import regex
-import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fitmill.llm.byte_pairs import SPLIT_PATTERN, stitch
 from fitmill.llm.jobs import load_vocabulary
+from tests.llm.brute_force import whole_text_encoder
 from tests.llm.texts import ODD_ROWS, prose
 from tests.support import assert_rows
 
@@ -35,10 +35,9 @@ def test_ids_equal_those_of_whole_texts_and_decode_to_them(documents, vocabulary
     mixed = "We're  here\n\n they'll've 12345 <|endoftext|> 😀😀 漢字。\x1c  " * 30
     rows = [(1, mixed), (1, mixed), (None, mixed), (2, prose(1, 20_000)), *ODD_ROWS]
     rows += [(3, "a" * 70_000 + " " * 500 + "b"), (4, "x" * 37), (5, "😀" * 38)]
-    ranks = vocabulary.ranks.value
-    whole = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encode = whole_text_encoder(vocabulary.ranks.value)
     encoded = vocabulary.encode(documents(rows), chunk_chars=chunk_chars, overlap_chars=16)
-    expected = [(i, whole.encode_ordinary(text or ""), (text or "").encode()) for i, text in rows]
+    expected = [(i, encode(text or ""), (text or "").encode()) for i, text in rows]
     assert_rows(encoded.withColumn("bytes", vocabulary.decode()), expected)
 
 

@@ -31,7 +31,8 @@ def misspelt(text: str, draw: random.Random, edits: int) -> str:
 @pytest.mark.parametrize("hits_at_once", [20, 10**6])
 def test_the_filter_loses_no_match_that_full_alignment_finds(monkeypatch, hits_at_once):
     monkeypatch.setattr(decontamination, "HITS_AT_ONCE", hits_at_once)
-    draw, matching = random.Random(0), Matching(passage_chars=40, min_chars=12, edit_share=0.15, q=4)
+    draw = random.Random(0)
+    matching = Matching(passage_chars=40, min_chars=12, edit_share=0.15, q=4)
     items = [(i, prose(i, words, vocabulary=30)) for i, words in enumerate([4, 8, 11, 16])]
     texts = [
         prose(i, i % 5, 30) + misspelt(draw.choice(items)[1], draw, i % 12) + prose(-i, i % 3, 30)

@@ -8,11 +8,9 @@ from importlib.resources import files
 
 import numpy as np
 import pytest
-import tiktoken
 from pytest import approx
 
 from fitmill.llm import jobs
-from fitmill.llm.byte_pairs import SPLIT_PATTERN
 from tests.llm import brute_force
 from tests.support import assert_rows, assert_same_rows, run_sql, table_rows, with_inputs
 
@@ -80,12 +78,12 @@ def test_language_model_scores(spark, small_tables, rows):
 
 
 def test_token_round_trip(spark, small_tables, rows):
-    ranks = jobs.load_vocabulary(spark).ranks.value
-    whole = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encode = brute_force.whole_text_encoder(jobs.load_vocabulary(spark).ranks.value)
     expected = []
     for doc_id, text in rows:
-        ids = np.array(whole.encode_ordinary(text), "<u4")
-        expected.append((doc_id, len(ids), hashlib.sha256(ids).hexdigest(), brute_force.sha256(text)))
+        ids = np.array(encode(text), "<u4")
+        digests = hashlib.sha256(ids).hexdigest(), brute_force.sha256(text)
+        expected.append((doc_id, len(ids), *digests))
     assert_rows(jobs.token_round_trip(spark, small_tables), expected)
 
 

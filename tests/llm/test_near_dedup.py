@@ -57,6 +57,7 @@ def test_components_of_a_chain_and_a_star(spark, frame):
 
 
 def test_small_sets_must_overlap_fully_and_large_ones_by_chance():
-    assert Similarity().min_overlap(np.array([1, 10, 64, 100, 10**6])).tolist() == [1, 8, 48, 39, 33]
+    sizes = np.array([1, 10, 64, 100, 10**6])
+    assert Similarity().min_overlap(sizes).tolist() == [1, 8, 48, 39, 33]
     with pytest.raises(ValueError, match="too small"):
         Similarity(percent=10, sketch_size=16)

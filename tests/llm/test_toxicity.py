@@ -57,7 +57,8 @@ def test_spans_are_learnt_from_document_labels(frame, documents):
         4: (f"{long} blorg", [(len(long) + 1, len(long) + 6)]),
     }
     expected = [(i, spans) for i, (_, spans) in probes.items()] + [(i, []) for i, _ in ODD_ROWS]
-    tagged = tagger.tag(documents([(i, text) for i, (text, _) in probes.items()] + ODD_ROWS)).collect()
+    docs = documents([(i, text) for i, (text, _) in probes.items()] + ODD_ROWS)
+    tagged = tagger.tag(docs).collect()
     found = [(row.doc_id, [(span.start, span.end) for span in row.spans]) for row in tagged]
     assert sorted(found, key=str) == sorted(expected, key=str)
     assert all(0 <= row.score <= 1 and (row.score > 0.5) == bool(row.spans) for row in tagged)
