@@ -22,7 +22,7 @@ from fitmill.sources.workspace import Workspace
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each row that a classifier, fitted to the labelled ones, accepts; all, without labels."""
+    """Keep the rows that a classifier fitted to the labelled ones accepts; without labels, all."""
     docs, labels = spread(docs), read_table(spark, sf_dir, "labels")
     model = fit_quality_model(training_examples(docs, labels, "quality"))
     return docs.where(model.score() >= MIN_QUALITY)
@@ -44,7 +44,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For each row: ``doc_id``, ``token_ids``, ``n_tokens`` and the digest of what they decode to."""
+    """For each row: ``doc_id``, ``token_ids``, ``n_tokens`` and the digest of their decoding."""
     vocabulary = load_vocabulary(spark)
     return vocabulary.encode(docs).withColumns(
         {
