@@ -12,8 +12,16 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def is_json(text: Column) -> Column:
-    """Whether the whole text is exactly one well-formed JSON value."""
-    return F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2
+    """Whether the whole text is exactly one well-formed JSON value.
+
+    The text could close the list that it is put in. That the list grows with what follows the text
+    proves that the parser read to its end.
+    """
+
+    def length_with(suffix: str) -> Column:
+        return F.json_array_length(F.concat(F.lit("["), text, F.lit(suffix)))
+
+    return (length_with(",0]") == 2) & (length_with(",0,0]") == 3)
 
 
 def parse_json_object(text: Column, schema: str) -> Column:

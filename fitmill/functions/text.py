@@ -29,10 +29,11 @@ def strip(text: Column) -> Column:
 
 
 def capitalize(text: Column) -> Column:
-    """The first character in upper case and the rest in lower case."""
+    """The first character in title case and the rest in lower case."""
     first = F.substring(text, 1, 1)
+    titled = F.when(F.octet_length(first) > 1, F.initcap(first)).otherwise(F.upper(first))
     # Lowering the whole text keeps the context that decides how a Greek sigma is written.
-    return F.concat(F.upper(first), F.substr(F.lower(text), F.length(F.lower(first)) + 1))
+    return F.concat(titled, F.substr(F.lower(text), F.length(F.lower(first)) + 1))
 
 
 def title_case(text: Column) -> Column:

@@ -25,7 +25,7 @@ def check(frame, data_type: str, function, expected: dict) -> None:
 
 def test_subjects_are_cleaned_as_python_would(spark, tables, tmp_path):
     # Made-up subjects, from characters whose case or width is easily got wrong.
-    random, pieces = Random(0), [*"aZ é'Σσ.İ1\t 　́荷📦", "aß", "parcel", "RE:", "?"]
+    random, pieces = Random(0), [*"aZ é'Σσ.İ1\t 　́荷📦", *"ßǆﬁ", "parcel", "RE:", "?"]
     subjects = ["".join(random.choices(pieces, k=random.randrange(7))) for _ in range(3000)]
     subjects += list(read_pandas(tables, "mails").subject.dropna())
     mails = [{"message_id": i, "subject": s} for i, s in enumerate([*subjects, None])]
@@ -63,6 +63,7 @@ def test_json_is_judged_as_python_judges_it(frame):
     cuts = [(good[:i], good[i:]) for i in range(len(good) + 1)]
     documents = {head + extra + tail for head, tail in cuts for extra in ["", *'x,}]{[":']}
     documents |= {head for head, _ in cuts} | {head + tail[1:] for head, tail in cuts}
+    documents |= {good + closing for closing in (",1] junk", ",1,2] junk", "] junk")}
     judged = {document: parses(document) for document in documents}
     check(frame, "string", lambda value: is_json(value).eqNullSafe(True), judged)
 
