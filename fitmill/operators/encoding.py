@@ -5,14 +5,19 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.functions.vectors import indicators
+from fitmill.operators.joins import look_up
+from fitmill.operators.ordering import Ordering
 from fitmill.session import collect_bounded
+from fitmill.sources.workspace import checkpointed
 
-# Each category widens every encoded row, so a longer vocabulary is refused.
+# Each category widens every row of indicators, so a longer vocabulary is refused for those.
 MAX_CATEGORIES = 50_000
+LONGEST_SEARCHED_LIST = 128
 
 
 def vocabulary(frame: DataFrame, column: str, limit: int = MAX_CATEGORIES) -> list:
@@ -21,11 +26,29 @@ def vocabulary(frame: DataFrame, column: str, limit: int = MAX_CATEGORIES) -> li
     return sorted(row[0] for row in collect_bounded(values, limit, f"distinct values of {column}"))
 
 
-def category_position(column: str, categories: Sequence) -> Column:
-    """The value's 0-based position among ``categories``; -1 if it is not one of them."""
+def with_label_codes(frame: DataFrame, column: str, name: str, key: str) -> DataFrame:
+    """Add each value's 0-based rank among the distinct ones, however many; null for null."""
+    values = checkpointed(frame.select(column).dropna().distinct())
+    numbered = Ordering([], [column]).number(values, name)
+    codes = checkpointed(numbered.withColumn(name, (F.col(name) - 1).cast("int")))
+    return look_up(frame, codes, column, key)
+
+
+def category_position(column: str, categories: Sequence, first: int = 0) -> Column:
+    """The value's position, from ``first``, among sorted ``categories``; -1 if it is none of them.
+
+    A long list is searched by halving.
+    """
     if not categories:
         return F.lit(-1)
-    return F.zeroifnull(F.array_position(F.lit(list(categories)), F.col(column))).cast("int") - 1
+    if len(categories) <= LONGEST_SEARCHED_LIST:
+        place = F.zeroifnull(F.array_position(F.lit(list(categories)), F.col(column)))
+        positions = F.lit(np.array([-1, *range(first, first + len(categories))], np.int32))
+        return F.get(positions, place.cast("int"))
+    half = len(categories) // 2
+    lower = category_position(column, categories[:half], first)
+    upper = category_position(column, categories[half:], first + half)
+    return F.when(F.col(column) < categories[half], lower).otherwise(upper)
 
 
 def category_code(column: str, categories: Sequence) -> Column:
@@ -33,32 +56,35 @@ def category_code(column: str, categories: Sequence) -> Column:
     return F.nullif(category_position(column, categories), F.lit(-1))
 
 
-def one_hot(column: str, categories: Sequence, data_type: str = "double") -> Column:
-    """An array with one indicator per category; any other value gives all zeros."""
-    return indicators(category_position(column, categories), len(categories), data_type)
-
-
-def without_baseline(categories: Sequence, baseline: object = None) -> list:
-    """The categories that get a dummy: all but ``baseline``, which defaults to the first."""
-    if baseline is None:
-        return list(categories[1:])
-    if baseline not in categories:
-        raise ValueError(f"the baseline {baseline!r} is not a category")
-    return [category for category in categories if category != baseline]
+def dummy_array(code: Column, categories: Sequence, baseline: object = None) -> Column:
+    """From a label code, one indicator per category but ``baseline``, by default the first."""
+    skipped = _baseline_code(categories, baseline)
+    position = F.when(code < skipped, code).when(code > skipped, code - 1)
+    return indicators(position, max(len(categories) - 1, 0), "int")
 
 
-def dummy_columns(column: str, categories: Sequence, baseline: object = None) -> list[Column]:
-    """One 0/1 column per category but the baseline, named COLUMN_CODE_VALUE.
+def dummy_columns(
+    column: str, code: Column, categories: Sequence, baseline: object = None
+) -> list[Column]:
+    """The same indicators as separate columns, named COLUMN_CODE_VALUE.
 
     The code keeps the names apart where values differ only in case, spacing or punctuation.
     """
-    wanted, value = set(without_baseline(categories, baseline)), F.col(column)
+    skipped = _baseline_code(categories, baseline)
     return [
-        value.eqNullSafe(category).cast("int").alias(_plain_name(f"{column}_{code}_{category}"))
-        for code, category in enumerate(categories)
-        if category in wanted
+        code.eqNullSafe(number).cast("int").alias(_plain_name(f"{column}_{number}_{category}"))
+        for number, category in enumerate(categories)
+        if number != skipped
     ]
 
 
+def _baseline_code(categories: Sequence, baseline: object) -> int:
+    if baseline is None:
+        return 0
+    if baseline not in categories:
+        raise ValueError(f"the baseline {baseline!r} is not a category")
+    return categories.index(baseline)
+
+
 def _plain_name(text: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", text.lower()).rstrip("_")

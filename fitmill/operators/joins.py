@@ -24,12 +24,23 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, identity: str) -> DataF
 
     ``table`` is read to be measured, so checkpoint it first if it is costly to compute.
     """
-    row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + 8 * len(table.columns)
-    if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES:
+    if is_small(table):
         return rows.join(F.broadcast(table), key, "left")
     return salted_look_up(rows, table, key, identity)
 
 
+def is_small(table: DataFrame) -> bool:
+    """Measure whether a table may be broadcast."""
+    row_bytes = F.octet_length(F.to_json(F.struct(*table.columns))) + 8 * len(table.columns)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def semi_join(rows: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows with a key that ``wanted`` has; if those are few, the rows are not shuffled."""
+    keys = wanted.select(*key).distinct()
+    return rows.join(F.broadcast(keys) if is_small(keys) else keys, list(key), "left_semi")
+
+
 def salted_look_up(rows: DataFrame, table: DataFrame, key: str, identity: str) -> DataFrame:
     """Left-join a table of any size, spreading the rows of each key over all tasks.
 
@@ -41,16 +52,22 @@ def salted_look_up(rows: DataFrame, table: DataFrame, key: str, identity: str) -
 
 
 def with_group_summary(
-    frame: DataFrame, groups: Sequence[str], part: str, *aggregates: Column
+    frame: DataFrame,
+    groups: Sequence[str],
+    part: str,
+    *aggregates: Column,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Place each group's aggregates beside its rows without gathering the group in one task.
 
     ``part`` names a salt or slice column: a bounded number that splits the groups. The summary
-    is copied to each part in which its group has rows.
+    is copied to each part in which its group has rows. ``source`` is the same rows with further
+    columns that only the aggregates need.
     """
     keys = [*groups, part]
     summary = (
-        frame.groupBy(*groups)
+        (frame if source is None else source)
+        .groupBy(*groups)
         .agg(F.collect_set(part).alias(part), *aggregates)
         .withColumn(part, F.explode(part))
         .withColumnsRenamed({name: f"_summary_{name}" for name in keys})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fitmill.functions.json_text import parse_json_object
 from fitmill.functions.text import escape_html, parse_compact_date, parse_compact_time
-from fitmill.operators.joins import look_up
+from fitmill.operators.joins import look_up, semi_join
 from fitmill.sources.workspace import checkpointed
 
 # A tracking number: 92 and 24 more digits.
@@ -42,11 +42,11 @@ def inquiries(mails: DataFrame) -> DataFrame:
 
 def latest_activity(answers: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """One flat row per parcel, or per ``wanted`` parcel. Only its latest answer gets parsed."""
+    if wanted is not None:
+        answers = semi_join(answers, wanted, ["tracking_number"])
     latest = answers.groupBy("tracking_number").agg(
         F.max(F.struct("fetched_at", "response"))["response"].alias("response")
     )
-    if wanted is not None:
-        latest = latest.join(wanted.select("tracking_number").distinct(), "tracking_number", "semi")
     activity = parse_json_object(F.col("response"), ANSWER_SCHEMA)["trackResponse"]
     for level in ("shipment", "package", "activity"):
         activity = F.get(activity[level], 0)

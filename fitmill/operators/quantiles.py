@@ -21,9 +21,16 @@ FENCE_TOLERANCE = 1e-9
 
 def cumulative_counts(frame: DataFrame, groups: Sequence[str], value: str = "value") -> DataFrame:
     """Per group and distinct value: its ``frequency``, and the ``rank`` of its last occurrence."""
-    counts = checkpointed(frame.groupBy(*groups, value).agg(F.count("*").alias("frequency")))
-    ordering = Ordering(groups, [value])
-    return ordering.scan(ordering.cut(counts), sums={"rank": "frequency"})
+    return _ranked(_sliced_counts(frame, groups, value), groups, value)
+
+
+def _sliced_counts(frame: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    counts = frame.groupBy(*groups, value).agg(F.count("*").alias("frequency"))
+    return Ordering(groups, [value]).cut(checkpointed(counts))
+
+
+def _ranked(counts: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+    return Ordering(groups, [value]).scan(counts, sums={"rank": "frequency"})
 
 
 def quantile(probability: float, value: str = "value") -> Column:
@@ -44,8 +51,9 @@ def box_stats(frame: DataFrame, groups: Sequence[str], value: str = "value") ->
 
     The whiskers end at the outermost values within 1.5 interquartile ranges of the box.
     """
-    counts = cumulative_counts(frame, groups, value)
-    boxed = with_group_summary(counts, groups, SLICE, *quartiles(value))
+    counts = _sliced_counts(frame, groups, value)
+    ranked = _ranked(counts, groups, value)
+    boxed = with_group_summary(counts, groups, SLICE, *quartiles(value), source=ranked)
     q1, q3 = F.col("q1"), F.col("q3")
     reach = 1.5 * (q3 - q1)
     is_inside = F.col(value).between(q1 - reach - FENCE_TOLERANCE, q3 + reach + FENCE_TOLERANCE)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fitmill.functions.numbers import as_column
 from fitmill.operators.ordering import Ordering
+from fitmill.sources.workspace import checkpointed
 
 
 def binary_examples(
@@ -35,13 +36,15 @@ def one_vs_rest_examples(
 
 
 def score_levels(examples: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
-    """The numbers of ``positives`` and ``negatives`` at each distinct score, cut into slices."""
-    ordering = _by_falling_score(groups)
-    by_score = ordering.cut(examples).groupBy(*ordering.slice_columns, "score")
-    return by_score.agg(
+    """The numbers of ``positives`` and ``negatives`` at each distinct score, cut into slices.
+
+    This is the only pass over the examples; slicing and all that follows read the levels.
+    """
+    levels = examples.groupBy(*groups, "score").agg(
         F.count_if("is_positive").alias("positives"),
         F.count_if(~F.col("is_positive")).alias("negatives"),
     )
+    return _by_falling_score(groups).cut(checkpointed(levels))
 
 
 def roc_auc(

@@ -10,12 +10,13 @@ import math
 from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitmill.operators.ordering import Ordering
-from fitmill.session import collect_bounded
+from fitmill.operators.ordering import SLICE, Ordering
+from fitmill.session import collect_bounded, local_frame
 from fitmill.sources.workspace import checkpointed
 
 MAX_STRATA = 1000
@@ -73,24 +74,77 @@ def proportional_quotas(sizes: Mapping[Hashable, int], total: int) -> dict[Hasha
     return quotas
 
 
+class Folds(NamedTuple):
+    """Consecutive folds in key order, numbered from 0, of which the first are a row larger.
+
+    With ``stratify`` each class is cut on its own, and rows without a class get no fold.
+    """
+
+    count: int
+    stratify: str | None = None
+
+
 def assign_folds(
     frame: DataFrame, key: str, folds: int, stratify: str | None = None, name: str = "fold"
 ) -> DataFrame:
-    """Cut the rows, in key order, into consecutive folds from 0; the first ones are a row larger.
+    """Add one column of ``Folds``."""
+    return with_folds(frame, key, {name: Folds(folds, stratify)})
 
-    With ``stratify`` each class is cut on its own, and rows without a class get no fold.
-    """
-    if folds < 2:
+
+def with_folds(frame: DataFrame, key: str, columns: Mapping[str, Folds]) -> DataFrame:
+    """Add any number of fold columns in one projection, by the keys at which the folds begin."""
+    if any(folds.count < 2 for folds in columns.values()):
         raise ValueError("at least two folds are needed")
-    numbered = Ordering([stratify] if stratify else [], [key]).number(frame, "_row", size="_rows")
-    index, larger = F.col("_row") - 1, F.col("_rows") % folds
-    size = _quotient(F.col("_rows"), F.lit(folds))
-    fold = F.when(index < larger * (size + 1), _quotient(index, size + 1)).otherwise(
-        _quotient(index - larger, size)
+    strata = {
+        name: F.concat(F.lit(f"{name}:"), F.col(by).cast("string") if by else F.lit(""))
+        for name, (_, by) in columns.items()
+    }
+    memberships = (
+        F.struct(strata[name].alias("stratum"), F.lit(folds.count).alias("folds"))
+        for name, folds in columns.items()
     )
-    if stratify:
-        fold = F.when(F.col(stratify).isNotNull(), fold)
-    return numbered.withColumn(name, fold.cast("int")).drop("_row", "_rows")
+    keys = frame.select(F.col(key).alias("key"), F.array(*memberships).alias("memberships"))
+    sliced = Ordering([], ["key"]).cut(keys).select("key", SLICE, F.inline("memberships"))
+    first_keys = _first_keys(sliced.where(F.col("stratum").isNotNull()), len(columns) * MAX_STRATA)
+
+    def fold(name: str) -> Column:
+        begun = (F.col(key) >= _by_stratum(strata[name], firsts) for firsts in first_keys)
+        folds_begun = sum((F.zeroifnull(each.cast("int")) for each in begun), F.lit(0))
+        return F.when(strata[name].isNotNull(), folds_begun)
+
+    return frame.withColumns({name: fold(name) for name in columns})
+
+
+def _first_keys(sliced: DataFrame, max_strata: int) -> list[dict[str, Hashable]]:
+    """For each fold after the first, the key at which it begins in each stratum.
+
+    Counting finds the slices in which folds begin, and only the rows of those are sorted.
+    """
+    stratum = Window.partitionBy("stratum")
+    sizes = sliced.groupBy("stratum", "folds", SLICE).count()
+    before = F.sum("count").over(stratum.orderBy(SLICE)) - F.col("count")
+    placed = sizes.withColumns({"before": before, "rows": F.sum("count").over(stratum)})
+    fold, rows, folds = F.col("fold"), F.col("rows"), F.col("folds")
+    start = fold * _quotient(rows, folds) + F.least(fold, rows % folds)
+    starts = (
+        placed.withColumn("fold", F.explode(F.sequence(F.lit(1), folds - 1)))
+        .withColumn("place", start - F.col("before") + 1)
+        .where(F.col("place").between(1, F.col("count")))
+        .groupBy("stratum")
+        .agg(F.collect_list(F.struct(SLICE, "fold", "place")))
+    )
+    by_stratum = collect_bounded(starts, max_strata, "classes to stratify by")
+    wanted = local_frame(
+        sliced.sparkSession,
+        [(name, *start) for name, starts in by_stratum for start in starts],
+        f"stratum string, {SLICE} int, fold int, place bigint",
+    )
+    place = F.row_number().over(Window.partitionBy("stratum", "fold").orderBy("key"))
+    found = sliced.join(F.broadcast(wanted), ["stratum", SLICE]).withColumn("row", place)
+    first_keys = defaultdict(dict)
+    for row in found.where("row = place").select("fold", "stratum", "key").collect():
+        first_keys[row.fold][row.stratum] = row.key
+    return list(first_keys.values())
 
 
 def oversample(frame: DataFrame, copies: int) -> DataFrame:

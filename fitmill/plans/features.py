@@ -55,13 +55,13 @@ def town_encodings(
     The table ``town_dummies`` holds the dummies as named columns beside area and price.
     """
     homes = read_table(spark, data_dir, "homes")
-    towns = encoding.vocabulary(homes, "town")
-    named = encoding.dummy_columns("town", towns, baseline)
+    towns, code = encoding.vocabulary(homes, "town"), F.col("town_code")
+    coded = encoding.with_label_codes(homes, "town", "town_code", "sale_id")
+    named = encoding.dummy_columns("town", code, towns, baseline)
     out = Workspace.open(spark, output_dir)
-    out.write("town_dummies", homes.select("sale_id", "area", "price", *named))
-    dummies = encoding.one_hot("town", encoding.without_baseline(towns, baseline), "int")
-    code = encoding.category_code("town", towns)
-    return homes.select("sale_id", "town", code.alias("town_code"), dummies.alias("dummies"))
+    out.write("town_dummies", coded.select("sale_id", "area", "price", *named))
+    dummies = encoding.dummy_array(code, towns, baseline)
+    return coded.select("sale_id", "town", code, dummies.alias("dummies"))
 
 
 def digit_flatten_rescale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fitmill.functions.numbers import is_finite
 from fitmill.operators.cleaning import rescale
-from fitmill.operators.sampling import assign_batches, assign_folds, exact_holdout, sample_rows
+from fitmill.operators.sampling import Folds, assign_batches, exact_holdout, sample_rows, with_folds
 from fitmill.sources.tables import PENGUIN_MEASURES, read_table
 from fitmill.training_sets import PENGUIN_DIVISORS
 
@@ -41,9 +41,9 @@ def fold_assignment(
 ) -> DataFrame:
     """Give every screening its unshuffled cross-validation fold, overall and within its class."""
     patients = read_table(spark, data_dir, "patients").select("row_id", "diabetic")
-    plain = assign_folds(patients, "row_id", plain_folds, name="plain_fold")
-    both = assign_folds(plain, "row_id", stratified_folds, "diabetic", name="stratified_fold")
-    return both.drop("diabetic")
+    plain, stratified = Folds(plain_folds), Folds(stratified_folds, stratify="diabetic")
+    columns = {"plain_fold": plain, "stratified_fold": stratified}
+    return with_folds(patients, "row_id", columns).drop("diabetic")
 
 
 def oversampled_minibatches(

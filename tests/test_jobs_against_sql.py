@@ -7,12 +7,14 @@ from pathlib import Path
 
 import pytest
 
-import fitmill
+from fitmill import plans, streaming
 from fitmill.__main__ import find_jobs
 from tests.awkward_rows import AWKWARD_ROWS
 from tests.support import add_rows, assert_same_rows, run_sql, table_rows
 
-SQL_FILES = sorted(Path(fitmill.__file__).parent.glob("*/sql/*.sql"))
+SQL_FILES = sorted(
+    file for package in (plans, streaming) for file in Path(package.__file__).parent.glob("sql/*")
+)
 JOBS = find_jobs()
 
 

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from fitmill.operators import sampling
-from fitmill.plans.sampling import holdout_split, random_row_sample, stratified_holdout_split
+from fitmill.plans.sampling import (
+    fold_assignment,
+    holdout_split,
+    random_row_sample,
+    stratified_holdout_split,
+)
 from tests.support import assert_rows, assert_same_rows, read_pandas
 
 
@@ -55,6 +60,12 @@ def test_first_folds_are_one_row_larger(frame, thin_slices, folds):
     assert_rows(sampling.assign_folds(frame("id int", zip(ids)), "id", 4), zip(ids, folds))
 
 
+def test_folds_are_assigned_without_moving_the_rows(spark, small_tables, capsys):
+    fold_assignment(spark, small_tables).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" not in plan and plan.count("FileScan") == 1
+
+
 def test_splits_and_sample_of_the_screenings(spark, tables):
     patients = read_pandas(tables, "patients")
     assert holdout_split(spark, tables).where("is_test").count() == -(-3 * len(patients) // 10)
