@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fitmill.functions.numbers import is_finite
 from fitmill.functions.vectors import entries, linear_score
-from fitmill.models.base import FEATURES, Learner, feature_vector
+from fitmill.models.base import FEATURES, Fitted, Learner, feature_vector, with_scored_classes
 from fitmill.models.shares import Block, reduce_rows
 from fitmill.operators.joins import look_up
 from fitmill.sources.workspace import checkpointed
@@ -31,7 +31,8 @@ class Logistic(Learner):
     """Minimises the summed log loss plus ``rate`` / 2 times the squared coefficients.
 
     The rate is the inverse of the usual C. Intercepts are not penalised, and the penalty applies
-    to the features as given. MLlib averages the loss, so the rate is divided by the row count.
+    to the features as given. MLlib averages the loss, so the rate is divided by the row count;
+    fits on the same rows can share that as ``rows``, from ``count_training_rows``.
     """
 
     label: str
@@ -39,11 +40,17 @@ class Logistic(Learner):
     multinomial: bool = False
     max_iterations: int = 1000
     tolerance: float = 1e-6
+    rows: int | None = None
 
-    def _fit(self, frame: DataFrame) -> LogisticRegressionModel:
+    def count_training_rows(self, frame: DataFrame) -> int:
+        """The number of rows, which must hold classes to tell apart."""
         rows, low, high = frame.agg(F.count("*"), F.min(self.label), F.max(self.label)).first()
         if not rows or (low == high and not self.multinomial):
             raise MissingClass(f"a class of {self.label} is absent from the training rows")
+        return rows
+
+    def _fit(self, frame: DataFrame) -> LogisticRegressionModel:
+        rows = self.rows or self.count_training_rows(frame)
         model = LogisticRegression(
             labelCol=self.label,
             family="multinomial" if self.multinomial else "binomial",
@@ -96,6 +103,21 @@ def linear_class(weights: Sequence[float], features: Column) -> Column:
     return (linear_score(weights, entries(features, len(weights) - 1)) > 0).cast("int")
 
 
+@dataclass(eq=False)
+class LinearWeights(Fitted):
+    """Bare weights as a model. For a classifier, a single output is the log-odds of class 1."""
+
+    features: list[str]
+    weights: list[list[float]]
+    is_classifier: bool
+
+    def _transform(self, frame: DataFrame) -> DataFrame:
+        scores = [linear_score(output, self.features) for output in self.weights]
+        if not self.is_classifier:
+            return frame.withColumn("prediction", scores[0])
+        return with_scored_classes(frame, scores if len(scores) > 1 else [F.lit(0.0), *scores])
+
+
 @dataclass(frozen=True)
 class GroupedLeastSquares:
     """Least squares on numeric features and one indicator per category.

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitmill.functions.vectors import is_matrix
+from fitmill.operators.joins import semi_join
 from fitmill.operators.ordering import Ordering
 from fitmill.session import local_frame
 from fitmill.sources.merged_table import MergedTable
@@ -25,26 +25,34 @@ def number_versions(records: DataFrame) -> DataFrame:
 
 
 def version_table(workspace: Workspace, name: str = "versions") -> MergedTable:
-    """A written table of numbered versions, into which records can be merged in any order."""
+    """A written table of numbered versions, which ``merge_versions`` keeps up to date."""
+    schema = f"{SCHEMAS['registrations']}, version bigint, is_latest boolean"
+    return MergedTable(workspace, name, schema, key=["record_id"])
 
-    def renumber(records: DataFrame) -> DataFrame:
-        unique = records.drop("version", "is_latest").dropDuplicates(["record_id"])
-        return number_versions(checkpointed(unique))
 
-    schema = f"{SCHEMAS['registrations']}, version bigint, is_latest boolean"
-    return MergedTable(workspace, name, schema, F.xxhash64("kind", "name"), renumber)
+def merge_versions(table: MergedTable, records: DataFrame) -> None:
+    """Merge records, in any order or again, writing only those that are new or renumbered."""
+    stored = checkpointed(table.read(lambda rows: semi_join(rows, records, ["kind", "name"])))
+    together = stored.drop("version", "is_latest").unionByName(records)
+    numbered = number_versions(checkpointed(together.dropDuplicates(["record_id"])))
+    table.merge(numbered.join(stored, ["record_id", "version", "is_latest"], "left_anti"))
 
 
 def versions_of(records: DataFrame, kind: str, name: str) -> DataFrame:
     return records.where(_is_named(kind, name))
 
 
+def latest_version(records: DataFrame, kind: str, name: str) -> Row | None:
+    return versions_of(records, kind, name).orderBy(*map(F.desc, _VERSION_ORDER)).first()
+
+
 def find_version(records: DataFrame, kind: str, name: str, version: int | None = None) -> Row:
     """The record of a pinned version or, by default, of the latest one."""
-    candidates = versions_of(records, kind, name)
     if version is not None:
-        candidates = number_versions(candidates).where(F.col("version") == version)
-    record = candidates.orderBy(*map(F.desc, _VERSION_ORDER)).first()
+        if "version" not in records.columns:
+            records = number_versions(versions_of(records, kind, name))
+        records = records.where(F.col("version") == version)
+    record = latest_version(records, kind, name)
     if record is None:
         wanted = "usable version" if version is None else f"version {version}"
         raise LookupError(f"no {wanted} of {kind} {name!r} is registered")
@@ -131,17 +139,19 @@ class Registry:
         self._append(local_frame(self.spark, [record], SCHEMAS["registrations"]))
         return state.versions + 1
 
-    def load_model(self, name: str, version: int | None = None) -> PipelineModel:
-        """The fitted pipeline of a pinned version or, by default, of the latest one."""
-        return PipelineModel.load(find_version(self.records(), "model", name, version).path)
-
     def register_runs(
-        self, name: str, runs: DataFrame, order: str, properties: Mapping[str, str]
+        self,
+        name: str,
+        runs: DataFrame,
+        order: str,
+        properties: Mapping[str, str],
+        model_path: str | None = None,
     ) -> DataFrame:
         """Add a model version for each of ``runs`` that has none; return those with ``version``.
 
         Versions are given in the order of column ``order``. ``properties`` maps columns of
-        ``runs`` to the property names under which they are recorded.
+        ``runs`` to the property names under which they are recorded. ``model_path`` says where the
+        runs saved their models, with {run_id} for the id; without it only their metrics are known.
         """
         state = self._state("model", name)
         known = versions_of(self.records(), "model", name).select("run_id").distinct()
@@ -150,6 +160,7 @@ class Registry:
         values = F.map_from_arrays(
             F.lit(list(properties.values())), F.array(*properties).cast("array<string>")
         )
+        path = F.replace(F.lit(model_path), F.lit("{run_id}"), F.col("run_id").cast("string"))
         self._append(
             numbered.select(
                 (F.col("position") + state.last_record_id).alias("record_id"),
@@ -157,7 +168,7 @@ class Registry:
                 F.lit(name).alias("name"),
                 F.lit(state.now.isoformat()).cast("timestamp_ntz").alias("registered_at"),
                 "run_id",
-                F.format_string("runs/%d/model", "run_id").alias("path"),
+                path.alias("path"),
                 F.create_map(F.lit(order), F.col(order).cast("string")).alias("tags"),
                 F.map_filter(values, lambda _, value: value.isNotNull()).alias("properties"),
                 F.lit(None).cast("array<array<double>>").alias("weights"),

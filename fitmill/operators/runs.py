@@ -14,6 +14,7 @@ from fitmill.session import local_frame
 from fitmill.sources.workspace import Workspace, checkpointed
 
 RUN = ("experiment", "run_id")
+RECENCY = ("step", "logged_at", "value")
 
 # The names under which training jobs log their metrics.
 ACCURACY = "Accuracy"
@@ -153,7 +154,7 @@ def experiment_activity(log: DataFrame, final_metric: str) -> DataFrame:
 
 
 def _recency() -> Column:
-    return F.struct("step", "logged_at", "value")
+    return F.struct(*RECENCY)
 
 
 def _best_first(primary: str, maximize: bool) -> list[Column]:

@@ -17,7 +17,7 @@ from fitmill.models.preparation import Preparation, assembler
 from fitmill.models.trees import Forest
 from fitmill.models.validation import by_candidate, first_best, per_candidate, side_by_side
 from fitmill.operators.cleaning import labelled_rows
-from fitmill.operators.registry import Registry, find_version
+from fitmill.operators.registry import Registry, find_version, latest_version
 from fitmill.operators.reports import headline_metrics, write_binary_report
 from fitmill.operators.roc import binary_examples, roc_auc, score_levels
 from fitmill.operators.runs import ACCURACY, AUC, REGULARIZATION_RATE, RunLog
@@ -27,8 +27,14 @@ from fitmill.session import cached, concurrently, local_frame, spread
 from fitmill.sources.csv_files import parse_csv_files
 from fitmill.sources.files import find_files
 from fitmill.sources.tables import DIABETES_FEATURES, read_table
-from fitmill.sources.workspace import Workspace, checkpointed
-from fitmill.training_sets import DIABETES_MODEL, fit_on_training_part, held_out_part, screenings
+from fitmill.sources.workspace import Workspace, checkpointed, is_folder
+from fitmill.training_sets import (
+    DIABETES_MODEL,
+    fit_on_training_part,
+    held_out_part,
+    screenings,
+    training_part,
+)
 
 SWEEP_RATES = (0.001, 0.005, 0.01, 0.05, 0.1, 1.0)
 _TRIAL_MODEL = "trial_models/trial-{}"
@@ -134,14 +140,17 @@ def diabetes_training_from_dataset(
 ) -> DataFrame:
     """Train the logistic model on a registered dataset, and register it with that lineage.
 
-    The screening files are loaded as a new version, unless ``dataset_version`` pins one that an
-    earlier run registered in ``output_dir``. Returns one row that describes the new model version.
+    It uses the latest version unless ``dataset_version`` pins one. Only if there is no version, or
+    the latest names no folder that Spark can reach, are the screening files loaded as a new one.
+    Returns one row that describes the new model version.
     """
     out = Workspace.open(spark, output_dir)
+    registry = Registry(out, read_table(spark, data_dir, "registrations"))
     if dataset_version is None:
-        diabetes_dataset_ingest(spark, data_dir, output_dir=out.root)
-    records = Registry(out, read_table(spark, data_dir, "registrations")).records()
-    dataset = find_version(records, "dataset", SCREENING_DATASET, dataset_version)
+        latest = latest_version(registry.records(), "dataset", SCREENING_DATASET)
+        if not (latest and is_folder(spark, latest.path)):
+            diabetes_dataset_ingest(spark, data_dir, output_dir=out.root)
+    dataset = find_version(registry.records(), "dataset", SCREENING_DATASET, dataset_version)
     table = spark.read.parquet(dataset.path)
     usable = labelled_rows(table, "path", DIABETES_FEATURES, "diabetic", classes=2)
     # Splitting by content keeps the copies of a record on one side.
@@ -172,9 +181,10 @@ def regularization_sweep(
     """
     out = Workspace.open(spark, output_dir)
     with cached(screenings(spark, data_dir)) as rows:
+        count = Logistic("diabetic").count_training_rows(training_part(rows))
 
         def run_trial(trial: int, rate: float) -> PipelineModel:
-            model = _fit_logistic(rows, rate)
+            model = _fit_logistic(rows, rate, count)
             out.save_model(model, _TRIAL_MODEL.format(trial))
             return model
 
@@ -215,8 +225,9 @@ def regularization_sweep(
     )
 
 
-def _fit_logistic(rows: DataFrame, rate: float) -> PipelineModel:
-    return fit_on_training_part(rows, assembler(DIABETES_FEATURES), Logistic("diabetic", rate))
+def _fit_logistic(rows: DataFrame, rate: float, count: int | None = None) -> PipelineModel:
+    logistic = Logistic("diabetic", rate, rows=count)
+    return fit_on_training_part(rows, assembler(DIABETES_FEATURES), logistic)
 
 
 def _register_logistic(

@@ -87,14 +87,19 @@ def best_run_registration(
     data_dir: str,
     *,
     model: str = DIABETES_MODEL,
+    model_path: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Register each experiment's best run by AUC, unless it has a version; return the new ones."""
+    """Register each experiment's best run by AUC, unless it has a version; return the new ones.
+
+    ``model_path``, such as "s3a://runs/{run_id}/model", makes the new versions servable.
+    """
     metrics = _headline("auc", "accuracy")
     finals = runs.final_values(read_table(spark, data_dir, "run_metrics"), metrics)
     out = Workspace.open(spark, output_dir)
     versions = registry.Registry(out, read_table(spark, data_dir, "registrations"))
-    added = versions.register_runs(model, runs.best_runs(finals, "auc"), "experiment", metrics)
+    best = runs.best_runs(finals, "auc")
+    added = versions.register_runs(model, best, "experiment", metrics, model_path)
     return added.select(*runs.RUN, "version", *metrics)
 
 
@@ -103,7 +108,7 @@ def registry_versions(
 ) -> DataFrame:
     """Merge the registrations into the table ``versions``, numbering each name's versions."""
     table = registry.version_table(Workspace.open(spark, output_dir))
-    table.merge(read_table(spark, data_dir, "registrations"))
+    registry.merge_versions(table, read_table(spark, data_dir, "registrations"))
     return table.read().select("record_id", "kind", "name", "path", "version", "is_latest")
 
 

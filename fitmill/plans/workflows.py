@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +18,9 @@ from fitmill.operators.reports import headline_metrics
 from fitmill.operators.requests import answer_with_model, parse_requests
 from fitmill.operators.runs import RunLog
 from fitmill.operators.sampling import random_holdout
+from fitmill.operators.serving import registered_model
 from fitmill.plans.diabetes import diagnose
+from fitmill.plans.serving import SIGNATURES
 from fitmill.session import local_frame
 from fitmill.sources.csv_files import read_csv, write_csv
 from fitmill.sources.scoring_files import write_feature_files
@@ -44,11 +46,16 @@ class TrainingRun(NamedTuple):
 
 
 def diabetes_prepare_then_train(
-    spark: SparkSession, data_dir: str, *, rate: float = 0.1, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rate: float = 0.1,
+    force: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Hand the training columns over as CSV, fit a logistic model on them and list its terms."""
     patients = read_table(spark, data_dir, "patients")
-    return prepare_then_train(patients, Workspace.open(spark, output_dir).root, rate)
+    return prepare_then_train(patients, Workspace.open(spark, output_dir).root, rate, force)
 
 
 def prepare_then_train(
@@ -79,7 +86,12 @@ def fit_coefficients(rows: DataFrame, rate: float) -> tuple[PipelineModel, DataF
 
 
 def diabetes_tree_train_register(
-    spark: SparkSession, data_dir: str, *, force: bool = False, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    max_depth: int = 10,
+    force: bool = False,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Train a decision tree into ``model``, then register that folder as the next version.
 
@@ -89,7 +101,7 @@ def diabetes_tree_train_register(
     rows = screenings(spark, data_dir)
     if force or not out.latest("training_run"):
         schema = "run_id bigint, model_path string, quality map<string, double>"
-        out.write("training_run", local_frame(spark, [_train_tree(out, rows)], schema))
+        out.write("training_run", local_frame(spark, [_train_tree(out, rows, max_depth)], schema))
 
     run = TrainingRun(*out.read("training_run").first())
     model = PipelineModel.load(run.model_path)
@@ -98,40 +110,42 @@ def diabetes_tree_train_register(
 
 
 def train_register_batch_score(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, max_depth: int = 10, output_dir: str | None = None
 ) -> DataFrame:
     """Register a new tree, export the screenings it has not seen, and score those files with it."""
     out = Workspace.open(spark, output_dir)
-    registry = _publish_tree(out, data_dir)
+    model = _publish_tree(out, data_dir, max_depth)
     complete = read_table(spark, data_dir, "patients").where(is_finite(*DIABETES_FEATURES))
     is_diagnosed = F.col("diabetic").isin(0, 1).eqNullSafe(True)
     unseen = random_holdout(complete, "row_id").where(F.col("is_test") | ~is_diagnosed)
     with out.new_version("batch-data") as inputs:
         write_feature_files(unseen, DIABETES_FEATURES, inputs, name="row_id")
 
-    results = score_folder(inputs, registry.load_model(DIABETES_MODEL), DIABETES_FEATURES, out)
+    results = score_folder(inputs, model, DIABETES_FEATURES, out)
     predictions = results.select(F.col("name").cast("bigint").alias("row_id"), "prediction")
     return unseen.select("row_id", "diabetic").join(predictions, "row_id")
 
 
 def train_register_serve(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, max_depth: int = 10, output_dir: str | None = None
 ) -> DataFrame:
     """Register a new tree, then answer all scoring requests with the latest registered version."""
-    model = _publish_tree(Workspace.open(spark, output_dir), data_dir).load_model(DIABETES_MODEL)
+    model = _publish_tree(Workspace.open(spark, output_dir), data_dir, max_depth)
     requests = parse_requests(read_table(spark, data_dir, "score_requests"), len(DIABETES_FEATURES))
     return answer_with_model(requests, model, DIABETES_FEATURES, DIAGNOSES)
 
 
-def _publish_tree(out: Workspace, data_dir: str) -> Registry:
+def _publish_tree(out: Workspace, data_dir: str, max_depth: int) -> Transformer:
+    """Train and register a tree, and return it as the registry serves it."""
     registry = Registry(out, read_table(out.spark, data_dir, "registrations"))
-    _register_tree(registry, _train_tree(out, screenings(out.spark, data_dir)))
-    return registry
+    _register_tree(registry, _train_tree(out, screenings(out.spark, data_dir), max_depth))
+    return registered_model(registry.records(), DIABETES_MODEL, SIGNATURES[DIABETES_MODEL])
 
 
-def _train_tree(out: Workspace, rows: DataFrame) -> TrainingRun:
+def _train_tree(out: Workspace, rows: DataFrame, max_depth: int) -> TrainingRun:
     """Fit and save a tree, and log its held-out quality as a new run."""
-    model = fit_on_training_part(rows, assembler(DIABETES_FEATURES), Tree("diabetic", "row_id"))
+    tree = Tree("diabetic", "row_id", max_depth=max_depth)
+    model = fit_on_training_part(rows, assembler(DIABETES_FEATURES), tree)
     quality = headline_metrics(checkpointed(diagnose(model, held_out_part(rows))), "diabetic")
     return TrainingRun(RunLog(out, "diabetes-tree").log(quality), out.save_model(model), quality)
 

@@ -1,56 +1,98 @@
-"""Upserts into plain Parquet."""
+"""A Parquet table that grows by loads, each costing about what it brings."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fitmill.sources.workspace import Workspace, matching_paths
+from fitmill.sources.workspace import Workspace
+
+LOADS_PER_COMPACTION = 16
+_LOAD = "_load"
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table, partitioned by ``locator`` modulo ``buckets``, into which loads of rows are merged.
+    """A table to which each load adds a folder with just its own rows.
 
-    ``combine`` turns the stored rows of the touched buckets, stacked with the new rows, into the
-    new content of those buckets; other buckets are neither read nor written. Seeing a row twice
-    must not change its result, so that a load can safely be merged again.
+    With a ``key``, loads are upserts: reading gives each key's row with the greatest ``rank``, and
+    then from the latest load. Every 16th load takes in the 15 before it, every 256th the 255 before
+    it, and so on, so the folders to read grow only with the logarithm of the number of loads.
+    Files are arranged by the column ``cluster``, if given, so that filters on it skip most of them.
 
-    Each merge writes the touched buckets as a new version, and a bucket is read from the newest
-    version that has it. A merge that dies halfway is therefore never seen.
+    A load that dies halfway is never seen. Only one job may write to a table at a time.
     """
 
     workspace: Workspace
     name: str
     schema: str
-    locator: Column
-    combine: Callable[[DataFrame], DataFrame]
-    buckets: int = 16
-
-    def read(self) -> DataFrame:
-        """The whole table as of its last finished merge."""
-        return self._read(range(self.buckets))
-
-    def merge(self, rows: DataFrame) -> None:
-        """Merge one load. Only one job may write to a table at a time."""
-        bucket = F.pmod(self.locator, F.lit(self.buckets))
-        if self.workspace.latest(self.name):
-            touched = [row[0] for row in rows.select(bucket).distinct().collect()]
-            if not touched:
-                return
-            rows = self._read(touched).unionByName(rows, allowMissingColumns=True)
-        self.workspace.write(self.name, self.combine(rows).withColumn("bucket", bucket), ["bucket"])
-
-    def _read(self, buckets: Iterable[int]) -> DataFrame:
-        spark, wanted, paths = self.workspace.spark, set(map(str, buckets)), []
-        for version in self.workspace.versions(self.name):
-            folders = matching_paths(spark, f"{version}/bucket=*")
-            found = wanted & {folder.rpartition("=")[2] for folder in folders}
-            paths += [f"{version}/bucket={bucket}" for bucket in found]
-            wanted -= found
-            if not wanted:
-                break
-        return spark.read.schema(self.schema).parquet(*paths)
+    key: Sequence[str] = ()
+    rank: Sequence[str] = ()
+    cluster: str | None = None
+
+    def loads(self) -> int:
+        """The number of finished loads, found without listing them."""
+        beyond = 1
+        while self._folder(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda n: not self._folder(n))
+
+    def read(
+        self, restrict: Callable[[DataFrame], DataFrame] | None = None, loads: int | None = None
+    ) -> DataFrame:
+        """The table after all loads or the first ``loads``; ``restrict`` picks keys beforehand."""
+        folders = self._folders(0, self.loads() if loads is None else loads)
+        rows = self._scan(folders)
+        if restrict and folders:
+            rows = restrict(rows)
+        return (self._settled(rows) if len(folders) > 1 else rows).select(*self._columns())
+
+    def merge(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Add a load with one row per key at most, and return its rows that were written.
+
+        A stream gives its arrival's ``number``, from 0, so that a repeated one is written once.
+        """
+        number = self.loads() if number is None else number
+        span = 1
+        while (number + 1) % (span * LOADS_PER_COMPACTION) == 0:
+            span *= LOADS_PER_COMPACTION
+        load = rows.select(*self._columns(), F.lit(number).cast("long").alias(_LOAD))
+        if span > 1:
+            load = self._settled(load.union(self._scan(self._folders(number + 1 - span, number))))
+        if self.cluster:
+            load = load.hint("rebalance", self.cluster).sortWithinPartitions(self.cluster)
+        written = self.workspace.write_once(self._output(number), load)
+        return written.where(F.col(_LOAD) == number).drop(_LOAD)
+
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
+    def _output(self, number: int) -> str:
+        return f"{self.name}/load-{number}"
+
+    def _folder(self, number: int) -> str | None:
+        return self.workspace.latest(self._output(number))
+
+    def _folders(self, start: int, stop: int) -> list[str]:
+        """The folders that together hold the loads from ``start`` up to ``stop``."""
+        folders, span = [], 1
+        while stop > start:
+            while stop % (span * LOADS_PER_COMPACTION) == 0:
+                span *= LOADS_PER_COMPACTION
+            folders.append(self._folder(stop - 1))
+            stop -= span
+        return folders
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        return self.workspace.spark.read.schema(f"{self.schema}, {_LOAD} long").parquet(*folders)
+
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        if not self.key:
+            return rows
+        winner = F.max_by(F.struct(*rows.columns), F.struct(*self.rank, _LOAD))
+        return rows.groupBy(*self.key).agg(winner.alias("_winner")).select("_winner.*")

@@ -36,6 +36,11 @@ def save_model(spark: SparkSession, model: Model, path: str) -> None:
     concurrently(spark, writes)
 
 
+def load_model(spark: SparkSession, path: str) -> Model:
+    """Load a saved model or pipeline of whichever class its metadata names."""
+    return DefaultParamsReader.loadParamsInstance(path, spark)
+
+
 class FieldWriter(MLWriter):
     """Writes a dataclass model: NumPy arrays as Parquet, all other fields into the metadata."""
 

@@ -78,7 +78,12 @@ SCHEMAS = {
         message_id bigint, received_at timestamp_ntz, item_type string, sender string,
         subject string, body string, html_body string, categories array<string>""",
     "parcel_status": "tracking_number string, fetched_at timestamp_ntz, response string",
+    "image_networks": """
+        network_id bigint, name string, saved_at timestamp_ntz, content binary,
+        head array<array<double>>, class_names array<string>""",
 }
+# A backlog is worked off in steps of about this size, which is all that a failure repeats.
+MAX_BYTES_PER_ARRIVAL = 32 << 30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -94,4 +99,5 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_folder(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Stream the Parquet files that appear in ``folder``, however old their timestamps are."""
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(folder)
+    options = {"maxFileAge": "36500d", "maxBytesPerTrigger": MAX_BYTES_PER_ARRIVAL}
+    return spark.readStream.schema(schema).options(**options).parquet(folder)

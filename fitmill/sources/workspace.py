@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml import Model
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitmill.session import concurrently
@@ -26,7 +30,8 @@ _FINISHED = "_SUCCESS"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
-    Only a local session, where all tasks share one machine, may leave it unset.
+    Only a local session, where all tasks share one machine, may leave it unset. It then gets a
+    temporary folder, which goes when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -34,6 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="fitmill-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -51,6 +57,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a folder, in a kind of store that Spark can read."""
+    try:
+        file_system, location = locate(spark, path)
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "UnsupportedFileSystemException":
+            return False
+        raise
+    return file_system.isDirectory(location)
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern."""
     file_system, location = locate(spark, pattern)
@@ -108,20 +125,31 @@ class Workspace:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(*self.versions(name)[:1])
 
-    def read_parts(self, name: str, schema: StructType | str) -> DataFrame:
-        """Read as one table all the outputs ``NAME/PART`` that ``write_once`` has written."""
-        return self.spark.read.schema(schema).parquet(*self.versions(f"{name}/*"))
-
-    def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as read back, free of the lineage of ``frame``."""
         with self.new_version(name) as folder:
-            frame.write.partitionBy(*partition_by).parquet(folder)
+            frame.write.parquet(folder)
         return self.spark.read.schema(frame.schema).parquet(folder)
 
     def write_once(self, name: str, frame: DataFrame) -> DataFrame:
         """Like ``write``, but keep the table of an earlier attempt if that one finished."""
         return self.read(name, frame.schema) if self.latest(name) else self.write(name, frame)
 
+    def write_split(self, frame: DataFrame, **conditions: Column) -> None:
+        """In one pass, write each row to the first output whose condition it meets."""
+        output = F.coalesce(*(F.when(condition, name) for name, condition in conditions.items()))
+        with self.new_version("_split") as parts:
+            frame.withColumn("_output", output).write.partitionBy("_output").parquet(parts)
+        for name in conditions:
+            with self.new_version(name) as folder:
+                file_system, part = locate(self.spark, f"{parts}/_output={name}")
+                _, target = locate(self.spark, folder)
+                file_system.mkdirs(target.getParent())
+                if not file_system.exists(part):
+                    frame.limit(0).write.parquet(folder)
+                elif not file_system.rename(part, target):
+                    raise OSError(f"could not move the rows for {name} to {folder}")
+
     def write_all(self, **tables: Callable[[], DataFrame]) -> dict[str, DataFrame]:
         """Build and write several independent tables at the same time."""
 

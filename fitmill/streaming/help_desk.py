@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitmill.operators.parcels import inquiries, with_parcel_status
 from fitmill.session import cached
+from fitmill.sources.merged_table import MergedTable
 from fitmill.sources.tables import read_table, stream_table
 from fitmill.sources.workspace import Workspace
 from fitmill.streaming.running import for_each_arrival
@@ -18,17 +19,17 @@ def parcel_inquiry_stream(
 ) -> DataFrame:
     """Add the parcel's current status to ``results`` for each new inquiry; returns that table.
 
-    Every arrival is written once, as its own part, so a restart handles no message twice.
+    Every arrival is written once, as its own load, so a restart handles no message twice.
     """
     out = Workspace.open(spark, output_dir)
+    results = MergedTable(out, "results", RESULT_SCHEMA)
 
     def look_up_arrival(arrived: DataFrame, number: int) -> None:
         answers = read_table(arrived.sparkSession, data_dir, "parcel_status")
         with cached(arrived) as asked:
-            found = with_parcel_status(asked, answers).select(*asked.columns, "is_found", "status")
-            out.write_once(f"results/arrival-{number}", found)
+            results.merge(with_parcel_status(asked, answers), number)
 
     mails = stream_table(spark, data_dir, "mails")
     asked = inquiries(mails).select("message_id", "tracking_number")
     for_each_arrival(asked, out, "results", look_up_arrival)
-    return out.read_parts("results", RESULT_SCHEMA)
+    return results.read()

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from fitmill.operators.runs import newest_values
+from fitmill.operators.runs import RECENCY, RUN, newest_values
 from fitmill.sources.merged_table import MergedTable
 from fitmill.sources.tables import stream_table
 from fitmill.sources.workspace import Workspace
 from fitmill.streaming.running import for_each_arrival
 
-RUNS_PER_RANGE = 4096
 MONITOR_SCHEMA = """experiment string, run_id bigint, metric string, step int, value double,
     logged_at timestamp_ntz"""
 
@@ -21,17 +19,14 @@ def run_monitor_stream(
 ) -> DataFrame:
     """Upsert each run's newest value per metric into ``monitor``, and return that table.
 
-    The table itself is the state, so no row is ever too late and executors keep nothing.
+    The table itself is the state, so no row is ever too late and executors keep nothing. An
+    arrival writes one row for each run and metric in it, without reading the table.
     """
     out = Workspace.open(spark, output_dir)
-    # Runs that are live together have neighbouring ids, so an arrival rewrites few buckets.
-    id_range = F.floor(F.col("run_id") / RUNS_PER_RANGE)
+    monitor = MergedTable(out, "monitor", MONITOR_SCHEMA, key=[*RUN, "metric"], rank=RECENCY)
 
-    def upsert(rows: DataFrame) -> DataFrame:
-        # Rebalancing gives each range few files, and splits an oversized one among tasks.
-        return newest_values(rows).withColumn("ids", id_range).hint("rebalance", "ids").drop("ids")
+    def upsert(arrived: DataFrame, number: int) -> None:
+        monitor.merge(newest_values(arrived), number)
 
-    monitor = MergedTable(out, "monitor", MONITOR_SCHEMA, id_range, upsert, buckets=256)
-    log = stream_table(spark, data_dir, "run_metrics")
-    for_each_arrival(log, out, "monitor", lambda rows, _: monitor.merge(rows))
+    for_each_arrival(stream_table(spark, data_dir, "run_metrics"), out, "monitor", upsert)
     return monitor.read()

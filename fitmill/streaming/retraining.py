@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fitmill.models.linear import MissingClass
 from fitmill.plans.workflows import COEFFICIENTS_SCHEMA, fit_coefficients
+from fitmill.sources.merged_table import MergedTable
 from fitmill.sources.tables import stream_table
 from fitmill.sources.workspace import Workspace
 from fitmill.streaming.running import for_each_arrival
@@ -31,13 +32,14 @@ def retrain(patients: DataFrame, out: Workspace, rate: float = 0.01) -> DataFram
     so a restart counts and saves nothing twice. ``coefficients`` holds the newest model's terms.
     """
     screenings = usable_screenings(patients)
+    received = MergedTable(out, "received", screenings.schema.toDDL())
 
     def refit(arrived: DataFrame, number: int) -> None:
         saved_as = f"models/arrival-{number}"
-        if out.latest(saved_as) or out.write_once(f"received/arrival-{number}", arrived).isEmpty():
+        if out.latest(saved_as) or received.merge(arrived, number).isEmpty():
             return
         try:
-            model, terms = fit_coefficients(out.read_parts("received", screenings.schema), rate)
+            model, terms = fit_coefficients(received.read(), rate)
         except MissingClass:
             logger.info("no model for arrival %d: a class is still absent", number)
             return

@@ -13,12 +13,15 @@ from fitmill.functions.vectors import class_name
 from fitmill.models.linear import linear_class
 from fitmill.operators.requests import parse_requests
 from fitmill.plans.scoring import diabetes_weights
+from fitmill.sources.merged_table import MergedTable
 from fitmill.sources.scoring_files import parse_feature_line
 from fitmill.sources.tables import DIAGNOSES, read_table, stream_table
 from fitmill.sources.workspace import Workspace
 from fitmill.streaming.running import append_to_table, for_each_arrival
 
 RESULT_SCHEMA = "request_id bigint, row_index int, class_name string"
+ID_RANGE_BITS = 20
+MAX_LISTED_RANGES = 1000
 
 
 def request_scoring_stream(
@@ -50,21 +53,26 @@ def score_requests(
     """Add one row per data row to ``results``. Invalid and repeated requests add nothing.
 
     A repeat may come at any time, so no watermark could ever expire a streaming state of seen ids.
-    Each arrival is instead checked against the results themselves, within its own range of ids.
+    They are kept in the table ``answered`` instead, of which an arrival reads its own id ranges.
     """
+    results = MergedTable(out, "results", RESULT_SCHEMA)
+    answered = MergedTable(out, "answered", "id_range long, request_id long", cluster="id_range")
+    id_range = F.shiftright("request_id", ID_RANGE_BITS).alias("id_range")
 
     def score_arrival(arrived: DataFrame, number: int) -> None:
-        low, high = arrived.agg(F.min("request_id"), F.max("request_id")).first()
-        could_repeat = F.col("request_id").between(low, high) & (F.col("row_index") == 0)
-        answered = out.read_parts("results", RESULT_SCHEMA).where(could_repeat)
-        new = parse_requests(arrived, len(weights) - 1).join(answered, "request_id", "left_anti")
+        ids = arrived.select(id_range, "request_id").distinct()
+        ranges = arrived.select(id_range).distinct().limit(MAX_LISTED_RANGES + 1).collect()
+        earlier = answered.read(loads=number)
+        if len(ranges) <= MAX_LISTED_RANGES:
+            earlier = earlier.where(F.col("id_range").isin([row.id_range for row in ranges]))
+        new = parse_requests(arrived, len(weights) - 1).join(earlier, "request_id", "left_anti")
         rows = new.select("request_id", F.posexplode_outer("rows").alias("row_index", "row"))
         name = class_name(linear_class(weights, F.col("row")), class_names).alias("class_name")
-        results = rows.where(F.col("row_index").isNotNull()).select("request_id", "row_index", name)
-        out.write_once(f"results/arrival-{number}", results)
+        results.merge(rows.where(F.col("row_index").isNotNull()).select("*", name), number)
+        answered.merge(ids, number)
 
     for_each_arrival(requests, out, "results", score_arrival)
-    return out.read_parts("results", RESULT_SCHEMA)
+    return results.read()
 
 
 def score_new_files(

@@ -104,8 +104,9 @@ def test_training_from_a_dataset_records_its_lineage_and_can_be_repeated(spark,
         job = diabetes.diabetes_training_from_dataset
         return job(spark, tables, output_dir=out.root, **options).first()
 
-    first, again = train(), train(dataset_version=1)
-    assert again == approx((first.model_version + 1, *first[1:]))
+    first, latest, pinned = train(), train(), train(dataset_version=1)
+    assert latest == approx((first.model_version + 1, *first[1:]))
+    assert pinned == approx((first.model_version + 2, *first[1:]))
     assert [latest_model(out).tags["data"]] == out.versions("screenings")
 
     usable = out.read("screenings").dropna(subset=[*FEATURES, "diabetic"])

@@ -3,10 +3,10 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from fitmill.operators import registry, runs
 from fitmill.plans import experiments
+from fitmill.sources import merged_table
 from fitmill.sources.merged_table import MergedTable
 from fitmill.sources.tables import SCHEMAS, read_table
 from tests.support import add_rows, assert_rows, assert_same_rows
@@ -16,16 +16,34 @@ def test_loads_in_any_order_give_the_same_versions(spark, tables, out):
     records, table = read_table(spark, tables, "registrations"), registry.version_table(out)
     assert table.read().isEmpty()
     for load in ("record_id > 200", "record_id = 7", "false", "record_id <= 250"):
-        table.merge(records.where(load))
+        registry.merge_versions(table, records.where(load))
     assert_same_rows(table.read(), registry.number_versions(records))
     assert registry.find_version(table.read(), "model", "diabetes_model").is_latest
     assert registry.find_version(table.read(), "model", "diabetes_model", 2).version == 2
 
 
+def test_a_merge_writes_only_the_new_record_and_the_one_it_succeeds(spark, tables, out):
+    records, table = read_table(spark, tables, "registrations"), registry.version_table(out)
+    newest = registry.find_version(records, "model", "diabetes_model").record_id
+    for load in (f"record_id != {newest}", "true", "true"):
+        registry.merge_versions(table, records.where(load))
+    assert_rows(out.read("versions/load-1").select("is_latest"), [(False,), (True,)])
+    assert out.read("versions/load-2").isEmpty()
+
+
+def test_loads_are_compacted_in_tiers_and_keep_the_best_row(frame, out, monkeypatch):
+    monkeypatch.setattr(merged_table, "LOADS_PER_COMPACTION", 2)
+    table = MergedTable(out, "best", "id int, mark int, load int", key=["id"], rank=["mark"])
+    for number, mark in enumerate([5, 9, 2, 9, 1, 0, 3]):
+        table.merge(frame(table.schema, [(-1, mark, number), (number, 0, number)]).coalesce(1))
+    assert_rows(table.read(), [(-1, 9, 3), *((number, 0, number) for number in range(7))])
+    assert (table.loads(), len(table.read().inputFiles())) == (7, 3)
+
+
 def test_a_merge_that_died_halfway_is_not_seen(frame, out):
-    table = MergedTable(out, "ids", "id int", F.col("id"), lambda rows: rows.distinct(), buckets=1)
+    table = MergedTable(out, "ids", "id int")
     table.merge(frame("id int", [[1]]))
-    frame("id int", [[99]]).write.parquet(out.path("ids/v2/bucket=0"))
+    frame("id int", [[99]]).write.parquet(out.path("ids/load-1/v1/part"))
     assert_rows(table.read(), [(1,)])
     table.merge(frame("id int", [[2]]))
     assert_rows(table.read(), [(1,), (2,)])
@@ -61,9 +79,10 @@ def test_the_first_version_in_an_empty_registry(frame, out):
 
 
 def test_best_runs_are_registered_only_once(spark, tables, out):
-    added = experiments.best_run_registration(spark, tables, output_dir=out.root).collect()
-    assert added and experiments.best_run_registration(spark, tables, output_dir=out.root).isEmpty()
-    new = registry.number_versions(out.read("registrations")).where("path like 'runs/%'")
+    options = {"model_path": "runs/{run_id}", "output_dir": out.root}
+    added = experiments.best_run_registration(spark, tables, **options).collect()
+    assert added and experiments.best_run_registration(spark, tables, **options).isEmpty()
+    new = registry.number_versions(out.read("registrations")).where("path = 'runs/' || run_id")
     assert_rows(
         new.selectExpr("run_id", "version", "double(properties['AUC'])"),
         [(row.run_id, row.version, row.auc) for row in added],

@@ -57,6 +57,15 @@ def test_requests_are_scored_once_however_late_they_repeat(spark, tables, tmp_pa
     assert_same_rows(result, final_answer(request_scoring_stream, tables))
 
 
+def test_a_backlog_is_worked_off_in_bounded_steps(spark, small_tables, tmp_path, monkeypatch, out):
+    monkeypatch.setattr("fitmill.sources.tables.MAX_BYTES_PER_ARRIVAL", 1)
+    for arrival in in_two_arrivals(small_tables, "run_metrics"):
+        data_dir = add_rows(tmp_path, "run_metrics", arrival)
+    result = run_monitor_stream(spark, data_dir, output_dir=out.root)
+    assert_same_rows(result, final_answer(run_monitor_stream, small_tables))
+    assert len(out.versions("monitor/*")) == 2
+
+
 def test_only_new_files_are_scored_even_if_they_look_old(spark, tables, tmp_path, out):
     data_dir = add_rows(tmp_path, "registrations", table_rows(tables, "registrations"))
     first, second = in_two_arrivals(tables, "stored_files")
