@@ -7,7 +7,7 @@ are the plain class shares, and a class without rows keeps its place with probab
 from __future__ import annotations
 
 from abc import abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,18 +26,31 @@ class _BayesLearner(Learner):
     label: str
     classes: int
 
-    def _by_class(self, frame: DataFrame, *statistics: Callable[[str], Column]) -> list[np.ndarray]:
-        """The labels that occur, their shares, and a class-by-feature matrix per statistic."""
-        rows = (
-            frame.where(F.col(self.label).between(0, self.classes - 1))
-            .groupBy(self.label)
-            .agg(F.count("*"), *(F.array(*map(each, self.features)) for each in statistics))
-            .collect()
-        )
-        if not rows:
-            raise ValueError("there are no rows to fit on")
-        labels, counts, *matrices = map(np.array, zip(*sorted(rows)))
-        return [labels, counts / counts.sum(), *matrices]
+    @abstractmethod
+    def _from_statistics(self, labels: np.ndarray, priors: np.ndarray, *matrices) -> Fitted:
+        """A model from the labels that occur, their shares, and a matrix per ``statistics``."""
+
+    def _fit(self, frame: DataFrame) -> Fitted:
+        return self.fit_subsets(frame, [F.lit(True)])[0]
+
+    def fit_subsets(self, frame: DataFrame, subsets: Sequence[Column]) -> list[Fitted]:
+        """One model for the rows that meet each condition, all from a single aggregation."""
+
+        def summary(is_member: Column) -> Column:
+            values = [F.when(is_member, F.col(name)) for name in self.features]
+            arrays = (F.array(*map(each, values)) for each in self.statistics)
+            return F.struct(F.count_if(is_member), *arrays)
+
+        labelled = frame.where(F.col(self.label).between(0, self.classes - 1))
+        classes = sorted(labelled.groupBy(self.label).agg(*map(summary, subsets)).collect())
+        models = []
+        for place in range(1, len(subsets) + 1):
+            present = [(row[0], *row[place]) for row in classes if row[place][0]]
+            if not present:
+                raise ValueError("there are no rows to fit on")
+            labels, counts, *matrices = map(np.array, zip(*present))
+            models.append(self._from_statistics(labels, counts / counts.sum(), *matrices))
+        return models
 
 
 @dataclass(eq=False)
@@ -46,8 +59,9 @@ class GaussianBayes(_BayesLearner):
 
     smoothing: float = 1e-9
 
-    def _fit(self, frame: DataFrame) -> GaussianBayesModel:
-        labels, priors, means, variances = self._by_class(frame, F.avg, F.var_pop)
+    statistics = (F.avg, F.var_pop)
+
+    def _from_statistics(self, labels, priors, means, variances) -> GaussianBayesModel:
         overall = priors @ (variances + (means - priors @ means) ** 2)
         variances += self.smoothing * (overall.max() or 1.0)
         constants = np.log(priors) - np.log(variances).sum(axis=1) / 2
@@ -63,8 +77,9 @@ class MultinomialBayes(_BayesLearner):
 
     smoothing: float = 1.0
 
-    def _fit(self, frame: DataFrame) -> MultinomialBayesModel:
-        labels, priors, sums, lowest = self._by_class(frame, F.sum, F.min)
+    statistics = (F.sum, F.min)
+
+    def _from_statistics(self, labels, priors, sums, lowest) -> MultinomialBayesModel:
         if lowest.min() < 0:
             raise ValueError("multinomial naive Bayes needs features that are not negative")
         counts = sums + self.smoothing

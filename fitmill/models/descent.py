@@ -20,7 +20,10 @@ class Descent:
     def __init__(self, penalty: np.ndarray, curvature: np.ndarray, cost: float, columns: int):
         self.penalty, self.cost = penalty, cost
         bound = penalty + cost * curvature
-        self.inverse = np.linalg.inv(bound + 1e-12 * np.diag(np.diag(bound)))
+        # Eigenvalues are used because some OpenBLAS builds hang in ``inv`` once a JVM was forked.
+        scale = np.sqrt(np.outer(np.diag(bound), np.diag(bound)))
+        values, vectors = np.linalg.eigh(bound / scale)
+        self.inverse = (vectors / (values.clip(0) + 1e-12)) @ vectors.T / scale
         self.weights = self.trial = self.gradient = np.zeros((len(penalty), columns))
         self.values = [np.full(columns, np.inf)]
         self.stride = np.ones(columns)

@@ -11,6 +11,7 @@ separate series of passes for each of them.
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -29,7 +30,10 @@ from fitmill.models.shares import Block, Shares, add, map_features
 from fitmill.operators.cleaning import expand_array
 from fitmill.sources.workspace import checkpointed
 
+logger = logging.getLogger(__name__)
+
 NO_FOLD = -1
+MAX_PASSES = 200
 HINGE_SMOOTHING = 0.5
 _CURVATURE = 1 / (2 * HINGE_SMOOTHING)
 _CHUNK_ROWS = 2048
@@ -64,7 +68,8 @@ class Svm(Learner):
     """Minimises half the squared norm of each decision function plus ``cost`` times its loss.
 
     ``kernel`` is 'linear' or 'rbf', exp(-gamma * squared distance). Without a ``gamma`` it is
-    1 / (number of features * variance of all training inputs).
+    1 / (number of features * variance of all training inputs). A fit that is still improving by
+    ``tolerance`` after ``max_passes`` logs a warning.
     """
 
     label: str
@@ -74,7 +79,7 @@ class Svm(Learner):
     cost: float = 1.0
     gamma: float | None = None
     landmarks: int = 96
-    max_passes: int = 30
+    max_passes: int = MAX_PASSES
     tolerance: float = 3e-3
     seed: int = 0
 
@@ -135,6 +140,8 @@ def fit_svms_by_fold(
             if not unfinished:
                 break
             _advance(shares, unfinished)
+    if not all(descent.has_converged(lead.tolerance) for _, descent in fits):
+        logger.warning("the fit of %s had not converged in %d passes", lead.label, lead.max_passes)
     models = (SvmModel(basis.gamma, basis.landmarks, descent.weights) for basis, descent in fits)
     return [[next(models) for _ in held_out] for _ in machines]
 

@@ -2,31 +2,41 @@
 
 from __future__ import annotations
 
+import math
+import operator
 from abc import abstractmethod
 from dataclasses import dataclass
-
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from functools import reduce
+
+from pyspark.ml import Estimator, Model, Transformer
+from pyspark.ml.classification import (
+    DecisionTreeClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fitmill.models.base import Learner, feature_vector
-from fitmill.session import spread_count
+from fitmill.models.base import Learner, feature_vector, with_class_outputs
 
 CHECKPOINT_INTERVAL = 20
+MAX_TASK_ROWS = 1_000_000
 # Rows times trees.
-MIN_TASK_WORK = 100_000
+UNIT_OF_WORK = 60_000
 
 
 @dataclass(eq=False)
 class _TreeLearner(Learner):
     """Each level of depth costs a pass over the rows and doubles the statistics to exchange.
 
-    With a ``key``, a small table is first spread over the cores, the same way on every run.
+    MLlib samples rows by their position. They are therefore placed by their ``key``, in a number
+    of tasks that follows from their count, which gives the same trees for any layout and cluster.
     """
 
     label: str
-    key: str | None = None
+    key: str
     trees: int = 1
     max_depth: int = 10
     bins: int = 32
@@ -36,14 +46,13 @@ class _TreeLearner(Learner):
     def _estimator(self, **settings) -> Estimator: ...
 
     def _fit(self, frame: DataFrame) -> Model:
-        if self.key and (cores := spread_count(frame)):
-            # Every task exchanges statistics for every node, so a small table gets only as many
-            # tasks as pay. MLlib samples by position, hence rows are placed by their key.
-            rows = frame.count()
-            if not rows:
-                raise ValueError("there are no rows to fit on")
-            tasks = max(min(cores, rows * self.trees // MIN_TASK_WORK), 2)
-            frame = frame.repartition(tasks, self.key).sortWithinPartitions(self.key)
+        rows = frame.count()
+        if not rows:
+            raise ValueError("there are no rows to fit on")
+        # Tasks divide the rows, but each exchanges statistics for every node.
+        balanced = round(math.sqrt(rows * self.trees / UNIT_OF_WORK))
+        tasks = max(balanced, math.ceil(rows / MAX_TASK_ROWS), 2)
+        frame = frame.repartition(tasks, self.key).sortWithinPartitions(self.key)
         estimator = self._estimator(
             labelCol=self.label,
             maxDepth=self.max_depth,
@@ -77,6 +86,26 @@ class Forest(_TreeLearner):
         return RandomForestClassifier(numTrees=self.trees, featureSubsetStrategy="sqrt", **settings)
 
 
+class LeadingTrees(Transformer):
+    """The first trees of a forest. Trees are grown independently, so these are a smaller forest."""
+
+    def __init__(self, forest: RandomForestClassificationModel, trees: int):
+        super().__init__()
+        self.trees, self.classes = forest.trees[:trees], forest.numClasses
+
+    def _transform(self, frame: DataFrame) -> DataFrame:
+        names = [f"_tree_{i}" for i in range(len(self.trees))]
+        for tree, name in zip(self.trees, names):
+            outputs = {tree.probabilityCol: name, tree.rawPredictionCol: "", tree.predictionCol: ""}
+            frame = tree.transform(frame, outputs)
+        frame = frame.withColumns({name: vector_to_array(F.col(name)) for name in names})
+        means = (
+            reduce(operator.add, (F.col(name)[index] for name in names)) / len(names)
+            for index in range(self.classes)
+        )
+        return with_class_outputs(frame, F.array(*means)).drop(*names)
+
+
 @dataclass(eq=False)
 class RegressionForest(_TreeLearner):
     """The mean of bagged regression trees that try every feature at each split."""

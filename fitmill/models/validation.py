@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
+from collections import ChainMap, defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass, replace
 from functools import partial
 from itertools import chain, product
 from statistics import fmean
@@ -14,11 +14,16 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitmill.functions.vectors import entries
+from fitmill.models.bayes import GaussianBayes, MultinomialBayes
 from fitmill.models.svm import Svm, fit_svms_by_fold
+from fitmill.models.trees import Forest, LeadingTrees
 from fitmill.operators.metrics import accuracy
 from fitmill.session import concurrently
 from fitmill.sources.workspace import checkpointed
 
+# Fitted models by the number of their candidate and of the fold that they have not seen.
+ByFold = dict[tuple[int, int], Transformer]
+
 
 @dataclass(frozen=True)
 class FoldScores:
@@ -79,23 +84,43 @@ def cross_validate(
 ) -> list[FoldScores]:
     """Score every candidate on each fold after fitting it on the others.
 
-    ``fold`` holds numbers from 0 to ``folds`` - 1. Fits run ``parallelism`` at a time, except that
-    all support vector machines are fitted for all folds at once. Each fold is then read once.
+    ``fold`` holds numbers from 0 to ``folds`` - 1. Fits run ``parallelism`` at a time and share
+    what they can: support vector machines their passes, naive Bayes one aggregation for all folds,
+    and forests that differ only in size the trees of the largest. Each fold is then read once.
     """
     spark, rows = frame.sparkSession, checkpointed(frame)
-    machines = {i: each for i, each in enumerate(candidates) if isinstance(each, Svm)}
-
-    def fit_one(candidate: int, index: int) -> dict[tuple[int, int], Transformer]:
-        return {(candidate, index): candidates[candidate].fit(rows.where(F.col(fold) != index))}
-
-    def fit_machines() -> dict[tuple[int, int], Transformer]:
-        fitted = fit_svms_by_fold(list(machines.values()), rows, fold, range(folds))
-        return dict(zip(product(machines, range(folds)), chain(*fitted)))
-
-    others = [i for i in range(len(candidates)) if i not in machines]
-    fits = [partial(fit_one, *each) for each in product(others, range(folds))]
+    training_parts = [F.col(fold) != index for index in range(folds)]
+
+    def fit_one(number: int, index: int) -> ByFold:
+        return {(number, index): candidates[number].fit(rows.where(training_parts[index]))}
+
+    def fit_bayes(number: int) -> ByFold:
+        fitted = candidates[number].fit_subsets(rows, training_parts)
+        return {(number, index): model for index, model in enumerate(fitted)}
+
+    def fit_forests(numbers: list[int], index: int) -> ByFold:
+        *smaller, largest = sorted(numbers, key=lambda number: candidates[number].trees)
+        fitted = fit_one(largest, index)
+        forest = fitted[largest, index]
+        return fitted | {(n, index): LeadingTrees(forest, candidates[n].trees) for n in smaller}
+
+    def fit_machines(numbers: list[int]) -> ByFold:
+        fitted = fit_svms_by_fold([candidates[n] for n in numbers], rows, fold, range(folds))
+        return dict(zip(product(numbers, range(folds)), chain(*fitted)))
+
+    fits, machines, forests = [], [], defaultdict(list)
+    for number, candidate in enumerate(candidates):
+        if isinstance(candidate, Svm):
+            machines.append(number)
+        elif isinstance(candidate, Forest):
+            forests[astuple(replace(candidate, trees=1))].append(number)
+        elif isinstance(candidate, (GaussianBayes, MultinomialBayes)):
+            fits.append(partial(fit_bayes, number))
+        else:
+            fits += [partial(fit_one, number, index) for index in range(folds)]
+    fits[:0] = [partial(fit_forests, *each) for each in product(forests.values(), range(folds))]
     if machines:
-        fits.insert(0, fit_machines)
+        fits.insert(0, partial(fit_machines, machines))
     models = ChainMap(*concurrently(spark, fits, parallelism))
 
     def score_fold(index: int) -> Row:

@@ -14,7 +14,7 @@ from fitmill.models.base import class_outputs
 from fitmill.models.bayes import GaussianBayes, MultinomialBayes
 from fitmill.models.linear import Logistic
 from fitmill.models.preparation import Preparation, assembler
-from fitmill.models.svm import CalibratedSvm, Svm
+from fitmill.models.svm import MAX_PASSES, CalibratedSvm, Svm
 from fitmill.operators.metrics import accuracy
 from fitmill.operators.reports import write_multiclass_report
 from fitmill.operators.sampling import exact_holdout, random_holdout
@@ -49,12 +49,14 @@ def penguin_species_svm(
     *,
     cost: float = 1.0,
     gamma: float = 0.25,
+    max_passes: int = MAX_PASSES,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Fit a kernel SVM with calibrated probabilities on standardised measures, and save it."""
     out = Workspace.open(spark, output_dir)
     rows = exact_holdout(penguins(spark, data_dir), "penguin_id", stratify="species")
-    machine = Svm("species", "penguin_id", len(PENGUIN_SPECIES), cost=cost, gamma=gamma)
+    settings = {"cost": cost, "gamma": gamma, "max_passes": max_passes}
+    machine = Svm("species", "penguin_id", len(PENGUIN_SPECIES), **settings)
     scaling = Preparation(standardize=PENGUIN_MEASURES)
     model = out.save_and_reload(fit_on_training_part(rows, scaling, CalibratedSvm(machine)))
     scored = out.write("predictions", identify_penguins(model, rows))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fitmill.models.bayes import GaussianBayes, MultinomialBayes
 from fitmill.models.linear import Logistic
 from fitmill.models.preparation import assembler
-from fitmill.models.svm import Svm, fit_svms
+from fitmill.models.svm import MAX_PASSES, Svm, fit_svms
 from fitmill.models.trees import Forest, Tree
 from fitmill.models.validation import (
     FoldScores,
@@ -44,16 +44,18 @@ SVM_SETTINGS = {
 
 _CLASSES = len(PENGUIN_SPECIES)
 _svm = partial(Svm, "species", "penguin_id", _CLASSES)
-_forest = partial(Forest, "species", max_depth=8)
-_tree = partial(Tree, "species", max_depth=8)
+_forest = partial(Forest, "species", "penguin_id")
+_tree = partial(Tree, "species", "penguin_id")
 _logistic = partial(Logistic, "species", multinomial=True, tolerance=1e-5)
 
 
-def digit_svm_comparison(spark: SparkSession, data_dir: str, *, landmarks: int = 256) -> DataFrame:
+def digit_svm_comparison(
+    spark: SparkSession, data_dir: str, *, landmarks: int = 256, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Compare five support vector classifiers of handwritten digits on one 20% hold-out."""
     rows = random_holdout(digits(spark, data_dir), "image_id", test_share=0.2)
     machines = [
-        Svm("label", "image_id", DIGITS, landmarks=landmarks, **setting)
+        Svm("label", "image_id", DIGITS, landmarks=landmarks, max_passes=max_passes, **setting)
         for setting in SVM_SETTINGS.values()
     ]
     models = fit_svms(machines, training_part(rows))
@@ -68,12 +70,12 @@ def digit_svm_comparison(spark: SparkSession, data_dir: str, *, landmarks: int =
 
 
 def forest_size_comparison(
-    spark: SparkSession, data_dir: str, *, sizes: Sequence[int] = (10, 40)
+    spark: SparkSession, data_dir: str, *, sizes: Sequence[int] = (10, 40), max_depth: int = 8
 ) -> DataFrame:
     """Compare random forests of several sizes on one 20% hold-out of the penguins."""
     birds = assembler(PENGUIN_MEASURES).transform(penguins(spark, data_dir))
     rows = random_holdout(birds, "penguin_id", test_share=0.2)
-    forests = [_forest(key="penguin_id", trees=size) for size in sizes]
+    forests = [_forest(trees=size, max_depth=max_depth) for size in sizes]
     models = concurrently(spark, [partial(forest.fit, training_part(rows)) for forest in forests])
     scored, accuracies = compare_on_holdout(models, held_out_part(rows), "penguin_id", "species")
     return scored.select(
@@ -85,9 +87,21 @@ def forest_size_comparison(
     )
 
 
-def model_cross_validation(spark: SparkSession, data_dir: str, *, folds: int = 5) -> DataFrame:
+def model_cross_validation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folds: int = 5,
+    max_depth: int = 8,
+    max_passes: int = MAX_PASSES,
+) -> DataFrame:
     """Score four classifier families on each stratified fold of the penguins."""
-    families = {"forest": _forest(), "logistic": _logistic(), "tree": _tree(), "svm": _svm()}
+    families = {
+        "forest": _forest(max_depth=max_depth),
+        "logistic": _logistic(),
+        "tree": _tree(max_depth=max_depth),
+        "svm": _svm(max_passes=max_passes),
+    }
     scores = _cross_validate(list(families.values()), penguins(spark, data_dir), folds)
     rows = [
         (family, fold, *counts, score.mean_accuracy)
@@ -99,17 +113,26 @@ def model_cross_validation(spark: SparkSession, data_dir: str, *, folds: int = 5
     return local_frame(spark, rows, schema)
 
 
-def model_family_grid_search(spark: SparkSession, data_dir: str, *, folds: int = 5) -> DataFrame:
+def model_family_grid_search(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folds: int = 5,
+    max_depth: int = 8,
+    max_passes: int = MAX_PASSES,
+) -> DataFrame:
     """Cross-validate a grid of settings for six families and mark each family's best."""
+    svm = partial(_svm, gamma=0.25, max_passes=max_passes)
+    forest, tree = (partial(family, max_depth=max_depth) for family in (_forest, _tree))
     grids = {
         "svm": {
-            f"C={cost},kernel={kernel}": _svm(kernel=kernel, cost=cost, gamma=0.25)
+            f"C={cost},kernel={kernel}": svm(kernel=kernel, cost=cost)
             for cost in (1, 10, 20)
             for kernel in ("rbf", "linear")
         },
-        "forest": {f"trees={trees}": _forest(trees=trees) for trees in (2, 10, 20)},
+        "forest": {f"trees={trees}": forest(trees=trees) for trees in (2, 10, 20)},
         "logistic": {f"C={cost}": _logistic(rate=1 / cost) for cost in (1, 8, 40)},
-        "tree": {f"criterion={name}": _tree(criterion=name) for name in ("gini", "entropy")},
+        "tree": {f"criterion={name}": tree(criterion=name) for name in ("gini", "entropy")},
         "gaussian_bayes": {"": GaussianBayes(PENGUIN_MEASURES, "species", _CLASSES)},
         "multinomial_bayes": {"": MultinomialBayes(PENGUIN_MEASURES, "species", _CLASSES)},
     }

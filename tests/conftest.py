@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 import pytest
+from pyspark import SparkContext
 
 from fitmill.operators import ordering
 from fitmill.session import build_session, local_frame
@@ -48,3 +51,21 @@ def frame(spark):
 def thin_slices(monkeypatch):
     """Cuts even a few rows into many slices, so that results depend on what is carried over."""
     monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 1)
+
+
+@pytest.fixture
+def other_cluster(spark, monkeypatch):
+    """Opens a block in which the session reports two cores and shuffles to three tasks."""
+
+    @contextmanager
+    def block():
+        before = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", 3)
+        try:
+            with monkeypatch.context() as patch:
+                patch.setattr(SparkContext, "defaultParallelism", 2)
+                yield
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", before)
+
+    return block

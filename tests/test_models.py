@@ -9,15 +9,15 @@ from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 from pytest import approx
 
-from fitmill.models import search, shares
+from fitmill.models import search, shares, trees
 from fitmill.models.base import class_outputs
 from fitmill.models.bayes import GaussianBayes, MultinomialBayes
 from fitmill.models.linear import GroupedLeastSquares, Logistic
 from fitmill.models.preparation import Preparation, assembler
 from fitmill.models.svm import CalibratedSvm, Svm, fit_svms, fit_svms_by_fold
-from fitmill.models.trees import Forest, Tree
+from fitmill.models.trees import Forest, LeadingTrees, RegressionForest, Tree
 from fitmill.models.validation import cross_validate
-from fitmill.operators.encoding import vocabulary
+from fitmill.operators.encoding import category_code, vocabulary, with_label_codes
 from fitmill.plans.features import town_encodings
 from tests.brute_force import with_ones
 from tests.support import add_rows, assert_rows, assert_same_rows
@@ -57,6 +57,17 @@ def test_an_overlong_vocabulary_is_refused_and_not_cut(spark):
         vocabulary(spark.range(11), "id", limit=10)
 
 
+def test_label_codes_have_no_limit(spark):
+    labels = spark.range(60_000).withColumn("label", F.nullif(F.col("id") * 2, F.lit(0)))
+    coded = with_label_codes(labels, "label", "code", "id")
+    assert coded.where("code <=> nullif(id - 1, -1)").count() == 60_000
+
+
+def test_a_long_vocabulary_is_searched_by_halving(spark):
+    codes = spark.range(-1, 1001).select("id", category_code("id", range(0, 1000, 2)))
+    assert_rows(codes, [(i, None if i % 2 or i == 1000 else i // 2) for i in range(-1, 1001)])
+
+
 def test_dummies_have_distinct_names_and_a_chosen_baseline(spark, tmp_path, out):
     homes = [{"sale_id": i, "town": town} for i, town in enumerate(["A.b", "a b", "c", None])]
     data_dir = add_rows(tmp_path, "homes", homes)
@@ -108,6 +119,13 @@ def test_a_logistic_fit_that_is_cut_short_says_so(rings, caplog):
     assert "not converged" in caplog.text
 
 
+def test_a_machine_that_is_cut_short_says_so(rings, caplog):
+    Svm("z", "id", 3, "linear").fit(rings)
+    assert "not converged" not in caplog.text
+    Svm("z", "id", 3, max_passes=2).fit(rings)
+    assert "not converged in 2 passes" in caplog.text
+
+
 def test_only_the_kernel_machine_separates_rings(rings):
     kernel, linear = fit_svms([Svm("z", "id", 3, cost=10), Svm("z", "id", 3, "linear")], rings)
     assert kernel.transform(rings).where("prediction = z").count() > 880
@@ -141,10 +159,27 @@ def test_cross_validation_leaves_an_empty_fold_out_of_the_mean(rings):
         assert score.mean_accuracy > 0.85
 
 
-def test_a_forest_does_not_depend_on_the_partitioning(rings):
-    forest = Forest("z", "id", trees=5, max_depth=4)
-    first, second = (forest.fit(rows).transform(rings) for rows in (rings, rings.repartition(3)))
-    assert_same_rows(*(scored.select("id", *class_outputs(3)) for scored in (first, second)))
+@pytest.mark.parametrize("kind", [Forest, RegressionForest])
+def test_a_forest_is_the_same_for_any_layout_and_cluster(rings, other_cluster, monkeypatch, kind):
+    monkeypatch.setattr(trees, "MAX_TASK_ROWS", 200)
+    forest = kind("z", "id", trees=5, max_depth=4)
+    first = forest.fit(rings.coalesce(1))
+    with other_cluster():
+        second = forest.fit(rings.repartition(40))
+    assert first.toDebugString.split("\n")[1:] == second.toDebugString.split("\n")[1:]
+
+
+def test_the_leading_trees_of_a_forest_vote_like_a_forest(rings):
+    forest = Forest("z", "id", trees=3, max_depth=4).fit(rings)
+    for count, model in [(1, forest.trees[0]), (3, forest)]:
+        scored = LeadingTrees(forest, count).transform(rings), model.transform(rings)
+        assert_same_rows(*(rows.select("id", *class_outputs(3)) for rows in scored))
+
+
+def test_bayes_models_from_one_aggregation_equal_separate_fits(rings):
+    bayes, subsets = GaussianBayes("xy", "z", 3), [F.col("fold") == 0, F.col("z") > 0]
+    for subset, model in zip(subsets, bayes.fit_subsets(rings, subsets)):
+        assert np.array(model.weights) == approx(np.array(bayes.fit(rings.where(subset)).weights))
 
 
 @pytest.mark.parametrize("mix_into", [None, 12])
