@@ -5,6 +5,19 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+
+def newest_network(networks: DataFrame, name: str, with_head: bool = False) -> Row:
+    """The newest row of ``image_networks`` by that name, or the newest that can also classify."""
+    candidates = networks.where(F.col("name") == name)
+    if with_head:
+        candidates = candidates.where((F.size("head") > 0) & (F.size("class_names") > 0))
+    newest = candidates.agg(F.max(F.struct("saved_at", "network_id"))["network_id"]).first()[0]
+    if newest is None:
+        raise LookupError(f"no network {name!r}{' with a head' * with_head} is saved")
+    return candidates.where(F.col("network_id") == newest).first()
 
 
 def onnx_network(model: bytes) -> Callable[[np.ndarray], np.ndarray]:
@@ -18,24 +31,7 @@ def onnx_network(model: bytes) -> Callable[[np.ndarray], np.ndarray]:
             options = onnxruntime.SessionOptions()
             options.intra_op_num_threads = 1
             sessions.append(onnxruntime.InferenceSession(model, options))
-        return sessions[0].run(None, {sessions[0].get_inputs()[0].name: tensors})[0]
+        features = sessions[0].run(None, {sessions[0].get_inputs()[0].name: tensors})[0]
+        return features.reshape(len(tensors), -1)
 
     return run
-
-
-def edge_network(tensors: np.ndarray, directions: int = 16, stride: int = 4) -> np.ndarray:
-    """A bank of oriented edge filters with global pooling, for when no trained network is at hand.
-
-    It resembles a trained network's first layer and tells outlines apart, but nothing subtler.
-    """
-    blocks = (tensors[..., i::stride, j::stride] for i in range(stride) for j in range(stride))
-    down, across = np.gradient(sum(blocks), axis=(2, 3))
-    turns = np.arctan2(down, across) / (2 * np.pi)
-    direction = np.rint(turns * directions).astype(int) % directions
-    pooled = np.array(
-        [
-            np.bincount(bins.ravel(), strength.ravel(), directions)
-            for bins, strength in zip(direction, np.hypot(down, across))
-        ]
-    )
-    return directions * pooled / np.maximum(pooled.sum(axis=1, keepdims=True), 1e-9)

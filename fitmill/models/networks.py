@@ -2,7 +2,8 @@
 
 Every share of the rows takes mini-batch steps from the same weights, and Spark averages the
 results by row count (McMahan et al. 2017). The cluster synchronises once per epoch or less, not
-once per batch. Networks that read the same rows are trained in the same passes.
+once per batch. Networks that read the same rows are trained in the same passes. Shares follow from
+the row count and the keys alone, so the weights are the same for any file layout and cluster.
 """
 
 from __future__ import annotations
@@ -22,12 +23,9 @@ from fitmill.models.layers import Architecture, Convolutional, Dense
 from fitmill.models.shares import DRAW, Block, Shares, map_features, reduce_rows
 from fitmill.operators.metrics import SMALLEST_PROBABILITY
 from fitmill.operators.registry import weight_rows
-from fitmill.session import core_count, local_frame, split_count
+from fitmill.session import local_frame
 
 INITIALISATION_ROWS = 32
-MIN_STEPS_PER_COPY = 100
-# A scan that occupies all cores more often than this has plenty of rows, and is not counted.
-MAX_WAVES_TO_COUNT = 4
 
 # Adam's decay rates and the guard of its division (Kingma and Ba 2015).
 _BETA_1, _BETA_2, _EPSILON = 0.9, 0.999, 1e-8
@@ -98,8 +96,9 @@ class Training:
     """The passes that a group of networks shares.
 
     Every row counts ``repeats`` times per epoch. Shares are averaged and restarted from the average
-    every ``epochs_per_merge`` epochs. Averaging many short walks gets nowhere, so a small table is
-    dealt into no more shares than leave each ``min_steps`` batches per epoch.
+    every ``epochs_per_merge`` epochs. Averaging many short walks gets nowhere, so shares grow in
+    length as they grow in number: there are ``breadth`` of them for each batch in one, until they
+    hold ``max_share_rows`` rows.
     """
 
     label: str
@@ -107,7 +106,8 @@ class Training:
     epochs: int
     epochs_per_merge: int = 1
     repeats: int = 1
-    min_steps: int = 24
+    breadth: float = 1 / 16
+    max_share_rows: int = 16_000
     seed: int = 0
 
     def fit(self, recipes: Sequence[Recipe], frame: DataFrame) -> list[NetworkModel]:
@@ -117,12 +117,12 @@ class Training:
 
     def deal(self, frame: DataFrame, batch_size: int) -> AbstractContextManager[Shares]:
         """Mix the rows, which may be stored by class, and cache them for ``fit_shares``."""
-        cores = core_count(frame.sparkSession)
-        waves = math.ceil(split_count(frame) / cores)
-        parts = waves * cores
-        if waves <= MAX_WAVES_TO_COUNT:
-            parts = min(parts, frame.count() * self.repeats // (self.min_steps * batch_size))
-        return Shares.of(frame, self.key, self.label, seed=self.seed, mix_into=max(parts, 2))
+        shares = self.share_count(frame.count(), batch_size)
+        return Shares.of(frame, self.key, self.label, seed=self.seed, mix_into=shares)
+
+    def share_count(self, rows: int, batch_size: int) -> int:
+        balanced = math.sqrt(self.breadth * rows * self.repeats / batch_size)
+        return max(round(balanced), math.ceil(rows / self.max_share_rows), 2)
 
     def fit_shares(self, recipes: Sequence[Recipe], shares: Shares) -> list[NetworkModel]:
         """The same on rows that ``deal`` has cached."""
@@ -174,35 +174,27 @@ def _walk(
     repeats: int,
     seed: int,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Take mini-batch steps; return the weights after each epoch, the moments and the losses.
-
-    A step of a tiny network is mostly call overhead. A large share is therefore divided further
-    among copies of the network, which step as one array and are averaged like the shares.
-    """
+    """Take mini-batch steps; return the weights after each epoch, the moments and the losses."""
     architecture, size, visits = recipe.architecture, recipe.batch_size, len(rows) * repeats
-    count = min(architecture.weights_at_once // weights.size, visits // (size * MIN_STEPS_PER_COPY))
-    copies, across_copies = ((count,), (-2,)) if count > 1 else ((), ())
-    weights = np.tile(weights, (*copies, 1))
-    moments = np.array([np.tile(moment, (*copies, 1)) for moment in moments])
+    weights, moments = weights.copy(), moments.copy()
     matrices = layers.split_layers(architecture, weights)
-    targets = np.eye(matrices[-1].shape[-2], dtype=weights.dtype)[labels]
-    length = math.ceil(visits / math.prod(copies))
-    batch_starts = range(0, length, size)
+    targets = np.eye(len(matrices[-1]), dtype=weights.dtype)[labels]
+    batch_starts = range(0, visits, size)
     trail, losses = [], np.zeros(len(epochs))
     for i, epoch in enumerate(epochs):
         random = np.random.default_rng([seed, epoch])
-        order = np.resize(random.permutation(visits) % len(rows), (*copies, length))
+        order = random.permutation(visits) % len(rows)
         for step, start in enumerate(batch_starts, epoch * len(batch_starts) + 1):
-            batch = order[..., start : start + size]
+            batch = order[start : start + size]
             loss, gradient = layers.loss_and_gradient(
                 architecture, matrices, rows[batch], targets[batch], random
             )
-            losses[i] += loss / order.size
-            gradient /= batch.shape[-1]
+            losses[i] += loss / visits
+            gradient /= len(batch)
             move = _adam(gradient, moments, step) if recipe.optimizer == "adam" else gradient
             weights -= recipe.learning_rate * move
-        trail.append(weights.mean(axis=across_copies))
-    return np.array(trail), moments.mean(axis=across_copies), losses
+        trail.append(weights.copy())
+    return np.array(trail), moments, losses
 
 
 def _adam(gradient: np.ndarray, moments: np.ndarray, step: int) -> np.ndarray:

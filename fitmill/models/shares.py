@@ -151,7 +151,10 @@ def _unpickled(batches: Iterable[pa.RecordBatch]) -> Iterator:
 
 
 def _reduce(frame: DataFrame, partitions: int, produce: Callable, combine: Callable) -> Any:
-    """Combine what ``produce`` yields per partition, in levels until few results are left."""
+    """Combine what ``produce`` yields per partition, in levels until few results are left.
+
+    Results are combined in the order of their partitions, so even their rounding is repeatable.
+    """
 
     def combining(source: Callable) -> Callable:
         def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,6 +167,8 @@ def _reduce(frame: DataFrame, partitions: int, produce: Callable, combine: Calla
     partials = frame.mapInArrow(combining(produce), _PICKLED)
     while partitions > MERGE_FAN_IN:
         partitions = math.ceil(partitions / MERGE_FAN_IN)
-        partials = partials.repartition(partitions).mapInArrow(combining(_unpickled), _PICKLED)
+        numbered = partials.withColumn("origin", F.spark_partition_id())
+        in_order = numbered.repartitionById(partitions, "origin").sortWithinPartitions("origin")
+        partials = in_order.mapInArrow(combining(_unpickled), _PICKLED)
     results = [_unpickle(row.pickled) for row in partials.collect()]
     return reduce(combine, results) if results else None

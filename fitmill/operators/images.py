@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from fitmill.sources.images import map_images
 
+# The preparation that most pretrained networks expect.
+SHORT_SIDE, CROP_SIZE = 256, 224
+
 _SIZE = "width int, height int"
 _PROFILES = "line_means array<array<double>>, column_means array<array<double>>"
 
@@ -38,7 +41,7 @@ def normalize_images(files: DataFrame, mean: float = 0.5, std: float = 0.5) -> D
     return _readable(map_images(files, describe, f"{_SIZE}, {_PROFILES}, tensor binary"))
 
 
-def crop_images(files: DataFrame, short_side: int = 256, size: int = 224) -> DataFrame:
+def crop_images(files: DataFrame, short_side: int = SHORT_SIDE, size: int = CROP_SIZE) -> DataFrame:
     """Each readable image resized and cropped to RGB ``pixels``, with its line and column means."""
 
     def describe(image: np.ndarray) -> dict:
@@ -57,7 +60,7 @@ def square_images(files: DataFrame, side: int) -> DataFrame:
     def describe(image: np.ndarray) -> dict | None:
         if image.shape[:2] != (side, side):
             return None
-        return {**_size(image), "features": zlib.compress(image.tobytes(), 1)}
+        return {**_size(image), "features": deflate(image)}
 
     return _readable(map_images(files, describe, f"{_SIZE}, features binary"))
 
@@ -65,8 +68,8 @@ def square_images(files: DataFrame, side: int) -> DataFrame:
 def embed_images(
     files: DataFrame,
     network: Callable[[np.ndarray], np.ndarray],
-    short_side: int = 256,
-    size: int = 224,
+    short_side: int = SHORT_SIDE,
+    size: int = CROP_SIZE,
 ) -> DataFrame:
     """Resize, crop and normalise each readable image and take ``features`` from a frozen network.
 
@@ -74,10 +77,13 @@ def embed_images(
     """
 
     def describe(image: np.ndarray) -> dict:
-        tensor = to_tensor(resize_and_crop(image, short_side, size))
-        return {**_size(image), "features": np.asarray(network(tensor[None]), np.float32).ravel()}
+        return {**_size(image), "tensor": to_tensor(resize_and_crop(image, short_side, size))}
+
+    def embed(rows: list[dict]) -> list[dict]:
+        features = np.asarray(network(np.stack([row["tensor"] for row in rows])), np.float32)
+        return [{**row, "features": line} for row, line in zip(rows, features, strict=True)]
 
-    return _readable(map_images(files, describe, f"{_SIZE}, features array<float>"))
+    return _readable(map_images(files, describe, f"{_SIZE}, features array<float>", embed))
 
 
 def channel_profiles(images: DataFrame, key: str = "path") -> DataFrame:
@@ -86,6 +92,11 @@ def channel_profiles(images: DataFrame, key: str = "path") -> DataFrame:
     return images.select(key, planes).select(key, "channel", "plane.*")
 
 
+def deflate(image: np.ndarray) -> bytes:
+    """RGB bytes in the form that a convolutional network reads."""
+    return zlib.compress(image.tobytes(), 1)
+
+
 def to_tensor(image: np.ndarray, mean: float = 0.5, std: float = 0.5) -> np.ndarray:
     """RGB bytes as float32 planes: scaled to [0, 1], less ``mean``, over ``std``."""
     return (_planes(image) / 255 - mean) / std

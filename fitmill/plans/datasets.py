@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitmill.functions.numbers import is_finite
+from fitmill.operators.cleaning import stack_tables
+from fitmill.operators.file_datasets import fetch_file_dataset, register_file_dataset
 from fitmill.operators.registry import Registry
-from fitmill.session import cached
+from fitmill.session import concurrently
 from fitmill.sources.csv_files import parse_csv_files, scan_csv_files
-from fitmill.sources.files import find_files, list_datasets, read_folder, stored_files
+from fitmill.sources.files import file_store, find_files, list_datasets, read_collection
 from fitmill.sources.scoring_files import read_feature_files, write_feature_files
 from fitmill.sources.tables import DIABETES_FEATURES, read_table
 from fitmill.sources.workspace import Workspace
@@ -39,6 +42,12 @@ FILE_DATASETS = {
     "batch-data": ("batch-data/**",),
     "img_files": ("shapes/*/*.jpg", "shapes/*/*.png"),
 }
+FILE_DATASET_VERSIONS = (
+    ("img_files", ("shapes/*/*.jpg",)),
+    ("img_files", FILE_DATASETS["img_files"]),
+    ("diabetes file dataset", FILE_DATASETS["diabetes files"]),
+    ("diabetes file dataset", SCREENING_FILES),
+)
 
 
 def file_dataset_listing(
@@ -49,8 +58,26 @@ def file_dataset_listing(
     root: str | None = None,
 ) -> DataFrame:
     """List each dataset's files with their sizes, from the file store or a real folder ``root``."""
-    files = stored_files(spark, data_dir) if root is None else read_folder(spark, root)
-    return list_datasets(files, datasets)
+    return list_datasets(read_collection(spark, root or file_store(data_dir)), datasets)
+
+
+def file_dataset_versions(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    definitions: Sequence[tuple[str, Sequence[str]]] = FILE_DATASET_VERSIONS,
+    root: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Register each (name, patterns) as that dataset's next version, then fetch all their files."""
+    out = Workspace.open(spark, output_dir)
+    registry = Registry(out, read_table(spark, data_dir, "registrations"))
+    versions = [
+        (name, register_file_dataset(registry, name, root or file_store(data_dir), patterns))
+        for name, patterns in definitions
+    ]
+    fetches = (partial(fetch_file_dataset, registry.records(), *each) for each in versions)
+    return stack_tables(concurrently(spark, fetches)).drop("content")
 
 
 def diabetes_dataset_ingest(
@@ -74,14 +101,13 @@ def diabetes_dataset_ingest(
     else:
         parsed = parse_csv_files(find_files(spark, data_dir, paths), schema).drop("record_index")
     is_good = F.col("problem").isNull()
-    with cached(parsed.withColumn("record", F.when(~is_good, F.col("record")))) as records:
-        typed = records.where(is_good).drop("record", "problem").withColumnsRenamed(SCREENING_NAMES)
-        table = out.write("screenings", typed)
-        out.write("quarantine", records.where(~is_good).select("path", "record", "problem"))
+    records = parsed.withColumnsRenamed(SCREENING_NAMES)
+    records = records.withColumn("record", F.when(~is_good, F.col("record")))
+    out.write_split(records, screenings=is_good, quarantine=~is_good)
     registry = Registry(out, read_table(spark, data_dir, "registrations"))
     folder = out.latest("screenings")
     registry.register("dataset", SCREENING_DATASET, folder, tags={"format": "CSV"})
-    return table
+    return out.read("screenings", records.drop("record", "problem").schema)
 
 
 def batch_input_export(

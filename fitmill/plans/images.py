@@ -1,4 +1,4 @@
-"""Jobs over a folder of images with one subfolder per class.
+"""Jobs over a folder of images, which has one subfolder per class if they are labelled.
 
 A relative ``folder`` lies in the file store; an absolute path or a URL is read as real files.
 """
@@ -6,11 +6,15 @@ A relative ``folder`` lies in the file store; an absolute path or a URL is read
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fitmill.models.backbones import newest_network
+from fitmill.models.image_classifier import ImageClassifier
 from fitmill.operators.encoding import category_code, vocabulary
 from fitmill.operators.images import channel_profiles, crop_images, decode_images, normalize_images
 from fitmill.operators.profiling import first_per_group
-from fitmill.sources.images import image_files
+from fitmill.sources.images import image_files, image_paths, read_images
+from fitmill.sources.tables import read_table
 from fitmill.sources.workspace import Workspace
 
 
@@ -18,8 +22,7 @@ def first_image_per_class(
     spark: SparkSession, data_dir: str, *, folder: str = "shapes"
 ) -> DataFrame:
     """Show each class with its first file and its number of images, without reading any."""
-    files = image_files(spark, data_dir, folder).select("class_name", "path")
-    first = first_per_group(files, ["class_name"], "path")
+    first = first_per_group(image_paths(spark, data_dir, folder), ["class_name"], "path")
     return first.withColumnsRenamed({"path": "first_path", "row_count": "image_count"})
 
 
@@ -27,9 +30,9 @@ def image_folder_catalog(
     spark: SparkSession, data_dir: str, *, folder: str = "shapes", output_dir: str | None = None
 ) -> DataFrame:
     """Decode all images into the table ``images``; return their classes, sizes and mean colours."""
+    classes = vocabulary(image_paths(spark, data_dir, folder), "class_name")
     files = image_files(spark, data_dir, folder)
-    class_id = category_code("class_name", vocabulary(files, "class_name"))
-    images = decode_images(files.withColumn("class_id", class_id))
+    images = decode_images(files.withColumn("class_id", category_code("class_name", classes)))
     return Workspace.open(spark, output_dir).write("images", images).drop("pixels")
 
 
@@ -53,3 +56,31 @@ def image_resize_crop(
     """Write every image to ``crops`` at the size pretrained networks take; return its profiles."""
     crops = crop_images(image_files(spark, data_dir, folder), short_side, size)
     return channel_profiles(Workspace.open(spark, output_dir).write("crops", crops))
+
+
+def new_image_classification(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str = "",
+    network: str = "edge_net",
+    model_path: str | None = None,
+) -> DataFrame:
+    """Name the class of every image below ``folder`` with a saved model; nothing is fitted.
+
+    The model is the one that an image training job saved at ``model_path``, or else the newest
+    ``network`` with a head in ``image_networks``. A broken image keeps its row, with nulls.
+    """
+    if model_path:
+        network_id, model = None, ImageClassifier.load(model_path)
+    else:
+        saved = newest_network(read_table(spark, data_dir, "image_networks"), network, True)
+        model = ImageClassifier.of_head(saved.content, saved["head"], saved.class_names)
+        network_id = saved.network_id
+    return model.transform(read_images(spark, data_dir, folder)).select(
+        "path",
+        F.lit(network_id).cast("bigint").alias("network_id"),
+        F.col("probabilities").isNotNull().alias("is_decoded"),
+        "probabilities",
+        "class_name",
+    )

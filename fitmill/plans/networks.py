@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
+from pyspark.ml import Transformer
+from pyspark.ml.feature import StandardScaler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitmill.functions.vectors import all_finite, arg_max
-from fitmill.models.backbones import edge_network
+from fitmill.models.backbones import newest_network, onnx_network
 from fitmill.models.base import class_outputs, feature_vector
+from fitmill.models.image_classifier import ImageClassifier
 from fitmill.models.layers import Convolutional, Dense
 from fitmill.models.linear import Logistic
 from fitmill.models.networks import Network, Recipe, Training
@@ -22,6 +23,7 @@ from fitmill.operators.metrics import accuracy, confusion_counts, confusion_matr
 from fitmill.operators.sampling import exact_holdout, random_holdout
 from fitmill.plans.classification import identify_penguins
 from fitmill.session import cached
+from fitmill.sources.files import is_real_path
 from fitmill.sources.images import image_files
 from fitmill.sources.tables import PENGUIN_MEASURES, PENGUIN_SPECIES, read_table
 from fitmill.sources.workspace import Workspace, checkpointed
@@ -54,7 +56,9 @@ def penguin_dense_network(
     rows = random_holdout(penguins(spark, data_dir), "penguin_id")
     scaling = rescaler({name: PENGUIN_DIVISORS.get(name, 1) for name in PENGUIN_MEASURES})
     recipe = Recipe(Dense((len(PENGUIN_MEASURES), 10, 10, len(PENGUIN_SPECIES))), batch_size=20)
-    training = Training("species", "penguin_id", epochs, epochs_per_merge=5, repeats=4)
+    training = Training(
+        "species", "penguin_id", epochs, epochs_per_merge=10, repeats=4, breadth=1 / 64
+    )
     model = out.save_and_reload(fit_on_training_part(rows, scaling, Network(recipe, training)))
     scored = out.write("predictions", identify_penguins(model, rows))
     network, held_out = model.stages[-1], scaling.transform(held_out_part(rows))
@@ -102,17 +106,18 @@ def shape_conv_network(
 ) -> DataFrame:
     """Train a convolutional network on the images FOLDER/CLASS/NAME.png of the given size.
 
-    All of them are then classified with the saved weights. Writes the ``learning_curve`` and the
-    held-out ``confusion_matrix``.
+    All of them are then classified with the saved ``network``. Writes the ``learning_curve``, the
+    held-out ``confusion_matrix`` and, for ``new_image_classification``, the ``model``.
     """
     out = Workspace.open(spark, output_dir)
-    with cached(square_images(image_files(spark, data_dir, folder), side)) as images:
+    with cached(square_images(_keyed_images(spark, data_dir, folder), side)) as images:
         classes = vocabulary(images, "class_name")
         labelled = images.withColumn("class_id", category_code("class_name", classes))
-        rows = exact_holdout(labelled, "path")
+        rows = exact_holdout(labelled, "image")
         recipe = Recipe(Convolutional(side, len(classes)), batch_size=50)
-        network = Network(recipe, Training("class_id", "path", epochs, min_steps=3))
-        model = out.save_and_reload(network.fit(training_part(rows)))
+        training = Training("class_id", "image", epochs, breadth=2.25, max_share_rows=1000)
+        model = out.save_and_reload(Network(recipe, training).fit(training_part(rows)), "network")
+        out.save_model(ImageClassifier.of_network(model, classes))
         outputs = class_outputs(len(classes))
         scored = model.transform(rows).select("path", "class_id", "is_test", *outputs)
         scored = out.write("predictions", scored)
@@ -128,15 +133,36 @@ def shape_transfer_learning(
     data_dir: str,
     *,
     folder: str = "shapes",
-    network: Callable[[np.ndarray], np.ndarray] = edge_network,
+    network: str | bytes = "edge_net",
+    epochs: int = 30,
+    learning_rate: float = 0.01,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Pass every image once through a frozen ``network`` and train a linear head on 70% of them.
 
-    See ``fitmill.models.backbones`` for using a pretrained network.
+    ``network`` is a name in ``image_networks``, the path of an ONNX file, or such a file's bytes.
+    Writes the ``learning_curve``, a ``summary``, the held-out ``confusion_matrix`` and, for
+    ``new_image_classification``, the ``model``.
     """
-    embedded = checkpointed(embed_images(image_files(spark, data_dir, folder), network))
-    return _train_head(embedded, "path", "class_name", Workspace.open(spark, output_dir))
+    out, backbone = Workspace.open(spark, output_dir), _frozen_network(spark, data_dir, network)
+    images = _keyed_images(spark, data_dir, folder)
+    rows = exact_holdout(checkpointed(embed_images(images, onnx_network(backbone))), "image")
+    classes = vocabulary(training_part(rows), "class_name")
+    coded = {"embedding": feature_vector(rows), "class_id": category_code("class_name", classes)}
+    rows = rows.withColumns(coded).drop("features")
+    scaler = StandardScaler(withMean=True, inputCol="embedding", outputCol="features")
+    scaling = scaler.fit(training_part(rows))
+    rows = scaling.transform(rows)
+
+    recipe = Recipe(Dense((len(scaling.mean), len(classes))), 30, learning_rate)
+    training = Training("class_id", "image", epochs, epochs_per_merge=10)
+    (head,) = training.fit([recipe], training_part(rows))
+    lines = head.weights_by_epoch[-1].reshape(len(classes), -1)
+    slopes = lines[:, 1:] / np.where(scaling.std.toArray() > 0, scaling.std.toArray(), np.inf)
+    unscaled = np.column_stack([lines[:, 0] - slopes @ scaling.mean.toArray(), slopes])
+    out.save_model(ImageClassifier.of_head(backbone, unscaled, classes))
+    out.write("learning_curve", head.learning_curve(held_out_part(rows).fillna(-1), "class_id"))
+    return _report_head(head, rows, "path", "class_name", classes, out)
 
 
 def embedding_linear_head(
@@ -146,18 +172,34 @@ def embedding_linear_head(
     is_whole = (F.array_size("embedding") == width) & all_finite("embedding")
     usable = read_table(spark, data_dir, "embeddings").where(is_whole & F.col("label").isNotNull())
     embedded = usable.withColumnRenamed("embedding", "features")
-    return _train_head(embedded, "vec_id", "label", Workspace.open(spark, output_dir))
-
-
-def _train_head(embedded: DataFrame, key: str, label: str, out: Workspace) -> DataFrame:
-    """Fit a softmax layer over the sorted training labels; write its losses and confusions."""
-    rows = exact_holdout(embedded, key)
-    classes = vocabulary(training_part(rows), label)
-    class_id = category_code(label, classes)
+    rows = exact_holdout(embedded, "vec_id")
+    classes = vocabulary(training_part(rows), "label")
+    class_id = category_code("label", classes)
     rows = rows.withColumns({"features": feature_vector(rows), "class_id": class_id})
     head = Logistic("class_id", multinomial=True, tolerance=1e-5).fit(training_part(rows))
+    return _report_head(head, rows, "vec_id", "label", classes, Workspace.open(spark, output_dir))
+
+
+def _keyed_images(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Images with CLASS/NAME as their key, so that moving the folder changes no result."""
+    files = image_files(spark, data_dir, folder)
+    return files.withColumn("image", F.substring_index("path", "/", -2))
+
+
+def _frozen_network(spark: SparkSession, data_dir: str, network: str | bytes) -> bytes:
+    if isinstance(network, bytes):
+        return network
+    if is_real_path(network):
+        return bytes(spark.read.format("binaryFile").load(network).first().content)
+    return bytes(newest_network(read_table(spark, data_dir, "image_networks"), network).content)
+
+
+def _report_head(
+    head: Transformer, rows: DataFrame, key: str, label: str, classes: list, out: Workspace
+) -> DataFrame:
+    """Score all rows with a head over ``classes``; write its losses and held-out confusions."""
     outputs = class_outputs(len(classes))
-    coded = head.transform(rows).select(key, label, "class_id", "is_test", *outputs)
+    coded = checkpointed(head.transform(rows).select(key, label, "class_id", "is_test", *outputs))
     scored = coded.withColumn("predicted", F.get(F.lit(classes), "predicted")).drop("class_id")
     out.write_all(
         summary=lambda: _loss_and_accuracy(coded, "class_id", "is_test"),

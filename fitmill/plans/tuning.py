@@ -100,7 +100,7 @@ def _tune(
     birds = random_holdout(penguins(spark, data_dir), "penguin_id")
     rows = Preparation(standardize=PENGUIN_MEASURES).fit(training_part(birds)).transform(birds)
     classifier = Dense((len(PENGUIN_MEASURES), len(PENGUIN_SPECIES)))
-    training = Training("species", "penguin_id", epochs, min_steps=4)
+    training = Training("species", "penguin_id", epochs)
     held_out = held_out_part(rows)
     trials, accuracies, waves = [], [], []
     with training.deal(training_part(rows), max(BATCH_SIZES)) as shares:

@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, IntegralType, StructType
 
 from fitmill.functions.lists import sublist
-from fitmill.functions.numbers import parse_decimal, parse_integer
+from fitmill.functions.numbers import any_of, parse_decimal, parse_integer
 from fitmill.functions.text import decode_utf8
 from fitmill.operators.joins import look_up
 from fitmill.session import spread
+from fitmill.sources.files import (
+    find_files,
+    is_hidden,
+    matches_any,
+    outermost_folders,
+    relative_path,
+)
 from fitmill.sources.workspace import checkpointed
 
 # The spellings of a missing value.
@@ -22,6 +30,7 @@ _BLANKS = " \t\r"
 _QUOTED = r'[ \t]*+"(?:[^"]++|"")*+"[ \t\r]*+(?=[,\n]|\z)'
 _FIELD = rf"(?:{_QUOTED}|[^,\n]*+)"
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
+_OPEN_QUOTE = rf'\A(?:{_FIELD},)*?[ \t]*+"(?:[^"]++|"")*+\z'
 
 
 def read_csv(
@@ -61,31 +70,47 @@ def parse_csv_files(files: DataFrame, schema: str) -> DataFrame:
 
 
 def scan_csv_files(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
-    """Like ``parse_csv_files`` for real files too large to be one value; many tasks share each.
+    """The records that ``parse_csv_files`` gives, without ``record_index``, from real files.
 
-    Records must then be single lines. They have no ``record_index``, and a line that repeats the
-    header is skipped.
+    Many tasks share each file, so it may be of any size. A file that cannot be cut at line ends,
+    because a quoted field spans one, or that Spark's reader skips by its name, is read whole.
     """
-    lines = spark.read.text(list(paths)).select(
-        F.col("_metadata.file_path").alias("path"),
+    roots = outermost_folders(paths)
+    lines = reduce(DataFrame.union, (_lines_below(spark, root) for root in roots))
+    lines = lines.where(matches_any(paths) & _is_filled(F.col("record")))
+    # The lines of a block are read in order, so their ids tell which of them comes first.
+    numbered = lines.withColumn("place", F.struct("block", F.monotonically_increasing_id()))
+    spans_lines = F.col("record").contains('"') & F.col("record").rlike(_OPEN_QUOTE)
+    files = numbered.groupBy("path").agg(
+        F.min_by("record", "place").alias("first_line"), F.bool_or(spans_lines).alias("is_whole")
+    )
+    headers = files.where("not is_whole").drop("is_whole").withColumn("header", F.col("first_line"))
+    layouts = checkpointed(_locate_columns(headers, schema))
+
+    located = look_up(lines, layouts, "path", "block").drop("block")
+    is_header = F.col("record") == F.col("first_line")
+    repeats = located.where(is_header).groupBy(*located.columns).count().where("count > 1")
+    repeats = repeats.withColumn("count", F.explode(F.sequence(F.lit(2), "count"))).drop("count")
+    split = _parse_records(located.where(~is_header).union(repeats).drop("first_line"), schema)
+    whole = find_files(spark, "", paths).join(layouts, "path", "left_anti")
+    return split.unionByName(parse_csv_files(whole, schema).drop("record_index"))
+
+
+def _lines_below(spark: SparkSession, root: str) -> DataFrame:
+    path = relative_path(spark, root, "_metadata.file_path")
+    lines = spark.read.text(root, lineSep="\n", recursiveFileLookup=True).where(~is_hidden(path))
+    return lines.select(
+        F.concat(F.lit(root), path).alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.make_valid_utf8("value").alias("record"),
     )
-    lines = lines.where(_is_filled(F.col("record")))
-    # The lines of a block are read in order, so the lowest id in a first block marks the header.
-    leading = lines.where(F.col("block") == 0).withColumn("id", F.monotonically_increasing_id())
-    headers = leading.groupBy("path").agg(F.min_by("record", "id").alias("header"))
-    layouts = _locate_columns(headers.withColumn("first_line", F.col("header")), schema)
-    located = look_up(lines, checkpointed(layouts), "path", "block")
-    records = located.where(F.col("record") != F.col("first_line"))
-    return _parse_records(records.drop("block", "first_line"), schema)
 
 
 def _locate_columns(files: DataFrame, schema: str) -> DataFrame:
     """Replace the ``header`` line by its ``width`` and the ``positions`` of the wanted columns."""
     positions = (F.array_position("header", name) - 1 for name in StructType.fromDDL(schema).names)
     return (
-        files.withColumn("header", F.transform(_fields(F.col("header")), _unquoted))
+        files.withColumn("header", _fields(F.col("header")))
         .withColumn("width", F.array_size("header"))
         .withColumn("positions", F.array(*positions).cast("array<int>"))
         .drop("header")
@@ -94,17 +119,17 @@ def _locate_columns(files: DataFrame, schema: str) -> DataFrame:
 
 def _parse_records(records: DataFrame, schema: str) -> DataFrame:
     columns = StructType.fromDDL(schema)
-    # Picking the fields in a lambda keeps the generated code short enough for the JVM to compile.
-    texts = F.transform("positions", lambda position: _unquoted(F.get("fields", position)))
+    texts = {f"text_{i}": F.get("fields", F.get("positions", i)) for i in range(len(columns))}
     values = {
-        f"value_{i}": _typed(F.get("texts", i), column.dataType) for i, column in enumerate(columns)
+        f"value_{i}": _typed(F.col(text), column.dataType)
+        for i, (text, column) in enumerate(zip(texts, columns))
     }
-    given = F.array_size(F.filter("texts", lambda text: ~text.isin(*NULL_WORDS)))
+    given = sum(F.when(~F.col(text).isin(*NULL_WORDS), 1).otherwise(0) for text in texts)
     readable = sum(F.col(value).isNotNull().cast("int") for value in values)
     problem = F.when(F.array_size("fields") != F.col("width"), "wrong number of fields")
     return (
         records.withColumn("fields", _fields(F.col("record")))
-        .withColumn("texts", texts)
+        .withColumns(texts)
         .withColumns(values)
         .select(
             *records.drop("width", "positions").columns,
@@ -127,8 +152,11 @@ def _is_filled(record: Column) -> Column:
 
 
 def _fields(record: Column) -> Column:
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    """The bare fields. Most records have no quotes or padding, and are just cut at the commas."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    bare = F.btrim(record, F.lit(_BLANKS))
+    is_plain = ~any_of(bare.contains(character) for character in f'"{_BLANKS}')
+    return F.when(is_plain, F.split(bare, ",")).otherwise(F.transform(quoted, _unquoted))
 
 
 def _unquoted(field: Column) -> Column:

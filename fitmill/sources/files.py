@@ -1,45 +1,106 @@
 """Collections of files as rows of (path, size_bytes, content).
 
-Files come from a real folder or from the ``stored_files`` table, which packs many small files into
-Parquet and so spares a large collection the cost of listing and opening each one.
+Files come from a real folder or from a table like ``stored_files``, which packs many small files
+into Parquet and so spares a large collection the cost of listing and opening each one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitmill.functions.numbers import any_of
 from fitmill.functions.paths import file_name, fixed_prefix, matches_pattern
-from fitmill.session import local_frame
-from fitmill.sources.tables import read_table
-from fitmill.sources.workspace import qualified
+from fitmill.session import local_frame, task_count
+from fitmill.sources.tables import SCHEMAS
+from fitmill.sources.workspace import checkpointed, qualified
+
+_ENTRIES = "path string, size_bytes bigint, is_folder boolean"
 
 
 def stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """All files of the file store."""
+    return read_collection(spark, file_store(data_dir))
+
+
+def file_store(data_dir: str) -> str:
+    return f"{data_dir}/stored_files.parquet"
+
+
+def read_collection(spark: SparkSession, root: str) -> DataFrame:
+    """All files in a table named NAME.parquet, or below any other folder."""
+    if not root.endswith(".parquet"):
+        return read_folder(spark, root)
     size = F.octet_length("content").cast("bigint").alias("size_bytes")
-    return read_table(spark, data_dir, "stored_files").select("path", size, "content")
+    return spark.read.schema(SCHEMAS["stored_files"]).parquet(root).select("path", size, "content")
 
 
 def read_folder(spark: SparkSession, root: str) -> DataFrame:
-    """All files below a real folder, with paths relative to it."""
-    prefix = qualified(spark, str(root)).rstrip("/") + "/"
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(prefix)
-    filled = scan.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
-        F.col("length").alias("size_bytes"),
-        "content",
-    )
-    # A scan gives no row for an empty file, but the listing that Spark holds for it has them.
-    depth = urlsplit(prefix, allow_fragments=False).path.count("/")
-    listed = (unquote(urlsplit(uri).path).split("/", depth)[-1] for uri in scan.inputFiles())
-    empty = local_frame(spark, zip(listed), "path string").join(filled, "path", "left_anti")
-    return filled.union(empty.select("path", F.lit(0).cast("bigint"), F.lit(b"")))
+    """All files below a real folder, with paths relative to it.
+
+    Spark's file sources pass over empty files and names that begin with "_" or ".". So tasks list
+    the folders, level by level, and later open just the files whose ``content`` is asked for.
+    """
+    location = qualified(spark, str(root))
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, prefix = _open_store(location)
+        for folder in (path for batch in batches for path in batch["path"].to_pylist()):
+            entries = [
+                (entry.path.removeprefix(prefix), entry.size or 0, not entry.is_file)
+                for entry in store.get_file_info(fs.FileSelector(prefix + folder))
+                if entry.type in (fs.FileType.File, fs.FileType.Directory)
+            ]
+            if entries:
+                yield pa.record_batch(list(zip(*entries)), ["path", "size_bytes", "is_folder"])
+
+    levels, folders = [], local_frame(spark, [("",)], "path string")
+    while not levels or not folders.isEmpty():
+        listed = folders.mapInArrow(list_folders, _ENTRIES)
+        levels.append(checkpointed(listed.repartition(task_count(spark), "path")))
+        folders = levels[-1].where("is_folder")
+    files = reduce(DataFrame.union, levels).where("not is_folder")
+    return files.select("path", "size_bytes", file_content(location, "path").alias("content"))
+
+
+def file_content(folder: str, path: Column | str) -> Column:
+    """The bytes of the file at a ``path`` relative to a qualified folder; null for a null path."""
+
+    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        store, prefix = _open_store(folder)
+        for name in (name for paths in batches for name in paths.to_pylist()):
+            if name is None:
+                yield pa.nulls(1, pa.binary())
+            else:
+                with store.open_input_file(prefix + name) as file:
+                    yield pa.array([file.read()], pa.binary())
+
+    return F.arrow_udf(read, "binary")(path)
+
+
+def _open_store(folder: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a qualified folder, and the folder's path in it, ending in "/"."""
+    store, path = fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", folder), safe=":/@"))
+    return store, path.rstrip("/") + "/"
+
+
+def is_hidden(relative_path: Column) -> Column:
+    """Whether Spark's file sources may pass over a file because of its name or a folder's."""
+    return relative_path.rlike(r"(^|/)[_.]|\._COPYING_(/|$)")
+
+
+def relative_path(spark: SparkSession, root: str, uri: Column | str) -> Column:
+    """The path below ``root`` of a file that one of Spark's sources reports by its URI."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    location = F.regexp_replace(decoded, "^([a-z]+):///", "$1:/")
+    return F.substr(location, F.lit(len(qualified(spark, root).rstrip("/")) + 2))
 
 
 def is_real_path(path: str) -> bool:
@@ -47,23 +108,27 @@ def is_real_path(path: str) -> bool:
     return path.startswith("/") or ":/" in path
 
 
+def outermost_folders(patterns: Sequence[str]) -> list[str]:
+    """The fewest real folders, each ending in "/", that hold all files which the patterns name."""
+    real = filter(is_real_path, patterns)
+    roots = {fixed_prefix(pattern).rpartition("/")[0] + "/" for pattern in real}
+    return sorted(root for root in roots if not any(map(root.startswith, roots - {root})))
+
+
 def find_files(spark: SparkSession, data_dir: str, patterns: Sequence[str]) -> DataFrame:
     """The files that match any pattern, each once, whether real or in ``stored_files``."""
-    real = list(filter(is_real_path, patterns))
-    roots = {fixed_prefix(pattern).rpartition("/")[0] + "/" for pattern in real}
     collections = [
         read_folder(spark, root).withColumn("path", F.concat(F.lit(root), "path"))
-        for root in sorted(roots)
-        if not any(root.startswith(outer) for outer in roots - {root})
+        for root in outermost_folders(patterns)
     ]
-    if len(real) < len(patterns):
+    if not all(map(is_real_path, patterns)):
         collections.append(stored_files(spark, data_dir))
-    return reduce(DataFrame.union, collections).where(_matches_any(patterns))
+    return reduce(DataFrame.union, collections).where(matches_any(patterns))
 
 
 def list_datasets(files: DataFrame, datasets: Mapping[str, Sequence[str]]) -> DataFrame:
     """One row per dataset and file that matches one of its patterns, from a single scan."""
-    names = F.array(*(F.when(_matches_any(patterns), name) for name, patterns in datasets.items()))
+    names = F.array(*(F.when(matches_any(patterns), name) for name, patterns in datasets.items()))
     return files.select(
         F.explode(names).alias("dataset"),
         "path",
@@ -72,5 +137,5 @@ def list_datasets(files: DataFrame, datasets: Mapping[str, Sequence[str]]) -> Da
     ).where(F.col("dataset").isNotNull())
 
 
-def _matches_any(patterns: Sequence[str]) -> Column:
+def matches_any(patterns: Sequence[str]) -> Column:
     return any_of(matches_pattern(F.col("path"), pattern) for pattern in patterns)

@@ -1,19 +1,20 @@
-"""Folders of images with one subfolder per class."""
+"""Folders of images: PNG and, in a real folder, JPEG too."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fitmill.functions.paths import below, folder_name, matches_pattern
 from fitmill.session import spread
-from fitmill.sources.files import find_files, is_real_path
+from fitmill.sources.files import file_content, find_files, is_hidden, is_real_path, relative_path
 from fitmill.sources.png import decode_png
 from fitmill.sources.workspace import qualified
 
@@ -21,21 +22,44 @@ from fitmill.sources.workspace import qualified
 IMAGES_PER_BATCH = 32
 # Marks content that Spark has already decoded: this, the height and width, a line end, the bytes.
 _DECODED = b"decoded BGR "
+_IMAGE_GLOB = "*.{[pP][nN][gG],[jJ][pP][gG],[jJ][pP][eE][gG]}"
+_JPEG_SIGNATURE = b"\xff\xd8\xff"
+_IN_CLASS_FOLDERS = "*/*"
+
+
+def image_paths(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The ``path`` and ``class_name`` of the images FOLDER/CLASS/NAME, without opening any."""
+    listed = _listed_images(spark, data_dir, below(folder, _IN_CLASS_FOLDERS))
+    return listed.select("path", folder_name("path").alias("class_name"))
 
 
 def image_files(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
-    """The images FOLDER/CLASS/NAME with their class name: PNG and, in a real folder, JPEG too."""
-    pattern = below(folder, "*/*")
-    files = find_files(spark, data_dir, [pattern]).where(F.lower("path").endswith(".png"))
-    files = files.select("path", "content")
-    if is_real_path(pattern):
-        photos = _jpeg_files(spark, str(folder).rstrip("/"))
-        files = files.union(photos.where(matches_pattern(F.col("path"), pattern)))
+    """The same images with their ``content``."""
+    files = read_images(spark, data_dir, folder, _IN_CLASS_FOLDERS)
     return files.select("path", folder_name("path").alias("class_name"), "content")
 
 
+def read_images(spark: SparkSession, data_dir: str, folder: str, pattern: str = "**") -> DataFrame:
+    """The ``path`` and ``content`` of the images in ``folder``; "" is the whole file store.
+
+    Spark's image source decodes real files. It skips some names, so those PNG files are read as
+    bytes, like the ones in the file store; a JPEG file with such a name raises an error.
+    """
+    root = below(folder) if folder else ""
+    listed = _listed_images(spark, data_dir, root + pattern)
+    if not is_real_path(root):
+        return listed.select("path", "content")
+    is_skipped = is_hidden(F.substr("path", F.lit(len(root) + 1)))
+    complaint = F.format_string("Spark cannot read the JPEG file %s; rename it", "path")
+    is_lost = ~_is_png() & (F.substring("content", 1, 3) == F.lit(_JPEG_SIGNATURE))
+    content = F.when(is_lost, F.raise_error(complaint)).otherwise(F.col("content"))
+    skipped = listed.where(is_skipped | (F.col("size_bytes") == 0)).select("path", content)
+    is_wanted = matches_pattern(F.col("path"), root + pattern) & ~is_skipped
+    return _decoded_by_spark(spark, root).where(is_wanted).union(skipped)
+
+
 def decode_image(content: bytes) -> np.ndarray | None:
-    """The RGB bytes, of shape (height, width, 3), of a row of ``image_files``; None if broken."""
+    """The RGB bytes, of shape (height, width, 3), of an image's ``content``; None if broken."""
     if not content.startswith(_DECODED):
         return decode_png(content)
     header, _, data = content.partition(b"\n")
@@ -46,28 +70,31 @@ def decode_image(content: bytes) -> np.ndarray | None:
 
 def map_images(
     files: DataFrame,
-    describe: Callable[[np.ndarray], dict | None],
+    describe: Callable[[np.ndarray], Any],
     schema: str,
-    decode: Callable[[bytes], np.ndarray | None] = decode_image,
+    finish: Callable[[list], list[dict]] = list,
 ) -> DataFrame:
     """Replace ``content`` by the columns of ``schema``, as ``describe`` gives them for each image.
 
-    ``describe`` receives RGB bytes of shape (height, width, 3). Its columns are null where it
-    returns None or the file cannot be decoded. Decoding and describing share one stage, so pixels
-    that are not asked for never leave the task.
+    ``describe`` receives RGB bytes of shape (height, width, 3). If ``finish`` is given, that makes
+    the columns from a whole batch of descriptions. They are null where the description is None or
+    the file cannot be decoded. Pixels that are not asked for never leave the task.
     """
     kept, added = files.drop("content").schema, StructType.fromDDL(schema)
     added_fields = to_arrow_schema(added)
 
-    def described(content: bytes) -> dict:
-        image = decode(content)
-        return (None if image is None else describe(image)) or {}
+    def described(contents: pa.Array) -> list[dict]:
+        images = (decode_image(content.as_py()) for content in contents)
+        descriptions = [None if image is None else describe(image) for image in images]
+        usable = [each for each in descriptions if each is not None]
+        finished = iter(finish(usable) if usable else ())
+        return [{} if each is None else next(finished) for each in descriptions]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), IMAGES_PER_BATCH):
                 part = batch.slice(start, IMAGES_PER_BATCH)
-                rows = [described(content) for content in part["content"].to_pylist()]
+                rows = described(part["content"])
                 part = part.drop_columns("content")
                 for field in added_fields:
                     values = pa.array([row.get(field.name) for row in rows], field.type)
@@ -77,13 +104,24 @@ def map_images(
     return spread(files).mapInArrow(convert, StructType(kept.fields + added.fields))
 
 
-def _jpeg_files(spark: SparkSession, folder: str) -> DataFrame:
-    """JPEG files as Spark's image source decodes them; a broken one has empty content."""
-    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.{jpg,jpeg,JPG,JPEG}"}
-    images = spark.read.format("image").options(**options).load(folder).select("image.*")
-    location = F.url_decode(F.replace("origin", F.lit("+"), F.lit("%2B")))
-    below_root = F.regexp_replace(location, "^([a-z]+):///", "$1:/")
-    path = F.concat(F.lit(folder), F.substr(below_root, F.lit(len(qualified(spark, folder)) + 1)))
+def _is_png() -> Column:
+    return F.lower("path").endswith(".png")
+
+
+def _listed_images(spark: SparkSession, data_dir: str, pattern: str) -> DataFrame:
+    is_photo = F.lit(is_real_path(pattern)) & F.lower("path").rlike(r"\.jpe?g\z")
+    return find_files(spark, data_dir, [pattern]).where(_is_png() | is_photo)
+
+
+def _decoded_by_spark(spark: SparkSession, root: str) -> DataFrame:
+    """The files that the image source reads. A PNG file keeps its own bytes if that source fails
+    on it, as it does when short of memory, or if it is grey, where it garbles 16-bit values.
+    """
+    options = {"recursiveFileLookup": True, "pathGlobFilter": _IMAGE_GLOB}
+    images = spark.read.format("image").options(**options).load(root).select("image.*")
+    images = images.withColumn("path", relative_path(spark, root, "origin"))
     size = F.format_string("%d %d\n", "height", "width").cast("binary")
-    content = F.when(F.col("height") > 0, F.concat(F.lit(_DECODED), size, "data")).otherwise(b"")
-    return images.select(path.alias("path"), content.alias("content"))
+    decoded = F.when(F.col("height") > 0, F.concat(F.lit(_DECODED), size, "data")).otherwise(b"")
+    reread = F.when(_is_png() & (F.col("nChannels") < 3), F.col("path"))
+    content = F.coalesce(file_content(qualified(spark, root), reread), decoded)
+    return images.select(F.concat(F.lit(root), "path").alias("path"), content.alias("content"))

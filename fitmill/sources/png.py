@@ -7,14 +7,17 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
-
-MAX_PIXELS = 1 << 27
+from numpy.lib.stride_tricks import as_strided
 
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _PALETTE = 3
 # Samples per pixel by colour type: grey, RGB, palette, grey with alpha, RGB with alpha.
 _SAMPLES = {0: 1, 2: 3, _PALETTE: 1, 4: 2, 6: 4}
 _NONE, _SUB, _UP, _AVERAGE, _PAETH = range(5)
+_BAND_LINES = 256
+# The number of differences between two bytes, and a table over them that is built on first use.
+_SPAN = 511
+_GUESSES: list[np.ndarray] = []
 # The passes of an interlaced image: first line, first column, line step, column step.
 _INTERLACE = (
     (0, 0, 8, 8),
@@ -51,10 +54,10 @@ def _chunks(content: bytes) -> dict[bytes, bytearray]:
 
 def _decode(chunks: dict[bytes, bytearray]) -> np.ndarray:
     width, height, depth, colour, _, _, interlaced = struct.unpack(">IIBBBBB", chunks[b"IHDR"])
-    if not 0 < width * height <= MAX_PIXELS or depth not in (1, 2, 4, 8, 16):
-        raise ValueError("impossible size")
     samples = _SAMPLES[colour]
     data = np.frombuffer(zlib.decompress(chunks[b"IDAT"]), np.uint8)
+    if depth not in (1, 2, 4, 8, 16) or not 0 < width * height * samples * depth <= 8 * len(data):
+        raise ValueError("impossible size")
     image = np.empty((height, width, samples), np.uint8)
     for top, left, down, across in _INTERLACE if interlaced else [(0, 0, 1, 1)]:
         part = image[top::down, left::across]
@@ -79,26 +82,44 @@ def _to_samples(raw: np.ndarray, depth: int) -> np.ndarray:
 
 def _unfilter(lines: np.ndarray, pixel_bytes: int) -> np.ndarray:
     """Undo the prediction that each line names in its first byte."""
-    raw = np.pad(lines[:, 1:], ((1, 0), (pixel_bytes, 0)))
-    for kind, above, line in zip(lines[:, 0].tolist(), raw, raw[1:]):
-        if kind == _SUB:
-            line[:] = line.reshape(-1, pixel_bytes).cumsum(axis=0, dtype=np.uint8).ravel()
-        elif kind == _UP:
-            line += above
-        elif kind in (_AVERAGE, _PAETH):
-            values, upper = line.tolist(), above.tolist()
-            for i in range(pixel_bytes, len(values)):
-                left, up, corner = values[i - pixel_bytes], upper[i], upper[i - pixel_bytes]
-                guess = (left + up) // 2 if kind == _AVERAGE else _paeth(left, up, corner)
-                values[i] = (values[i] + guess) & 255
-            line[:] = values
-        elif kind != _NONE:
-            raise ValueError("unknown filter")
-    return raw[1:, pixel_bytes:]
-
-
-def _paeth(left: int, up: int, corner: int) -> int:
-    to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-    if to_left <= to_up and to_left <= to_corner:
-        return left
-    return up if to_up <= to_corner else corner
+    kinds = lines[:, 0]
+    pixels = lines[:, 1:].reshape(len(lines), -1, pixel_bytes).copy()
+    if kinds.max() > _PAETH:
+        raise ValueError("unknown filter")
+    if kinds.max() <= _UP:
+        pixels[kinds == _SUB] = pixels[kinds == _SUB].cumsum(axis=1, dtype=np.uint8)
+        for line in np.flatnonzero(kinds[1:] == _UP):
+            pixels[line + 1] += pixels[line]
+    else:
+        # Unfiltered lines are turned into Sub lines, so that one table covers every line.
+        pixels[kinds == _NONE] = np.diff(pixels[kinds == _NONE], axis=1, prepend=np.uint8(0))
+        for top in range(0, len(lines), _BAND_LINES):
+            band = slice(top, top + _BAND_LINES)
+            _unfilter_band(pixels[band], kinds[band].clip(_SUB), pixels[top - 1] if top else 0)
+    return pixels.reshape(len(lines), -1)
+
+
+def _unfilter_band(pixels: np.ndarray, kinds: np.ndarray, above: np.ndarray | int) -> None:
+    """A pixel needs only those to its left and above, so a whole rising diagonal goes at once."""
+    height, width, size = pixels.shape
+    diagonals = np.zeros((height + width + 1, (height + 1) * size), np.intp)
+    across, byte = diagonals.strides
+    slanted = (across + size * byte, across, byte)
+    lines = as_strided(diagonals[1:], (height + 1, width, size), slanted)
+    lines[0], lines[1:] = above, pixels
+    centres = np.repeat(((kinds.astype(np.intp) - _SUB) * _SPAN + 255) * _SPAN + 255, size)
+    upper, own, guesses = diagonals[:, :-size], diagonals[:, size:], _guesses()
+    for corner, up, left, current in zip(upper, upper[1:], own[1:], own[2:]):
+        current += guesses[(left - corner) * _SPAN + (up - corner) + centres] + corner
+        current &= 255
+    pixels[:] = lines[1:]
+
+
+def _guesses() -> np.ndarray:
+    """What each filter guesses, by the left and the upper byte, all relative to the corner byte."""
+    if not _GUESSES:
+        left, up = np.mgrid[-255:256, -255:256].astype(np.int16)
+        nearest = np.argmin(np.abs([up, left, left + up]), axis=0)
+        by_filter = [left, up, (left + up) >> 1, np.choose(nearest, [left, up, 0])]
+        _GUESSES.append(np.array(by_filter).astype(np.uint8).ravel())
+    return _GUESSES[0]

@@ -36,6 +36,17 @@ def encode_png(
     chunks = [(b"IHDR", header), (b"IDAT", stream[:9]), (b"IDAT", stream[9:]), (b"IEND", b"")]
     if palette:
         chunks.insert(1, (b"PLTE", palette))
+    return _file(chunks)
+
+
+def blank_png(side: int) -> bytes:
+    """A black square at one bit per pixel."""
+    header = struct.pack(">IIBBBBB", side, side, 1, 0, 0, 0, 0)
+    lines = bytes(side * (1 + (side + 7) // 8))
+    return _file([(b"IHDR", header), (b"IDAT", zlib.compress(lines)), (b"IEND", b"")])
+
+
+def _file(chunks: list[tuple[bytes, bytes]]) -> bytes:
     return b"\x89PNG\r\n\x1a\n" + b"".join(
         struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
         for kind, body in chunks

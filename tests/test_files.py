@@ -9,10 +9,13 @@ import pytest
 from pyspark.ml.feature import SQLTransformer
 
 from fitmill.operators.batch_scoring import TooManyBadInputs, score_folder
-from fitmill.operators.registry import find_version
+from fitmill.operators.file_datasets import fetch_file_dataset, register_file_dataset
+from fitmill.operators.registry import Registry, find_version
 from fitmill.plans import datasets, scoring
 from fitmill.sources import scoring_files
 from fitmill.sources.csv_files import parse_csv_files, read_csv, write_csv
+from fitmill.sources.tables import SCHEMAS
+from fitmill.sources.workspace import Workspace
 from tests.support import assert_rows, assert_same_rows
 
 
@@ -69,28 +72,54 @@ def test_ingest_of_real_files_sets_bad_records_aside(spark, small_tables, tmp_pa
 def test_large_files_are_split_among_tasks_and_parsed_alike(spark, small_tables, tmp_path):
     files = {
         "a.csv": "\ufeffAge,BMI\r\n" + "".join(f"{i},{i}.5\r\n" for i in range(2000)) + "bad",
-        "b.csv": '\nBMI,Note,Age\n1,"x, y",2\n\n',
+        "b 1.csv": '\nBMI,Note,Age\n1,"x, y",2\n\nBMI,Note,Age\nBMI,Note,Age\n',
+        "c.csv": 'Age,Note\n3,"two\nlines"\nAge,Note\n',
+        "_d.csv": "Age\n4\nold\r\n",
+        "e.csv": "",
+        "f.txt": "Age\n5\n",
     }
-    paths = [f"{write_files(tmp_path, files)}/*.csv"]
+    paths = [f"{write_files(tmp_path / 'in', files)}/*.csv"]
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 4096)
-    split, whole = (
-        datasets.diabetes_dataset_ingest(session, small_tables, paths=paths, large_files=is_large)
-        for is_large in (True, False)
-    )
-    assert split.count() == 2001 and len(split.inputFiles()) > 4
-    assert_same_rows(split.drop("path"), whole.drop("path"))
-
-
-def test_listing_a_real_folder_includes_empty_files(spark, tmp_path):
-    root = write_files(tmp_path / "a #1", {"x/é 1%20.csv": "", "x/2.csv": "12", "y/3.txt": "1"})
-    wanted = {"tables": ["x/*.csv", "x/2.*"], "texts": ["**.txt"]}
+    split, whole = (Workspace.open(session, tmp_path / name) for name in ("split", "whole"))
+    for out in (split, whole):
+        options = {"paths": paths, "large_files": out is split, "output_dir": out.root}
+        assert datasets.diabetes_dataset_ingest(session, small_tables, **options).count() == 2003
+    assert len(split.read("screenings").inputFiles()) > 4 and split.read("quarantine").count() == 5
+    for table in ("screenings", "quarantine"):
+        assert_same_rows(split.read(table), whole.read(table))
+
+
+def test_listing_a_real_folder_includes_empty_and_hidden_files(spark, tmp_path):
+    files = {"x/é 1%20.csv": "", "x/_2.csv": "12", ".y/z/3.txt": "1"}
+    root = write_files(tmp_path / "a #1", files)
+    wanted = {"tables": ["x/*.csv", "x/_2.*"], "texts": ["**.txt"]}
     assert_rows(
         datasets.file_dataset_listing(spark, "", datasets=wanted, root=root).drop("file_name"),
-        [("tables", "x/é 1%20.csv", 0), ("tables", "x/2.csv", 2), ("texts", "y/3.txt", 1)],
+        [("tables", "x/é 1%20.csv", 0), ("tables", "x/_2.csv", 2), ("texts", ".y/z/3.txt", 1)],
     )
 
 
+def test_each_version_of_a_file_dataset_keeps_its_own_patterns(frame, tmp_path, out):
+    root = write_files(tmp_path / "in", {"a.csv": "1", "_b.csv": "", "old/c.csv": "123"})
+    registry = Registry(out, frame(SCHEMAS["registrations"], []))
+    registry.register("dataset", "tables", "somewhere")
+    definitions = [["*.csv"], ["*.txt"], ["*.csv", "**.csv"]]
+    numbers = [register_file_dataset(registry, "tables", root, each) for each in definitions]
+    assert numbers == [2, 3, 4]
+
+    def fetched(*which):
+        return fetch_file_dataset(registry.records(), *which)
+
+    expected = [("tables", 2, False, "a.csv", 1, b"1"), ("tables", 2, False, "_b.csv", 0, b"")]
+    assert_rows(fetched("tables", 2), expected)
+    assert fetched("tables", 3).isEmpty()
+    assert_rows(fetched("tables").select("version", "is_latest"), [(4, True)] * 3)
+    for unknown in [("tables", 1), ("tables", 5), ("other",)]:
+        with pytest.raises(LookupError):
+            fetched(*unknown)
+
+
 def test_one_row_per_file(spark, frame, out):
     rows = frame("a long, b double", [(i, i / 3e9) for i in range(5)]).coalesce(1)
     scoring_files.write_feature_files(rows, ["a", "b"], out.path("rows"), one_row_per_file=True)

@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from fitmill.models.backbones import onnx_network
+from fitmill.operators.images import embed_images, resize_and_crop, to_tensor
 from fitmill.plans import images
 from fitmill.sources.png import decode_png
-from tests.pictures import encode_png
-from tests.support import assert_rows
+from tests.pictures import blank_png, encode_png
+from tests.support import add_rows, assert_rows, table_rows
 
 RANDOM = np.random.default_rng(0)
 WIDE, TALL = (RANDOM.integers(0, 256, size, np.uint8) for size in [(6, 11, 3), (13, 8, 3)])
@@ -20,7 +22,7 @@ def folder(tmp_path_factory) -> str:
     # The cut-off and the empty file are damaged on purpose.
     files = {
         "b/wide.png": encode_png(WIDE),
-        "b/cut.png": encode_png(WIDE)[:-20],
+        "b/cut.png": encode_png(WIDE)[:-40],
         "a/tall.PNG": encode_png(TALL, filters=EVERY_FILTER),
         "a/notes.txt": b"not an image",
         "a/deeper/ignored.png": encode_png(WIDE),
@@ -74,6 +76,50 @@ def test_catalog_keeps_broken_images_and_sorts_classes_by_code_point(spark, fold
     assert out.read("images").where("class_id = 1").first().pixels == TALL.tobytes()
 
 
+def test_a_very_large_image_is_decoded():
+    assert decode_png(blank_png(11_600)).shape == (11_600, 11_600, 3)
+
+
+def test_names_that_spark_passes_over_are_read_or_refused(spark, tmp_path):
+    names = ["a/1.png", "a/_DSC1.png", "a/.2.png", "_background/3.png"]
+    deep_grey = encode_png(np.full((2, 3, 1), 0x4005), colour=0, depth=16)
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(deep_grey)
+    catalog = images.image_folder_catalog(spark, "", folder=str(tmp_path))
+    expected = [(f"{tmp_path}/{name}", int(name[0] == "a"), [64.0] * 3) for name in names]
+    assert_rows(catalog.select("path", "class_id", "channel_means"), expected)
+
+    (tmp_path / "a/_DSC2.jpg").write_bytes(b"\xff\xd8\xff made up")
+    with pytest.raises(Exception, match="_DSC2.jpg; rename it"):
+        images.image_folder_catalog(spark, "", folder=str(tmp_path))
+
+
+def test_a_frozen_network_receives_whole_batches(frame):
+    files = frame("content binary", [(encode_png(WIDE),)] * 400 + [(b"made up",)])
+    embedded = embed_images(files, lambda tensors: [[len(tensors)]] * len(tensors), 4, 4)
+    sizes = [row.features[0] for row in embedded.collect()]
+    assert len(sizes) == 400 and max(sizes) > 1
+
+
+def test_new_images_are_classified_by_the_newest_network_with_a_head(spark, small_tables, tmp_path):
+    saved = table_rows(small_tables, "image_networks")
+    network = next(row for row in saved if row["name"] == "edge_net" and row["head"])
+    newer = [{"network_id": 2}, {"network_id": 3, "head": []}, {"network_id": 4, "name": "trial"}]
+    add_rows(tmp_path, "image_networks", [network | each for each in [{"network_id": 1}, *newer]])
+    files = {"x.PNG": encode_png(WIDE), "a/b/c/cut.png": b"made up", "a/x.txt": encode_png(WIDE)}
+    stored = [{"path": path, "content": content} for path, content in files.items()]
+    data_dir = add_rows(tmp_path, "stored_files", stored)
+
+    features = onnx_network(network["content"])(to_tensor(resize_and_crop(WIDE, 256, 224))[None])
+    odds = np.exp(np.array(network["head"]) @ [1, *features[0]])
+    whole = ("x.PNG", 2, True, list(odds / odds.sum()), network["class_names"][odds.argmax()])
+    expected = [whole, ("a/b/c/cut.png", 2, False, None, None)]
+    assert_rows(images.new_image_classification(spark, data_dir), expected)
+    with pytest.raises(LookupError, match="no network 'other' with a head"):
+        images.new_image_classification(spark, data_dir, network="other")
+
+
 def test_jpeg_files_are_read_as_rgb(spark, tmp_path):
     photo = tmp_path / "a b+c" / "orange" / "photo.jpg"
     photo.parent.mkdir(parents=True)

@@ -3,17 +3,18 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pytest import approx
 
-from fitmill.models import layers
-from fitmill.models.backbones import onnx_network
+from fitmill.models import layers, shares
 from fitmill.models.layers import Convolutional, Dense
 from fitmill.models.networks import Recipe, Training
 from fitmill.plans import networks
+from fitmill.plans.images import new_image_classification
 from tests.brute_force import with_ones
 from tests.pictures import encode_png
-from tests.support import add_rows, chances_of, with_inputs
+from tests.support import add_rows, assert_same_rows, chances_of, sample_tables, with_inputs
 
 XOR_SCHEMA = "id long, features array<double>, label int"
 
@@ -23,6 +24,15 @@ def xor_rows(count: int) -> list[tuple]:
     return [(i, point.tolist(), int(point.prod() > 0)) for i, point in enumerate(points)]
 
 
+def classified_again(spark, data_dir: str, out, rows):
+    """The training job's rows beside what its saved model says of the same files."""
+    again = new_image_classification(spark, data_dir, model_path=out.latest("model")).toPandas()
+    both = rows.merge(again, on="path", suffixes=("", "_again"))
+    assert len(both) == len(rows) and not again.is_decoded.all()
+    assert np.stack(both.probabilities_again) == approx(np.stack(both.probabilities), abs=1e-4)
+    return both
+
+
 @pytest.mark.parametrize(
     "architecture", [Dense((192, 3)), Dense((192, 5, 4, 3)), Convolutional(8, 3, (2, 3, 4))]
 )
@@ -54,24 +64,16 @@ def test_averaged_shares_learn_xor_whatever_the_partitioning(frame):
     assert np.array_equal(again.weights_by_epoch, deep.weights_by_epoch)
 
 
-def test_stacked_copies_get_the_gradients_they_would_get_alone():
-    random, shape = np.random.default_rng(0), Dense((2, 4, 3))
-    weights, rows = random.normal(size=(5, 27)), random.normal(size=(5, 7, 2))
-    targets = np.eye(3)[random.integers(0, 3, (5, 7))]
-
-    def evaluate(point, batch, wanted):
-        return layers.loss_and_gradient(shape, layers.split_layers(shape, point), batch, wanted)
-
-    loss, gradients = evaluate(weights, rows, targets)
-    losses, expected = zip(*map(evaluate, weights, rows, targets))
-    assert loss == approx(sum(losses)) and gradients == approx(np.array(expected))
-
-
-def test_large_shares_learn_xor_through_stacked_copies(frame):
+def test_many_shares_learn_xor_with_the_same_weights_on_any_cluster(frame, other_cluster):
     rows = frame(XOR_SCHEMA, xor_rows(30_000))
-    training = Training("label", "id", epochs=4, min_steps=1000)
-    (model,) = training.fit([Recipe(Dense((2, 16, 2)), 16, 0.01)], rows)
+    training = Training("label", "id", epochs=24, epochs_per_merge=12, max_share_rows=900)
+    assert training.share_count(30_000, 16) > shares.MERGE_FAN_IN
+    recipes = [Recipe(Dense((2, 16, 2)), 16, 0.01)]
+    (model,) = training.fit(recipes, rows)
     assert model.transform(rows).where("prediction = label").count() > 29_000
+    with other_cluster():
+        (again,) = training.fit(recipes, rows.repartition(40))
+    assert np.array_equal(again.weights_by_epoch, model.weights_by_epoch)
 
 
 def test_one_whole_batch_per_share_is_a_plain_gradient_step(frame):
@@ -105,6 +107,23 @@ def test_digit_networks(spark, tables, out):
     assert set(found) == {"plain", "hidden"} and min(found.values()) >= 0.75
 
 
+def test_digit_networks_are_the_same_from_one_file_and_from_1500(spark, tmp_path, other_cluster):
+    table = pq.read_table(f"{sample_tables('sf0.1')}/digit_images.parquet")
+    (tmp_path / "digit_images.parquet").mkdir()
+    for part, rows in enumerate(np.array_split(np.arange(len(table)), 1500)):
+        pq.write_table(table[rows[0] : rows[-1] + 1], tmp_path / f"digit_images.parquet/{part}")
+    from_one = networks.digit_dense_networks(spark, sample_tables("sf0.1"))
+    with other_cluster():
+        assert_same_rows(networks.digit_dense_networks(spark, str(tmp_path)), from_one)
+    rows = from_one.toPandas()
+    assert (rows.label == rows.predicted).groupby(rows.network).mean().min() >= 0.87
+
+
+def test_convolutional_network_recognises_shapes_at_its_default_settings(spark):
+    rows = networks.shape_conv_network(spark, sample_tables("sf0.1")).toPandas()
+    assert (rows.predicted == rows.class_id)[rows.is_test].mean() >= 0.65
+
+
 def test_convolutional_network_tells_bars_apart_wherever_they_are(spark, tmp_path, out):
     random, files = np.random.default_rng(0), []
     for i in range(401):
@@ -122,11 +141,18 @@ def test_convolutional_network_tells_bars_apart_wherever_they_are(spark, tmp_pat
     assert (rows.class_id == rows.path.str.contains("upright")).all()
     assert (rows.predicted == rows.class_id)[rows.is_test].mean() >= 0.9
     assert out.read("learning_curve").count() == 12
+    both = classified_again(spark, data_dir, out, rows)
+    assert list(both.class_name) == [("flat", "upright")[each] for each in both.predicted]
 
 
-def test_head_on_the_edge_filters_recognises_shapes(spark, tables):
-    rows = networks.shape_transfer_learning(spark, tables).toPandas()
-    assert (rows.predicted == rows.class_name)[rows.is_test].mean() >= 0.9
+def test_head_on_the_saved_network_recognises_shapes_and_is_saved(spark, tables, out):
+    rows = networks.shape_transfer_learning(spark, tables, output_dir=out.root).toPandas()
+    curve = out.read("learning_curve").orderBy("epoch").collect()
+    assert len(curve) == 30 and curve[-1].training_loss < curve[0].training_loss
+    accuracy = (rows.predicted == rows.class_name)[rows.is_test].mean()
+    assert curve[-1].held_out_accuracy == approx(accuracy) and accuracy >= 0.9
+    both = classified_again(spark, tables, out, rows)
+    assert (both.class_name_again == both.predicted).all()
 
 
 def test_head_on_an_onnx_network(spark, tmp_path):
@@ -147,7 +173,9 @@ def test_head_on_an_onnx_network(spark, tmp_path):
         for i in range(10)
     ]
     data_dir = add_rows(tmp_path, "stored_files", files)
-    rows = networks.shape_transfer_learning(spark, data_dir, network=onnx_network(model)).toPandas()
+    (tmp_path / "means.onnx").write_bytes(model)
+    result = networks.shape_transfer_learning(spark, data_dir, network=f"{tmp_path}/means.onnx")
+    rows = result.toPandas()
     assert len(rows) == 20 and (rows.predicted == rows.class_name).all()
 
 
