@@ -58,8 +58,8 @@ def fit_quality_model(
     text: str = "text",
     label: str = "label",
     frequencies: int = 128,
-    bandwidth: float = 0.5,
-    ridge: float = 0.01,
+    bandwidth: float = 0.8,
+    ridge: float = 0.003,
     seed: int = 0,
 ) -> QualityModel:
     """Fit to all examples labelled 0 or 1, whatever their length; a repeated row counts each time.
