@@ -121,7 +121,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str, window: int = 1
 def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
     """Learn toxic spans from the labelled documents that are not held out, and tag every one."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    tagger = fit_tagger(label_tokens(training_examples(spread(docs), labels, "toxic")))
+    examples = training_examples(spread(docs), labels, "toxic")
+    tagger = fit_tagger(label_tokens(examples)).calibrated(examples)
     return _with_verdict(tagger.tag(docs), threshold)
 
 

@@ -1,13 +1,13 @@
 """Tagging toxic spans with a conditional random field, and scoring documents by its marginals.
 
 The tagger learns from labelled tokens. Where only documents are labelled, ``label_tokens`` derives
-token labels from cues: words and word beginnings found almost only in toxic documents.
+token labels from cues: words and word beginnings found mostly in toxic documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -23,16 +23,18 @@ from fitmill.llm.words import Words, id_and_text, readable, text_slices
 from fitmill.session import spread
 from fitmill.sources.workspace import checkpointed
 
-PREFIX_LENGTHS = (4, 5, 6)
+PREFIX_LENGTHS = (4, 5, 7)
 SUFFIX_LENGTH = 4
 SNIPPET_TOKENS = 16
 MAX_CUES = 50_000
-MIN_CUE_PRECISION = 0.8
+# How far a cue's share of toxic documents must be from the usual share towards all.
+MIN_CUE_PURITY = 0.4
 # The log-likelihood ratio that a cue needs, and the share of its document's best one.
 MIN_CUE_STRENGTH = 7.0
-MIN_SHARE_OF_BEST = 0.5
+MIN_SHARE_OF_BEST = 0.1
 
-_TAGGED = """id long, score double, toxic_tokens double,
+_VERDICT_PENALTY = 0.1
+_TAGGED = """id long, score double, n_tokens long, toxic_tokens double,
     spans array<struct<start: long, end: long, probability: double>>"""
 
 Batches = Iterator[pa.RecordBatch]
@@ -40,22 +42,27 @@ Batches = Iterator[pa.RecordBatch]
 
 @dataclass(frozen=True)
 class ToxicityTagger:
-    """The names of the features, and their weights followed by those of the transitions."""
+    """The names of the features, and their weights followed by those of the transitions.
+
+    ``verdict`` holds the log-odds that a text with spans is toxic as a whole: a constant, and
+    weights for the logarithms of its toxic tokens and of all its tokens.
+    """
 
     features: pa.Array
     weights: np.ndarray
+    verdict: tuple[float, float, float] = (np.inf, 0.0, 0.0)
 
     def tag(self, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-        """For every row: ``key``, ``score``, ``toxic_tokens`` and ``spans``.
+        """For every row: ``key``, ``score``, ``n_tokens``, ``toxic_tokens`` and ``spans``.
 
-        ``score`` is the greatest marginal of a token, so that length alone makes no text toxic,
-        and ``toxic_tokens`` their sum. A span (start, end, probability) is a run of tokens with
-        marginals above one half, in code points with the end exclusive.
+        A span (start, end, probability) is a run of tokens with marginals above one half, in code
+        points with the end exclusive, and ``toxic_tokens`` sums those marginals. ``score`` is the
+        greatest marginal times the chance that the ``verdict`` gives.
 
         A null or wordless text scores 0, and a long one is tagged to its end. Repeated rows and
         rows without an id are each returned. No rows give no rows.
         """
-        model = docs.sparkSession.sparkContext.broadcast((self.features, self.weights))
+        model = docs.sparkSession.sparkContext.broadcast(tuple(vars(self).values()))
 
         def tag_rows(batches: Batches) -> Batches:
             return (_tag(rows, *model.value) for rows in text_slices(batches))
@@ -63,6 +70,30 @@ class ToxicityTagger:
         rows = spread(id_and_text(docs, key, text))
         return rows.mapInArrow(tag_rows, _TAGGED).withColumnRenamed("id", key)
 
+    def calibrated(
+        self, examples: DataFrame, text: str = "text", label: str = "label"
+    ) -> ToxicityTagger:
+        """Learn from all labelled documents how many toxic tokens it takes in a text of a length.
+
+        This tells a stray word in a long text from abuse. Without any span, nothing changes.
+        """
+        tagged = self.tag(examples.where(F.col(label).isin(0, 1)), key=label, text=text)
+        sizes = (F.round(F.log1p(name), 1) for name in ("toxic_tokens", "n_tokens"))
+        cells = tagged.where("toxic_tokens > 0").groupBy(label, *sizes).count().collect()
+        if not cells:
+            return self
+        labels, *logarithms, counts = np.array(sorted(cells), float).T
+        inputs = np.column_stack([np.ones(len(cells)), *logarithms])
+
+        def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            odds = inputs @ weights
+            value = counts @ (np.logaddexp(0, odds) - labels * odds)
+            gradient = inputs.T @ (counts * (_chance(odds) - labels))
+            pull = _VERDICT_PENALTY * weights
+            return value + pull @ weights / 2, gradient + pull
+
+        return replace(self, verdict=tuple(minimise(loss, len(self.verdict), tolerance=1e-8)))
+
 
 def fit_tagger(
     sequences: DataFrame, max_sequences: int = 20_000, penalty: float = 0.3
@@ -144,7 +175,8 @@ def _cues(rows: DataFrame, stage: Stage) -> pa.Table:
     word, toxic = F.col("word"), F.col("toxic")
     prefixes = (F.concat(F.lit(f"{size}:"), F.left(word, F.lit(size))) for size in PREFIX_LENGTHS)
     named = words.withColumn("feature", F.explode(F.array(F.concat(F.lit("="), word), *prefixes)))
-    precise = named.groupBy("feature").agg(*sums).where(toxic >= MIN_CUE_PRECISION * F.col("n"))
+    least_share = usual + MIN_CUE_PURITY * (1 - usual)
+    precise = named.groupBy("feature").agg(*sums).where(toxic >= least_share * F.col("n"))
     strength = evidence(toxic, usual) + evidence(F.col("n") - toxic, 1 - usual)
     cues = precise.select("feature", strength.alias("strength"))
     strong = cues.where(F.col("strength") >= MIN_CUE_STRENGTH)
@@ -207,7 +239,13 @@ def _is_first(offsets: np.ndarray) -> np.ndarray:
     return np.bincount(offsets)[:-1] > 0
 
 
-def _tag(rows: pa.RecordBatch, features: pa.Array, weights: np.ndarray) -> pa.RecordBatch:
+def _chance(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
+
+
+def _tag(
+    rows: pa.RecordBatch, features: pa.Array, weights: np.ndarray, verdict: tuple
+) -> pa.RecordBatch:
     words, starts, ends = _tokenise(rows["text"])
     scores = _weights_of(words.vocabulary, features, weights).sum(axis=0)[words.codes]
     owners, is_first = words.rows(), _is_first(words.offsets)
@@ -220,11 +258,14 @@ def _tag(rows: pa.RecordBatch, features: pa.Array, weights: np.ndarray) -> pa.Re
     firsts, lasts = toxic[opens], toxic[np.roll(opens, -1)]
     peaks = np.maximum.reduceat(marginals[toxic], np.flatnonzero(opens))
     spans = pa.record_batch({"start": starts[firsts], "end": ends[lasts], "probability": peaks})
+    toxic_tokens = np.bincount(owners[toxic], marginals[toxic], len(rows)).astype(float)
+    as_a_whole = _chance(verdict[0] + verdict[1:] @ np.log1p([toxic_tokens, words.counts]))
     return pa.record_batch(
         {
             "id": rows["id"],
-            "score": greatest,
-            "toxic_tokens": np.bincount(owners, marginals, len(rows)).astype(float),
+            "score": greatest * as_a_whole,
+            "n_tokens": words.counts,
+            "toxic_tokens": toxic_tokens,
             "spans": as_lists(spans.to_struct_array(), np.searchsorted(firsts, words.offsets)),
         }
     )

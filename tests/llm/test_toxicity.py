@@ -66,7 +66,19 @@ def test_spans_are_learnt_from_document_labels(frame, documents):
     assert tagger.tag(documents([])).isEmpty()
 
 
+def test_calibration_tells_a_stray_word_from_abuse(frame, documents):
+    sentences = [(["wa", "blorg", "we"], [False, True, False]), (["we", "wa"], [False, False])] * 50
+    odd = [(None, [True]), (["wa"], []), ([None], [True]), ([], [])]
+    tagger = fit_tagger(frame("tokens array<string>, tags array<boolean>", sentences + odd))
+    stray, abusive = "wa blorg " + "we wa " * 500, "wa blorg we " * 4
+    examples = frame(EXAMPLES, [(1, stray, 0, None), (2, abusive, 1, None)] * 10)
+    docs = documents([(1, stray), (2, abusive)])
+    for model, expected in [(tagger, [True, True]), (tagger.calibrated(examples), [False, True])]:
+        assert [row.score > 0.5 for row in sorted(model.tag(docs).collect())] == expected
+
+
 @pytest.mark.parametrize("labels", [[], [0, 0], [1, 1]])
 def test_without_both_classes_nothing_is_toxic(frame, documents, labels):
-    tagger = fit_tagger(label_tokens(frame(EXAMPLES, [(1, "blorg", n, None) for n in labels])))
+    examples = frame(EXAMPLES, [(1, "blorg", label, None) for label in labels])
+    tagger = fit_tagger(label_tokens(examples)).calibrated(examples)
     assert tagger.tag(documents([(1, "blorg blorg")])).first().score == approx(0)
