@@ -98,7 +98,8 @@ def _content(body: Node, link_share: float) -> set[Node]:
     for node in reached:
         reached.extend(child for child in node.children() if density[child] >= threshold)
     least_sum = MIN_PART_SHARE * density_sum[core]
-    parts = {_whole_article(best[node]) for node in reached if density_sum[best[node]] > least_sum}
+    dense = {best[node] for node in reached if density_sum[best[node]] > least_sum}
+    parts = set(map(_whole_article, dense))
     if _whole_article(core).tag == "article":
         return {part for part in parts if part.tag == "article"}
     return parts

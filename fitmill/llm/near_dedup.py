@@ -157,7 +157,8 @@ def _neighbourhoods(sets: DataFrame, similarity: Similarity, stage: Stage) -> Da
 
 
 def _weight() -> Column:
-    return F.col("text_bytes") + _ROW_BYTES
+    """A text's share of a tile. Tiles must hold pairs, so no text counts for more than half."""
+    return F.least(F.col("text_bytes") + _ROW_BYTES, F.lit(TILE_BYTES // 2))
 
 
 def _blocks_for(weight: Column) -> Column:

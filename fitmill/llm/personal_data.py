@@ -24,7 +24,7 @@ SEED_SHAPES = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 _ADDRESS = r"[\w.%+-]++(?:@| ?[\[(]at[\])] ?)[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)*+"
-_NUMBER = r"[+(]?[0-9](?:[ ()./-]{0,2}+[0-9]){6,}+(?!\w)"
+_NUMBER = r"[+(]?[0-9](?:[ ()./-]{0,2}+[0-9]){6,}+\w*+"
 _CODE = r"(?=[A-Za-z_-]*+[0-9])[\w-]{6,}+"
 IDENTIFIER_SHAPE = rf"(?<![\w.%+-])(?:{_ADDRESS}|{_NUMBER}|{_CODE})"
 _SIGN_OF_ADDRESS = r"@|[\[(]at[\])]"

@@ -32,12 +32,14 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
         frame.write.parquet(path, compression="zstd")
         return spark.read.schema(frame.schema).parquet(path)
 
-    cleanup_before = spark.conf.get(_SHUFFLE_CLEANUP)
+    cleanup_before = spark.conf.get(_SHUFFLE_CLEANUP, None)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield stage
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, cleanup_before)
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+        if cleanup_before is not None:
+            spark.conf.set(_SHUFFLE_CLEANUP, cleanup_before)
         file_system, own_folder = locate(spark, folder)
         file_system.delete(own_folder, True)
 

@@ -13,7 +13,7 @@ TRICKY = [
     "1.2.3.4.5.6.7.8 256.1.1.1 0255.0.0.1 1.2.3",
     "4111 1111-1111 1111, 4111111111111112, 4111  1111 1111 1111, 4111111111111111 7",
     "+1 (202) 555-0100. +1234567 +1234567890123456 +1 10.0.0.100",
-    "1 " * 100_000 + "a@" + "b." * 100_000 + "c",
+    "1 " * 100_000 + "1a@" + "b." * 100_000 + "c",
     "." * 3_000 + " the last is z@example.com",
 ]
 
