@@ -71,7 +71,8 @@ class BytePairs:
         is_long = F.length(F.left("text", F.lit(chunk_chars + 1))) > chunk_chars
         whole = spread(rows.where(~is_long)).mapInArrow(self._encode_whole, _ENCODED)
 
-        chunk = rf"(?s)(?=(.{{1,{chunk_chars + overlap_chars}}})).{{1,{chunk_chars}}}"
+        # Unless the loops are possessive, Java recurses at every emoji.
+        chunk = rf"(?s)(?=(.{{1,{chunk_chars + overlap_chars}}}+)).{{1,{chunk_chars}}}+"
         numbered = F.posexplode(F.regexp_extract_all("text", F.lit(chunk), 1))
         chunks = (
             rows.where(is_long)

@@ -53,8 +53,8 @@ class Matching:
         item = normalise(item)
         last = max(len(item) - self.passage_chars, 0)
         starts = [*range(0, last, math.ceil(self.passage_chars / 3)), last]
-        is_evidence = len(item) >= self.min_chars
-        return [item[at : at + self.passage_chars] for at in starts] if is_evidence else []
+        passages = dict.fromkeys(item[at : at + self.passage_chars] for at in starts)
+        return list(passages) if len(item) >= self.min_chars else []
 
     def edit_budget(self, length: int) -> int:
         return max(min(int(self.edit_share * length), (length + 1) // self.q - 2), 0)

@@ -34,7 +34,7 @@ def test_stitched_chunks_give_the_pre_tokens_of_the_whole(text, size, overlap):
 def test_ids_equal_those_of_whole_texts_and_decode_to_them(documents, vocabulary, chunk_chars):
     mixed = "We're  here\n\n they'll've 12345 <|endoftext|> 😀😀 漢字。\x1c  " * 30
     rows = [(1, mixed), (1, mixed), (None, mixed), (2, prose(1, 20_000)), *ODD_ROWS]
-    rows += [(3, "a" * 70_000 + " " * 500 + "b"), (4, "x" * 37), (5, "😀" * 38)]
+    rows += [(3, "a" * 70_000 + " " * 500 + "b"), (4, "x" * 37), (5, "a😀" * 20_000)]
     encode = whole_text_encoder(vocabulary.ranks.value)
     encoded = vocabulary.encode(documents(rows), chunk_chars=chunk_chars, overlap_chars=16)
     expected = [(i, encode(text or ""), (text or "").encode()) for i, text in rows]
