@@ -93,6 +93,7 @@ def diabetes_dataset_ingest(
 
     ``schema`` names the wanted headers and their types. Good records go to ``screenings``; the
     others go to ``quarantine`` with their path and problem, so one bad line never fails a load.
+    Both are written in one pass, so ``screenings`` has ``record`` and ``problem`` too, all null.
     Set ``large_files`` if ``paths`` name real files that should be split among tasks.
     """
     out = Workspace.open(spark, output_dir)

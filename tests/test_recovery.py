@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from fitmill.__main__ import find_jobs
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, lose_executor
 
 JOBS = [
     "fold_assignment",
@@ -17,14 +17,6 @@ JOBS = [
 ]
 
 
-def lose_executor(spark) -> None:
-    """Forget all shuffle outputs and cached blocks, as Spark does for an executor that is gone."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd in spark.sparkContext._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(rdd, True)
-
-
 @pytest.mark.parametrize("name", JOBS)
 def test_a_loss_after_every_action_changes_nothing(spark, tables, thin_slices, monkeypatch, name):
     job = find_jobs()[name]
