@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitmill.llm import parcels
@@ -22,7 +22,7 @@ from fitmill.llm.arrays import distinct, find, offsets_of, pair_hashes, run_star
 from fitmill.llm.parcels import PARCELS, Batches, Parcel, Route, records_of
 from fitmill.llm.staging import Stage, staging
 from fitmill.llm.words import Words, id_and_text, readable, text_slices
-from fitmill.session import spread
+from fitmill.session import local_frame, spread
 from fitmill.sources.workspace import Workspace, checkpointed
 
 # Counts above this are reliable, and are not discounted.
@@ -39,6 +39,8 @@ ANSWER = np.dtype([("sender", "i8"), ("slot", "i8"), *_FACTS])
 FOLLOWERS = np.dtype([("key", "u8"), ("count", "i8"), ("freed", "f8"), ("lower", "f8")])
 
 _START, _END = np.uint64(1), np.uint64(2)
+_SUMMARY = """tables array<string>, discounts array<array<double>>, root binary, shards long,
+    vocabulary_size long"""
 _SCORES = "id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -56,6 +58,16 @@ class KatzModel:
     shards: int
     vocabulary_size: int
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> KatzModel:
+        """The model that ``fit_katz_model`` last finished in its ``output_dir``."""
+        summary = Workspace.open(spark, folder).read("summary", _SUMMARY).first()
+        if summary is None:
+            raise LookupError(f"there is no language model in {folder}")
+        tables = tuple(spark.read.schema(PARCELS).parquet(path) for path in summary.tables)
+        discounts, root = tuple(np.array(summary.discounts)), parcels.unpack(ENTRY, summary.root)
+        return cls(tables, discounts, root, summary.shards, summary.vocabulary_size)
+
     @property
     def train_tokens(self) -> int:
         return int(self.root["count"][0])
@@ -107,8 +119,11 @@ def fit_katz_model(
             followers = _followers(counted, lower, discounts[-2:], root, shards, stage)
             weighted = parcels.gather(shorter, followers).mapInArrow(_add_backoffs, PARCELS)
             tables.append(out.write(f"order_{n - 1}", weighted))
-        tables.append(out.write(f"order_{order}", _entries(counted)))
-    return KatzModel(tuple(tables), tuple(discounts), root, shards, int(frequencies.sum()))
+        out.write(f"order_{order}", _entries(counted))
+    paths = [out.latest(f"order_{n}") for n in range(1, order + 1)]
+    summary = (paths, discounts, parcels.pack(root), shards, frequencies.sum())
+    out.write("summary", local_frame(spark, [summary], _SUMMARY))
+    return KatzModel.load(spark, out.root)
 
 
 def good_turing_discounts(frequencies: np.ndarray) -> np.ndarray:

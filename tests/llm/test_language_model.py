@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from fitmill.llm.language_model import fit_katz_model, good_turing_discounts
+from fitmill.llm.language_model import KatzModel, fit_katz_model, good_turing_discounts
 from tests.llm import brute_force
 from tests.llm.texts import ODD_ROWS, prose
 
@@ -30,9 +30,10 @@ def test_the_chances_after_any_context_sum_to_one():
         assert sum(plain.chance(context, token) for token in outcomes) == approx(1)
 
 
-def test_blocks_and_relays_do_not_change_the_score_of_a_long_text(documents, tiny_parcels):
+def test_a_saved_model_scores_a_long_text_through_relays(spark, documents, tiny_parcels, out):
     rows = [(1, "wa we " * 50_000), (2, "wa we"), (3, "wa we wa we")]
-    model = fit_katz_model(documents(enumerate(TRAINING)))
+    fit_katz_model(documents(enumerate(TRAINING)), output_dir=out.root)
+    model = KatzModel.load(spark, out.root)
     long, once, twice = (row.score for row in sorted(model.score(documents(rows)).collect()))
     assert once == approx(brute_force.Katz(TRAINING, 2).scores("wa we")[-1])
     assert long == approx(once + 49_999 * (twice - once))

@@ -5,8 +5,7 @@ from pathlib import Path
 import pytest
 
 from fitmill.llm import jobs, staging
-from tests.support import assert_rows, assert_same_rows
-from tests.test_recovery import lose_executor
+from tests.support import assert_rows, assert_same_rows, lose_executor
 
 
 def test_staged_tables_go_and_settings_return_even_after_a_failure(spark):
