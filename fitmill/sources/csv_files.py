@@ -15,13 +15,14 @@ from fitmill.functions.text import decode_utf8
 from fitmill.operators.joins import look_up
 from fitmill.session import spread
 from fitmill.sources.files import (
-    find_files,
+    file_content,
     is_hidden,
     matches_any,
     outermost_folders,
+    read_folder,
     relative_path,
 )
-from fitmill.sources.workspace import checkpointed
+from fitmill.sources.workspace import checkpointed, qualified
 
 # The spellings of a missing value.
 NULL_WORDS = ("", "NA", "NaN", "null")
@@ -92,7 +93,14 @@ def scan_csv_files(spark: SparkSession, paths: Sequence[str], schema: str) -> Da
     repeats = located.where(is_header).groupBy(*located.columns).count().where("count > 1")
     repeats = repeats.withColumn("count", F.explode(F.sequence(F.lit(2), "count"))).drop("count")
     split = _parse_records(located.where(~is_header).union(repeats).drop("first_line"), schema)
-    whole = find_files(spark, "", paths).join(layouts, "path", "left_anti")
+
+    def unsplit_files(root: str) -> DataFrame:
+        listed = read_folder(spark, root).select(F.concat(F.lit(root), "path").alias("path"))
+        left = listed.where(matches_any(paths)).join(layouts, "path", "left_anti")
+        below_root = F.substr("path", F.lit(len(root) + 1))
+        return left.withColumn("content", file_content(qualified(spark, root), below_root))
+
+    whole = reduce(DataFrame.union, map(unsplit_files, roots))
     return split.unionByName(parse_csv_files(whole, schema).drop("record_index"))
 
 

@@ -7,12 +7,13 @@ from random import Random
 
 import pytest
 from pyspark.ml.feature import SQLTransformer
+from pyspark.sql import functions as F
 
 from fitmill.operators.batch_scoring import TooManyBadInputs, score_folder
 from fitmill.operators.file_datasets import fetch_file_dataset, register_file_dataset
 from fitmill.operators.registry import Registry, find_version
 from fitmill.plans import datasets, scoring
-from fitmill.sources import scoring_files
+from fitmill.sources import csv_files, scoring_files
 from fitmill.sources.csv_files import parse_csv_files, read_csv, write_csv
 from fitmill.sources.tables import SCHEMAS
 from fitmill.sources.workspace import Workspace
@@ -90,6 +91,15 @@ def test_large_files_are_split_among_tasks_and_parsed_alike(spark, small_tables,
         assert_same_rows(split.read(table), whole.read(table))
 
 
+def test_a_file_that_is_split_is_never_opened_whole(spark, tmp_path, monkeypatch):
+    def refuse(folder, path):
+        return F.udf(lambda name: 1 / 0, "binary")(path)
+
+    monkeypatch.setattr(csv_files, "file_content", refuse)
+    paths = [f"{write_files(tmp_path, {'a.csv': 'n'})}/*.csv"]
+    assert csv_files.scan_csv_files(spark, paths, "n int").collect() == []
+
+
 def test_listing_a_real_folder_includes_empty_and_hidden_files(spark, tmp_path):
     files = {"x/é 1%20.csv": "", "x/_2.csv": "12", ".y/z/3.txt": "1"}
     root = write_files(tmp_path / "a #1", files)
