@@ -23,12 +23,12 @@ from fitmill.llm.words import Words, id_and_text, readable, text_slices
 from fitmill.session import spread
 from fitmill.sources.workspace import checkpointed
 
-PREFIX_LENGTHS = (4, 5, 7)
+PREFIX_LENGTHS = (4, 5, 6)
 SUFFIX_LENGTH = 4
 SNIPPET_TOKENS = 16
 MAX_CUES = 50_000
 # How far a cue's share of toxic documents must be from the usual share towards all.
-MIN_CUE_PURITY = 0.4
+MIN_CUE_PURITY = 0.5
 # The log-likelihood ratio that a cue needs, and the share of its document's best one.
 MIN_CUE_STRENGTH = 7.0
 MIN_SHARE_OF_BEST = 0.1
