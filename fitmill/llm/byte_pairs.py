@@ -65,7 +65,7 @@ class BytePairs:
 
         A text of one chunk is encoded where it lies. A null or empty text has no tokens, and the
         spelling of a special token is ordinary text. Repeated rows and rows without an id are each
-        encoded and returned. No rows give no rows.
+        encoded and returned. No rows give no rows. Other columns are ignored, whatever their names.
         """
         rows = id_and_text(docs, key, text)
         is_long = F.length(F.left("text", F.lit(chunk_chars + 1))) > chunk_chars

@@ -80,6 +80,7 @@ def benchmark_leaks(
     Null and empty texts are clean, long ones are searched to their end, and null items match
     nothing. Repeated rows and rows without an id are judged by their own text. Equal items are all
     reported, a repeated one once. An empty benchmark leaves all rows clean; no rows give no rows.
+    Other columns are ignored, whatever their names.
     """
     leak = F.struct("item_id", "passages", "edits")
     found = _search(docs, benchmark, matching, key, text)

@@ -28,8 +28,9 @@ def exact_copies(
     Rows with identical texts, of any length, form a group, and its largest id is kept. Texts are
     compared in full, so a weak ``digest`` costs time but never merges different texts.
 
-    Null equals the empty text. A repeated row counts in ``group_size`` and is returned each time.
-    A null id is kept only where the group has no other id. No rows give no rows.
+    Null equals the empty text. A repeated row counts in ``group_size`` and is returned each time. A
+    null id is kept only where the group has no other id. No rows give no rows. Other columns are
+    ignored, whatever their names.
     """
     rows = _with_content(docs, text, digest, F.col(key).alias("id"))
     groups = _combine(rows, "id").withColumnRenamed("id", "keep_id")

@@ -77,7 +77,8 @@ class KatzModel:
 
         ``score`` is the text's log10 probability, and ``base_score`` that under add-one word
         counts, for comparison. A null or empty text is its end alone, and a long one is scored to
-        its end. Repeated rows and rows without an id are each scored. No rows give no rows.
+        its end. Repeated rows and rows without an id are each scored. No rows give no rows. Other
+        columns are ignored, whatever their names.
         """
         with staging(docs.sparkSession) as stage:
             blocks = stage(parcels.text_blocks(id_and_text(docs, key, text)))

@@ -52,7 +52,8 @@ def near_copies(
     A text shorter than a shingle has its whole word sequence as its only one. A null or blank text
     has none and is linked with nothing; so is a row without an id, which is kept. Rows that share
     an id are each returned and count as one document, linked by any of their texts. Texts of any
-    length are compared in full. No rows give no rows.
+    length are compared in full. No rows give no rows. Other columns are ignored, whatever their
+    names.
     """
     rows = id_and_text(docs, key, text)
 

@@ -51,9 +51,10 @@ def find_personal_data(
     The others are learnt: identifiers that overlap no base span and that a trusted pattern holds
     somewhere in the corpus. ``extra_seeds`` (kind, value) adds known identifiers of any kind.
 
-    A null or empty text has no spans, and a long one is searched to its end. Repeated rows and
-    rows without an id get their spans like any other, and copies add no evidence. Between equally
-    supported kinds, the last in alphabetical order wins. No rows give no rows.
+    A null or empty text has no spans, and a long one is searched to its end. Repeated rows and rows
+    without an id get their spans like any other, and copies add no evidence. Between equally
+    supported kinds, the last in alphabetical order wins. No rows give no rows. Other columns are
+    ignored, whatever their names.
     """
     rows = id_and_text(docs, key, text).withColumn("text_hash", F.xxhash64("text"))
     with staging(docs.sparkSession) as stage:

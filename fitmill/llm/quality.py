@@ -65,7 +65,8 @@ def fit_quality_model(
     """Fit to all examples labelled 0 or 1, whatever their length; a repeated row counts each time.
 
     Without examples every text scores 0.5, and with a single class every text scores that class.
-    Examples whose scores tie are pooled in the calibration.
+    Examples whose scores tie are pooled in the calibration. Other columns are ignored, whatever
+    their names.
     """
     waves = np.random.default_rng(seed).normal(0, 1 / bandwidth, (len(STATISTICS), frequencies))
     labelled = examples.where(F.col(label).isin(0, 1))

@@ -52,7 +52,7 @@ def remove_repeated_passages(
 
     A null text has no words, a short one loses none, and a long one is searched to its end. Rows
     that share an id remove nothing from each other, and a null id counts as the largest. No rows
-    give no rows.
+    give no rows. Other columns are ignored, whatever their names.
     """
     if min(window, first_level) < 1:
         raise ValueError("a window needs at least one word")

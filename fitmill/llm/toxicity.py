@@ -60,7 +60,8 @@ class ToxicityTagger:
         greatest marginal times the chance that the ``verdict`` gives.
 
         A null or wordless text scores 0, and a long one is tagged to its end. Repeated rows and
-        rows without an id are each returned. No rows give no rows.
+        rows without an id are each returned. No rows give no rows. Other columns are ignored,
+        whatever their names.
         """
         model = docs.sparkSession.sparkContext.broadcast(tuple(vars(self).values()))
 
