@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables.
 All but the last return the rows of ``docs`` that they keep, with every column unchanged. They read
-only ``doc_id`` and ``text``, take a null text as empty, and give no rows for no rows.
+only ``doc_id`` and ``text``, so other columns may have any name and hold nulls. They take a null
+text as empty, read a long one to its end, treat repeated rows alike, and give no rows for no rows.
 """
 
 from __future__ import annotations
