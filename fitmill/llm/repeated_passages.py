@@ -33,6 +33,7 @@ REPEAT = np.dtype([("key", "u8"), ("first_id", "i8"), ("sender", "i8")])
 _CLEANED = "id long, n_words long, n_removed long, kept_text string"
 _SPACED_WORD = re.compile(rb"\S+\s*")
 _FILTER_BITS = 22
+_SPARE_KEY_BITS = 4
 
 
 def remove_repeated_passages(
@@ -62,20 +63,38 @@ def remove_repeated_passages(
     to_shards = Route.to_shards(SIGHTING, parcels.shard_count(spark, text_bytes or 0))
     to_blocks = Route.to_senders(REPEAT, block_count)
 
-    def level(informed: DataFrame, known: int, length: int) -> DataFrame:
-        sightings = to_shards.send(informed, partial(_sightings, known, length, length == window))
+    def search(informed: DataFrame, known: _Level | None, level: _Level) -> DataFrame:
+        sightings = to_shards.send(informed, partial(_sightings, known, level, level == last))
         return to_blocks.send(parcels.gather(sightings), _repeats)
 
-    informed, known, length = blocks, 0, min(first_level, window)
+    # Before the last level a collision only lets a candidate through, so short keys will do.
+    short_bits = min((text_bytes or 0).bit_length() + _SPARE_KEY_BITS, 64)
+    informed, known, length, last = blocks, None, first_level, _Level(window, 64)
     with staging(spark) as stage:
         while length < window:
-            repeats = stage(level(informed, known, length))
+            level = _Level(length, short_bits)
+            repeats = stage(search(informed, known, level))
             if repeats.isEmpty():
-                return _cleaned(blocks, window, keep_spacing, key)
-            informed = parcels.gather(blocks, repeats)
-            known, length = length, min(2 * length, window)
-        repeats = checkpointed(level(informed, known, window))
-    return _cleaned(parcels.gather(blocks, repeats), window, keep_spacing, key)
+                return _cleaned(blocks, last, keep_spacing, key)
+            informed, known, length = parcels.gather(blocks, repeats), level, 2 * length
+        repeats = checkpointed(search(informed, known, last))
+    return _cleaned(parcels.gather(blocks, repeats), last, keep_spacing, key)
+
+
+@dataclass(frozen=True)
+class _Level:
+    """Windows of ``length`` words, with fingerprints of so many ``bits``."""
+
+    length: int
+    bits: int
+
+    def keys(self, words: HashedWords) -> np.ndarray:
+        """The fingerprint of the window at each position, made of those of its two halves."""
+        keys, covered = words.hashes, 1
+        while covered < self.length:
+            step = min(covered, self.length - covered)
+            keys, covered = pair_hashes(keys[:-step], keys[step:]), covered + step
+        return keys & np.uint64(2**64 - 2 ** (64 - self.bits))
 
 
 @dataclass(frozen=True)
@@ -97,36 +116,27 @@ class _Block:
         ids = self.rows["id"].fill_null(np.iinfo(np.int64).max)
         return np.repeat(ids.to_numpy(), self.words.counts)
 
-    def repeated(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+    def repeated(self, level: _Level) -> tuple[np.ndarray, np.ndarray]:
         """Where the repeated windows start, and the first document to hold each."""
-        keys, shift = _window_keys(self.words, length), np.uint64(64 - _FILTER_BITS)
+        keys, shift = level.keys(self.words), np.uint64(64 - _FILTER_BITS)
         wanted = np.ascontiguousarray(self.repeats["key"])
         is_likely = np.zeros(1 << _FILTER_BITS, bool)
         is_likely[wanted >> shift] = True
-        fits = self.words.remaining()[: len(keys)] >= length
+        fits = self.words.remaining()[: len(keys)] >= level.length
         starts = np.flatnonzero(is_likely[(keys >> shift).view(np.int64)] & fits)
         found, places = find(wanted, keys[starts])
         return starts[found], self.repeats["first_id"][places]
 
-    def candidates(self, known: int, length: int) -> np.ndarray:
-        """The starts of the windows of ``length`` in which all windows of ``known`` repeat."""
-        starts = np.flatnonzero(self.words.remaining() >= length)
+    def candidates(self, known: _Level | None, level: _Level) -> np.ndarray:
+        """The starts of the windows in which all those of the ``known`` level repeat."""
+        starts = np.flatnonzero(self.words.remaining() >= level.length)
         if not known:
             return starts
         before = offsets_of(np.bincount(self.repeated(known)[0], minlength=self.words.offsets[-1]))
-        parts = length - known + 1
+        parts = level.length - known.length + 1
         return starts[before[starts + parts] - before[starts] == parts]
 
 
-def _window_keys(words: HashedWords, length: int) -> np.ndarray:
-    """A fingerprint of the ``length`` words from each position, made of those of its two halves."""
-    keys, covered = words.hashes, 1
-    while covered < length:
-        step = min(covered, length - covered)
-        keys, covered = pair_hashes(keys[:-step], keys[step:]), covered + step
-    return keys
-
-
 def _grouped(keys: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order that sorts fingerprints, and where in it each distinct one begins."""
     order = np.argsort(keys)
@@ -137,15 +147,17 @@ def _grouped(keys: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return order, firsts
 
 
-def _sightings(known: int, length: int, is_last: bool, batches: Batches) -> Iterator[np.ndarray]:
+def _sightings(
+    known: _Level | None, level: _Level, is_last: bool, batches: Batches
+) -> Iterator[np.ndarray]:
     """Each block's distinct candidate windows."""
     for address, delivery in parcels.deliveries(batches):
         block = _Block.open(delivery)
-        starts = block.candidates(known, length)
-        keys, checks = _window_keys(block.words, length)[starts], np.zeros(len(starts), np.uint32)
+        starts = block.candidates(known, level)
+        keys, checks = level.keys(block.words)[starts], np.zeros(len(starts), np.uint32)
         if is_last:
             rehashed = HashedWords.of(block.rows["text"], seed=1)
-            checks = _window_keys(rehashed, length)[starts].astype(np.uint32)
+            checks = level.keys(rehashed)[starts].astype(np.uint32)
         order, firsts = _grouped(keys, checks)
         ids = block.ids()[starts[order]]
         first_ids = np.minimum.reduceat(ids, firsts)
@@ -178,14 +190,14 @@ def _repeats(batches: Batches) -> Iterator[np.ndarray]:
         )
 
 
-def _cleaned(informed: DataFrame, window: int, keep_spacing: bool, key: str) -> DataFrame:
+def _cleaned(informed: DataFrame, last: _Level, keep_spacing: bool, key: str) -> DataFrame:
     def clean(batches: Batches) -> Batches:
         for _, delivery in parcels.deliveries(batches):
             block = _Block.open(delivery)
-            starts, first_ids = block.repeated(window)
+            starts, first_ids = block.repeated(last)
             starts = starts[first_ids < block.ids()[starts]]
             reach = np.zeros(block.words.offsets[-1], np.int64)
-            reach[starts] = starts + window
+            reach[starts] = starts + last.length
             is_kept = np.maximum.accumulate(reach) <= np.arange(len(reach))
             yield _kept_rows(block, is_kept, keep_spacing)
 
