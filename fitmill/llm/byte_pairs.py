@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitmill.llm.arrays import as_lists, bounded_runs, offsets_of
-from fitmill.llm.words import SLICE_BYTES, id_and_text, text_slices
+from fitmill.llm.words import id_and_text, text_slices
 from fitmill.session import spread
 
 # The published split pattern of the GPT-2 family of vocabularies.
@@ -31,6 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 UNSETTLED_PIECES = 2
 REMEMBERED_PIECES = 300_000
 _LONGEST_REMEMBERED = 32
+_TOKENS_AT_ONCE = 1 << 18
 _ENCODED = "id long, token_ids array<int>"
 
 Batches = Iterator[pa.RecordBatch]
@@ -45,7 +46,11 @@ class BytePairs:
     def __init__(self, spark: SparkSession, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for every byte")
-        self.ranks, self.pattern = spark.sparkContext.broadcast(ranks), pattern
+        by_rank = {rank: token for token, rank in ranks.items()}
+        # The last entry is null, and stands for every id that is no token.
+        spellings = pa.array(map(by_rank.get, range(max(by_rank) + 2)), pa.binary())
+        self.ranks, self.spellings = map(spark.sparkContext.broadcast, (ranks, spellings))
+        self.pattern = pattern
 
     @classmethod
     def load(cls, spark: SparkSession, path: str | Path, pattern: str = SPLIT_PATTERN) -> BytePairs:
@@ -92,22 +97,18 @@ class BytePairs:
 
     def decode(self, token_ids: str | Column = "token_ids") -> Column:
         """The tokens' bytes, end to end. Null ids, or an id outside the vocabulary, give null."""
-
-        def concatenate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            ranks = self.ranks.value
-            spelling_of = {rank: token for token, rank in ranks.items()}
-            unknown = max(spelling_of) + 1
-            spellings = pa.array(map(spelling_of.get, range(unknown + 1)), pa.binary())
-
-            def spell(lists: pa.ListArray) -> pa.Array:
-                ids = lists.flatten().fill_null(unknown).to_numpy()
-                tokens = spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-                spelt = pc.binary_join(as_lists(tokens, offsets_of(_sizes(lists))), b"")
-                return pc.if_else(lists.is_valid(), spelt, None)
-
-            for batch in batches:
-                runs = bounded_runs(_sizes(batch), SLICE_BYTES)
-                yield pa.concat_arrays([spell(batch[rows]) for rows in runs])
+        spellings = self.spellings
+
+        def spell(lists: pa.ListArray) -> pa.Array:
+            unknown = len(spellings.value) - 1
+            ids = lists.flatten().fill_null(unknown).to_numpy()
+            tokens = spellings.value.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+            spelt = pc.binary_join(as_lists(tokens, offsets_of(_sizes(lists))), b"")
+            return pc.if_else(lists.is_valid(), spelt, None)
+
+        def concatenate(lists: pa.Array) -> pa.Array:
+            runs = bounded_runs(_sizes(lists), _TOKENS_AT_ONCE)
+            return pa.concat_arrays([spell(lists[rows]) for rows in runs])
 
         return F.arrow_udf(concatenate, "binary")(token_ids)
 

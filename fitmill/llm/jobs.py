@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -148,9 +147,8 @@ def _with_verdict(scored: DataFrame, threshold: float) -> DataFrame:
 def _ids_digest(token_ids: str) -> Column:
     """The SHA-256 of the ids as little-endian 32-bit numbers."""
 
-    def digest(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-            yield pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
+    def digest(lists: pa.Array) -> pa.Array:
+        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
+        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
 
     return F.arrow_udf(digest, "string")(token_ids)
