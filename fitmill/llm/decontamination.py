@@ -82,13 +82,14 @@ def benchmark_leaks(
     reported, a repeated one once. An empty benchmark leaves all rows clean; no rows give no rows.
     Other columns are ignored, whatever their names.
     """
-    leak = F.struct("item_id", "passages", "edits")
-    found = _search(docs, benchmark, matching, key, text)
-    leaks = found.groupBy("id", "text_hash").agg(F.sort_array(F.collect_set(leak)).alias("leaks"))
-    return docs.join(leaks, _is_same_row(docs, leaks, key, text), "left").select(
-        docs[key],
-        leaks["leaks"].isNotNull().alias("contaminated"),
-        F.coalesce(leaks["leaks"], F.array()).alias("leaks"),
+    rows, row = _hashed_rows(docs, key, text), F.struct("id", "text_hash").alias("row")
+    listed = F.sort_array(F.collect_set(F.struct("item_id", "passages", "edits")))
+    leaks = _search(rows, benchmark, matching).groupBy(row).agg(listed.alias("leaks"))
+    judged = rows.select("id", row).join(leaks, "row", "left")
+    return judged.select(
+        F.col("id").alias(key),
+        F.col("leaks").isNotNull().alias("contaminated"),
+        F.coalesce("leaks", F.array()).alias("leaks"),
     )
 
 
@@ -100,35 +101,33 @@ def drop_contaminated(
     text: str = "text",
 ) -> DataFrame:
     """The whole rows in which ``benchmark_leaks`` finds nothing."""
-    found = _search(docs, benchmark, matching, key, text)
+    found = _search(_hashed_rows(docs, key, text), benchmark, matching)
     leaking = broadcast_if_few(found.select("id", "text_hash"))
-    return docs.join(leaking, _is_same_row(docs, leaking, key, text), "left_anti")
+    same_text = F.xxhash64(readable(docs[text])) == leaking["text_hash"]
+    return docs.join(leaking, docs[key].eqNullSafe(leaking["id"]) & same_text, "left_anti")
 
 
-def _is_same_row(docs: DataFrame, found: DataFrame, key: str, text: str):
-    same_text = F.xxhash64(readable(docs[text])) == found["text_hash"]
-    return docs[key].eqNullSafe(found["id"]) & same_text
+def _hashed_rows(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """Rows with a hash of their text, which tells apart those that share an id or have none."""
+    return id_and_text(docs, key, text).withColumn("text_hash", F.xxhash64("text"))
 
 
-def _search(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching, key: str, text: str
-) -> DataFrame:
+def _search(rows: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """One pass over the documents for each block of the benchmark, which bounds the broadcast."""
-    rows = spread(id_and_text(docs, key, text)).withColumn("text_hash", F.xxhash64("text"))
     items = id_and_text(benchmark, "item_id", "text").distinct()
     chars = items.agg(F.sum(F.length("text") + 1)).first()[0] or 1
     blocks = math.ceil(chars / BENCHMARK_BLOCK_CHARS)
 
     def search_block(number: int) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64("id", "text"), blocks) == number)
-        block = docs.sparkSession.sparkContext.broadcast(list(map(tuple, chosen.collect())))
+        block = rows.sparkSession.sparkContext.broadcast(list(map(tuple, chosen.collect())))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = PassageIndex(block.value, matching)
             for part in text_slices(batches):
                 yield from index.leaks(part).to_batches()
 
-        found = checkpointed(rows.mapInArrow(search, _LEAKS))
+        found = checkpointed(spread(rows).mapInArrow(search, _LEAKS))
         block.unpersist()
         return found
 
