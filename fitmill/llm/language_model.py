@@ -21,7 +21,7 @@ from fitmill.llm import parcels
 from fitmill.llm.arrays import distinct, find, offsets_of, pair_hashes, run_starts
 from fitmill.llm.parcels import PARCELS, Batches, Parcel, Route, records_of
 from fitmill.llm.staging import Stage, staging
-from fitmill.llm.words import Words, id_and_text, readable, text_slices
+from fitmill.llm.words import HashedWords, id_and_text, readable, text_slices
 from fitmill.session import local_frame, spread
 from fitmill.sources.workspace import Workspace, checkpointed
 
@@ -156,8 +156,8 @@ class _Tokens:
 
     @classmethod
     def of(cls, texts: pa.Array) -> _Tokens:
-        words = Words.of(pc.ascii_lower(texts))
-        hashes = np.insert(words.hashes(), words.offsets[1:], _END)
+        words = HashedWords.of(pc.ascii_lower(texts))
+        hashes = np.insert(words.hashes, words.offsets[1:], _END)
         return cls(hashes, offsets_of(words.counts + 1)[:-1])
 
     def keys(self, n: int) -> np.ndarray:
@@ -261,7 +261,8 @@ def _look_up(
     def ask(batches: Batches) -> Iterator[np.ndarray]:
         for sender, delivery in parcels.deliveries(batches):
             keys = distinct(keys_of(next(delivery)))
-            yield records_of(QUESTION, len(keys), key=keys, sender=sender, slot=np.arange(len(keys)))
+            slots = np.arange(len(keys))
+            yield records_of(QUESTION, len(keys), key=keys, sender=sender, slot=slots)
 
     def answer(batches: Batches) -> Iterator[np.ndarray]:
         for _, delivery in parcels.deliveries(batches):
@@ -383,7 +384,7 @@ def _log_chances(
     """Katz's recursion: a seen n-gram's discounted share, else the weighted shorter estimate."""
     *shorter, ngrams = facts
     contexts = tokens.previous(shorter[-1]) if shorter else root
-    backed_off = _log_chances(tokens, shorter, discounts, root) if shorter else np.zeros(len(ngrams))
+    below = _log_chances(tokens, shorter, discounts, root) if shorter else np.zeros(len(ngrams))
     seen = np.maximum(contexts["count"] + contexts["spare"], 1)
     shares = _discounted(ngrams["count"], discounts[len(shorter)]) / seen
-    return np.log10(shares, out=backed_off + contexts["log_backoff"], where=shares > 0)
+    return np.log10(shares, out=below + contexts["log_backoff"], where=shares > 0)
