@@ -30,6 +30,8 @@ FURNITURE_NAMES = frozenset(
     pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe
     widget""".split()
 )
+# A name that begins like "has-sidebar" or "tag-cookies" does not say what its element is.
+DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 PARAGRAPHS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 # A part away from the core needs this share of the core's density sum.
 MIN_PART_SHARE = 0.3
@@ -92,26 +94,30 @@ def _content(body: Node, link_share: float) -> set[Node]:
         density_sum[node] = total if _is_container(node, children) else -1.0
         best[node] = max([node, *map(best.get, children)], key=density_sum.get)
 
-    core = best[_declared_story(nodes)]
+    story = _declared_story(nodes)
+    core = best[story]
     threshold = min(map(density.get, core.path_to_body()))
-    reached = [body]
+    reached = [story]
     for node in reached:
         reached.extend(child for child in node.children() if density[child] >= threshold)
     least_sum = MIN_PART_SHARE * density_sum[core]
     dense = {best[node] for node in reached if density_sum[best[node]] > least_sum}
-    parts = set(map(_whole_article, dense))
-    if _whole_article(core).tag == "article":
-        return {part for part in parts if part.tag == "article"}
-    return parts
+    parts = set(map(_enclosing_article, dense))
+    if _enclosing_article(core).tag == "article":
+        parts = {part for part in parts if part.tag == "article"}
+    return set(map(_with_title, parts))
 
 
 def _declared_story(nodes: list[Node]) -> Node:
-    """Where to look for the core: in the article that holds a title, or else in the whole body."""
-    for title in (node for node in nodes if node.tag == "h1"):
-        for node in islice(title.path_to_body(), 4):
-            if node.tag == "article" and node.chars > title.chars:
-                return node
-    return nodes[0]
+    """Where to look for content: in the longest article with a title, or else in the whole body."""
+    titled = (
+        node
+        for title in nodes
+        if title.tag == "h1"
+        for node in islice(title.path_to_body(), 4)
+        if node.tag == "article" and node.chars > title.chars
+    )
+    return max(titled, key=lambda node: node.chars, default=nodes[0])
 
 
 def _is_container(node: Node, children: list[Node]) -> bool:
@@ -120,11 +126,14 @@ def _is_container(node: Node, children: list[Node]) -> bool:
     return any(child.tag in PARAGRAPHS for child in children)
 
 
-def _whole_article(core: Node) -> Node:
+def _enclosing_article(part: Node) -> Node:
+    return next((node for node in part.path_to_body() if node.tag == "article"), part)
+
+
+def _with_title(core: Node) -> Node:
     """The element that joins the core to its title and sibling sections, if there is one."""
-    for node in core.path_to_body():
-        if node.tag == "article":
-            return node
+    if core.tag == "article" and any(node.tag in HEADINGS for node in core.subtree()):
+        return core
     for node in core.path_to_body():
         if node.chars > core.chars:
             is_section = core.tag == "section" and node.parent is not None
@@ -135,14 +144,18 @@ def _whole_article(core: Node) -> Node:
 
 def _remove_furniture(nodes: list[Node]) -> None:
     """Empty the menus, notices and comments, unless one wraps the page's own story."""
-    holds_title, in_story = set(), set()
+    holds_title, in_story, in_code = set(), set(), set()
     for node in reversed(nodes):
         if node.tag in ("h1", "main") or node in holds_title:
             holds_title.update((node, node.parent))
     for node in nodes:
         if node.tag in ("article", "main") or node.parent in in_story:
             in_story.add(node)
-        if node in in_story:
+        if node.tag in ("code", "pre") or node.parent in in_code:
+            in_code.add(node)
+        if node in in_code and node.tag == "span":
+            is_story = True
+        elif node in in_story:
             is_story = node in holds_title or node.tag == "header"
         else:
             is_story = node in holds_title and 2 * node.chars > nodes[0].chars
@@ -156,10 +169,13 @@ def _remove_furniture(nodes: list[Node]) -> None:
 
 
 def _is_thread(node: Node) -> bool:
-    """Whether a node holds nothing but like entries, each a short signature and a paragraph."""
-    if node.tags < 6 or node.tag not in ("div", "ol", "section", "ul"):
+    """Whether a node holds only like entries: articles, or short signatures with paragraphs."""
+    if node.tag not in ("div", "ol", "section", "ul"):
         return False
-    entries = [child.children() for child in node.children() if child.tag not in HEADINGS]
+    posts = [child for child in node.children() if child.tag not in HEADINGS]
+    if len(posts) > 1 and all(post.tag == "article" for post in posts):
+        return any(outer.tag == "article" for outer in islice(node.path_to_body(), 4))
+    entries = [post.children() for post in posts]
     shapes = {tuple(part.tag for part in entry) for entry in entries}
     if len(entries) < 2 or len(shapes) > 1 or "p" not in next(iter(shapes))[1:]:
         return False
@@ -172,15 +188,21 @@ def _is_furniture(node: Node) -> bool:
     if node.tag in FURNITURE_TAGS or not node.attributes:
         return node.tag in FURNITURE_TAGS
     value = node.attributes.get
-    names = _NAME_WORDS.findall(f"{value('class') or ''} {value('id') or ''}")
+    # The id of a heading only repeats its words.
+    names = [value("class"), None if node.tag in HEADINGS else value("id")]
     return (
         value("role") in FURNITURE_ROLES
-        or not FURNITURE_NAMES.isdisjoint(map(str.lower, names))
+        or any(map(_names_furniture, " ".join(filter(None, names)).split()))
         or "hidden" in node.attributes
         or bool(_HIDING_STYLE.search(value("style") or ""))
     )
 
 
+def _names_furniture(name: str) -> bool:
+    words = [word.lower() for word in _NAME_WORDS.findall(name)]
+    return not FURNITURE_NAMES.isdisjoint(words) and words[0] not in DESCRIBING_WORDS
+
+
 def _blocks(body: Node, content: set[Node]) -> Iterator[str]:
     """The text of each block inside the content, in page order, without lists of links."""
     pending, block = [(body, False)], []
@@ -189,11 +211,15 @@ def _blocks(body: Node, content: set[Node]) -> Iterator[str]:
         if isinstance(item, str):
             block.append(item if is_inside else "")
             continue
+        is_inside = is_inside or item in content
         if item is None or item.tag in BLOCKS:
             yield "".join(block)
             block = []
-            if item is None or (item.link_tags > 1 and item.link_chars > 0.8 * item.chars):
+            if item is None or (is_inside and _is_list_of_links(item)):
                 continue
             pending.append((None, False))
-        is_inside = is_inside or item in content
         pending.extend((inner, is_inside) for inner in reversed(item.content))
+
+
+def _is_list_of_links(node: Node) -> bool:
+    return node.link_tags > 1 and node.link_chars > 0.8 * node.chars

@@ -20,6 +20,7 @@ FIRST_HALF, SECOND_HALF = ("".join(f"<p>{p}</p>" for p in half) for half in (LIN
 STORY = FIRST_HALF + SECOND_HALF
 LINKS = "<ul>" + "".join(f"<li><a href=/{i}>{prose(i, 2)}</a>" for i in range(8)) + "</ul>"
 REMARKS = "".join(f"<div><a href=/u>reader</a><p>{prose(i, 150)}</p></div>" for i in range(9))
+POSTS = "".join(f"<article><p>{prose(i, 150)}</p></article>" for i in range(2))
 MENU = f"<div>{LINKS}</div>"
 NOTE = f"<div>{prose(9, 20)}</div>"
 FRAGMENTS = "<p> </p> <h1> <a> <td> <li> </div> <div> <![ <! <? <svg/> &# < > x".split()
@@ -42,6 +43,14 @@ LAYOUTS = {
     "two parts": f"<div>{HEADING}{FIRST_HALF}</div>{MENU}<div>{SECOND_HALF}</div>{NOTE}",
     "sections": f"{NOTE}<div>{HEADING}<section>{FIRST_HALF}</section><section>{SECOND_HALF}",
     "wrapped": f"<form><div class=has-sidebar><div>{HEADING}{STORY}{LINKS}</div>{NOTE}</form>",
+    "mostly menus": f"<div>{MENU * 150}<div>{HEADING}{STORY}</div></div>",
+    "described": f"""<div class=with-sidebar><article class="post hasComments tag-cookies">
+        <h2>{TITLE}</h2>{STORY}</article><div class="sidebar has-border">{NOTE}</div></div>""",
+    "heading anchor": f"{MENU}<article><h2 id=related-work>{TITLE}</h2>{STORY}</article>",
+    "posts inside": f"<article>{HEADING}{STORY}<section><h2>Said</h2>{POSTS}</section></article>",
+    "posts beside": f"<main><article>{HEADING}{STORY}</article>{POSTS}</main>",
+    "teaser first": f"<article><h1>Next</h1>{NOTE}</article><article>{HEADING}{STORY}</article>",
+    "title before article": f"{MENU}<main>{HEADING}<article>{STORY}</article></main>{NOTE}",
     "deep": "<div>" * 5000 + HEADING + STORY,
 }
 
@@ -56,6 +65,15 @@ def test_inline_markup_references_and_spacing():
     assert extract_article(page) == "One twothree four &lt; 😀 1 < 2"
 
 
+def test_comments_in_highlighted_code_stay():
+    page = "<p>Run this.</p><pre><code>x = 1 <span class=comment># the start</span></code></pre>"
+    assert extract_article(page) == "Run this.\nx = 1 # the start"
+
+
+def test_a_page_of_undeclared_menus_has_no_article():
+    assert extract_article(MENU * 3) == ""
+
+
 def test_density_follows_the_published_formula():
     node = Node("div", {}, None, chars=200, link_chars=40, tags=10, link_tags=2)
     base = math.log(200 / 160 * 40 + 0.25 * 200 + math.e)
