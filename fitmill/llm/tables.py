@@ -21,7 +21,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def is_held_out(folds: int = 5, fold: int = 0) -> Column:
-    """Whether the checksum of ``doc_id`` puts a row in the fold that nothing is learnt from."""
+    """Whether the checksum of ``doc_id`` puts a row in the fold that nothing is learnt from.
+
+    It is null for a row without an id, which is not learnt from either.
+    """
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 

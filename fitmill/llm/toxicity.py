@@ -26,7 +26,6 @@ from fitmill.sources.workspace import checkpointed
 PREFIX_LENGTHS = (4, 5, 6)
 SUFFIX_LENGTH = 4
 SNIPPET_TOKENS = 16
-MAX_CUES = 50_000
 # How far a cue's share of toxic documents must be from the usual share towards all.
 MIN_CUE_PURITY = 0.5
 # The log-likelihood ratio that a cue needs, and the share of its document's best one.
@@ -127,11 +126,13 @@ def label_tokens(
     text: str = "text",
     label: str = "label",
     snippets_per_class: int = 5_000,
+    max_cues: int = 50_000,
 ) -> DataFrame:
     """Snippets of ``tokens`` and ``tags`` for ``fit_tagger``, from documents labelled 0 or 1.
 
-    The cues are counted over all examples. The result is a sample by hash, of up to
-    ``snippets_per_class`` snippets around the cues of toxic documents and as many of clean ones.
+    The cues are counted over all examples, and the ``max_cues`` strongest label the tokens. The
+    result is a sample by hash, of up to ``snippets_per_class`` snippets around the cues of toxic
+    documents and as many of clean ones.
     """
     labelled = examples.where(F.col(label).isin(0, 1)).select(
         F.xxhash64(key).alias("id"),
@@ -140,7 +141,7 @@ def label_tokens(
     )
     with staging(examples.sparkSession) as stage:
         rows = stage(labelled)
-        cues = _cues(rows, stage)
+        cues = _cues(rows, max_cues, stage)
 
         def sample(is_toxic: bool) -> DataFrame:
             snippets = rows.where(F.col("toxic") == is_toxic).mapInArrow(
@@ -153,8 +154,8 @@ def label_tokens(
         return checkpointed(both.select(F.split("words", " ").alias("tokens"), "tags"))
 
 
-def _cues(rows: DataFrame, stage: Stage) -> pa.Table:
-    """The ``feature`` and ``strength`` of the strongest cues."""
+def _cues(rows: DataFrame, count: int, stage: Stage) -> pa.Table:
+    """The ``feature`` and ``strength`` of the ``count`` strongest cues."""
 
     def count_documents(batches: Batches) -> Batches:
         for part in text_slices(batches):
@@ -181,7 +182,7 @@ def _cues(rows: DataFrame, stage: Stage) -> pa.Table:
     strength = evidence(toxic, usual) + evidence(F.col("n") - toxic, 1 - usual)
     cues = precise.select("feature", strength.alias("strength"))
     strong = cues.where(F.col("strength") >= MIN_CUE_STRENGTH)
-    return strong.orderBy(F.desc("strength"), "feature").limit(MAX_CUES).toArrow()
+    return strong.orderBy(F.desc("strength"), "feature").limit(count).toArrow()
 
 
 def _snippets(cues: pa.Table | None, batches: Batches) -> Batches:
