@@ -3,7 +3,8 @@
 By the q-gram lemma, a passage of m characters that occurs with at most k edits shares at least
 m - q + 1 - k q of its q-grams with the text, all on k + 1 neighbouring diagonals. Counting shared
 q-grams in overlapping bands of diagonals thus rules out nearly all of a text and never a match.
-The remaining bands are verified by an alignment that stays inside them.
+The bands run along whole items, so a passage may start at any character. Each passage with enough
+q-grams in a band is verified by an alignment that stays inside it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitmill.llm.arrays import distinct, offsets_of, run_starts
+from fitmill.llm.arrays import distinct, offsets_of
 from fitmill.llm.staging import broadcast_if_few
 from fitmill.llm.words import id_and_text, readable, text_slices
 from fitmill.session import spread
@@ -35,26 +36,28 @@ _GAP = "\U0010ffff"
 class Matching:
     """What counts as a benchmark passage in a document.
 
-    An item is cut into overlapping passages of ``passage_chars``; a shorter item is one passage,
-    and one below ``min_chars`` is too short to be evidence. A passage may differ by ``edit_share``
-    of its length, or by less if the lemma would then promise under ``q`` shared q-grams.
+    Every run of ``passage_chars`` characters of an item is a passage; a shorter item is one
+    passage, and one below ``min_chars`` is too short to be evidence. A passage may differ by
+    ``edit_share`` of its length, or by less if the lemma would then promise under ``q`` shared
+    q-grams.
     """
 
-    passage_chars: int = 96
+    passage_chars: int = 48
     min_chars: int = 20
     edit_share: float = 0.1
-    q: int = 9
+    q: int = 8
 
     def __post_init__(self):
         if not 0 < self.q <= self.min_chars <= self.passage_chars:
             raise ValueError("expected 0 < q <= min_chars <= passage_chars")
 
-    def passages(self, item: str) -> list[str]:
-        item = normalise(item)
-        last = max(len(item) - self.passage_chars, 0)
-        starts = [*range(0, last, math.ceil(self.passage_chars / 3)), last]
-        passages = dict.fromkeys(item[at : at + self.passage_chars] for at in starts)
-        return list(passages) if len(item) >= self.min_chars else []
+    def passages(self, item: str) -> dict[str, int]:
+        """The distinct passages of a normalised item, and where each first starts."""
+        starts = {}
+        if len(item) >= self.min_chars:
+            for at in range(max(len(item) - self.passage_chars, 0) + 1):
+                starts.setdefault(item[at : at + self.passage_chars], at)
+        return starts
 
     def edit_budget(self, length: int) -> int:
         return max(min(int(self.edit_share * length), (length + 1) // self.q - 2), 0)
@@ -135,24 +138,34 @@ def _search(rows: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFr
 
 
 class PassageIndex:
-    """The passages of some benchmark items, and where each q-gram occurs in them."""
+    """Some benchmark items end to end, and where each q-gram occurs in them.
+
+    A passage is known by the place of its first character.
+    """
 
     def __init__(self, items: Sequence[tuple[int | None, str]], matching: Matching):
-        owned = [(item, part) for item, text in items for part in matching.passages(text)]
+        texts = [normalise(text) for _, text in items]
+        sizes = np.array([len(text) for text in texts], np.int64)
         self.q, self.longest = matching.q, matching.passage_chars
-        self.item_ids = pa.array([item for item, _ in owned], pa.int64())
-        self.lengths = np.array([len(part) for _, part in owned], np.int64)
-        self.budgets = np.array([matching.edit_budget(len(part)) for _, part in owned], np.int64)
+        self.characters, self.item_starts = _code_points("".join(texts)), offsets_of(sizes)
+        self.item_at = np.repeat(np.arange(len(items)), sizes)
+        self.item_ids = pa.array([item for item, _ in items], pa.int64())
+        self.lengths = sizes.clip(max=self.longest)
+        self.budgets = np.array([matching.edit_budget(size) for size in self.lengths], np.int64)
+        self.needed = self.lengths + 1 - self.q * (self.budgets + 1)
         # A band is two strips of diagonals, so the path of any match lies wholly inside one band.
         self.strip = matching.edit_budget(self.longest) + 1
-        padded = _code_points("".join(part.ljust(self.longest) for _, part in owned))
-        self.characters = padded.reshape(len(owned), self.longest)
 
-        passages, places = np.nonzero(np.arange(self.longest) + self.q <= self.lengths[:, None])
+        self.is_passage = np.zeros(len(self.characters), bool)
+        for start, text in zip(self.item_starts, texts):
+            self.is_passage[start + np.fromiter(matching.passages(text).values(), np.int64)] = True
+        places = np.arange(len(self.characters))
+        passage_ends = (places + self.lengths[self.item_at]) * self.is_passage
+        places = places[places + self.q <= np.maximum.accumulate(passage_ends)]
+        self.least_needed = self.needed[self.item_at[places]].min(initial=self.longest)
         self.bits = min((32 * len(places) + 1).bit_length(), 23)
-        slots = self._slots(padded)[passages * self.longest + places]
-        order = np.argsort(slots)
-        self.passages, self.places = passages[order], places[order]
+        slots = self._slots(self.characters)[places]
+        self.places = places[np.argsort(slots)]
         self.starts = offsets_of(np.bincount(slots, minlength=1 << self.bits)).astype(np.int32)
         self.is_used = np.diff(self.starts) > 0
 
@@ -162,13 +175,13 @@ class PassageIndex:
         texts = [normalise(text) + gap for text in rows["text"].to_pylist()]
         joined = _code_points(gap + "".join(texts))
         text_starts = offsets_of([len(text) for text in texts]) + len(gap)
-        passages, diagonals, edits = np.hstack([np.empty((3, 0), int), *self._matches(joined)])
-        owners = np.searchsorted(text_starts, diagonals + self.longest + 2 * self.strip) - 1
+        passages, origins, edits = np.hstack([np.empty((3, 0), int), *self._matches(joined)])
+        owners = np.searchsorted(text_starts, origins + self.longest + 2 * self.strip) - 1
         matches = pa.table(
             {
                 "id": rows["id"].take(owners),
                 "text_hash": rows["text_hash"].take(owners),
-                "item_id": self.item_ids.take(passages),
+                "item_id": self.item_ids.take(self.item_at[passages]),
                 "passages": passages,
                 "edits": edits,
             }
@@ -186,56 +199,79 @@ class PassageIndex:
         return hashes >> np.uint32(32 - self.bits)
 
     def _matches(self, text: np.ndarray) -> Iterator[np.ndarray]:
-        """The passage, first diagonal and edits of the bands that hold a match."""
+        """The passage, origin and edits of the candidates that are a match."""
         slots = self._slots(text)
         positions = np.flatnonzero(self.is_used.take(slots))
-        for bands in self._full_bands(positions, slots[positions]):
-            for first in range(0, bands.shape[1], BANDS_AT_ONCE):
-                passages, diagonals = bands[:, first : first + BANDS_AT_ONCE]
-                edits = self._banded_edits(text, passages, diagonals)
-                yield np.array([passages, diagonals, edits])[:, edits <= self.budgets[passages]]
-
-    def _full_bands(self, positions: np.ndarray, slots: np.ndarray) -> Iterator[np.ndarray]:
-        """The passages and first diagonals of the bands with as many q-grams as the lemma asks."""
+        for candidates in self._candidates(positions, slots[positions]):
+            for first in range(0, candidates.shape[1], BANDS_AT_ONCE):
+                passages, origins = candidates[:, first : first + BANDS_AT_ONCE]
+                edits = self._banded_edits(text, passages, origins)
+                is_match = edits <= self.budgets[self.item_at[passages]]
+                yield np.array([passages, origins, edits])[:, is_match]
+
+    def _candidates(self, positions: np.ndarray, slots: np.ndarray) -> Iterator[np.ndarray]:
+        """The passages that may match, each with its origin: where in the text its band begins."""
         if not len(positions):
             return
         counts = self.starts[slots + 1] - self.starts[slots]
-        reach = self.longest + 2 * self.strip
+        width = 2 * self.strip
+        reach = self.longest + width
         if counts.sum() > HITS_AT_ONCE and positions[-1] - positions[0] > 4 * reach:
             middle = (positions[0] + positions[-1]) // 2
             for half in (positions < middle + reach, positions >= middle):
-                yield from self._full_bands(positions[half], slots[half])
+                yield from self._candidates(positions[half], slots[half])
             return
-        hit_offsets = offsets_of(counts)
-        hits = np.arange(hit_offsets[-1]) + np.repeat(self.starts[slots] - hit_offsets[:-1], counts)
-        strips = (np.repeat(positions, counts) - self.places[hits]).clip(0) // self.strip
-        per_passage = strips.max() + 3
-        cells = self.passages[hits] * per_passage + strips + 1
-        # A q-gram of the passage counts once per strip, however often the text repeats it.
-        cells = distinct(cells * self.longest + self.places[hits]) // self.longest
-        firsts = run_starts(cells)
-        cells, shared = cells[firsts], np.diff(firsts, append=len(cells))
-        has_next = np.append(np.diff(cells) == 1, False)
-        needed = (self.lengths + 1 - self.q * (self.budgets + 1))[cells // per_passage]
-        opens_band = shared + np.roll(shared, -1) * has_next >= needed
-        closes_band = (shared >= needed) & ~np.roll(has_next, 1)
-        bands = np.concatenate([cells[opens_band], cells[closes_band] - 1])
-        yield np.array([bands // per_passage, (bands % per_passage - 1) * self.strip])
+        places, size = self.places[_ranges(self.starts[slots], counts)], len(self.characters)
+        diagonals = np.repeat(positions, counts) - places
+        for shift in (0, self.strip):
+            # A q-gram of an item counts once per band, however often the text repeats it.
+            cells = distinct((diagonals + shift) // width * size + places)
+            bands, passages = np.divmod(self._full_windows(cells), size)
+            origins = bands * width - shift + passages
+            yield np.array([passages, origins])[:, self.is_passage[passages]]
+
+    def _full_windows(self, hits: np.ndarray) -> np.ndarray:
+        """The cells at which a window of an item starts that has as many hits as the lemma asks.
+
+        Cells number the places band by band, and ``hits`` are the sorted cells of shared q-grams.
+        """
+        ahead = hits[self.least_needed - 1 :]
+        firsts = np.flatnonzero(ahead - hits[: len(ahead)] <= self.longest - self.q)
+        places = hits[firsts] % len(self.characters)
+        items, band_starts = self.item_at[places], hits[firsts] - places
+        lasts, lengths = firsts + self.needed[items] - 1, self.lengths[items]
+        ends = hits.take(lasts, mode="clip") + self.q
+        lows = np.maximum(ends - lengths, band_starts + self.item_starts[items])
+        highs = np.minimum(hits[firsts], band_starts + self.item_starts[items + 1] - lengths)
+        is_full = (lasts < len(hits)) & (lows <= highs)
+        lows, highs = lows[is_full], highs[is_full]
+        lows[1:] = np.maximum(lows[1:], highs[:-1] + 1)
+        return _ranges(lows, highs + 1 - lows)
 
     def _banded_edits(
-        self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray
+        self, text: np.ndarray, passages: np.ndarray, origins: np.ndarray
     ) -> np.ndarray:
         """The fewest edits that turn each passage into some stretch of the text within its band."""
-        width = 2 * self.strip
-        across = np.arange(width, dtype=np.int32)[:, None]
-        stretches = text.take(np.arange(self.longest + width)[:, None] + diagonals, mode="clip")
-        costs, lengths = np.zeros((width, len(passages)), np.int32), self.lengths[passages]
-        for place, wanted in enumerate(self.characters[passages].T):
+        width, lengths = 2 * self.strip, self.lengths[self.item_at[passages]]
+        stretches = text.take(np.arange(self.longest + width)[:, None] + origins, mode="clip")
+        costs = np.zeros((width, len(passages)), np.int32)
+        # Any run of inserted characters is a sum of these.
+        skips = [1 << power for power in range((width - 1).bit_length())]
+        for place in range(self.longest):
+            wanted = self.characters.take(passages + place, mode="clip")
             best = costs + (stretches[place : place + width] != wanted)
             np.minimum(best[:-1], costs[1:] + 1, out=best[:-1])
-            np.copyto(costs, np.minimum.accumulate(best - across) + across, where=place < lengths)
+            for skip in skips:
+                np.minimum(best[skip:], best[:-skip] + skip, out=best[skip:])
+            np.copyto(costs, best, where=place < lengths)
         return costs.min(axis=0)
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """So many consecutive numbers from each start, end to end."""
+    offsets = offsets_of(sizes)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)

@@ -69,7 +69,7 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = MIN_QU
 
 
 def benchmark_contamination(
-    spark: SparkSession, data_dir: str, passage_chars: int = 96, edit_share: float = 0.1
+    spark: SparkSession, data_dir: str, passage_chars: int = 48, edit_share: float = 0.1
 ) -> DataFrame:
     """Say for each document which benchmark items it quotes, exactly or with a few edits."""
     docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")

@@ -28,6 +28,11 @@ def misspelt(text: str, draw: random.Random, edits: int) -> str:
     return text
 
 
+def leaks_of(item: str, texts: list[str], matching: Matching = Matching()) -> dict[str, list]:
+    rows = pa.record_batch({"id": range(len(texts)), "text_hash": [0] * len(texts), "text": texts})
+    return PassageIndex([(1, item)], matching).leaks(rows).sort_by("id").to_pydict()
+
+
 @pytest.mark.parametrize("hits_at_once", [20, 10**6])
 def test_the_filter_loses_no_match_that_full_alignment_finds(monkeypatch, hits_at_once):
     monkeypatch.setattr(decontamination, "HITS_AT_ONCE", hits_at_once)
@@ -40,7 +45,8 @@ def test_the_filter_loses_no_match_that_full_alignment_finds(monkeypatch, hits_a
     ]
     expected = set()
     for (doc_id, text), (item_id, item) in ((t, i) for t in enumerate(texts) for i in items):
-        edits = [(brute_force.fewest_edits(p, normalise(text)), p) for p in matching.passages(item)]
+        passages = {item[at : at + 40] for at in range(max(len(item) - 40, 0) + 1)}
+        edits = [(brute_force.fewest_edits(p, normalise(text)), p) for p in passages]
         if within := [n for n, passage in edits if n <= matching.edit_budget(len(passage))]:
             expected.add((doc_id, 0, item_id, len(within), min(within)))
     rows = pa.record_batch({"id": range(300), "text_hash": [0] * 300, "text": texts})
@@ -48,6 +54,28 @@ def test_the_filter_loses_no_match_that_full_alignment_finds(monkeypatch, hits_a
     assert 100 < len(expected) < 290
 
 
+@pytest.mark.parametrize("length", [48, 96])
+def test_a_verbatim_quote_needs_no_edit_wherever_it_starts(length):
+    item = prose(2, 60).replace(" ", "-")
+    quotes = [item[at : at + length] for at in range(len(item) - length + 1)]
+    assert leaks_of(item, quotes, Matching(length))["edits"] == [0] * len(quotes)
+
+
+def test_every_quote_of_thirteen_words_is_found():
+    words = prose(2, 60).split()
+    quotes = [" ".join([prose(3, 20), *words[at : at + 13], prose(4, 20)]) for at in range(48)]
+    assert leaks_of(" ".join(words), quotes)["id"] == list(range(48))
+
+
+def test_an_item_is_found_with_its_middle_word_replaced():
+    start, end = prose(1, 20)[:46], prose(2, 20)[:46]
+    assert leaks_of(f"{start} unquestionably {end}", [f"{start} 0 {end}"])["id"] == [0]
+
+
+def test_a_passage_that_an_item_repeats_counts_once():
+    assert leaks_of("ab" * 20_000, ["ab" * 20_000])["passages"] == [2]
+
+
 def test_quotes_are_found_in_any_block_of_the_benchmark(documents, frame, monkeypatch):
     monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_CHARS", 300)
     short, long = prose(1, 12), prose(2, 60)
@@ -57,8 +85,9 @@ def test_quotes_are_found_in_any_block_of_the_benchmark(documents, frame, monkey
         2: (long.upper().replace(" ", "\n  "), [3]),
         3: (misspelt(long, random.Random(0), 15), [3]),
         4: (long[100:240], [3]),
-        5: (long[100:160], []),
+        5: (long[100:160], [3]),
         6: ("wa " * 100_000, []),
+        7: (long[100:140], []),
     }
     rows = [*((doc_id, text) for doc_id, (text, _) in quotes.items()), *ODD_ROWS, (None, short)]
     expected = [(doc_id, bool(found), found) for doc_id, (_, found) in quotes.items()]
