@@ -2,15 +2,16 @@
 
 Content has many characters per tag and few links. The node whose children's densities have the
 greatest sum is the core of the page, and the lowest density on its path to the body is the
-threshold that other parts must reach to be kept with it.
+threshold that other parts must reach to be kept with it. Both are taken over the whole body. A
+kept part brings along its title and the article element that it lies in.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Container, Iterator
+from itertools import islice, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -33,7 +34,8 @@ FURNITURE_NAMES = frozenset(
 # A name that begins like "has-sidebar" or "tag-cookies" does not say what its element is.
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 PARAGRAPHS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
-# A part away from the core needs this share of the core's density sum.
+# A part away from the core needs this share of the core's density sum, as does a declared article
+# before it displaces other text.
 MIN_PART_SHARE = 0.3
 LONGEST_SIGNATURE = 60
 
@@ -83,6 +85,35 @@ def composite_density(node: Node, page_link_share: float) -> float:
 
 def _content(body: Node, link_share: float) -> set[Node]:
     """The subtrees that hold the article."""
+    density, density_sum, best = _densities(body, link_share)
+    story = _opening_article(body)
+    story_wins = story and density_sum[best[story]] > MIN_PART_SHARE * density_sum[best[body]]
+    if story_wins and (rivals := _untitled_rivals(body, story)):
+        for rival in rivals:
+            rival.content.clear()
+        density, density_sum, best = _densities(body, link_share)
+
+    core = best[body]
+    threshold = min(map(density.get, core.path_to_body()))
+    reached = [body]
+    for node in reached:
+        reached.extend(child for child in node.children() if density[child] >= threshold)
+    if story:
+        # A dense lead lifts the threshold above a text that goes on in short paragraphs.
+        reached += _before_and_after(story)[1]
+    least_sum = MIN_PART_SHARE * density_sum[core]
+    dense = {best[node] for node in reached if density_sum[best[node]] > least_sum}
+    parts = set(map(_with_title, set(map(_enclosing_article, dense))))
+    # However small, the opening article is the title and lead of a text that has no title.
+    if story and (story_wins or parts.isdisjoint(_holders(body, {"h1"}))):
+        parts.add(story)
+    return parts
+
+
+def _densities(
+    body: Node, link_share: float
+) -> tuple[dict[Node, float], dict[Node, float], dict[Node, Node]]:
+    """Each node's density, its density sum, and the node with the greatest sum in its subtree."""
     nodes = measure(body)
     density = {node: composite_density(node, link_share) for node in nodes}
     density_sum, best = {}, {}
@@ -93,31 +124,46 @@ def _content(body: Node, link_share: float) -> set[Node]:
         # Text is chosen by the container, so that a long paragraph never wins over its siblings.
         density_sum[node] = total if _is_container(node, children) else -1.0
         best[node] = max([node, *map(best.get, children)], key=density_sum.get)
+    return density, density_sum, best
 
-    story = _declared_story(nodes)
-    core = best[story]
-    threshold = min(map(density.get, core.path_to_body()))
-    reached = [story]
-    for node in reached:
-        reached.extend(child for child in node.children() if density[child] >= threshold)
-    least_sum = MIN_PART_SHARE * density_sum[core]
-    dense = {best[node] for node in reached if density_sum[best[node]] > least_sum}
-    parts = set(map(_enclosing_article, dense))
-    if _enclosing_article(core).tag == "article":
-        parts = {part for part in parts if part.tag == "article"}
-    return set(map(_with_title, parts))
-
-
-def _declared_story(nodes: list[Node]) -> Node:
-    """Where to look for content: in the longest article with a title, or else in the whole body."""
-    titled = (
-        node
-        for title in nodes
-        if title.tag == "h1"
-        for node in islice(title.path_to_body(), 4)
-        if node.tag == "article" and node.chars > title.chars
-    )
-    return max(titled, key=lambda node: node.chars, default=nodes[0])
+
+def _opening_article(body: Node) -> Node | None:
+    """The article element whose title is the first heading of the page, if there is one."""
+    pending = [body]
+    while pending:
+        node = pending.pop()
+        if node.tag in HEADINGS:
+            around = (outer for outer in islice(node.path_to_body(), 4) if outer.tag == "article")
+            return next((outer for outer in around if outer in _holders(outer, {"h1"})), None)
+        pending.extend(child for child in reversed(node.children()) if child.chars)
+    return None
+
+
+def _untitled_rivals(body: Node, story: Node) -> list[Node]:
+    """The elements before the opening article, and the other articles that have no heading."""
+    spared = _holders(body, HEADINGS).union(story.subtree())
+    others = [node for node in body.subtree() if node.tag == "article" and node not in spared]
+    return [rival for rival in _before_and_after(story)[0] + others if rival.chars]
+
+
+def _before_and_after(node: Node) -> tuple[list[Node], list[Node]]:
+    """The outermost elements that end before a node, and those that begin after it."""
+    before, after = [], []
+    for inner, outer in pairwise(node.path_to_body()):
+        siblings = outer.children()
+        place = siblings.index(inner)
+        before += siblings[:place]
+        after += siblings[place + 1 :]
+    return before, after
+
+
+def _holders(root: Node, tags: Container[str]) -> set[Node]:
+    """The nodes of a subtree that hold text in one of some tags."""
+    holders = set()
+    for node in reversed(root.subtree()):
+        if node in holders or (node.tag in tags and node.chars):
+            holders.update((node, root if node is root else node.parent))
+    return holders
 
 
 def _is_container(node: Node, children: list[Node]) -> bool:

@@ -55,11 +55,42 @@ LAYOUTS = {
 }
 
 
+def paragraphs(lines: list[str]) -> str:
+    return "".join(f"<p>{line}</p>" for line in lines)
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_and_nothing_else(layout):
     assert extract_article(LAYOUTS[layout]).split("\n") == [TITLE, *LINES]
 
 
+@pytest.mark.parametrize("heading", [HEADING, f"<h2>{TITLE}</h2>"])
+def test_a_small_declared_teaser_does_not_displace_the_story(heading):
+    lines = [prose(i, 60) for i in range(20)]
+    page = f"<div>{heading}{paragraphs(lines)}</div><article><h1>Next</h1><p>One line</p></article>"
+    assert extract_article(page).split("\n") == [TITLE, *lines]
+
+
+def test_a_large_declared_teaser_does_not_displace_the_story():
+    page = f"<div>{HEADING}{STORY}</div><article><h1>Next</h1><p>{prose(7, 150)}</p></article>"
+    assert extract_article(page).split("\n")[:5] == [TITLE, *LINES]
+
+
+@pytest.mark.parametrize("between", ["", MENU], ids=["adjacent", "apart"])
+@pytest.mark.parametrize("lead_lines", [0, 1, 5, 10, 14])
+def test_a_declared_title_and_lead_keep_the_body_beside_them(lead_lines, between):
+    lines = [prose(i, 60) for i in range(20)]
+    lead, rest = paragraphs(lines[:lead_lines]), paragraphs(lines[lead_lines:])
+    page = f"{MENU}<article>{HEADING}{lead}</article>{between}<div>{rest}</div>{NOTE}"
+    assert extract_article(page).split("\n") == [TITLE, *lines]
+
+
+def test_a_body_of_short_paragraphs_is_kept_after_a_dense_lead():
+    lead, lines = prose(99, 200), [prose(i, 15) for i in range(20)]
+    page = f"<article>{HEADING}<p>{lead}</p></article><div>{paragraphs(lines)}</div>"
+    assert extract_article(page).split("\n") == [TITLE, lead, *lines]
+
+
 def test_inline_markup_references_and_spacing():
     page = "<p> One\n\t<i>two</i>three <a href=x>four</a>&nbsp;&amp;lt; &#x1F600; 1 < 2</p><p> </p>"
     assert extract_article(page) == "One twothree four &lt; 😀 1 < 2"
