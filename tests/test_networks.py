@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import tracemalloc
 import zlib
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from numpy.lib.stride_tricks import sliding_window_view
 from pytest import approx
 
 from fitmill.models import layers, shares
@@ -53,6 +55,58 @@ def test_gradients_match_finite_differences(architecture):
     assert evaluate(weights)[1] == approx(slopes, rel=1e-4, abs=1e-7)
 
 
+def noise_images(side: int, count: int = 3) -> tuple[np.ndarray, np.ndarray]:
+    """Random images, and the same as rows for a convolutional network."""
+    images = np.random.default_rng(0).integers(0, 256, (count, side, side, 3), np.uint8)
+    return images, np.array([[zlib.compress(image)] for image in images], object)
+
+
+@pytest.mark.parametrize("side", [4, 20, 100, 128])
+def test_tiled_convolutions_equal_direct_ones_and_have_their_gradient(side):
+    architecture, random = Convolutional(side, 3), np.random.default_rng(1)
+    images, rows = noise_images(side)
+    shapes = architecture.shapes()
+    *kernels, head = [random.normal(size=shape) / shape[1] ** 0.5 for shape in shapes]
+    weights = np.concatenate([*kernels, head], axis=None)
+
+    def direct(image: np.ndarray) -> np.ndarray:
+        planes = image / 127.5 - 1
+        for kernel, pool in zip(kernels, (2, 2, 1)):
+            near = sliding_window_view(np.pad(planes, [(1, 1), (1, 1), (0, 0)]), (3, 3), (0, 1))
+            taps, length = kernel[:, 1:].reshape(len(kernel), 3, 3, -1), len(planes) // pool
+            sums = np.einsum("yxcij,kijc->yxk", near, taps) + kernel[:, 0]
+            planes = sums.clip(0).reshape(length, pool, length, pool, -1).max(axis=(1, 3))
+        odds = np.exp(head @ np.append(1, planes.transpose(2, 0, 1)))
+        return odds / odds.sum()
+
+    def loss(point: np.ndarray) -> float:
+        return -np.log(layers.probabilities(architecture, point, rows).diagonal()).sum()
+
+    expected = np.array([direct(image) for image in images])
+    assert layers.probabilities(architecture, weights, rows) == approx(expected, rel=1e-9)
+    _, gradient = layers.loss_and_gradient(architecture, [*kernels, head], rows, np.eye(3))
+    for direction in random.normal(size=(4, weights.size)):
+        slope = (loss(weights + 1e-10 * direction) - loss(weights - 1e-10 * direction)) / 2e-10
+        assert gradient @ direction == approx(slope, abs=1e-3)
+
+
+def test_a_convolutional_pass_works_in_a_few_megabytes():
+    architecture, (_, rows) = Convolutional(128, 3), noise_images(128)
+    weights, targets = layers.initial_weights(architecture, rows, 0), np.eye(3, dtype=np.float32)
+
+    def peak(function, *arguments) -> int:
+        tracemalloc.start()
+        try:
+            function(architecture, *arguments)
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(layers.probabilities, weights, rows) < 5 << 20
+    matrices = layers.split_layers(architecture, weights)
+    assert peak(layers.loss_and_gradient, matrices, rows, targets) < 8 << 20
+
+
 def test_averaged_shares_learn_xor_whatever_the_partitioning(frame):
     rows = frame(XOR_SCHEMA, xor_rows(2000))
     training = Training("label", "id", epochs=30, epochs_per_merge=10)
