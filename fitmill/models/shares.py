@@ -11,7 +11,7 @@ import pickle
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 import numpy as np
@@ -26,6 +26,8 @@ from fitmill.session import cached, split_count, spread_count
 DRAW = "_draw"
 MAX_SHARE_BYTES = 64 << 20
 MAX_SHARE_ROWS = 500_000
+# Sums and scores gain nothing from long matrices, and their temporaries are several times as large.
+SLICE_BYTES = 4 << 20
 MERGE_FAN_IN = 32
 _PICKLED = "pickled binary"
 
@@ -54,13 +56,15 @@ class Shares:
         """Pack the rows of a large table where they lie, unless ``mix_into`` asks for random parts.
 
         Each row carries a random draw made from its key, so a lost share is rebuilt the same.
+        Random parts stay long, to be walked through in one go; other shares are short slices.
         """
         draw = random_draw(key, ~seed).alias(DRAW)
         rows = frame.select(feature_array(frame), *columns, draw)
         partitions = mix_into or spread_count(rows)
         if partitions:
             rows = rows.repartition(partitions, DRAW).sortWithinPartitions(DRAW)
-        with cached(rows.mapInArrow(_pack, _PICKLED)) as packed:
+        pack = partial(_pack, max_bytes=MAX_SHARE_BYTES if mix_into else SLICE_BYTES)
+        with cached(rows.mapInArrow(pack, _PICKLED)) as packed:
             yield cls(packed, partitions or split_count(rows))
 
     def reduce(self, measure: Callable[[Block], Any], combine: Callable = add) -> Any:
@@ -97,10 +101,11 @@ def reduce_rows(
 
 
 def map_features(frame: DataFrame, compute: Callable[..., np.ndarray], *columns: str) -> Column:
-    """A column of double arrays: ``compute(features, *columns)``, a matrix per batch of rows."""
+    """A column of double arrays: ``compute(features, *columns)``, a matrix per slice of rows."""
 
     def apply(rows: pa.Array) -> pa.Array:
-        result = np.ascontiguousarray(compute(*map(_to_numpy, rows.flatten())), np.float64)
+        parts = [compute(*map(_to_numpy, part.flatten())) for part in _slices([rows], SLICE_BYTES)]
+        result = np.concatenate(parts, dtype=np.float64)
         offsets = np.arange(0, result.size + 1, result.shape[1], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, result.ravel())
 
@@ -121,13 +126,21 @@ def _to_numpy(array: pa.Array) -> np.ndarray:
     return array.to_numpy(zero_copy_only=False)
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _slices(batches: Iterable[pa.RecordBatch | pa.Array], max_bytes: int) -> Iterator:
+    """Cut each batch evenly into slices of about ``max_bytes`` at most, without copying."""
+    for batch in filter(len, batches):
+        rows = math.ceil(len(batch) / math.ceil(batch.nbytes / max_bytes))
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
+def _pack(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Gather batches into shares, closing each once it has reached a limit."""
     share = []
-    for batch in filter(len, batches):
+    for batch in _slices(batches, max_bytes):
         share.append(batch)
         rows, size = sum(map(len, share)), sum(part.nbytes for part in share)
-        if rows >= MAX_SHARE_ROWS or size >= MAX_SHARE_BYTES:
+        if rows >= MAX_SHARE_ROWS or size >= max_bytes:
             yield _pickled(to_block(pa.concat_batches(share)))
             share = []
     if share:

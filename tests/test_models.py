@@ -199,6 +199,36 @@ def test_many_shares_merge_in_levels_and_can_be_rebuilt(spark, monkeypatch, mix_
     assert max(map(len, before)) <= 10_000 and sorted(sum(before, [])) == list(range(300_000))
 
 
+@pytest.fixture
+def wide_rows(spark):
+    """64 MB of features in each of three partitions."""
+    rows = spark.range(24_000, numPartitions=3)
+    return rows.withColumn("features", F.array_repeat(F.col("id") / 1, 1000))
+
+
+def test_a_pass_holds_few_wide_rows_at_a_time_and_misses_none(wide_rows, other_cluster):
+    def contents(block: shares.Block) -> list:
+        return [(block["features"].nbytes, block["features"][:, -1].tolist())]
+
+    with other_cluster(), shares.Shares.of(wide_rows, "id") as dealt:
+        sizes, values = zip(*dealt.reduce(contents, list.__add__))
+    assert max(sizes) <= 8 << 20 and sorted(sum(values, [])) == list(range(24_000))
+
+
+def test_random_parts_of_wide_rows_stay_whole(wide_rows):
+    with shares.Shares.of(wide_rows.where("id < 6000"), "id", mix_into=2) as dealt:
+        assert dealt.reduce(lambda block: [1, len(block["features"])]) == [2, 6000]
+
+
+def test_wide_rows_are_scored_a_few_at_a_time(wide_rows):
+    def describe(points: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        return np.column_stack([points[:, -1], ids, np.full(len(ids), points.nbytes)])
+
+    scored = wide_rows.withColumn("seen", shares.map_features(wide_rows, describe, "id"))
+    rows, size = scored.selectExpr("count_if(seen[0] = id and seen[1] = id)", "max(seen[2])").head()
+    assert rows == 24_000 and size <= 8 << 20
+
+
 def test_random_trials_follow_their_distributions():
     space = {"size": search.Choice((16, 32, 64)), "rate": search.Normal(0, 3, above=0)}
     trials = search.random_trials(space, 3000)
