@@ -1,11 +1,14 @@
-"""Decision trees and random forests, grown by MLlib from histograms of the features."""
+"""Decision trees and random forests, grown from histograms of the features.
+
+MLlib grows them, except for classification forests on long tables of few features.
+"""
 
 from __future__ import annotations
 
 import math
 import operator
 from abc import abstractmethod
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.ml import Estimator, Model, Transformer
@@ -19,12 +22,18 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitmill.models.base import Learner, feature_vector, with_class_outputs
+from fitmill.models.base import Learner, feature_array, feature_vector, with_class_outputs
+from fitmill.models.cell_forest import CellForest, CellForestModel
 
 CHECKPOINT_INTERVAL = 20
 MAX_TASK_ROWS = 1_000_000
 # Rows times trees.
 UNIT_OF_WORK = 60_000
+# Counting rows by cell pays if they are many and their bins have few combinations. Trees grown from
+# cells keep a place for every possible node, which limits their depth.
+MIN_ROWS_FOR_CELLS = 500_000
+MAX_BIN_COMBINATIONS = 1 << 25
+MAX_DEPTH_FOR_CELLS = 12
 
 
 @dataclass(eq=False)
@@ -49,6 +58,9 @@ class _TreeLearner(Learner):
         rows = frame.count()
         if not rows:
             raise ValueError("there are no rows to fit on")
+        return self._grow(frame, rows)
+
+    def _grow(self, frame: DataFrame, rows: int) -> Model:
         # Tasks divide the rows, but each exchanges statistics for every node.
         balanced = round(math.sqrt(rows * self.trees / UNIT_OF_WORK))
         tasks = max(balanced, math.ceil(rows / MAX_TASK_ROWS), 2)
@@ -78,13 +90,31 @@ class Tree(_TreeLearner):
 
 @dataclass(eq=False)
 class Forest(_TreeLearner):
-    """Bagged classification trees that try the square root of the features at each split."""
+    """Bagged classification trees that try the square root of the features at each split.
+
+    MLlib visits every row once per tree and level. A long table of few features goes to
+    ``CellForest`` instead, which follows the same method with random draws of its own.
+    """
 
     trees: int = 100
 
     def _estimator(self, **settings) -> Estimator:
         return RandomForestClassifier(numTrees=self.trees, featureSubsetStrategy="sqrt", **settings)
 
+    def _grow(self, frame: DataFrame, rows: int) -> Model:
+        if rows >= MIN_ROWS_FOR_CELLS and 0 < self.max_depth <= MAX_DEPTH_FOR_CELLS:
+            width = len(frame.select(feature_array(frame)).first()[0])
+            if self.bins**width <= MAX_BIN_COMBINATIONS:
+                return CellForest(**asdict(self)).fit(frame)
+        return super()._grow(frame, rows)
+
+
+def smaller_forest(forest: Model, trees: int) -> Transformer:
+    """The first trees of a fitted ``Forest``, whichever way it was grown."""
+    if isinstance(forest, CellForestModel):
+        return forest.leading(trees)
+    return LeadingTrees(forest, trees)
+
 
 class LeadingTrees(Transformer):
     """The first trees of a forest. Trees are grown independently, so these are a smaller forest."""

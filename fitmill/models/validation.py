@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fitmill.functions.vectors import entries
 from fitmill.models.bayes import GaussianBayes, MultinomialBayes
 from fitmill.models.svm import Svm, fit_svms_by_fold
-from fitmill.models.trees import Forest, LeadingTrees
+from fitmill.models.trees import Forest, smaller_forest
 from fitmill.operators.metrics import accuracy
 from fitmill.session import concurrently
 from fitmill.sources.workspace import checkpointed
@@ -102,7 +102,7 @@ def cross_validate(
         *smaller, largest = sorted(numbers, key=lambda number: candidates[number].trees)
         fitted = fit_one(largest, index)
         forest = fitted[largest, index]
-        return fitted | {(n, index): LeadingTrees(forest, candidates[n].trees) for n in smaller}
+        return fitted | {(n, index): smaller_forest(forest, candidates[n].trees) for n in smaller}
 
     def fit_machines(numbers: list[int]) -> ByFold:
         fitted = fit_svms_by_fold([candidates[n] for n in numbers], rows, fold, range(folds))
